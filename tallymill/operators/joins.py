@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
+from tallymill.operators.sizing import MEGABYTE, stored_bytes
 
 BROADCAST_SETTING = "spark.tallymill.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
-
-
-def stored_bytes(frame: DataFrame) -> int:
-    """The size in storage of all tables that a frame reads. An unknown size counts as huge."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+DEFAULT_BROADCAST_BYTES = 16 * MEGABYTE
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallymill.functions.amounts import signed_amount
 from tallymill.functions.keys import quoted, surrogate_key
 from tallymill.layout import ENTRY_KEY, LEDGER_COLUMNS, LINE_KEY
 from tallymill.operators.joins import look_up
+from tallymill.operators.sizing import fill_cores
 from tallymill.reports import dimensions
 from tallymill.reports.fiscal import assign_fiscal_period
 from tallymill.reports.tags import with_journal_tags
@@ -89,8 +90,9 @@ def posted_lines(
 def general_ledger(books: Books) -> DataFrame:
     """The line-level report, with the fiscal and tag columns that the settings ask for."""
     settings = books.settings
+    landed_lines = fill_cores(books.landed("journal_entry_line"), LINE_KEY)
     lines = posted_lines(
-        books,
+        books.with_landed(journal_entry_line=landed_lines),
         account=True,
         company=True,
         ledger=True,

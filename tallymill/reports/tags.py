@@ -51,8 +51,8 @@ def pivot_tags_multi(
     links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str]
 ) -> DataFrame:
     """One column per type holding the key's cell: all its values, sorted, repeats kept."""
-    cell = "listagg({value}, '" + CELL_SEPARATOR + "') WITHIN GROUP (ORDER BY {value})"
-    return _pivot(links, tags, key, tag_types, cell)
+    values = "nullif(sort_array(collect_list({value})), array())"
+    return _pivot(links, tags, key, tag_types, f"array_join({values}, '{CELL_SEPARATOR}')")
 
 
 def pivot_tags_single(

@@ -76,10 +76,8 @@ class Folder:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written."""
-        options = {**self._options, "timestampFormat": MICROSECOND_FORMAT}
-        frame.write.save(
-            self.location(name), self.format, "overwrite", list(partition_by) or None, **options
-        )
+        writer = frame.write.options(**self._options, timestampFormat=MICROSECOND_FORMAT)
+        writer.save(self.location(name), self.format, "overwrite", list(partition_by) or None)
         return self.read(frame.sparkSession, name, frame.schema)
 
     @property
