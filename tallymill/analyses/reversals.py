@@ -8,7 +8,7 @@ from tallymill.functions.amounts import CENT, total
 from tallymill.layout import ENTRY_KEY, REVERSAL_LINKS
 from tallymill.operators.frames import aggregate
 from tallymill.operators.graphs import connected_components, follow_links
-from tallymill.operators.joins import join_null_safe, splittable
+from tallymill.operators.joins import join_null_safe, join_summary
 from tallymill.session import materialize
 
 _REVERSAL = ["reversal_entry_id", "source_relation"]
@@ -35,7 +35,7 @@ def reversal_pairs(ledger: DataFrame, entries: DataFrame, tolerance: Decimal = C
         "explode(array(reversal_entry_id, original_entry_id)) AS journal_entry_id",
     )
     nets = aggregate(
-        ledger.join(splittable(involved.distinct(), "journal_entry_id"), ENTRY_KEY, "left_semi"),
+        join_summary(ledger, involved.distinct(), ENTRY_KEY, "left_semi"),
         [*ENTRY_KEY, "ledger_account_code"],
         dated="min(accounting_date)",
         debits=total("ledger_debit_amount"),
@@ -71,7 +71,7 @@ def _compare_pairs(pairs: DataFrame, nets: DataFrame, tolerance: Decimal) -> Dat
         original_debits="sum(debits)",
         to_reach=f"count_if(abs(net) > {tolerance})",
     )
-    return reversals.join(splittable(originals, _ORIGINAL[0]), _ORIGINAL, "left").selectExpr(
+    return join_summary(reversals, originals, _ORIGINAL).selectExpr(
         *pairs.columns,
         "reversal_date",
         "original_date",
@@ -108,8 +108,8 @@ def linked_entry_groups(headers: DataFrame) -> DataFrame:
         "source_relation", "journal_entry_id", "coalesce(component, node) AS group_id"
     )
     group = ["group_id", "source_relation"]
-    sizes = splittable(aggregate(members, group, group_size="count(*)"), "group_id")
-    return members.join(sizes, group).selectExpr(*members.columns, "group_size")
+    sizes = aggregate(members, group, group_size="count(*)")
+    return join_summary(members, sizes, group).selectExpr(*members.columns, "group_size")
 
 
 def _bundled_by_reference(headers: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _bundled_by_reference(headers: DataFrame) -> DataFrame:
         shared,
         first_entry_id="min(journal_entry_id)",
     )
-    return headers.join(splittable(bundles, shared[0]), shared, "left").selectExpr(
+    return join_summary(headers, bundles, shared).selectExpr(
         *ENTRY_KEY,
         "coalesce(first_entry_id, journal_entry_id) AS node",
         f"array_compact(array({', '.join(REVERSAL_LINKS)})) AS links",

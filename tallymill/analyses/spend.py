@@ -11,7 +11,7 @@ from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.functions.keys import listed, quoted
 from tallymill.layout import ACCOUNT_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate
-from tallymill.operators.joins import join_null_safe, splittable
+from tallymill.operators.joins import join_null_safe, join_summary
 from tallymill.reports import tags
 from tallymill.session import materialize
 from tallymill.settings import COST_CENTER, SPEND_CATEGORY, SUPPLIER, tag_column, tag_columns
@@ -49,8 +49,7 @@ def lines_tagged(ledger: DataFrame, books: Books, tag_type: str, value: str) ->
     links = tags.resolve_tags(
         books.staged("journal_entry_line_worktag"), wanted.where(F.col("worktag_value") == value)
     )
-    carriers = splittable(links.selectExpr(*LINE_KEY).distinct(), "journal_entry_id")
-    return ledger.join(carriers, LINE_KEY, "left_semi")
+    return join_summary(ledger, links.selectExpr(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
 
 
 def monthly_spend(ledger: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallymill.functions.amounts import total
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.layout import ENTRY_KEY, PLAN_KEY
 from tallymill.operators.frames import aggregate, stack
-from tallymill.operators.joins import look_up, splittable
+from tallymill.operators.joins import join_summary, look_up
 from tallymill.reports import budget, dimensions, fiscal
 from tallymill.reports.ledger import is_posted
 from tallymill.sources.books import Books
@@ -117,9 +117,8 @@ def ledger_completeness(books: Books) -> DataFrame:
         WHEN posted_headers = 0 THEN 'not posted'
         ELSE 'in ledger'
     END AS outcome"""
-    lines = books.landed("journal_entry_line")
     return aggregate(
-        lines.join(splittable(headers, "journal_entry_id"), ENTRY_KEY, "left"),
+        join_summary(books.landed("journal_entry_line"), headers, ENTRY_KEY),
         ["source_relation", "currency_id", outcome],
         line_count="count(*)",
         debit_total=total("debit_amount"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.amounts import ratio
 from tallymill.functions.dates import ACCOUNTING_MONTH, months_spanning, utc_date
 from tallymill.functions.keys import multiset_fingerprint
+from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import broadcast_if_small, join_null_safe
@@ -175,30 +176,38 @@ def monetary_unit_sample(ledger: DataFrame, points: int = 100) -> DataFrame:
     """A repeatable sample of debits in which a line's chance is proportional to its amount.
 
     Each currency's debits are laid end to end and cut into ``points`` equal stretches. The line
-    under the middle of a stretch is drawn. The ledger must be built from current versions.
+    under the middle of a stretch is drawn. Daily totals show which days those fall on, and only
+    these days' lines are put in order. The ledger must be built from current versions.
     """
     group = ["source_relation", "ledger_currency_id"]
-    order = ["accounting_date", "journal_entry_id", "journal_entry_line_index"]
-    debits = ledger.where("ledger_net_amount > 0").selectExpr(*group, *order, "ledger_net_amount")
-    laid_out = running_total(debits, group, order, "ledger_net_amount", "cumulative_amount")
-    totals = materialize(
-        aggregate(laid_out, group, population_total="sum(ledger_net_amount)"), "populations"
-    )
-
-    def points_through(amount: str) -> str:
-        return f"({2 * points} * ({amount}) + population_total) DIV (2 * population_total)"
+    day, in_day = [*group, "accounting_date"], ["journal_entry_id", "journal_entry_line_index"]
+    debits = ledger.where("ledger_net_amount > 0").selectExpr(*day, *in_day, "ledger_net_amount")
+    debits = materialize(debits, "debits")
+
+    def hits(before: str, after: str) -> str:
+        reached, passed = (
+            f"({2 * points} * ({amount}) + population_total) DIV (2 * population_total)"
+            for amount in (after, before)
+        )
+        return f"int({reached} - {passed})"
 
-    reached = points_through("cumulative_amount")
-    passed = points_through("cumulative_amount - ledger_net_amount")
-    sampled = join_null_safe(laid_out, broadcast_if_small(totals), group).selectExpr(
+    calendar = f"PARTITION BY {', '.join(group)} ORDER BY accounting_date NULLS LAST"
+    days = aggregate(debits, day, amount="sum(ledger_net_amount)").selectExpr(
+        "*",
+        f"sum(amount) OVER ({calendar}) - amount AS earlier_days",
+        f"sum(amount) OVER ({calendar} {WHOLE_PARTITION}) AS population_total",
+    )
+    days = days.where(f"{hits('earlier_days', 'earlier_days + amount')} > 0")
+    lines = join_null_safe(debits, broadcast_if_small(materialize(days, "sampled-days")), day)
+    cumulative = "earlier_days + same_day"
+    sampled = running_total(lines, day, in_day, "ledger_net_amount", "same_day").selectExpr(
         "source_relation",
-        "journal_entry_id",
-        "journal_entry_line_index",
+        *in_day,
         "ledger_currency_id",
         "accounting_date",
         "ledger_net_amount",
-        "cumulative_amount",
+        f"{cumulative} AS cumulative_amount",
         "population_total",
-        f"int({reached} - {passed}) AS hits",
+        f"{hits(f'{cumulative} - ledger_net_amount', cumulative)} AS hits",
     )
     return sampled.where("hits > 0")

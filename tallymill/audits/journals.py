@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.amounts import CENT, is_finite, total
 from tallymill.layout import ENTRY_KEY
 from tallymill.operators.frames import aggregate
-from tallymill.operators.joins import splittable
+from tallymill.operators.joins import join_summary
 from tallymill.operators.ordered import previous_row
 
 # A difference this small is floating-point noise from multiplying by the rate.
@@ -97,7 +97,7 @@ def control_total_mismatches(
         debits="sum(ledger_debit_amount)",
         credits="sum(ledger_credit_amount)",
     )
-    compared = headers.join(splittable(landed, "journal_entry_id"), ENTRY_KEY, "left").selectExpr(
+    compared = join_summary(headers, landed, ENTRY_KEY).selectExpr(
         "source_relation",
         "journal_entry_id",
         "journal_entry_status",

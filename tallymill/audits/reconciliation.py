@@ -54,11 +54,16 @@ def reconcile_periods(
     )
 
 
-def reconcile_budget(books: Books, report: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
-    """The keys on which a budget report disagrees with the plan lines and journal lines."""
+def reconcile_budget(
+    books: Books, report: DataFrame, ledger: DataFrame | None = None, tolerance: Decimal = CENT
+) -> DataFrame:
+    """The keys on which a budget report disagrees with the plan lines and the ledger lines.
+
+    Without a ``ledger`` with fiscal columns, the lines are taken from the books.
+    """
     key = [*BUDGET_KEY, *budget.budget_tags(books.settings)]
     columns = list(map(quoted, key))
-    detail = budget.both_sides(budget.budget_amounts(books), budget.place_actuals(books))
+    detail = budget.both_sides(budget.budget_amounts(books), budget.place_actuals(books, ledger))
     expected = detail.selectExpr(
         *columns,
         "coalesce(budget_amount, 0) AS source_budget_amount",

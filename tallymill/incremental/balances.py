@@ -10,7 +10,7 @@ from tallymill.incremental.progress import SyncWindow, pending_window
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.balances import BALANCE_KEY, monthly_activity, monthly_balances
 from tallymill.reports.ledger import posted_lines
-from tallymill.sources.books import Books
+from tallymill.sources.books import JOURNAL_TABLES, Books
 from tallymill.sources.versioned import VersionedTable
 
 
@@ -28,7 +28,7 @@ class StoredBalances:
         """
         if books.settings.current_versions:
             raise ValueError("amendments cannot be added on; refresh a stored ledger instead")
-        if window := pending_window(books, self.activity, until):
+        if window := pending_window(self.activity, map(books.landed, JOURNAL_TABLES), until):
             self.activity.append(window.end, monthly_activity(_new_ledger_lines(books, window)))
         self.balances.overwrite(
             self.activity.latest_version(), monthly_balances(self.activity.read())

@@ -23,26 +23,29 @@ def refresh_ledger(
 ) -> None:
     """Bring a table keyed by entry up to the current versions of the rows synced before ``until``.
 
-    The first call builds the ledger. Later ones rebuild only the entries of which a header or line
-    has landed since, and mark their rows ``refreshed``. Other rows keep the tags and master data
-    that they were built with.
+    The first call builds the ledger. Later ones rebuild only the entries of which a header, a line
+    or a shown tag link has landed since, and mark their rows ``refreshed``. Other rows keep the
+    master data that they were built with.
     """
-    window = pending_window(books, table, until)
+    books = books.with_settings(current_versions=True)
+    tag_links = ["journal_entry_line_worktag"] if books.settings.ledger_tag_types else []
+    landed = {name: books.landed(name) for name in (*JOURNAL_TABLES, *tag_links)}
+    window = pending_window(table, landed.values(), until)
     if window is None:
         return
-    known = books.with_settings(current_versions=True).journals_where(window.is_known)
+    known = {name: rows.where(window.is_known) for name, rows in landed.items()}
 
-    def rows_of(part: Books, refreshed: bool) -> DataFrame:
-        return general_ledger(part).selectExpr(*columns, f"{refreshed} AS refreshed")
+    def ledger_of(inputs: dict[str, DataFrame], refreshed: bool) -> DataFrame:
+        ledger = general_ledger(books.with_landed(**inputs))
+        return ledger.selectExpr(*columns, f"{refreshed} AS refreshed")
 
     if window.start is None:
-        table.overwrite(window.end, rows_of(known, refreshed=False))
+        table.overwrite(window.end, ledger_of(known, refreshed=False))
         return
-    landed = {name: known.landed(name) for name in JOURNAL_TABLES}
     changed = stack(rows.where(window.is_new).selectExpr(*ENTRY_KEY) for rows in landed.values())
     changed = materialize(changed.distinct(), "changed-entries")
     affected = {
         name: rows.join(broadcast_if_small(changed), ENTRY_KEY, "left_semi")
-        for name, rows in landed.items()
+        for name, rows in known.items()
     }
-    table.replace(window.end, rows_of(known.with_landed(**affected), refreshed=True), changed)
+    table.replace(window.end, ledger_of(affected, refreshed=True), cleared=changed)

@@ -6,12 +6,14 @@ of their sync times. For a feed that does not keep to it, stay a safe distance b
 ``until``.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tallymill.functions.dates import epoch_micros
 from tallymill.operators.frames import stack
-from tallymill.sources.books import JOURNAL_TABLES, Books
 from tallymill.sources.versioned import VersionedTable
 
 
@@ -39,12 +41,12 @@ class SyncWindow:
 
 
 def pending_window(
-    books: Books, table: VersionedTable, until: datetime | None = None
+    table: VersionedTable, inputs: Iterable[DataFrame], until: datetime | None = None
 ) -> SyncWindow | None:
-    """What the table lacks of the rows synced before ``until``, or of all. None if nothing."""
+    """What a table lacks of the input rows synced before ``until``, or of all. None if nothing."""
     start = table.latest_version()
     if until is None:
-        synced = stack(books.landed(name).selectExpr("synced_at") for name in JOURNAL_TABLES)
+        synced = stack(rows.selectExpr("synced_at") for rows in inputs)
         end = synced.selectExpr("coalesce(unix_micros(max(synced_at)) + 1, 0)").first()[0]
     else:
         end = epoch_micros(until)

@@ -56,8 +56,9 @@ ENTRY_ASPECTS = {
 def score_unusual_entries(ledger: DataFrame) -> DataFrame:
     """Every entry with its ``score``, the score's parts and its ``audit_rank`` in the connection.
 
-    Rank 1 is the most unusual. An entry is as unusual in accounts and amounts as its oddest line.
-    The ledger must be built from current versions.
+    Rank 1 is the most unusual. An entry is as unusual in accounts and amounts as its oddest line,
+    less what an entry of that many lines would show by chance. The ledger must be built from
+    current versions.
     """
     header = ["company_id", "journal_source_id", "ledger_currency_id", "accounting_date"]
     lines = ledger.selectExpr(
@@ -68,7 +69,10 @@ def score_unusual_entries(ledger: DataFrame) -> DataFrame:
         [*ENTRY_KEY, *header, "created_at"],
         line_count="count(*)",
         debit_total="sum(greatest(ledger_net_amount, 0))",
-        **{f"{name}_score": f"max({name}_score)" for name in LINE_ASPECTS},
+        **{
+            f"{name}_score": f"round(greatest(max({name}_score) - log2(count(*)), 0), 4)"
+            for name in LINE_ASPECTS
+        },
     )
     aspects = [*LINE_ASPECTS, *ENTRY_ASPECTS]
     scores = [f"{name}_score" for name in aspects]

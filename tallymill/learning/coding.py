@@ -26,23 +26,28 @@ def suggest_account_codes(ledger: DataFrame, since: date) -> DataFrame:
     The clues are the memos, journal source, company and amount. A line's own account is never one,
     so a confident suggestion that differs from the booked code points to miscoding.
     """
-    posting = ["journal_source_id", "sign(net_amount)"]
-    magnitude = "floor(log10(abs(net_amount) + 1))"
+    facts = ledger.withColumns(
+        {
+            "words": _words("journal_entry_line_memo"),
+            "amount": F.expr("double(net_amount)"),
+            "posting": F.expr(clue("source and side", "journal_source_id", "net_amount >= 0")),
+        }
+    )
     line_clues = [
-        clue("memo", "words", *posting),
-        clue("entry memo", "entry_words", *posting),
-        clue("standing amount", "company_id", "net_amount", *posting),
-        clue("size", "company_id", magnitude, *posting),
-        clue("company", "company_id", *posting),
-        clue("source", *posting),
+        clue("memo", "posting", "words"),
+        clue("entry memo", "posting", "lower(journal_entry_memo)"),
+        clue("size", "posting", "company_id", "floor(log10(abs(amount) + 1))"),
+        "posting",
         clue("connection"),
         LAST_RESORT,
     ]
-    word_clues = f"array({clue('word', 'word')}, {clue('word in source', 'word', *posting)})"
-    clues = f"concat(array({', '.join(line_clues)}), flatten(transform(words, word -> {word_clues})))"
-    lines = ledger.withColumns(
-        {"words": _words("journal_entry_line_memo"), "entry_words": _words("journal_entry_memo")}
-    ).selectExpr(*_LINE, "accounting_date", "ledger_account_code AS booked_code", f"{clues} AS clues")
+    word_clues = f"transform(words, word -> {clue('word', 'word')})"
+    lines = facts.selectExpr(
+        *_LINE,
+        "accounting_date",
+        "ledger_account_code AS booked_code",
+        f"concat(array({', '.join(line_clues)}), {word_clues}) AS clues",
+    )
     history = lines.where(f"accounting_date < {day(since)} AND booked_code IS NOT NULL")
     rules = learn_rules(history.withColumnRenamed("booked_code", "label"))
     recent = lines.where(f"accounting_date >= {day(since)}")

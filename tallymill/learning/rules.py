@@ -20,10 +20,13 @@ LAST_RESORT = "0L"
 # How many standard errors of doubt a rule's hit rate has to survive.
 _DOUBT = 1.0
 
+# A plain explode would make Spark compute the clues a second time, to filter out empty lists.
+_EACH_CLUE = "explode_outer(clues) AS clue"
+
 
 def clue(name: str, *parts: str) -> str:
     """SQL for a clue: the fact that some expressions have these values in this connection."""
-    values = (f"coalesce(string({part}), '')" for part in parts)
+    values = (f"({part}) IS NULL, {part}" for part in parts)
     return f"xxhash64({', '.join([repr(name), 'source_relation', *values])})"
 
 
@@ -33,9 +36,7 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     Confidence is the lower Wilson bound of the hit rate, so two hits out of two count for less
     than ninety out of a hundred.
     """
-    votes = aggregate(
-        examples.selectExpr("explode(clues) AS clue", "label"), ["clue", "label"], hits="count(*)"
-    )
+    votes = aggregate(examples.selectExpr(_EACH_CLUE, "label"), ["clue", "label"], hits="count(*)")
     leaders = aggregate(votes, ["clue"], best="max(struct(hits, label))", seen="sum(hits)")
     z = f"{_DOUBT}D"
     margin = f"{z} * sqrt(best.hits * (1 - best.hits / seen) + {z} * {z} / 4)"
@@ -51,8 +52,6 @@ def apply_rules(rows: DataFrame, rules: DataFrame, identity: Sequence[str]) -> D
 
     Both are null if no rule knows any of the row's ``clues``.
     """
-    matches = rows.selectExpr(*identity, "explode(clues) AS clue").join(
-        broadcast_if_small(rules), "clue", "left"
-    )
+    matches = rows.selectExpr(*identity, _EACH_CLUE).join(broadcast_if_small(rules), "clue", "left")
     best = aggregate(matches, identity, best="max(struct(confidence, label))")
     return best.selectExpr(*identity, "best.label", "best.confidence")

@@ -12,29 +12,44 @@ BROADCAST_SETTING = "spark.tallymill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * MEGABYTE
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the tables behind a lookup are small enough in storage to send to every executor."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored_bytes(lookup) <= limit
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if the tables behind it are small; else leave it to a shuffle.
+    """Mark a lookup for broadcast if it is small, and else leave it to a shuffle."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join master data to rows within each connection, by broadcast as long as it is small.
 
     Spark sizes a join as the product of its inputs, so by itself it would shuffle a whole ledger
     to meet a few kilobytes of pre-joined master data.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(lookup) if stored_bytes(lookup) <= limit else lookup
+    key = [*keys, "source_relation"]
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_summary(rows, lookup, key, how)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join master data to rows within each connection."""
-    return rows.join(broadcast_if_small(lookup), [*keys, "source_relation"], how)
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows, which may be skewed, to a frame that has been grouped by the same key."""
+    return rows.join(splittable(summary, key[0]), list(key), how)
 
 
-def splittable(summary: DataFrame, text_key: str) -> DataFrame:
-    """Prepare a grouped frame for a join on its own key, where the other side may be skewed.
+def splittable(summary: DataFrame, key_column: str) -> DataFrame:
+    """Let Spark split hot keys when a grouped frame is joined on its own text or array key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A frame already grouped by the key would skip its shuffle and so leave the hot key to
     one task. Recomputing one key column, without changing its value, brings the shuffle back.
     """
-    return summary.withColumn(text_key, F.expr(f"concat({quoted(text_key)}, '')"))
+    return summary.withColumn(key_column, F.expr(f"concat({quoted(key_column)})"))
 
 
 def join_null_safe(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.functions.keys import listed
+from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import broadcast_if_small, join_null_safe
 from tallymill.operators.ordered import running_total
@@ -31,11 +32,10 @@ def exact_median(
         "*", f"floor(log1p(_size) * {_BANDS_PER_LOG_UNIT}) AS _band"
     )
     bands = f"PARTITION BY {listed(group)} ORDER BY _band"
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     histogram = aggregate(banded, [*group, "_band"], _rows="count(*)").selectExpr(
         "*",
         f"sum(_rows) OVER ({bands}) AS _through",
-        f"sum(_rows) OVER ({bands} {everything}) AS row_count",
+        f"sum(_rows) OVER ({bands} {WHOLE_PARTITION}) AS row_count",
     )
     middle, crowded = materialize_and_count(
         histogram.where(_HOLDS_MIDDLE), "median-bands", f"_rows > {rows_per_task}"

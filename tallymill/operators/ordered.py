@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import listed, quoted
+from tallymill.functions.windows import nulls_last
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import join_null_safe
 from tallymill.session import materialize
@@ -23,8 +24,7 @@ def running_total(
 
     Rows sort ascending with nulls last. Tied rows share the total after the last of them.
     """
-    in_order = ", ".join(f"{quoted(column)} NULLS LAST" for column in order)
-    within = f"OVER (PARTITION BY _slice, {listed(group)} ORDER BY {in_order})"
+    within = f"OVER (PARTITION BY _slice, {listed(group)} ORDER BY {nulls_last(order)})"
     sliced = materialize(
         _sliced(rows, [*group, *order]).selectExpr(
             "*", f"sum({value}) {within} AS _local", f"row_number() {within} = 1 AS _opens"
@@ -58,8 +58,7 @@ def previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     """
     columns = list(map(quoted, rows.columns))
     this_group, this_row = f"struct({listed(group)})", f"struct({listed(order)})"
-    in_order = ", ".join(f"{quoted(column)} NULLS LAST" for column in [*group, *order])
-    within = f"OVER (PARTITION BY _slice ORDER BY {in_order})"
+    within = f"OVER (PARTITION BY _slice ORDER BY {nulls_last([*group, *order])})"
     sliced = materialize(
         _sliced(rows, [*group, *order]).selectExpr(
             *columns,
@@ -70,7 +69,7 @@ def previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         ),
         "previous-row",
     )
-    across = f"OVER (PARTITION BY {listed(group)} ORDER BY {in_order})"
+    across = f"OVER (PARTITION BY {listed(group)} ORDER BY {nulls_last(order)})"
     openers = (
         sliced.where("_opens OR _closes")
         .selectExpr(*columns, "_opens", f"lag({this_row}) {across} AS previous")

@@ -6,33 +6,56 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.audits import journals, planning, reconciliation
+from tallymill.layout import LINE_KEY
 from tallymill.operators.frames import stack
 from tallymill.reports.balances import ledger_by_period
 from tallymill.reports.budget import budget_vs_actuals
-from tallymill.reports.ledger import posted_lines
-from tallymill.session import run_together
+from tallymill.reports.fiscal import assign_fiscal_period
+from tallymill.reports.ledger import posted_lines, with_net_amounts
+from tallymill.session import materialize, run_together
 from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.books import Books, Source, open_books
 from tallymill.sources.stores import Target, target_store
 
+# What the audits and the reports under test read from the ledger.
+_AUDITED_COLUMNS = [
+    *LINE_KEY,
+    "accounting_date",
+    "company_id",
+    "ledger_account_id",
+    "ledger_account_code",
+    "currency_id",
+    "ledger_currency_id",
+    "currency_rate",
+    "debit_amount",
+    "credit_amount",
+    "ledger_debit_amount",
+    "ledger_credit_amount",
+]
+
 
 def integrity_audits(books: Books) -> dict[str, Callable[[], DataFrame]]:
-    """The audits that apply under the books' settings, each ready to produce its findings."""
-    ledger = posted_lines(books, ledger=True)
+    """The audits that apply under the books' settings, over one freshly built ledger."""
+    lines = posted_lines(books, ledger=True).selectExpr(*_AUDITED_COLUMNS)
+    ledger = with_net_amounts(materialize(lines, "audited-ledger"))
+
+    def reconcile_periods() -> DataFrame:
+        return reconciliation.reconcile_periods(ledger, ledger_by_period(ledger))
+
+    def reconcile_budget() -> DataFrame:
+        placed = assign_fiscal_period(ledger, books)
+        return reconciliation.reconcile_budget(books, budget_vs_actuals(books, placed), placed)
+
     audits = {
-        "unbalanced_entries": lambda: journals.unbalanced_entries(ledger),
-        "conversion_mismatches": lambda: journals.conversion_mismatches(ledger),
-        "reconcile_periods": lambda: reconciliation.reconcile_periods(
-            ledger, ledger_by_period(ledger)
-        ),
+        "unbalanced_entries": partial(journals.unbalanced_entries, ledger),
+        "conversion_mismatches": partial(journals.conversion_mismatches, ledger),
+        "reconcile_periods": reconcile_periods,
     }
     if books.settings.budget_report:
         audits |= {
-            "reconcile_budget": lambda: reconciliation.reconcile_budget(
-                books, budget_vs_actuals(books)
-            ),
-            "multi_valued_budget_tags": lambda: planning.multi_valued_budget_tags(books),
-            "fiscal_calendar_audit": lambda: planning.fiscal_calendar_audit(books),
+            "reconcile_budget": reconcile_budget,
+            "multi_valued_budget_tags": partial(planning.multi_valued_budget_tags, books),
+            "fiscal_calendar_audit": partial(planning.fiscal_calendar_audit, books),
         }
     return audits
 

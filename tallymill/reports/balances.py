@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import ACCOUNTING_MONTH, months_spanning
 from tallymill.functions.keys import blank_as_null, listed, surrogate_key
+from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.layout import SERIES_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.session import materialize
@@ -113,23 +114,26 @@ def _running_balances(activity: DataFrame) -> DataFrame:
             "if(period_first_day IS NULL, 0, period_net_change) AS amount",
         )
     )
-    # All frames share one sort. A month may have several rows, of which only the last is kept.
     series = f"PARTITION BY {listed(SERIES_KEY)} ORDER BY active_month"
-    whole = f"OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    shared = (
-        f"if(count({name}) {whole} = count(*) {whole} AND min({name}) {whole} = max({name}) {whole},"
-        f" {name}, NULL) AS {name}"
-        for name in labels
-    )
-    return dated.selectExpr(
+    whole = f"OVER ({series} {WHOLE_PARTITION})"
+
+    def if_shared(label: str) -> str:
+        never_null = f"count({label}) {whole} = count(*) {whole}"
+        return f"if({never_null} AND min({label}) {whole} = max({label}) {whole}, {label}, NULL)"
+
+    is_first = f"active_month = min(active_month) {whole}"
+    before_next = f"add_months(lead(active_month) OVER ({series}), -1)"
+    months = dated.selectExpr(
         *SERIES_KEY,
-        *shared,
+        *(f"{if_shared(label)} AS {label}" for label in labels),
         "active_month",
         f"sum(amount) OVER ({series} RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS change",
         f"sum(amount) OVER ({series}) AS balance",
-        f"if(active_month = min(active_month) {whole}, span.first_month, active_month) AS from_month",
-        f"coalesce(add_months(lead(active_month) OVER ({series}), -1), span.last_month) AS to_month",
-    ).where("to_month >= active_month")
+        f"if({is_first}, span.first_month, active_month) AS from_month",
+        f"coalesce({before_next}, span.last_month) AS to_month",
+    )
+    # A month may have several rows. All but the last are followed by the same month, and go.
+    return months.where("to_month >= active_month")
 
 
 def _labels(frame: DataFrame) -> list[str]:

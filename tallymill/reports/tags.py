@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.layout import LINE_KEY, PLAN_LINE_KEY
 from tallymill.operators.frames import aggregate
-from tallymill.operators.joins import look_up, splittable
+from tallymill.operators.joins import join_summary, look_up
 from tallymill.settings import tag_columns
 from tallymill.sources.books import Books
 
@@ -84,7 +84,7 @@ def _pivot(
 
 def attach_tags(lines: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add pivoted tag columns to lines. Untagged lines get nulls."""
-    return lines.join(splittable(cells, "source_relation"), list(key), "left")
+    return join_summary(lines, cells, key)
 
 
 def with_journal_tags(lines: DataFrame, books: Books, tag_types: Sequence[str]) -> DataFrame:

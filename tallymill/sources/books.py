@@ -91,12 +91,6 @@ class Books:
         books._opened = {}
         return books
 
-    def journals_where(self, condition: str) -> Books:
-        """The same books with only the journal headers and lines that meet a condition."""
-        return self.with_landed(
-            **{name: self.landed(name).where(condition) for name in JOURNAL_TABLES}
-        )
-
 
 Source = Books | Sources | str | os.PathLike
 

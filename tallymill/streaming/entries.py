@@ -6,7 +6,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.amounts import CENT
 from tallymill.functions.dates import MICROSECOND, instant, time_slot
@@ -44,7 +43,7 @@ class EntryCompletionStream(StreamJob):
     def entries(self) -> VersionedTable:
         return self.table("entry_totals", ENTRY_KEY)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def rows(self) -> DataFrame:
         shared = [*ENTRY_KEY, "synced_at", "is_deleted"]
         headers = self.arriving("journal_entry").selectExpr(
             *shared,
@@ -59,10 +58,9 @@ class EntryCompletionStream(StreamJob):
             "ledger_credit_amount AS credits",
             "journal_entry_line_index",
         )
-        return {"entries": stack([headers, lines]).writeStream.foreachBatch(self.take_in)}
+        return stack([headers, lines])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of headers and lines."""
         changes = track_versions(self.parts, batch_id, batch)
         accumulate(self.entries, batch_id, changes, self._MEASURES)
 
@@ -104,7 +102,7 @@ class UnmatchedLinesStream(StreamJob):
     def alerts(self) -> VersionedTable:
         return self.table("alerts")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def rows(self) -> DataFrame:
         headers = drop_deleted(self.arriving("journal_entry")).selectExpr(
             *ENTRY_KEY, "true AS is_header", "synced_at AS header_synced"
         )
@@ -117,10 +115,9 @@ class UnmatchedLinesStream(StreamJob):
             f"{LEDGER_NET_AMOUNT} AS ledger_net_amount",
             "false AS is_header",
         )
-        return {"lines": stack([lines, headers]).writeStream.foreachBatch(self.take_in)}
+        return stack([lines, headers])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of live headers and lines."""
         self.header_spans.append(batch_id, self._spans(batch.where("is_header")))
         lines = batch.where("NOT is_header").drop("is_header", "header_synced")
         lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")

@@ -3,11 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.layout import ACCOUNT_KEY, ENTRY_KEY, LINE_KEY
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT, posted_entries, posted_lines, with_ledger
+from tallymill.session import run_together
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.retractions import accumulate, track_versions
@@ -33,29 +33,42 @@ _LEDGER_COLUMNS = [
 class LedgerStream(StreamJob):
     """Appends arriving lines to a ledger table, enriched by the very code of the batch report.
 
-    Live lines without a live header of any status go to a quarantine table instead. There is no
-    state, and Spark's file sink makes both appends happen exactly once.
+    Live lines without a live header of any status go to a quarantine table instead. They are tried
+    again with every later micro-batch, so a line that outruns its header is not lost.
     """
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        books = self.books.with_landed(journal_entry_line=self.arriving("journal_entry_line"))
-        lines = posted_lines(books, account=True, company=True, ledger=True)
+    @cached_property
+    def ledger(self) -> VersionedTable:
+        return self.table("general_ledger")
+
+    @cached_property
+    def quarantine(self) -> VersionedTable:
+        return self.table("quarantine")
+
+    def rows(self) -> DataFrame:
+        return self.arriving("journal_entry_line").where("NOT is_deleted")
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        held = self.quarantine.read(before=batch_id)
+        lines = batch if held is None else batch.unionByName(held)
+        books = self.books.reopened().with_landed(journal_entry_line=lines)
+        posted = posted_lines(books, account=True, company=True, ledger=True)
         headers = books.staged("journal_entry").selectExpr(*ENTRY_KEY)
-        tables = {
-            "general_ledger": lines.selectExpr(*_LEDGER_COLUMNS),
-            "quarantine": books.staged("journal_entry_line").join(headers, ENTRY_KEY, "left_anti"),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
-            for name, rows in tables.items()
-        }
+        headless = lines.join(headers, ENTRY_KEY, "left_anti")
+        run_together(
+            books.spark,
+            {
+                "ledger": lambda: self.ledger.append(batch_id, posted.selectExpr(*_LEDGER_COLUMNS)),
+                "quarantine": lambda: self.quarantine.overwrite(batch_id, headless),
+            },
+        )
 
-    def result(self) -> DataFrame:
-        return self.books.spark.read.parquet(f"{self.path}/general_ledger")
+    def result(self) -> DataFrame | None:
+        return self.ledger.read()
 
-    def quarantined(self) -> DataFrame:
-        """The lines that had no header when they arrived."""
-        return self.books.spark.read.parquet(f"{self.path}/quarantine")
+    def quarantined(self) -> DataFrame | None:
+        """The lines that are still waiting for a header."""
+        return self.quarantine.read()
 
 
 class MonthlyActivityStream(StreamJob):
@@ -73,11 +86,16 @@ class MonthlyActivityStream(StreamJob):
     def totals(self) -> VersionedTable:
         return self.table("monthly_activity", [*ACCOUNT_KEY, "month"])
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"totals": self.arriving("journal_entry_line").writeStream.foreachBatch(self.take_in)}
+    def rows(self) -> DataFrame:
+        return self.arriving("journal_entry_line").selectExpr(
+            *LINE_KEY,
+            "ledger_account_code",
+            f"{LEDGER_NET_AMOUNT} AS amount",
+            "synced_at",
+            "is_deleted",
+        )
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of landed lines, under the headers stored by now."""
         books = self.books.reopened().with_settings(current_versions=True)
         headers = with_ledger(posted_entries(books), books).selectExpr(
             *ENTRY_KEY,
@@ -86,10 +104,7 @@ class MonthlyActivityStream(StreamJob):
             f"{ACCOUNTING_MONTH} AS month",
             "true AS is_posted",
         )
-        arrived = batch.selectExpr(
-            *LINE_KEY, "ledger_account_code", f"{LEDGER_NET_AMOUNT} AS amount", "synced_at", "is_deleted"
-        )
-        changes = track_versions(self.lines, batch_id, arrived.join(headers, ENTRY_KEY, "left"))
+        changes = track_versions(self.lines, batch_id, batch.join(headers, ENTRY_KEY, "left"))
         measures = {"line_count": "1", "net_change": "amount"}
         accumulate(self.totals, batch_id, changes.where("is_posted"), measures)
 

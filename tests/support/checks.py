@@ -19,6 +19,11 @@ def in_order(tuples):
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame):
+    """The physical plan as text; the final one if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

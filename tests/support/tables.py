@@ -27,5 +27,7 @@ def land(folder: Path, name: str, rows: list[dict]) -> None:
     filled = [{"source_relation": "main", "_synced": SYNCED, **row} for row in rows]
     location = folder / f"{table.stored_as or name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    number = len(list(location.iterdir()))
-    pq.write_table(pa.Table.from_pylist(filled, schema), location / f"part-{number:03d}.parquet")
+    finished = location / f"part-{len(list(location.iterdir())):03d}.parquet"
+    # A running stream must never see half a file, and Spark ignores names that start with a dot.
+    pq.write_table(pa.Table.from_pylist(filled, schema), location / ".landing")
+    (location / ".landing").rename(finished)
