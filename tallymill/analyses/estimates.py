@@ -1,4 +1,4 @@
-"""Sketch-based figures for monitoring. Sketches have a bounded size and merge before the shuffle."""
+"""Figures for monitoring, from sketches that have a bounded size and merge before the shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

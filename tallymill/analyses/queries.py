@@ -24,11 +24,11 @@ from tallymill.analyses import (
 )
 from tallymill.operators.frames import as_doubles
 from tallymill.reports import budget
-from tallymill.reports.balances import ledger_by_period
+from tallymill.reports.balances import balances_from_books, ledger_by_period
 from tallymill.reports.ledger import posted_entries, posted_lines
-from tallymill.reports.queries import budget_books, labelled_balances
+from tallymill.reports.queries import budget_books
 from tallymill.reports.tags import tag_lookup
-from tallymill.sources.books import Source, open_books
+from tallymill.sources.books import Source, job_books, open_books
 
 # What the queries report on unless told otherwise.
 YEAR_START = date(2025, 1, 1)
@@ -37,6 +37,7 @@ LAST_QUARTER_START = date(2025, 10, 1)
 YEAR_END = date(2025, 12, 31)
 GROUP_CURRENCY = "AVL"
 PAYABLES_ACCOUNT = "20110"
+RECEIVABLES_ACCOUNT = "11110"
 ORGANIZATION_NAME = "Upland"
 ALLOCATION_SOURCE = "allocations"
 
@@ -60,13 +61,14 @@ def transaction_currency_totals(spark: SparkSession, source: Source) -> DataFram
 
 def month_end_balances(spark: SparkSession, source: Source, month: date = MID_YEAR) -> DataFrame:
     """The closing balance of each balance-sheet account at one month end."""
-    balances = labelled_balances(open_books(spark, source))
+    balances = balances_from_books(open_books(spark, source))
     return as_doubles(activity.month_end_balances(balances, month))
 
 
 def activity_trend(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
     """How the activity of each expense account has developed over the ledger's last months."""
-    return as_doubles(activity.activity_trend(labelled_balances(open_books(spark, source)), months))
+    balances = balances_from_books(open_books(spark, source))
+    return as_doubles(activity.activity_trend(balances, months))
 
 
 def inactive_accounts(spark: SparkSession, source: Source, month: date = MID_YEAR) -> DataFrame:
@@ -117,7 +119,7 @@ def available_tag_types(spark: SparkSession, source: Source) -> DataFrame:
 
 def tag_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How consistently each tag type is recorded on postings and on plans."""
-    return tagging.tag_coverage(open_books(spark, source))
+    return tagging.tag_coverage(job_books(spark, source))
 
 
 def approx_frequent_tag_pairs(
@@ -196,6 +198,12 @@ def balance_sheet(spark: SparkSession, source: Source) -> DataFrame:
     return as_doubles(statements.balance_sheet(_ledger(spark, books, account=True), books))
 
 
+def closing_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """The journal lines that would close each fiscal year's income and expense accounts."""
+    ledger = _ledger(spark, source, account=True, fiscal=True)
+    return as_doubles(statements.closing_entries(ledger))
+
+
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Every account's postings with the running balance after each."""
     return as_doubles(statements.account_statement(_ledger(spark, source)))
@@ -214,6 +222,14 @@ def payables_aging(
     return as_doubles(treasury.payables_aging(ledger, account, as_of))
 
 
+def receivables_aging(
+    spark: SparkSession, source: Source, account: str = RECEIVABLES_ACCOUNT, as_of: date = YEAR_END
+) -> DataFrame:
+    """What each customer still owes, by the age of the bills."""
+    ledger = _ledger(spark, source, tags=[settings.CUSTOMER])
+    return as_doubles(treasury.receivables_aging(ledger, account, as_of))
+
+
 def intercompany_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Whether what each two companies booked against each other cancels out."""
     ledger = posted_lines(open_books(spark, source))

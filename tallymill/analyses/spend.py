@@ -113,7 +113,7 @@ def top_suppliers(ledger: DataFrame, top: int = 10) -> DataFrame:
         spend="sum(ledger_net_amount)",
     )
     suppliers = materialize(suppliers.where("spend > 0"), "supplier-spend")
-    # Ranking apart from the totals lets every task drop all but its own top rows before the shuffle.
+    # Ranked apart from the totals, only each task's own top rows go into the shuffle.
     ranking = f"OVER (PARTITION BY {listed(group)} ORDER BY spend DESC, supplier)"
     leaders = suppliers.selectExpr("*", f"row_number() {ranking} AS position")
     totals = aggregate(suppliers, group, all_spend="sum(spend)")

@@ -1,21 +1,2 @@
--- uses: posted_tagged
-WITH lines AS (
-    SELECT source_relation, company_id, ledger_currency_id, supplier, DATE '2025-12-31' - accounting_date AS age,
-        greatest(-ledger_net_amount, 0) AS bill, greatest(ledger_net_amount, 0) AS payment
-    FROM posted_tagged
-    WHERE ledger_account_code = '20110' AND accounting_date <= DATE '2025-12-31'
-), settled AS (
-    SELECT *, least(bill, greatest(0,
-        sum(bill) OVER (account ORDER BY age DESC ROWS UNBOUNDED PRECEDING) - sum(payment) OVER account)) AS unpaid
-    FROM lines
-    WINDOW account AS (PARTITION BY source_relation, company_id, ledger_currency_id, supplier)
-)
-SELECT source_relation, company_id, ledger_currency_id, supplier,
-    sum(bill)::DOUBLE AS billed, sum(payment)::DOUBLE AS paid,
-    sum(if(age <= 30, unpaid, 0))::DOUBLE AS open_0_30,
-    sum(if(age BETWEEN 31 AND 60, unpaid, 0))::DOUBLE AS open_31_60,
-    sum(if(age BETWEEN 61 AND 90, unpaid, 0))::DOUBLE AS open_61_90,
-    sum(if(age > 90, unpaid, 0))::DOUBLE AS open_over_90,
-    greatest(sum(payment - bill), 0)::DOUBLE AS overpaid
-FROM settled
-GROUP BY ALL
+-- uses: payable_items as open_items, open_items_by_age
+SELECT * RENAME (party AS supplier) FROM open_items_by_age

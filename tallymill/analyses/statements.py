@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.accounts import ACCOUNT_CLASS
+from tallymill.functions.accounts import ACCOUNT_CLASS, has_class
 from tallymill.functions.amounts import total
 from tallymill.functions.dates import day
 from tallymill.functions.keys import listed
@@ -89,6 +89,28 @@ def balance_sheet(ledger: DataFrame, books: Books) -> DataFrame:
     )
 
 
+def closing_entries(ledger: DataFrame) -> DataFrame:
+    """One balanced entry per company, ledger and fiscal year that zeroes income and expenses.
+
+    The source never books these, which is why its balances do not reset. The line that takes the
+    year's result has ``is_retained_earnings`` set and leaves the choice of account open.
+    """
+    entry = [*_COMPANY, "ledger_id", *FISCAL_YEAR]
+    earnings = ledger.where(f"fiscal_schedule_id IS NOT NULL AND {has_class('income', 'expense')}")
+    accounts = aggregate(earnings, [*entry, "ledger_account_code"], net="sum(ledger_net_amount)")
+    sides = """stack(2,
+        ledger_account_code, false, -net,
+        NULL, true, net
+    ) AS (ledger_account_code, is_retained_earnings, amount)"""
+    lines = aggregate(
+        accounts.selectExpr(*entry, sides),
+        [*entry, "ledger_account_code", "is_retained_earnings"],
+        debit_amount="greatest(sum(amount), 0)",
+        credit_amount="greatest(-sum(amount), 0)",
+    )
+    return lines.where("debit_amount <> credit_amount")
+
+
 def account_statement(ledger: DataFrame) -> DataFrame:
     """Every dated line with its account's balance after it, however busy the account."""
     order = ["accounting_date", "journal_entry_id", "journal_entry_line_index"]

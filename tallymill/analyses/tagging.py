@@ -39,15 +39,13 @@ def tag_coverage(books: Books) -> DataFrame:
         .where("worktag_type IS NOT NULL AND worktag_value IS NOT NULL")
         .selectExpr("*", "lower(worktag_type) AS tag_type")
     )
-    journal_links = books.staged("journal_entry_line_worktag")
-    plan_lines = books.staged("business_plan_entry_line")
-    plan_links, plan_key = plan_tag_links(books)
-    return stack(
-        [
-            _coverage("actual", posted_lines(books), resolve_tags(journal_links, tags), LINE_KEY),
-            _coverage("budget", plan_lines, resolve_tags(plan_links, tags), plan_key),
-        ]
-    )
+    links = books.staged("journal_entry_line_worktag")
+    sides = [_coverage("actual", posted_lines(books), resolve_tags(links, tags), LINE_KEY)]
+    if books.settings.business_plans:
+        plan_lines = books.staged("business_plan_entry_line")
+        links, key = plan_tag_links(books)
+        sides.append(_coverage("budget", plan_lines, resolve_tags(links, tags), key))
+    return stack(sides)
 
 
 def _coverage(side: str, lines: DataFrame, values: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,8 +65,9 @@ def _coverage(side: str, lines: DataFrame, values: DataFrame, key: Sequence[str]
         tagged_lines="sum(lines)",
         multi_valued_lines=total("lines", "size(filter(mix, other -> other = tag_type)) > 1"),
     )
+    all_lines = "max(tagged_lines) OVER (PARTITION BY source_relation)"
     return (
-        types.selectExpr("*", "max(tagged_lines) OVER (PARTITION BY source_relation) AS total_lines")
+        types.selectExpr("*", f"{all_lines} AS total_lines")
         .where("tag_type IS NOT NULL")
         .selectExpr(
             "source_relation",

@@ -12,7 +12,7 @@ from tallymill.functions.keys import listed
 from tallymill.layout import ACCOUNT_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.session import materialize
-from tallymill.settings import SUPPLIER, tag_column
+from tallymill.settings import CUSTOMER, SUPPLIER, tag_column
 
 # Each aging bucket, youngest first, with the age in days at which it begins.
 AGING_BUCKETS = {"open_0_30": 0, "open_31_60": 31, "open_61_90": 61, "open_over_90": 91}
@@ -59,28 +59,42 @@ def average_daily_balances(ledger: DataFrame) -> DataFrame:
 
 
 def payables_aging(ledger: DataFrame, account_code: str, as_of: date) -> DataFrame:
-    """What is still owed to each supplier by age, with payments settling the oldest bills first.
+    """What is still owed to each supplier, by age. Bills are credits to the account."""
+    party = f"{tag_column(SUPPLIER)} AS supplier"
+    return _aging(ledger, account_code, as_of, party, "-ledger_net_amount")
+
+
+def receivables_aging(ledger: DataFrame, account_code: str, as_of: date) -> DataFrame:
+    """What each customer still owes, by age. Bills are debits to the account."""
+    party = f"{tag_column(CUSTOMER)} AS customer"
+    return _aging(ledger, account_code, as_of, party, "ledger_net_amount")
+
+
+def _aging(ledger: DataFrame, account_code: str, as_of: date, party: str, billed: str) -> DataFrame:
+    """Open bills per party and age bucket, with all payments settling the oldest bills first.
 
     Under that rule, the open part of the bills beyond some age is simply what the payments fall
     short of their total. No bill has to be sorted or matched.
     """
-    supplier = ["source_relation", "company_id", "ledger_currency_id", "supplier"]
     lines = ledger.where(F.col("ledger_account_code") == account_code).selectExpr(
-        *supplier[:-1],
-        f"{tag_column(SUPPLIER)} AS supplier",
+        "source_relation",
+        "company_id",
+        "ledger_currency_id",
+        party,
         f"datediff({day(as_of)}, accounting_date) AS age",
-        "ledger_net_amount AS amount",
+        f"{billed} AS amount",
     )
+    key = lines.drop("age", "amount").columns
     ages = list(AGING_BUCKETS.values())
     totals = aggregate(
         lines.where("age >= 0"),
-        supplier,
-        paid=total("amount", "amount > 0"),
-        **{f"billed_{age}": total("-amount", f"amount < 0 AND age >= {age}") for age in ages},
+        key,
+        paid=total("-amount", "amount < 0"),
+        **{f"billed_{age}": total("amount", f"amount > 0 AND age >= {age}") for age in ages},
     )
     unpaid = [*(f"greatest(billed_{age} - paid, 0)" for age in ages), "0"]
     return totals.selectExpr(
-        *supplier,
+        *key,
         "billed_0 AS billed",
         "paid",
         *(f"{unpaid[i]} - {unpaid[i + 1]} AS {name}" for i, name in enumerate(AGING_BUCKETS)),

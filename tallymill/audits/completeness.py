@@ -1,4 +1,4 @@
-"""Where rows go: what reaches the reports, what loses its labels on the way and what is left out."""
+"""Where rows go: what reaches the reports, what loses its labels and what is left out."""
 
 from dataclasses import dataclass
 
@@ -103,7 +103,7 @@ def _key_values(name: str, rows: DataFrame, columns: tuple[str, ...], is_parent:
 
 
 def ledger_completeness(books: Books) -> DataFrame:
-    """Every landed journal line under the outcome that says whether it is in the ledger, or why not."""
+    """All landed journal lines by outcome: in the ledger, or the first reason why not."""
     headers = aggregate(
         books.landed("journal_entry").withColumn("is_posted", is_posted(books.settings)),
         ENTRY_KEY,
@@ -128,7 +128,7 @@ def ledger_completeness(books: Books) -> DataFrame:
 
 
 def budget_completeness(books: Books) -> DataFrame:
-    """Every plan line under the outcome that says whether it is in the budget report, or why not."""
+    """All plan lines by outcome: in the budget report, or the first reason why not."""
     periods = aggregate(
         fiscal.plan_periods(books), ["source_relation", *budget.PLAN_PERIOD], periods="count(*)"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallymill.functions.amounts import ratio
 from tallymill.functions.dates import ACCOUNTING_MONTH, months_spanning, utc_date
@@ -15,6 +15,17 @@ from tallymill.operators.medians import exact_median
 from tallymill.operators.ordered import previous_row, running_total
 from tallymill.session import materialize
 
+# The header fields that decide whether, where and with what amount an entry is reported.
+_WATCHED_FIELDS = [
+    "is_deleted",
+    "journal_entry_status",
+    "accounting_date",
+    "company_id",
+    "ledger_id",
+    "total_ledger_debits",
+    "total_ledger_credits",
+]
+
 
 def late_postings(entries: DataFrame, grace_days: int = 5) -> DataFrame:
     """Per company and month, how long entries took to be created and how many missed the close."""
@@ -41,6 +52,32 @@ def late_postings(entries: DataFrame, grace_days: int = 5) -> DataFrame:
     )
 
 
+def entries_changed_after_posting(versions: DataFrame, is_posted: Column) -> DataFrame:
+    """Each header field that differs between an entry's first posted version and its latest.
+
+    A posted entry should be corrected by a reversal and never edited. ``versions`` are all landed
+    headers, so a deletion shows as a change of ``is_deleted``.
+    """
+    state = f"struct(synced_at, {', '.join(_WATCHED_FIELDS)})"
+    entries = aggregate(
+        versions.withColumn("is_posted", is_posted),
+        ENTRY_KEY,
+        posted=f"min_by({state}, if(is_posted AND NOT is_deleted, synced_at, NULL))",
+        latest=f"max_by({state}, synced_at)",
+    )
+    values = ", ".join(
+        f"'{name}', string(posted.{name}), string(latest.{name})" for name in _WATCHED_FIELDS
+    )
+    fields = entries.where("latest.synced_at > posted.synced_at").selectExpr(
+        "source_relation",
+        "journal_entry_id",
+        "posted.synced_at AS posted_at",
+        "latest.synced_at AS changed_at",
+        f"stack({len(_WATCHED_FIELDS)}, {values}) AS (field, posted_value, latest_value)",
+    )
+    return fields.where("posted_value IS DISTINCT FROM latest_value")
+
+
 def _fingerprinted_entries(ledger: DataFrame, header_columns: Sequence[str]) -> DataFrame:
     """Each dated entry that reverses nothing, with a ``fingerprint`` of what its lines book."""
     originals = ledger.where(

@@ -9,10 +9,11 @@ from tallymill.audits import completeness, forensic, journals, keys, planning, r
 from tallymill.operators.compare import table_diff
 from tallymill.operators.frames import as_doubles
 from tallymill.reports import budget, publish
-from tallymill.reports.ledger import general_ledger, posted_entries, posted_lines
-from tallymill.reports.queries import budget_books, labelled_balances
+from tallymill.reports.balances import balances_from_books
+from tallymill.reports.ledger import general_ledger, is_posted, posted_entries, posted_lines
+from tallymill.reports.queries import budget_books
 from tallymill.session import run_together
-from tallymill.sources.books import Source, open_books
+from tallymill.sources.books import Source, job_books, open_books
 from tallymill.sources.stores import Store, as_store
 
 # The settings that the comparisons try out by default, on top of those in production.
@@ -21,12 +22,12 @@ DEVELOPMENT_CHANGES = {"posted_statuses": ("POSTED", "UNPOSTED"), "current_versi
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that occur more than once in any staged table."""
-    return keys.duplicate_keys(budget_books(spark, source))
+    return keys.duplicate_keys(job_books(spark, source))
 
 
 def null_keys(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows break each not-null rule of the staged tables."""
-    return keys.null_keys(budget_books(spark, source))
+    return keys.null_keys(job_books(spark, source))
 
 
 def report_key_tests(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +36,7 @@ def report_key_tests(spark: SparkSession, source: Source) -> DataFrame:
     return keys.report_key_tests(
         {
             publish.LEDGER: general_ledger(books),
-            publish.BALANCES: labelled_balances(books),
+            publish.BALANCES: balances_from_books(books),
             publish.BUDGET: budget.budget_vs_actuals(books),
         }
     )
@@ -111,8 +112,8 @@ def diff_ledger_by_period(
     builds = run_together(
         spark,
         {
-            "prod": lambda: labelled_balances(books),
-            "dev": lambda: labelled_balances(books.with_settings(**changes)),
+            "prod": lambda: balances_from_books(books),
+            "dev": lambda: balances_from_books(books.with_settings(**changes)),
         },
     )
     return as_doubles(table_diff(**builds, ignore=["general_ledger_by_period_id"]))
@@ -130,7 +131,7 @@ def budget_completeness(spark: SparkSession, source: Source) -> DataFrame:
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Null and dangling foreign keys, which silently cost the reports rows or labels."""
-    return completeness.orphan_references(budget_books(spark, source))
+    return completeness.orphan_references(job_books(spark, source))
 
 
 def unresolved_account_postings(spark: SparkSession, source: Source) -> DataFrame:
@@ -150,6 +151,13 @@ def late_postings(spark: SparkSession, source: Source) -> DataFrame:
     return forensic.late_postings(posted_entries(open_books(spark, source, current_versions=True)))
 
 
+def entries_changed_after_posting(spark: SparkSession, source: Source) -> DataFrame:
+    """Posted entries that were later edited, cancelled or deleted, field by field."""
+    books = open_books(spark, source)
+    versions = books.landed("journal_entry")
+    return forensic.entries_changed_after_posting(versions, is_posted(books.settings))
+
+
 def double_booked_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Entries that repeat an earlier one under a new id, such as a bill booked twice."""
     books = open_books(spark, source, current_versions=True)

@@ -8,7 +8,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +81,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a query's parameter as an option of the same type as its default."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is None or default is parameter.empty:
-        parser.add_argument(flag, type=_place, required=default is not None)
+        convert = _place if Catalog in get_args(parameter.annotation) else str
+        parser.add_argument(flag, type=convert, required=default is not None)
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
     elif isinstance(default, date | datetime | int | float | str):

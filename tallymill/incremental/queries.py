@@ -1,7 +1,7 @@
 """Ready-to-run backfills: each takes the landed history in by stages and returns the outcome.
 
-``target`` is the folder of the stored table. Run again on the same target, a backfill picks up
-where it stopped.
+``target`` is the folder of the stored table. A backfill may be run again on the same target, also
+after a stop, and then counts nothing twice.
 """
 
 from datetime import UTC, datetime

@@ -127,5 +127,7 @@ RESERVED_COLUMNS = frozenset(
         *PLAN_LINE_KEY,
         "plan_year",
         "worktag_ids",
+        "synced_at",
+        "is_deleted",
     ]
 )

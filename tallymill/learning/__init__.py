@@ -1 +1 @@
-"""Models learnt from the ledger. Training is counting, so it scales like any grouping and repeats."""
+"""Models learnt from the ledger. Training is counting, which scales and is repeatable."""

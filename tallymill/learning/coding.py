@@ -26,31 +26,30 @@ def suggest_account_codes(ledger: DataFrame, since: date) -> DataFrame:
     The clues are the memos, journal source, company and amount. A line's own account is never one,
     so a confident suggestion that differs from the booked code points to miscoding.
     """
-    facts = ledger.withColumns(
-        {
-            "words": _words("journal_entry_line_memo"),
-            "amount": F.expr("double(net_amount)"),
-            "posting": F.expr(clue("source and side", "journal_source_id", "net_amount >= 0")),
-        }
+    facts = ledger.where("accounting_date IS NOT NULL").selectExpr(
+        *_LINE,
+        f"accounting_date < {day(since)} AS is_history",
+        "ledger_account_code AS booked_code",
+        "journal_entry_line_memo",
+        "company_id",
+        "double(net_amount) AS amount",
+        f"{clue('source and side', 'journal_source_id', 'net_amount >= 0')} AS posting",
+        "xxhash64(lower(journal_entry_memo)) AS entry_memo",
     )
+    facts = materialize(facts, "coded-lines").withColumn("words", _words("journal_entry_line_memo"))
     line_clues = [
         clue("memo", "posting", "words"),
-        clue("entry memo", "posting", "lower(journal_entry_memo)"),
+        clue("entry memo", "posting", "entry_memo"),
         clue("size", "posting", "company_id", "floor(log10(abs(amount) + 1))"),
         "posting",
         clue("connection"),
         LAST_RESORT,
     ]
     word_clues = f"transform(words, word -> {clue('word', 'word')})"
-    lines = facts.selectExpr(
-        *_LINE,
-        "accounting_date",
-        "ledger_account_code AS booked_code",
-        f"concat(array({', '.join(line_clues)}), {word_clues}) AS clues",
-    )
-    history = lines.where(f"accounting_date < {day(since)} AND booked_code IS NOT NULL")
+    lines = facts.selectExpr("*", f"concat(array({', '.join(line_clues)}), {word_clues}) AS clues")
+    history = lines.where("is_history AND booked_code IS NOT NULL")
     rules = learn_rules(history.withColumnRenamed("booked_code", "label"))
-    recent = lines.where(f"accounting_date >= {day(since)}")
+    recent = lines.where("NOT is_history")
     return apply_rules(recent, rules, [*LINE_KEY, "booked_code"]).selectExpr(
         *_LINE, "booked_code", "label AS suggested_code", "confidence"
     )

@@ -26,7 +26,7 @@ _HIGHEST_GROWTH = 2
 
 
 def forecast_monthly_spend(ledger: DataFrame, start: date, months: int = 6) -> DataFrame:
-    """Forecasts for the months from ``start``, next to what was really spent then and a year before.
+    """Forecasts for the months from ``start``, next to what was spent then and a year before.
 
     Only lines dated before ``start`` have a say in the forecast.
     """

@@ -50,11 +50,8 @@ def cluster_posting_patterns(
 
 def _main_accounts(ledger: DataFrame) -> DataFrame:
     """The account that each entry debits most and the one it credits most, with their classes."""
-    nets = aggregate(
-        ledger,
-        [*ENTRY_KEY, "coalesce(ledger_account_code, 'uncoded') AS code", f"{ACCOUNT_CLASS} AS class"],
-        net="sum(ledger_net_amount)",
-    )
+    account = ["coalesce(ledger_account_code, 'uncoded') AS code", f"{ACCOUNT_CLASS} AS class"]
+    nets = aggregate(ledger, [*ENTRY_KEY, *account], net="sum(ledger_net_amount)")
     main = {
         "debit": "max(if(net > 0, struct(net, code, class), NULL))",
         "credit": "min(if(net < 0, struct(net, code, class), NULL))",
@@ -72,7 +69,8 @@ def _generalize(pairings: DataFrame, min_share: float, min_entries: int) -> Data
 
     There is one row per pairing, so the chart of accounts bounds these windows.
     """
-    enough = f"greatest({min_share} * sum(entries) OVER (PARTITION BY source_relation), {min_entries})"
+    all_entries = "sum(entries) OVER (PARTITION BY source_relation)"
+    enough = f"greatest({min_share} * {all_entries}, {min_entries})"
     kept = [*pairings.columns, "enough"]
     rows = pairings.selectExpr("*", f"{enough} AS enough", "string(NULL) AS pattern")
     for debit, credit in _DESCRIPTIONS:

@@ -25,7 +25,7 @@ def suggest_account_codes(
 def suggest_cost_centers(
     spark: SparkSession, source: Source, since: date = SUGGEST_FROM
 ) -> DataFrame:
-    """The likely cost center of untagged and recent expense lines, so they can pair with budgets."""
+    """The likely cost center of untagged and recent expense lines, to pair them with budgets."""
     books = open_books(spark, source, current_versions=True)
     return coding.suggest_cost_centers(posted_lines(books, account=True), books, since)
 

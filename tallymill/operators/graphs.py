@@ -6,7 +6,7 @@ Every pass is stored in the shared scratch folder, so a lost executor costs at m
 from pyspark.sql import DataFrame
 
 from tallymill.operators.frames import aggregate, stack
-from tallymill.operators.joins import splittable
+from tallymill.operators.joins import join_summary
 from tallymill.session import materialize_and_count
 
 # Jumps taken between two stored passes. Three make each pass reach four times as far as the last.
@@ -91,21 +91,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("source_relation", "high AS node", "low AS component")
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    least = aggregate(edges, [f"high AS {name}", "source_relation"], least="min(low)")
-    return splittable(least, name)
+def _with_least(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` neighbour of each edge's high or low end, if it has a lesser one."""
+    least = aggregate(edges, [f"high AS {end}", "source_relation"], least="min(low)")
+    return join_summary(edges, least, [end, "source_relation"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    return edges.join(_least_neighbours(edges, "low"), ["low", "source_relation"], "left").selectExpr(
+    return _with_least(edges, "low").selectExpr(
         "source_relation", "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours to its least one."""
-    rewired = edges.join(_least_neighbours(edges, "high"), ["high", "source_relation"]).selectExpr(
+    rewired = _with_least(edges, "high").selectExpr(
         "source_relation",
         "if(low = least, high, low) AS high",
         "least AS low",

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.functions.keys import listed
-from tallymill.operators.joins import splittable
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def latest_versions(rows: DataFrame, key: Sequence[str], on_tie: str | None = None) -> DataFrame:
     """One row per key: the one synced last, even if it is a deletion. Null is one key value.
 
+    Rows synced at the same time are taken to be copies, unless the greater ``on_tie`` is to win.
+
     Spark runs this as a top-1 per key on both sides of the shuffle, so a key that was sent a
-    billion times crosses it once per input partition. The key must lead with a text column.
+    billion times crosses it once per input partition.
     """
-    newest = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY synced_at DESC) AS _age"
-    return splittable(rows.selectExpr("*", newest).where("_age = 1").drop("_age"), key[0])
+    order = "synced_at DESC" + (f", {on_tie} DESC" if on_tie else "")
+    newest = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) AS _age"
+    return rows.selectExpr("*", newest).where("_age = 1").drop("_age")

@@ -9,8 +9,8 @@ from tallymill.operators.frames import aggregate, as_doubles, stack
 from tallymill.plans.staging import register_staging_views
 from tallymill.reports import publish
 from tallymill.session import run_together
-from tallymill.settings import STANDARD_SETTINGS, Settings
-from tallymill.sources.books import Source, open_books
+from tallymill.settings import Settings
+from tallymill.sources.books import Source, job_books
 from tallymill.sources.stores import Target, target_store
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def build_all_reports(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    settings: Settings = STANDARD_SETTINGS,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Stage the sources, write the reports and their key tests, and summarize what was written.
 
@@ -39,7 +39,7 @@ def build_all_reports(
 
     Returns the row count and control total of each report, connection and currency.
     """
-    books = open_books(spark, source, settings)
+    books = job_books(spark, source, settings)
     store = target_store(spark, target)
     register_staging_views(books)
 

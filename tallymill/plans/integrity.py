@@ -13,8 +13,8 @@ from tallymill.reports.budget import budget_vs_actuals
 from tallymill.reports.fiscal import assign_fiscal_period
 from tallymill.reports.ledger import posted_lines, with_net_amounts
 from tallymill.session import materialize, run_together
-from tallymill.settings import STANDARD_SETTINGS, Settings
-from tallymill.sources.books import Books, Source, open_books
+from tallymill.settings import Settings
+from tallymill.sources.books import Books, Source, job_books
 from tallymill.sources.stores import Target, target_store
 
 # What the audits and the reports under test read from the ledger.
@@ -64,13 +64,13 @@ def run_integrity_audits(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    settings: Settings = STANDARD_SETTINGS,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Store each audit's findings under its name and return which audits pass.
 
     Audits do not depend on each other: neither findings nor an error in one holds back the rest.
     """
-    books = open_books(spark, source, settings)
+    books = job_books(spark, source, settings)
     store = target_store(spark, target)
 
     def run(name: str, audit: Callable[[], DataFrame]) -> DataFrame:

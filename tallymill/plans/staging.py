@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.frames import aggregate, stack
 from tallymill.session import run_together
-from tallymill.settings import STANDARD_SETTINGS
-from tallymill.sources.books import Books, Source, open_books
+from tallymill.sources.books import Books, Source, job_books
 from tallymill.sources.stores import Target, target_store
 
 # Keeps a staged table apart from its source, should both be kept in one place.
@@ -25,7 +24,7 @@ def stage_all_sources(spark: SparkSession, source: Source, target: Target = None
 
     Staged rows are counted in what was written, so that the counts check the write too.
     """
-    books = open_books(spark, source, STANDARD_SETTINGS)
+    books = job_books(spark, source)
     store = target_store(spark, target)
 
     def publish(name: str) -> DataFrame:

@@ -7,7 +7,9 @@ from tallymill.functions.keys import blank_as_null, listed, surrogate_key
 from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.layout import SERIES_KEY
 from tallymill.operators.frames import aggregate
+from tallymill.reports.ledger import posted_lines, with_account
 from tallymill.session import materialize
+from tallymill.sources.books import Books
 
 # How ledger lines are grouped into series. An empty id is a missing one.
 SERIES_OF_LINE = ["source_relation", *map(blank_as_null, SERIES_KEY[1:])]
@@ -35,6 +37,12 @@ def ledger_by_period(ledger: DataFrame) -> DataFrame:
     return monthly_balances(materialize(monthly_activity(ledger), "monthly-activity"))
 
 
+def balances_from_books(books: Books) -> DataFrame:
+    """The same report straight from the books, with the accounts labelled after summing."""
+    activity = monthly_activity(posted_lines(books, company=True, ledger=True))
+    return monthly_balances(materialize(with_account(activity, books), "monthly-activity"))
+
+
 def monthly_activity(ledger: DataFrame) -> DataFrame:
     """The net change per series, set of labels and month with lines. Undated lines have no month.
 

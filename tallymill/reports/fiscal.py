@@ -98,7 +98,8 @@ def fiscal_period_detail(books: Books) -> DataFrame:
     then numbered by the calendar year in which it ends.
     """
     year = f"OVER (PARTITION BY source_relation, {listed(FISCAL_YEAR)})"
-    first_day, last_day = f"min(fiscal_month_start_date) {year}", f"max(fiscal_month_end_date) {year}"
+    first_day = f"min(fiscal_month_start_date) {year}"
+    last_day = f"max(fiscal_month_end_date) {year}"
     periods = books.staged("fiscal_period")
     return look_up(periods, books.staged("fiscal_year"), *FISCAL_YEAR).selectExpr(
         *_PERIOD_COLUMNS,

@@ -10,11 +10,13 @@ from tallymill.functions.keys import quoted, surrogate_key
 from tallymill.layout import ENTRY_KEY, LEDGER_COLUMNS, LINE_KEY
 from tallymill.operators.joins import look_up
 from tallymill.operators.sizing import fill_cores
+from tallymill.operators.versions import latest_versions
 from tallymill.reports import dimensions
 from tallymill.reports.fiscal import assign_fiscal_period
 from tallymill.reports.tags import with_journal_tags
 from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books
+from tallymill.sources.staging import drop_deleted
 
 LEDGER_NET_AMOUNT = signed_amount("ledger_debit_amount", "ledger_credit_amount")
 
@@ -47,6 +49,12 @@ def with_net_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_account(rows: DataFrame, books: Books) -> DataFrame:
+    """Add the name, type and account set of the account in ``ledger_account_code``."""
+    accounts = dimensions.unambiguous_accounts(books.staged("ledger_account"))
+    return look_up(rows, accounts, "ledger_account_code")
+
+
 def with_ledger(rows: DataFrame, books: Books) -> DataFrame:
     """Add the code, type and currency of the ledger in ``ledger_id``."""
     ledgers = dimensions.ledger_currencies(books.staged("ledger"), books.staged("company"))
@@ -72,12 +80,15 @@ def posted_lines(
     Accounts are joined before the lines are shuffled, which lets a filter on the account type
     discard lines first. Header labels are joined afterwards and are not shuffled at all.
     """
-    lines = books.staged("journal_entry_line").drop("synced_at")
+    lines = books.landed("journal_entry_line")
     if account:
-        accounts = dimensions.unambiguous_accounts(books.staged("ledger_account"))
-        lines = look_up(lines, accounts, "ledger_account_code")
+        lines = with_account(lines, books)
     lines = with_journal_tags(with_net_amounts(lines), books, tags)
     lines = lines.join(posted_entries(books).drop(*_HEADER_ONLY), ENTRY_KEY)
+    if books.settings.current_versions:
+        # The join has brought each line's versions together, so this needs no shuffle of its own.
+        lines = latest_versions(lines, LINE_KEY)
+    lines = drop_deleted(lines).drop("synced_at")
     if company:
         lines = look_up(lines, dimensions.company_labels(books.staged("company")), "company_id")
     if ledger:

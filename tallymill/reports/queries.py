@@ -22,12 +22,6 @@ def budget_books(spark: SparkSession, source: Source, by_tag: bool = False) -> B
     return open_books(spark, source, defaults, fiscal_calendar=True, business_plans=True)
 
 
-def labelled_balances(books: Books) -> DataFrame:
-    """The monthly balances straight from the books, without building the whole ledger first."""
-    lines = ledger.posted_lines(books, account=True, company=True, ledger=True)
-    return balances.ledger_by_period(lines)
-
-
 def general_ledger(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Every posted journal line with its header, company, ledger, account and signed amounts."""
     books = open_books(spark, source)
@@ -62,7 +56,7 @@ def general_ledger_with_unposted(
 
 def ledger_by_period(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Beginning balance, net change and ending balance for every series and calendar month."""
-    report = labelled_balances(open_books(spark, source))
+    report = balances.balances_from_books(open_books(spark, source))
     return as_doubles(target_store(spark, target).write(publish.BALANCES, report))
 
 

@@ -8,7 +8,8 @@ SELECT source_relation, journal_entry_id, journal_entry_line_index,
     any_value(cell) FILTER (kind = 'revenue_category_id') AS revenue_category_id,
     any_value(cell) FILTER (kind = 'campaign') AS campaign,
     any_value(cell) FILTER (kind = 'project_reference_id') AS project,
-    any_value(cell) FILTER (kind = 'supplier_reference_id') AS supplier
+    any_value(cell) FILTER (kind = 'supplier_reference_id') AS supplier,
+    any_value(cell) FILTER (kind = 'customer_reference_id') AS customer
 FROM (
     SELECT source_relation, journal_entry_id, journal_entry_line_index, lower(worktag_type) AS kind,
         string_agg(worktag_value, ' | ' ORDER BY worktag_value) AS cell

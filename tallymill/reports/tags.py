@@ -66,7 +66,8 @@ def pivot_tags_sole(
     links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str]
 ) -> DataFrame:
     """One column per type holding the key's value if it has just one, else null."""
-    return _pivot(links, tags, key, tag_types, "if(min({value}) = max({value}), max({value}), NULL)")
+    sole = "if(min({value}) = max({value}), max({value}), NULL)"
+    return _pivot(links, tags, key, tag_types, sole)
 
 
 def _pivot(

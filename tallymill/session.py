@@ -27,19 +27,23 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The next three only shorten planning, which the wide reports would otherwise spend seconds on.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _scratch_folders: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that works in UTC with the web UI off. ``spark-submit`` supplies the master."""
-    builder = (
-        SparkSession.builder.appName("tallymill")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(config or {}))
-    )
+    """A session that suits the jobs, though any will do. ``spark-submit`` supplies the master."""
+    builder = SparkSession.builder.appName("tallymill")
+    builder = builder.config(map={**SESSION_SETTINGS, **(config or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -17,6 +17,7 @@ SPEND_CATEGORY = "Spend_Category_ID"
 REVENUE_CATEGORY = "Revenue_Category_ID"
 PROJECT = "Project_Reference_ID"
 SUPPLIER = "Supplier_Reference_ID"
+CUSTOMER = "Customer_Reference_ID"
 CAMPAIGN = "Campaign"
 
 

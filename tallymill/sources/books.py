@@ -10,9 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.joins import splittable
 from tallymill.operators.versions import latest_versions
 from tallymill.session import tune
-from tallymill.settings import Settings
+from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.connections import Connection, Sources
 from tallymill.sources.schemas import TABLES, Table
 from tallymill.sources.staging import drop_deleted, standardize, unnest_plan_tags
@@ -70,7 +71,8 @@ class Books:
             return unnest_plan_tags(self.staged("business_plan_entry_line"))
         rows = self.landed(name)
         if table.versioned and self.settings.current_versions:
-            rows = latest_versions(rows, [*table.staged_names(table.key), "source_relation"])
+            key = [*table.staged_names(table.key), "source_relation"]
+            rows = splittable(latest_versions(rows, key), key[0])
         return drop_deleted(rows)
 
     def with_settings(self, **changes: Any) -> Books:
@@ -105,3 +107,9 @@ def open_books(
     """
     books = source if isinstance(source, Books) else Books(spark, source, defaults)
     return books.with_settings(**needs)
+
+
+def job_books(spark: SparkSession, source: Source, settings: Settings | None = None) -> Books:
+    """The books of a job over all enabled tables, for which the standard settings are default."""
+    chosen = dataclasses.asdict(settings) if settings else {}
+    return open_books(spark, source, STANDARD_SETTINGS, **chosen)

@@ -76,7 +76,12 @@ class EntryCompletionStream(StreamJob):
             ELSE 'incomplete'
         END AS state"""
         return entries.where("header_count + line_count > 0").selectExpr(
-            "source_relation", "journal_entry_id", "line_count", "line_debits", "line_credits", state
+            "source_relation",
+            "journal_entry_id",
+            "line_count",
+            "line_debits",
+            "line_credits",
+            state,
         )
 
 

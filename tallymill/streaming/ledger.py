@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.layout import ACCOUNT_KEY, ENTRY_KEY, LINE_KEY
+from tallymill.operators.frames import stack
+from tallymill.operators.joins import join_summary
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT, posted_entries, posted_lines, with_ledger
 from tallymill.session import run_together
 from tallymill.sources.versioned import VersionedTable
@@ -46,7 +48,7 @@ class LedgerStream(StreamJob):
         return self.table("quarantine")
 
     def rows(self) -> DataFrame:
-        return self.arriving("journal_entry_line").where("NOT is_deleted")
+        return self.arriving_live_lines()
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         held = self.quarantine.read(before=batch_id)
@@ -75,7 +77,8 @@ class MonthlyActivityStream(StreamJob):
     """Keeps account totals per month from new, resent, amended and withdrawn lines.
 
     Each line is stored with the total that it went into. An amendment thus takes the old amount
-    out of the right place, even if the header or the master data has changed since.
+    out of the right place, even if the master data has changed since. When a header lands, the
+    stored lines of its entry are placed anew.
     """
 
     @cached_property
@@ -87,15 +90,23 @@ class MonthlyActivityStream(StreamJob):
         return self.table("monthly_activity", [*ACCOUNT_KEY, "month"])
 
     def rows(self) -> DataFrame:
-        return self.arriving("journal_entry_line").selectExpr(
+        lines = self.arriving("journal_entry_line").selectExpr(
             *LINE_KEY,
             "ledger_account_code",
             f"{LEDGER_NET_AMOUNT} AS amount",
             "synced_at",
             "is_deleted",
+            "false AS is_header",
         )
+        headers = self.arriving("journal_entry").selectExpr(*ENTRY_KEY, "true AS is_header")
+        return stack([lines, headers])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where("NOT is_header").drop("is_header")
+        if (stored := self.lines.read(before=batch_id)) is not None:
+            entries = batch.where("is_header").selectExpr(*ENTRY_KEY).distinct()
+            displaced = join_summary(stored, entries, ENTRY_KEY, "left_semi")
+            arrived = arrived.unionByName(displaced.selectExpr(*arrived.columns))
         books = self.books.reopened().with_settings(current_versions=True)
         headers = with_ledger(posted_entries(books), books).selectExpr(
             *ENTRY_KEY,
@@ -104,7 +115,7 @@ class MonthlyActivityStream(StreamJob):
             f"{ACCOUNTING_MONTH} AS month",
             "true AS is_posted",
         )
-        changes = track_versions(self.lines, batch_id, batch.join(headers, ENTRY_KEY, "left"))
+        changes = track_versions(self.lines, batch_id, arrived.join(headers, ENTRY_KEY, "left"))
         measures = {"line_count": "1", "net_change": "amount"}
         accumulate(self.totals, batch_id, changes.where("is_posted"), measures)
 

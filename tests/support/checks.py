@@ -78,5 +78,6 @@ def assert_matches_sql(frame, folder, sql):
     extra, missing = only_in("returned", "defined"), only_in("defined", "returned")
     assert len(extra) == len(missing), f"{columns}\nextra {extra[:3]}\nmissing {missing[:3]}"
     for got, wanted in zip(extra, missing):
-        close = [pytest.approx(v, rel=1e-12, nan_ok=True) if type(v) is float else v for v in wanted]
-        assert list(got) == close, columns
+        assert got[: len(exact)] == wanted[: len(exact)], columns
+        for number, expected in zip(got[len(exact) :], wanted[len(exact) :]):
+            assert number == (expected and pytest.approx(expected, rel=1e-12, nan_ok=True)), got

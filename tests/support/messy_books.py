@@ -18,6 +18,7 @@ TAG_VALUES = ["Upland", "upland", "Upland East", "a | b", "a", "", None, "～",
 TAG_TYPES = [
     *settings.STANDARD_SETTINGS.ledger_tag_types,
     *[settings.COST_CENTER, settings.SUPPLIER, settings.PROJECT] * 2,
+    settings.CUSTOMER,
     settings.COST_CENTER.upper(),
     settings.SUPPLIER + " ",
     None,
@@ -25,8 +26,10 @@ TAG_TYPES = [
 MEMOS = [None, "", " padded ", 'a,"b"\\', "two\nlines", "cr\r\nlf\r", "NULL", "#1\t;", "é" * 20_000]
 AMOUNTS = [0.01, 0.02, 0.042, 0.00005, 10.0, 10.0, 10.0, 12.34565, -7.5, 0.0, 100.0, 2500.0]
 ABSURD_AMOUNTS = [math.nan, math.inf, 1e15, 9e14, -9e14, None]
+ODD_NUMBERS = ["7\n", "٣", "9" * 18, "9" * 19, "-1", None]
 ACCOUNT_TYPES = {
     "0010": " ASSET ",
+    "11110": "Asset",
     "20110": "Liability",
     "30": "equity",
     "40": "Revenue",
@@ -177,7 +180,8 @@ class _Maker:
             base = self.pick(SYNC_BASES)
             neighbours = [*ids[max(0, position - 2) : position + 2] * 2, "nowhere", ""]
             for synced in self.sync_times(base):
-                self.add_landed("journal_entry", id=entry, _synced=synced, **self.header(neighbours))
+                header = self.header(neighbours)
+                self.add_landed("journal_entry", id=entry, _synced=synced, **header)
             if self.sometimes(0.4):
                 sign = self.pick([1, 1, -1])
                 for index, (code, amount) in enumerate([("60", 10 * sign), ("20110", -10 * sign)]):
@@ -185,8 +189,8 @@ class _Maker:
                 continue
             for index in self.dice.sample([0, 1, 2, 3, 2**40, None], self.pick([0, 1, 2, 3, 6])):
                 for synced in self.sync_times(base):
-                    currency = self.pick(CURRENCIES)
-                    self.journal_line(entry, index, synced, self.pick(CODES), currency, self.amount())
+                    code, currency = self.pick(CODES), self.pick(CURRENCIES)
+                    self.journal_line(entry, index, synced, code, currency, self.amount())
         self.journal_line("headless", 0, SYNC_BASES[0], "60", "AVL", 1.0)
 
     def standing_entries(self):
@@ -195,21 +199,21 @@ class _Maker:
             for month in self.dice.sample(range(1, 11), self.dice.randrange(3, 10)):
                 entry = f"standing-{amount}-{month}"
                 day = date(2025, month, self.pick([1, 15, 28]))
-                self.add("journal_entry", id=entry, journal_entry_status="POSTED", accounting_date=day)
+                header = {"journal_entry_status": "POSTED", "accounting_date": day}
+                self.add("journal_entry", id=entry, **header)
                 self.journal_line(entry, 0, SYNC_BASES[0], "61", None, amount)
 
     def header(self, neighbours):
         company = self.pick(COMPANIES)
         day = date(2024, 3, 1) + timedelta(self.dice.randrange(640))
         created = datetime(day.year, day.month, day.day, 23, 30, tzinfo=UTC)
+        number = f"{self.dice.randrange(90):03d}"
         return {
             "journal_entry_status": self.pick(["POSTED"] * 12 + ["UNPOSTED", "Posted", None]),
             "company_id": company,
             "ledger_id": self.pick([f"l-{company}"] * 8 + ["l-c2", None]),
             "ledger_period_id": self.pick(["p1", "p2", None]),
-            "journal_sequence_number": self.pick(
-                [f"{self.dice.randrange(90):03d}"] * 9 + ["7\n", "٣", "9" * 18, "9" * 19, "-1", None]
-            ),
+            "journal_sequence_number": self.pick([number] * 9 + ODD_NUMBERS),
             "book_code": self.pick(["COMMON", None]),
             "journal_source_id": self.pick(["manual"] * 4 + ["allocations", None]),
             "accounting_date": self.pick(EDGE_DAYS) if self.sometimes(0.2) else day,
@@ -225,6 +229,7 @@ class _Maker:
         rate = self.pick([1.0, 1.0, 1.04, 1.3, 0.0, -1.0, math.inf, math.nan, None])
         is_plain = isinstance(amount, int)
         side = "debit" if is_plain else self.pick(["debit", "credit"])
+        booked = amount if is_plain or self.sometimes(0.7) else self.amount()
         self.add_landed(
             "journal_entry_line",
             journal_entry_id=entry,
@@ -240,10 +245,7 @@ class _Maker:
             memo=self.pick(MEMOS if self.sometimes(0.05) else MEMOS[:-1]),
             exclude_from_spend_report=self.pick([False, False, None, True]),
             _synced=synced,
-            **{
-                f"{side}_amount": amount,
-                f"ledger_{side}_amount": amount if is_plain or self.sometimes(0.7) else self.amount(),
-            },
+            **{f"{side}_amount": amount, f"ledger_{side}_amount": booked},
         )
         for tag in self.dice.choices([*self.tag_ids, None], k=self.pick([0, 1, 1, 3])):
             self.add_landed(

@@ -26,7 +26,8 @@ def test_conversion_allows_five_percent_up_to_a_thousand_and_skips_revaluations(
     for amount, booked in ((100, 104), (100, 106), (1_000_000, 1_001_001), (0, 500)):
         small.line("e", "6000", amount, ledger_debit_amount=booked)
     findings = queries.conversion_mismatches(spark, small.write())
-    assert rows(findings, "ledger_debit_amount", "debit_difference") == [(106, 6), (1_001_001, 1001)]
+    found = rows(findings, "ledger_debit_amount", "debit_difference")
+    assert found == [(106, 6), (1_001_001, 1001)]
 
 
 def test_stored_balances_reconcile_until_the_journals_move_on(spark, small, tmp_path):
@@ -86,7 +87,7 @@ def test_each_calendar_fault_is_reported_once(spark, small):
 
 
 def test_copies_of_an_entry_do_not_reuse_its_sequence_number(spark, small):
-    for entry, number in (("a", "01"), ("a", "01"), ("b", "5"), ("c", "005"), ("d", "6"), ("e", "9x")):
+    for entry, number in zip("aabcde", ["01", "01", "5", "005", "6", "9x"]):
         small.header(entry, journal_sequence_number=number, ledger_period_id="p")
     findings = queries.sequence_gaps(spark, small.write())
     found = rows(findings, "finding", "first_number", "last_number", "entry_count")

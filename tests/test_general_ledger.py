@@ -61,9 +61,8 @@ def test_periods_include_both_ends_and_an_overlap_repeats_the_line(spark, small)
 def test_a_cell_holds_all_values_sorted_with_repeats(spark, small):
     small.add("custom_worktag", id="c", configuration_code="ORDER", value="", inactive=True)
     small.entry("e", "2025-01-15", ("6000", 1, [("Region", v) for v in ("b", "a", "a", None)]))
-    small.add(
-        "journal_entry_line_worktag", journal_entry_id="e", journal_entry_line_index=0, worktag_id="c"
-    )
+    link = {"journal_entry_id": "e", "journal_entry_line_index": 0, "worktag_id": "c"}
+    small.add("journal_entry_line_worktag", **link)
     ledger = ledger_of(spark, small, ledger_tag_types=["region", "Order", "Unused Type"])
     assert ledger.columns[-3:] == ["region", "order", "unused_type"]
     assert rows(ledger, "region", "`order`", "unused_type") == [("a | a | b", "", None)]

@@ -16,7 +16,8 @@ from tallymill.reports.ledger import general_ledger
 from tallymill.sources.versioned import VersionedTable
 from tests.support.checks import assert_matches_definition, rows
 
-STOPS = [datetime(2020, 1, 1), datetime(2025, 1, 1), datetime(2025, 1, 1), datetime(2025, 9, 1), None]
+# Before any row, twice at the same moment, once more, and to the end.
+STOPS = [datetime(2020, 1, 1), *[datetime(2025, 1, 1)] * 2, datetime(2025, 9, 1), None]
 AFTER_CLOSE = datetime(2025, 8, 1, tzinfo=UTC)
 
 

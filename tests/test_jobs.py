@@ -10,6 +10,7 @@ from tallymill.reports import publish
 from tests.support.checks import rows
 
 BUDGETING = {"fiscal_calendar": True, "business_plans": True}
+BY_TEAM = {**BUDGETING, "budget_tag_types": ["Team"]}
 
 
 @pytest.fixture
@@ -27,8 +28,8 @@ def clean_books(small):
         ({}, (2, 48), None),
         ({"business_plans": True, "posted_statuses": ["POSTED", "UNPOSTED"]}, (4, 48), None),
         (BUDGETING, (2, 57), (2, 28)),
-        ({**BUDGETING, "budget_tag_types": ["Team"]}, (2, 57), (2, 29)),
-        ({**BUDGETING, "budget_tag_types": ["Team"], "ledger_tag_types": ["TEAM"]}, (2, 58), (2, 29)),
+        (BY_TEAM, (2, 57), (2, 29)),
+        ({**BY_TEAM, "ledger_tag_types": ["TEAM"]}, (2, 58), (2, 29)),
     ],
 )
 def test_the_settings_decide_which_reports_and_columns_are_built(
@@ -75,7 +76,8 @@ def test_a_broken_audit_does_not_hold_back_the_others(spark, clean_books, tmp_pa
 
 def test_the_command_line_passes_typed_options_to_a_query(spark, clean_books, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["trial_balance", "--source", clean_books, "--start=2025-02-01", "--output", output], spark)
+    options = ["--source", clean_books, "--start", "2025-02-01", "--output", output]
+    cli.main(["trial_balance", *options], spark)
     assert rows(spark.read.parquet(output), "opening_balance") == [(-30,), (30,)]
 
 

@@ -108,7 +108,8 @@ def test_a_forecast_follows_growth_and_season_and_ignores_what_came_later(spark,
         return round(1000 * 1.2 ** (step / 12) * (1.8 if step % 12 == 11 else 1), 2)
 
     for step in range(30):
-        small.entry(f"e{step}", f"{2023 + step // 12}-{step % 12 + 1:02d}-10", ("6000", usual(step)))
+        day = f"{2023 + step // 12}-{step % 12 + 1:02d}-10"
+        small.entry(f"e{step}", day, ("6000", usual(step)))
     before = rows(queries.forecast_monthly_spend(spark, small.write()), "month", "forecast_spend")
     expected = [usual(step) for step in range(30, 36)]
     assert [amount for _, amount in before] == pytest.approx(expected, rel=0.02)
@@ -122,7 +123,8 @@ def test_a_forecast_follows_growth_and_season_and_ignores_what_came_later(spark,
 
 def test_planted_oddities_are_ranked_first_for_the_right_reason(spark, small):
     def bill(entry, amount=100, account="6000", created=datetime(2025, 1, 15, 10, tzinfo=UTC)):
-        small.entry(entry, "2025-01-15", (account, amount), ("2000", -amount), creation_date=created)
+        lines = [(account, amount), ("2000", -amount)]
+        small.entry(entry, "2025-01-15", *lines, creation_date=created)
 
     for number in range(60):
         bill(f"routine {number}", amount=70 + number % 50)
@@ -159,11 +161,11 @@ def test_a_few_patterns_recover_the_journal_sources_that_they_never_saw(spark, s
     patterns, entries, purity = scored(
         sample,
         queries.cluster_posting_patterns(spark, sample),
-        """SELECT count(*), sum(members), sum(majority) / sum(members)
+        """SELECT count(*), sum(members), sum(list_max(map_values(sources))) / sum(members)
         FROM (
-            SELECT count(*) AS members, list_max(map_values(histogram(journal_source_id))) AS majority
+            SELECT count(*) AS members, histogram(journal_source_id) AS sources
             FROM result
-            JOIN (SELECT DISTINCT source_relation, journal_entry_id, journal_source_id FROM ledger_rows)
+            JOIN (SELECT DISTINCT ON (source_relation, journal_entry_id) * FROM ledger_rows)
                 USING (source_relation, journal_entry_id)
             GROUP BY pattern_id)""",
     )

@@ -83,6 +83,27 @@ def test_totals_follow_amendments_and_ignore_older_versions(spark, small, target
     assert totals() == [("6100", 1, 12)]
 
 
+def test_totals_follow_a_header_that_comes_late_moves_and_is_cancelled(spark, small, target):
+    def totals():
+        result = queries.stream_monthly_activity(spark, small.write(), target)
+        return rows(result, "month(month)", "net_change")
+
+    small.line("e", "6000", 10)
+    assert totals() == []
+    small.header("e", "2025-01-15")
+    assert totals() == [(1, 10)]
+    small.header("e", "2025-02-15", _synced=after(days=1))
+    assert totals() == [(2, 10)]
+    small.header("e", journal_entry_status="CANCELLED", _synced=after(days=2))
+    assert totals() == []
+
+
+@pytest.mark.parametrize("job", [LedgerStream, BudgetAlertStream])
+def test_jobs_that_only_add_refuse_books_with_versions(spark, messy, target, job):
+    with pytest.raises(ValueError, match="every live row"):
+        job(Books(spark, messy).with_settings(current_versions=True), target).start()
+
+
 def test_an_entry_completes_as_its_parts_arrive(spark, small, target):
     def state():
         return rows(queries.stream_entry_completion(spark, small.write(), target), "state")
