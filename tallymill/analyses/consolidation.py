@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from tallymill.functions.accounts import has_class
 from tallymill.functions.amounts import CENT, is_finite, ratio, total
 from tallymill.functions.dates import ACCOUNTING_MONTH, day
-from tallymill.layout import ACCOUNT_KEY
+from tallymill.layout import ACCOUNT_KEY, SERIES_KEY
 from tallymill.operators.frames import aggregate
+from tallymill.reports.balances import monthly_activity, monthly_balances
+from tallymill.reports.ledger import condense
 
 _CURRENCY_PAIR = ["source_relation", "currency_id", "ledger_currency_id"]
 
+_IS_FOREIGN = "currency_id <> ledger_currency_id"
+_SHOWS_RATE = f"{_IS_FOREIGN} AND net_amount <> 0 AND ledger_net_amount <> 0"
+
+# Lines that agree on these can be summed without changing any implied rate.
+_SAME_SIGNS = ["sign(net_amount) AS net_sign", "sign(ledger_net_amount) AS ledger_net_sign"]
+_NET_AMOUNTS = ["net_amount", "ledger_net_amount"]
+
 
 def intercompany_mismatches(ledger: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
     """What each two companies booked against each other per month, and whether it cancels out."""
@@ -38,23 +47,34 @@ def intercompany_mismatches(ledger: DataFrame, tolerance: Decimal = CENT) -> Dat
 
 def implied_exchange_rates(ledger: DataFrame) -> DataFrame:
     """Daily rates in ledger units per transaction unit, weighted by the amounts converted."""
-    converted = ledger.where(
-        "accounting_date IS NOT NULL AND currency_id <> ledger_currency_id"
-        " AND net_amount <> 0 AND ledger_net_amount <> 0"
-    )
     recorded = f"if(currency_rate > 0 AND {is_finite('currency_rate')}, currency_rate, NULL)"
+    return _daily_rates(
+        ledger, lowest_recorded_rate=f"min({recorded})", highest_recorded_rate=f"max({recorded})"
+    )
+
+
+def _daily_rates(ledger: DataFrame, **further: str) -> DataFrame:
     return aggregate(
-        converted,
+        ledger.where(f"accounting_date IS NOT NULL AND {_SHOWS_RATE}"),
         [*_CURRENCY_PAIR, "accounting_date"],
         line_count="count(*)",
         implied_rate=ratio("sum(abs(ledger_net_amount))", "sum(abs(net_amount))"),
-        lowest_recorded_rate=f"min({recorded})",
-        highest_recorded_rate=f"max({recorded})",
+        **further,
     )
 
 
-def consolidated_balances(balances: DataFrame, rates: DataFrame, group_currency: str) -> DataFrame:
-    """All companies' month-end balances per account code, at closing rates in the group currency.
+def consolidated_balances(ledger: DataFrame, group_currency: str) -> DataFrame:
+    """All companies' month-end balances per account code, at the rates that the ledger implies."""
+    # Only lines that show a rate need their day. The others are summed by month right away.
+    dated = f"if({_SHOWS_RATE}, accounting_date, {ACCOUNTING_MONTH}) AS accounting_date"
+    alike = [*SERIES_KEY, "ledger_account_code", "currency_id", dated, *_SAME_SIGNS]
+    sums = condense(ledger, alike, *_NET_AMOUNTS)
+    balances = monthly_balances(monthly_activity(sums))
+    return translate_balances(balances, _daily_rates(sums), group_currency)
+
+
+def translate_balances(balances: DataFrame, rates: DataFrame, group_currency: str) -> DataFrame:
+    """Monthly balances in the group currency at closing rates, added up per account code.
 
     A series without a currency, or without any rate so far, is counted but not translated.
     """
@@ -96,10 +116,13 @@ def _closing_rates(rates: DataFrame) -> DataFrame:
     return months.selectExpr("*", f"lead(from_month) OVER ({currency}) AS until_month")
 
 
-def currency_revaluation(ledger: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
+def currency_revaluation(ledger: DataFrame, as_of: date) -> DataFrame:
     """The unrealized gain or loss on assets and liabilities held in a foreign currency."""
-    so_far = f"accounting_date <= {day(as_of)}"
-    foreign = ledger.where(f"{so_far} AND currency_id <> ledger_currency_id")
+    foreign = condense(
+        ledger.where(f"accounting_date <= {day(as_of)} AND {_IS_FOREIGN}"),
+        [*ACCOUNT_KEY, "ledger_account_type", "currency_id", "accounting_date", *_SAME_SIGNS],
+        *_NET_AMOUNTS,
+    )
     holdings = aggregate(
         foreign.where(has_class("asset", "liability")),
         [*ACCOUNT_KEY, "currency_id"],
@@ -107,7 +130,7 @@ def currency_revaluation(ledger: DataFrame, rates: DataFrame, as_of: date) -> Da
         booked_balance="sum(ledger_net_amount)",
     )
     closing = aggregate(
-        rates.where(so_far),
+        _daily_rates(foreign),
         _CURRENCY_PAIR,
         rate_date="max(accounting_date)",
         closing_rate="max_by(implied_rate, accounting_date)",

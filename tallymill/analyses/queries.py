@@ -22,10 +22,12 @@ from tallymill.analyses import (
     tagging,
     treasury,
 )
+from tallymill.layout import SERIES_KEY
 from tallymill.operators.frames import as_doubles
 from tallymill.reports import budget
 from tallymill.reports.balances import balances_from_books, ledger_by_period
-from tallymill.reports.ledger import posted_entries, posted_lines
+from tallymill.reports.fiscal import assign_fiscal_period
+from tallymill.reports.ledger import condense, posted_entries, posted_lines
 from tallymill.reports.queries import budget_books
 from tallymill.reports.tags import tag_lookup
 from tallymill.sources.books import Source, job_books, open_books
@@ -156,9 +158,11 @@ def budget_drilldown(spark: SparkSession, source: Source, min_variance: int = 10
 
 def budget_with_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's budget totals next to its latest ledger balance."""
-    books = budget_books(spark, source)
-    balances = ledger_by_period(_ledger(spark, books))
-    return as_doubles(budgets.budget_with_balances(budget.paired_amounts(books), balances))
+    books = budget_books(spark, source).with_settings(budget_tag_types=())
+    by_day = [*SERIES_KEY, "ledger_account_code", "accounting_date"]
+    days = condense(_ledger(spark, books), by_day, "ledger_net_amount")
+    report = budget.paired_amounts(books, assign_fiscal_period(days, books))
+    return as_doubles(budgets.budget_with_balances(report, ledger_by_period(days)))
 
 
 def project_budget_usage(spark: SparkSession, source: Source) -> DataFrame:
@@ -245,16 +249,13 @@ def consolidated_balances(
     spark: SparkSession, source: Source, currency: str = GROUP_CURRENCY
 ) -> DataFrame:
     """All companies' month-end balances per account, translated into the group currency."""
-    ledger = _ledger(spark, source)
-    balances, rates = ledger_by_period(ledger), consolidation.implied_exchange_rates(ledger)
-    return as_doubles(consolidation.consolidated_balances(balances, rates, currency))
+    return as_doubles(consolidation.consolidated_balances(_ledger(spark, source), currency))
 
 
 def currency_revaluation(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Foreign-currency assets and liabilities at the closing rate, against their booked value."""
     ledger = _ledger(spark, source, account=True)
-    rates = consolidation.implied_exchange_rates(ledger)
-    return as_doubles(consolidation.currency_revaluation(ledger, rates, as_of))
+    return as_doubles(consolidation.currency_revaluation(ledger, as_of))
 
 
 def reversal_pairs(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,8 @@
 -- uses: posted_fiscal
 SELECT source_relation, company_id, ledger_currency_id, ledger_id, fiscal_schedule_id, fiscal_year_name,
     ledger_account_code, grouping(ledger_account_code) = 1 AS is_retained_earnings,
-    greatest(-sum(ledger_net_amount), 0)::DOUBLE AS debit_amount,
-    greatest(sum(ledger_net_amount), 0)::DOUBLE AS credit_amount
+    greatest(sum(ledger_net_amount) * if(is_retained_earnings, 1, -1), 0)::DOUBLE AS debit_amount,
+    greatest(sum(ledger_net_amount) * if(is_retained_earnings, -1, 1), 0)::DOUBLE AS credit_amount
 FROM posted_fiscal
 WHERE fiscal_schedule_id IS NOT NULL AND account_class IN ('income', 'expense')
 GROUP BY source_relation, company_id, ledger_currency_id, ledger_id, fiscal_schedule_id, fiscal_year_name,

@@ -17,7 +17,8 @@ def signed_amount(debit: str, credit: str) -> str:
 
 def total(amount: str, where: str | None = None) -> str:
     """The sum of an amount, optionally over some rows only; 0 when there is nothing to add."""
-    return f"coalesce(sum({f'if({where}, {amount}, NULL)' if where else amount}), 0)"
+    only = f" FILTER (WHERE {where})" if where else ""
+    return f"coalesce(sum({amount}){only}, 0)"
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -32,6 +32,7 @@ def _doubling_band(number: str) -> str:
     return f"int(sign({number}) * ceil(log2(abs({number}) + 1)))"
 
 
+_HEADER = ["created_at", "accounting_date", "company_id", "journal_source_id", "ledger_currency_id"]
 _CREATED = utc_date("created_at")
 
 LINE_ASPECTS = {
@@ -57,18 +58,16 @@ def score_unusual_entries(ledger: DataFrame) -> DataFrame:
     """Every entry with its ``score``, the score's parts and its ``audit_rank`` in the connection.
 
     Rank 1 is the most unusual. An entry is as unusual in accounts and amounts as its oddest line,
-    less what an entry of that many lines would show by chance. The ledger must be built from
-    current versions.
+    less what an entry of that many lines would show by chance. Of several posted headers of one
+    entry, the one created last describes it.
     """
-    header = ["company_id", "journal_source_id", "ledger_currency_id", "accounting_date"]
-    lines = ledger.selectExpr(
-        *ENTRY_KEY, *header, "created_at", "ledger_account_code", "ledger_net_amount"
-    )
+    lines = ledger.selectExpr(*ENTRY_KEY, *_HEADER, "ledger_account_code", "ledger_net_amount")
     entries = aggregate(
         _with_scores(lines, LINE_ASPECTS),
-        [*ENTRY_KEY, *header, "created_at"],
+        ENTRY_KEY,
         line_count="count(*)",
         debit_total="sum(greatest(ledger_net_amount, 0))",
+        **{name: f"max(struct({', '.join(_HEADER)})).{name}" for name in _HEADER},
         **{
             f"{name}_score": f"round(greatest(max({name}_score) - log2(count(*)), 0), 4)"
             for name in LINE_ASPECTS
@@ -80,7 +79,7 @@ def score_unusual_entries(ledger: DataFrame) -> DataFrame:
     scored = _with_scores(entries, ENTRY_ASPECTS).selectExpr(
         "source_relation",
         "journal_entry_id",
-        *header,
+        *_HEADER,
         "line_count",
         "debit_total",
         *scores,

@@ -40,11 +40,11 @@ def forecast_monthly_spend(
 
 def score_unusual_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Every posted entry ranked by how unusual its accounts, amounts, source and timing are."""
-    ledger = posted_lines(open_books(spark, source, current_versions=True), ledger=True)
+    ledger = posted_lines(open_books(spark, source), ledger=True)
     return as_doubles(anomalies.score_unusual_entries(ledger))
 
 
 def cluster_posting_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Every posted entry with the recurring pattern of debits and credits that it follows."""
-    ledger = posted_lines(open_books(spark, source, current_versions=True), account=True)
+    ledger = posted_lines(open_books(spark, source), account=True)
     return patterns.cluster_posting_patterns(ledger)

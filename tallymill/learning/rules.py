@@ -50,8 +50,8 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 def apply_rules(rows: DataFrame, rules: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The ``identity`` columns of each row with the ``label`` and ``confidence`` of its best rule.
 
-    Both are null if no rule knows any of the row's ``clues``.
+    If no rule knows any of the row's ``clues``, the label is null and the confidence 0.
     """
     matches = rows.selectExpr(*identity, _EACH_CLUE).join(broadcast_if_small(rules), "clue", "left")
     best = aggregate(matches, identity, best="max(struct(confidence, label))")
-    return best.selectExpr(*identity, "best.label", "best.confidence")
+    return best.selectExpr(*identity, "best.label", "coalesce(best.confidence, 0) AS confidence")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
 
-# Spark gives a scan task at least this much of a file.
+# Spark gives a scan task at least the first amount, though the second is enough to pay for one.
 _SMALLEST_SPLIT = 4 * MEGABYTE
+_WORTH_A_TASK = MEGABYTE // 2
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -22,7 +23,6 @@ def fill_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     A few megabytes of Parquet hold hundreds of thousands of lines, and would go through every
     later step in a single task. Larger tables fill the cores by themselves and are left alone.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not MEGABYTE < stored_bytes(rows) < cores * _SMALLEST_SPLIT // 2:
-        return rows
-    return rows.repartition(cores, *key)
+    size = stored_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    return rows.repartition(tasks, *key) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows

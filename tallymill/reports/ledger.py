@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.amounts import signed_amount
 from tallymill.functions.keys import quoted, surrogate_key
 from tallymill.layout import ENTRY_KEY, LEDGER_COLUMNS, LINE_KEY
+from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import look_up
 from tallymill.operators.sizing import fill_cores
 from tallymill.operators.versions import latest_versions
 from tallymill.reports import dimensions
 from tallymill.reports.fiscal import assign_fiscal_period
 from tallymill.reports.tags import with_journal_tags
+from tallymill.session import materialize
 from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books
 from tallymill.sources.staging import drop_deleted
@@ -98,6 +100,15 @@ def posted_lines(
     return lines
 
 
+def condense(lines: DataFrame, by: Sequence[str], *amounts: str) -> DataFrame:
+    """Store the sums of some amounts by some columns, to stand in for the lines.
+
+    A job that needs several summaries of the same lines then joins the journals only once.
+    """
+    sums = aggregate(lines, by, **{name: f"sum({name})" for name in amounts})
+    return materialize(sums, "condensed-ledger")
+
+
 def general_ledger(books: Books) -> DataFrame:
     """The line-level report, with the fiscal and tag columns that the settings ask for."""
     settings = books.settings

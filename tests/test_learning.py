@@ -11,6 +11,7 @@ from tallymill.settings import COST_CENTER
 from tests.support.checks import configured, database, rows
 
 DEFINITIONS = Definitions()
+POSTED_ENTRIES = "SELECT DISTINCT source_relation, journal_entry_id FROM posted"
 
 
 @pytest.fixture
@@ -19,10 +20,11 @@ def sample(sample_data):
 
 
 def scored(folder, result, sql):
-    """The first row of a statement over ``result`` and the current ``ledger_rows``."""
+    """The first row of a statement over ``result``, ``posted`` and ``posted_current``."""
     connection = database(folder)
     connection.register("result", result.toArrow())
-    connection.sql(f"CREATE VIEW ledger_rows AS {DEFINITIONS.statement('posted_current')}")
+    for ledger in ("posted", "posted_current"):
+        connection.sql(f"CREATE VIEW {ledger} AS {DEFINITIONS.statement(ledger)}")
     return connection.sql(sql).fetchall()[0]
 
 
@@ -30,10 +32,10 @@ def test_account_suggestions_beat_the_commonest_code_by_far(spark, sample):
     lines, suggestions, accuracy, baseline, sure_accuracy = scored(
         sample,
         queries.suggest_account_codes(spark, sample),
-        """SELECT (SELECT count(*) FROM ledger_rows WHERE accounting_date >= '2025-01-01'),
+        """SELECT (SELECT count(*) FROM posted_current WHERE accounting_date >= '2025-01-01'),
             count(suggested_code),
             avg((booked_code = suggested_code)::INTEGER),
-            avg((booked_code = (SELECT mode(ledger_account_code) FROM ledger_rows
+            avg((booked_code = (SELECT mode(ledger_account_code) FROM posted_current
                 WHERE accounting_date < '2025-01-01'))::INTEGER),
             avg((booked_code = suggested_code)::INTEGER) FILTER (confidence > 0.9)
         FROM result""",
@@ -65,7 +67,7 @@ def test_cost_center_suggestions_beat_each_companys_commonest_one(spark, sample)
         f"""SELECT avg((booked_cost_center = suggested_cost_center)::INTEGER),
             avg((booked_cost_center = commonest)::INTEGER)
         FROM result
-        JOIN ledger_rows USING (source_relation, journal_entry_id, journal_entry_line_index)
+        JOIN posted_current USING (source_relation, journal_entry_id, journal_entry_line_index)
         JOIN (
             SELECT source_relation, company_id, mode(cost_center_reference_id) AS commonest
             FROM ({DEFINITIONS.statement("spend_rows")})
@@ -165,7 +167,7 @@ def test_a_few_patterns_recover_the_journal_sources_that_they_never_saw(spark, s
         FROM (
             SELECT count(*) AS members, histogram(journal_source_id) AS sources
             FROM result
-            JOIN (SELECT DISTINCT ON (source_relation, journal_entry_id) * FROM ledger_rows)
+            JOIN (SELECT DISTINCT ON (source_relation, journal_entry_id) * FROM posted)
                 USING (source_relation, journal_entry_id)
             GROUP BY pattern_id)""",
     )
@@ -176,13 +178,13 @@ def test_a_few_patterns_recover_the_journal_sources_that_they_never_saw(spark, s
 @pytest.mark.parametrize(
     ("query", "expected_rows"),
     [
-        (queries.suggest_account_codes, "count(*) FILTER (accounting_date >= '2025-01-01')"),
-        (queries.score_unusual_entries, "count(DISTINCT (source_relation, journal_entry_id))"),
-        (queries.cluster_posting_patterns, "count(DISTINCT (source_relation, journal_entry_id))"),
+        (queries.suggest_account_codes, "FROM posted_current WHERE year(accounting_date) >= 2025"),
+        (queries.score_unusual_entries, POSTED_ENTRIES),
+        (queries.cluster_posting_patterns, POSTED_ENTRIES),
     ],
 )
 def test_odd_rows_are_neither_lost_nor_repeated(spark, messy, query, expected_rows):
-    counts = f"SELECT count(*), (SELECT {expected_rows} FROM ledger_rows) FROM result"
+    counts = f"SELECT count(*), (SELECT count(*) FROM ({expected_rows})) FROM result"
     returned, expected = scored(messy, query(spark, messy), counts)
     assert returned == expected
 
