@@ -1,6 +1,6 @@
 """Expressions over key columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def quoted(column: str) -> str:
@@ -29,12 +29,18 @@ def surrogate_key(columns: Iterable[str]) -> str:
     return f"md5(concat({', '.join(parts)}))"
 
 
-def multiset_fingerprint(columns: Iterable[str]) -> str:
+def value_hash(expressions: Iterable[str], seed: int | str = 0) -> str:
+    """A 64-bit hash of some values. Unlike the built-in by itself, it notes which ones are null."""
+    values = (f"({expression}) IS NULL, {expression}" for expression in expressions)
+    return f"xxhash64({', '.join([repr(seed), *values])})"
+
+
+def multiset_fingerprint(columns: Sequence[str]) -> str:
     """An aggregate that is equal for groups holding the same rows, in any order.
 
     It adds up two 64-bit hashes of each row. Sums combine before the shuffle, so a group of any
     size is compared without being gathered anywhere.
     """
-    row = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
-    sums = (f"sum(CAST(xxhash64({seed}, {row}) AS decimal(28,0)))" for seed in (1, 2))
+    hashes = (value_hash(map(quoted, columns), seed) for seed in (1, 2))
+    sums = (f"sum(CAST({row_hash} AS decimal(28,0)))" for row_hash in hashes)
     return f"concat_ws(':', {', '.join(sums)})"

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.keys import value_hash
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.session import materialize
@@ -26,8 +27,7 @@ _EACH_CLUE = "explode_outer(clues) AS clue"
 
 def clue(name: str, *parts: str) -> str:
     """SQL for a clue: the fact that some expressions have these values in this connection."""
-    values = (f"({part}) IS NULL, {part}" for part in parts)
-    return f"xxhash64({', '.join([repr(name), 'source_relation', *values])})"
+    return value_hash(["source_relation", *parts], seed=name)
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
@@ -44,7 +44,9 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     rules = leaders.selectExpr(
         "clue", "best.label", f"if(clue = {LAST_RESORT}, 0, {lower_bound}) AS confidence"
     )
-    return materialize(rules, "rules")
+    # As one number, with the clue's low bits to break ties, priority is compared without a sort.
+    priority = "shiftleft(bigint(confidence * 1e6), 40) + pmod(clue, shiftleft(1L, 40))"
+    return materialize(rules.selectExpr("*", f"{priority} AS priority"), "rules")
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -52,6 +54,9 @@ def apply_rules(rows: DataFrame, rules: DataFrame, identity: Sequence[str]) -> D
 
     If no rule knows any of the row's ``clues``, the label is null and the confidence 0.
     """
-    matches = rows.selectExpr(*identity, _EACH_CLUE).join(broadcast_if_small(rules), "clue", "left")
-    best = aggregate(matches, identity, best="max(struct(confidence, label))")
-    return best.selectExpr(*identity, "best.label", "coalesce(best.confidence, 0) AS confidence")
+    rules = broadcast_if_small(rules)
+    matches = rows.selectExpr(*identity, _EACH_CLUE).join(rules, "clue", "left")
+    best = aggregate(matches, identity, clue="max_by(clue, priority)")
+    return best.join(rules, "clue", "left").selectExpr(
+        *identity, "label", "coalesce(confidence, 0) AS confidence"
+    )
