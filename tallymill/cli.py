@@ -41,6 +41,7 @@ _MODULES = (
     streaming,
 )
 _CATALOG_PREFIX = "catalog:"
+_PLACE_HELP = "where the tables are kept; without a target they are gone when the run ends"
 
 
 def available_queries() -> dict[str, Query]:
@@ -82,7 +83,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is None or default is parameter.empty:
         convert = _place if Catalog in get_args(parameter.annotation) else str
-        parser.add_argument(flag, type=convert, required=default is not None)
+        parser.add_argument(flag, type=convert, required=default is not None, help=_PLACE_HELP)
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
     elif isinstance(default, date | datetime | int | float | str):

@@ -18,6 +18,11 @@ def epoch_micros(moment: datetime) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // MICROSECOND
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """The moment in UTC that lies so many microseconds after the start of 1970."""
+    return _EPOCH + micros * MICROSECOND
+
+
 def instant(moment: datetime) -> str:
     """A timestamp literal."""
     return f"timestamp_micros({epoch_micros(moment)})"

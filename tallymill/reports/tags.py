@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.layout import LINE_KEY, PLAN_LINE_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import join_summary, look_up
+from tallymill.operators.sizing import fill_cores
 from tallymill.settings import tag_columns
 from tallymill.sources.books import Books
 
@@ -80,7 +81,7 @@ def _pivot(
         column: combine.format(value=f"if(type_number = {number}, worktag_value, NULL)")
         for number, column in enumerate(columns, start=1)
     }
-    return aggregate(values, key, **cells)
+    return aggregate(fill_cores(values, key), key, **cells)
 
 
 def attach_tags(lines: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -20,10 +20,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ADAPTIVE_SETTINGS = {
     # Split a join's hot partitions even where a later grouping then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that share a key compress well, so a hot partition is hotter than its bytes suggest.
+    # Rows that share keys compress well, so a partition holds more work than its bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Skip a join's sorts when every partition of one side has been measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

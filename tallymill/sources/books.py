@@ -44,6 +44,7 @@ class Books:
         self.settings = settings
         self._opened: dict[str, DataFrame] = {}
         self._stand_ins: dict[str, DataFrame] = {}
+        self._staged: dict[str, DataFrame] = {}
 
     @property
     def tables(self) -> list[Table]:
@@ -66,31 +67,34 @@ class Books:
 
     def staged(self, name: str) -> DataFrame:
         """The rows of a table that count: the live ones, and only current versions if so set."""
-        table = TABLES[name]
-        if name == "business_plan_line_worktag" and not self.settings.plan_tag_table:
-            return unnest_plan_tags(self.staged("business_plan_entry_line"))
-        rows = self.landed(name)
-        if table.versioned and self.settings.current_versions:
-            key = [*table.staged_names(table.key), "source_relation"]
-            rows = splittable(latest_versions(rows, key), key[0])
-        return drop_deleted(rows)
+        if name not in self._staged:
+            self._staged[name] = self._stage(TABLES[name])
+        return self._staged[name]
 
     def with_settings(self, **changes: Any) -> Books:
         """The same tables under other settings."""
-        books = copy.copy(self)
-        books.settings = dataclasses.replace(self.settings, **changes)
-        return books
+        return self._variant(settings=dataclasses.replace(self.settings, **changes))
 
     def with_landed(self, **tables: DataFrame) -> Books:
         """The same books with other rows standing in for some landed tables."""
-        books = copy.copy(self)
-        books._stand_ins = {**self._stand_ins, **tables}
-        return books
+        return self._variant(_stand_ins={**self._stand_ins, **tables})
 
     def reopened(self) -> Books:
         """The same books with the files that have landed since their tables were first read."""
+        return self._variant(_opened={})
+
+    def _stage(self, table: Table) -> DataFrame:
+        if table.name == "business_plan_line_worktag" and not self.settings.plan_tag_table:
+            return unnest_plan_tags(self.staged("business_plan_entry_line"))
+        rows = self.landed(table.name)
+        if table.versioned and self.settings.current_versions:
+            key = [*table.staged_names(table.key), "source_relation"]
+            rows = splittable(latest_versions(rows, key), key[0])
+        return drop_deleted(rows)
+
+    def _variant(self, **attributes: Any) -> Books:
         books = copy.copy(self)
-        books._opened = {}
+        vars(books).update(attributes, _staged={})
         return books
 
 

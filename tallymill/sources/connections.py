@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallymill.functions.keys import quoted
 from tallymill.operators.frames import stack
 from tallymill.sources.schemas import FLAG, TEXT, TIMESTAMP, Table
-from tallymill.sources.stores import Store, as_store
+from tallymill.sources.stores import Catalog, Store, as_store
 
 
 def conform_schema(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -36,9 +36,10 @@ class Connection:
 
     Attributes:
         store: Where its tables landed.
-        name: Stamped on its rows as ``source_relation``. Rows of an unnamed connection keep the
-            ``source_relation`` they came with, or get an empty one.
+        name: Stamped on its rows as ``source_relation``. Among several, a catalog schema is its own
+            name. An origin that rows already carry is kept, behind the name and a dot.
         identifiers: Stored names of the tables that are not stored under their usual one.
+        without: Tables that this connection does not replicate. They read as empty.
         deleted_column: The soft-delete marker that the replication service adds.
         synced_column: The landing time that it adds.
         exact_types: The files are known to have the declared types, so none has to be opened
@@ -48,6 +49,7 @@ class Connection:
     store: Store | str
     name: str | None = None
     identifiers: Mapping[str, str] = field(default_factory=dict)
+    without: Sequence[str] = ()
     deleted_column: str = "_deleted"
     synced_column: str = "_synced"
     exact_types: bool = False
@@ -59,20 +61,31 @@ class Connection:
 
         With ``stream_options``, even empty ones, the table is read as a stream.
         """
-        store = as_store(self.store)
-        name = self.identifiers.get(table.name, table.stored_as or table.name)
         declared = self._declared_schema(table)
-        schema = declared if self.exact_types else store.stored_schema(spark, name, declared)
-        if stream_options is None:
-            rows = store.read(spark, name, schema)
+        if table.name in self.without:
+            rows = spark.range(0).select()
         else:
-            rows = store.stream(spark, name, schema, stream_options)
+            rows = self._open(spark, table, declared, stream_options)
         if rows.schema != declared:
             rows = conform_schema(rows, declared)
         markers = {self.deleted_column: "_deleted", self.synced_column: "_synced"}
         renames = {stored: usual for stored, usual in markers.items() if stored != usual}
         return rows.withColumnsRenamed(renames) if renames else rows
 
+    def _open(
+        self,
+        spark: SparkSession,
+        table: Table,
+        declared: StructType,
+        stream_options: Mapping[str, str] | None,
+    ) -> DataFrame:
+        store = as_store(self.store)
+        name = self.identifiers.get(table.name, table.stored_as or table.name)
+        schema = declared if self.exact_types else store.stored_schema(spark, name, declared)
+        if stream_options is None:
+            return store.read(spark, name, schema)
+        return store.stream(spark, name, schema, stream_options)
+
     def _declared_schema(self, table: Table) -> StructType:
         return StructType(
             [
@@ -115,11 +128,13 @@ class Sources:
         for connection in self.connections:
             rows = connection.read(spark, table, stream_options)
             if (origin := self._origin(connection)) is not None:
-                rows = rows.withColumn("source_relation", F.lit(origin))
+                stamp = F.concat_ws(".", F.lit(origin), F.expr("nullif(source_relation, '')"))
+                rows = rows.withColumn("source_relation", stamp)
             parts.append(rows)
         return stack(parts)
 
     def _origin(self, connection: Connection) -> str | None:
-        if connection.name is None or self.keep_name_case:
-            return connection.name
-        return connection.name.lower()
+        name = connection.name
+        if name is None and len(self.connections) > 1 and isinstance(connection.store, Catalog):
+            name = connection.store.namespace
+        return name if name is None or self.keep_name_case else name.lower()

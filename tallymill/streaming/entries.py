@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import CENT
-from tallymill.functions.dates import MICROSECOND, instant, time_slot
+from tallymill.functions.dates import MICROSECOND, from_epoch_micros, instant, time_slot
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT
+from tallymill.sources.books import Books
 from tallymill.sources.staging import drop_deleted
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.job import StreamJob
@@ -25,15 +26,26 @@ class EntryCompletionStream(StreamJob):
     a look at the entry's other lines, however many there are.
     """
 
-    _MEASURES = {
-        "header_count": "int(is_header)",
-        "missing_totals": "int(is_header AND (debits IS NULL OR credits IS NULL))",
+    _COUNTS = {
+        "header_count": "is_header",
+        "missing_totals": "is_header AND (debits IS NULL OR credits IS NULL)",
+        "line_count": "NOT is_header",
+    }
+    _AMOUNTS = {
         "stated_debits": "if(is_header, debits, 0)",
         "stated_credits": "if(is_header, credits, 0)",
-        "line_count": "int(NOT is_header)",
         "line_debits": "if(is_header, 0, debits)",
         "line_credits": "if(is_header, 0, credits)",
     }
+    _STATE = f"""CASE
+        WHEN header_count + line_count = 0 THEN 'withdrawn'
+        WHEN header_count = 0 THEN 'awaiting header'
+        WHEN line_count = 0 THEN 'awaiting lines'
+        WHEN missing_totals > 0 THEN 'unverifiable'
+        WHEN abs(stated_debits - line_debits) <= {CENT}
+            AND abs(stated_credits - line_credits) <= {CENT} THEN 'complete'
+        ELSE 'incomplete'
+    END AS state"""
 
     @cached_property
     def parts(self) -> VersionedTable:
@@ -62,26 +74,18 @@ class EntryCompletionStream(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         changes = track_versions(self.parts, batch_id, batch)
-        accumulate(self.entries, batch_id, changes, self._MEASURES)
+        accumulate(self.entries, batch_id, changes, self._COUNTS, self._AMOUNTS, [self._STATE])
 
     def result(self) -> DataFrame | None:
         if (entries := self.entries.read()) is None:
             return None
-        state = f"""CASE
-            WHEN header_count = 0 THEN 'awaiting header'
-            WHEN line_count = 0 THEN 'awaiting lines'
-            WHEN missing_totals > 0 THEN 'unverifiable'
-            WHEN abs(stated_debits - line_debits) <= {CENT}
-                AND abs(stated_credits - line_credits) <= {CENT} THEN 'complete'
-            ELSE 'incomplete'
-        END AS state"""
-        return entries.where("header_count + line_count > 0").selectExpr(
+        return entries.where("state <> 'withdrawn'").selectExpr(
             "source_relation",
             "journal_entry_id",
             "line_count",
             "line_debits",
             "line_credits",
-            state,
+            "state",
         )
 
 
@@ -91,10 +95,23 @@ class UnmatchedLinesStream(StreamJob):
     The stream keeps the lines that are unmatched so far, and strikes them off when a header turns
     up. :meth:`raise_alerts` turns those whose day is over into alerts. Called after catching up, it
     gives the same alerts in whatever order the files were taken in.
+
+    A job that keeps running can instead be given a ``max_disorder``: how far a row's sync time may
+    trail that of rows which arrived before it. Every micro-batch then raises the alerts due.
     """
 
     patience = timedelta(hours=24)
 
+    def __init__(
+        self,
+        books: Books,
+        path: str,
+        max_files_per_batch: int | None = None,
+        max_disorder: timedelta | None = None,
+    ) -> None:
+        super().__init__(books, path, max_files_per_batch)
+        self.max_disorder = max_disorder
+
     @cached_property
     def header_spans(self) -> VersionedTable:
         return self.table("header_spans")
@@ -131,6 +148,10 @@ class UnmatchedLinesStream(StreamJob):
         if matched is not None:
             matched = self._match(matched, self.header_spans.written_by(batch_id), "left_semi")
         self.waiting.replace(batch_id, unmatched, cleared=matched)
+        if self.max_disorder is not None:
+            latest = batch.selectExpr("unix_micros(max(coalesce(line_synced, header_synced)))")
+            if (micros := latest.first()[0]) is not None:
+                self.raise_alerts(from_epoch_micros(micros) - self.max_disorder)
 
     def raise_alerts(self, as_of: datetime | None = None) -> Self:
         """Append the alerts that are due, given that all synced before ``as_of`` has been taken in.

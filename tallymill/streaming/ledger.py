@@ -116,8 +116,13 @@ class MonthlyActivityStream(StreamJob):
             "true AS is_posted",
         )
         changes = track_versions(self.lines, batch_id, arrived.join(headers, ENTRY_KEY, "left"))
-        measures = {"line_count": "1", "net_change": "amount"}
-        accumulate(self.totals, batch_id, changes.where("is_posted"), measures)
+        accumulate(
+            self.totals,
+            batch_id,
+            changes.where("is_posted"),
+            counts={"line_count": "true"},
+            amounts={"net_change": "amount"},
+        )
 
     def result(self) -> DataFrame | None:
         totals = self.totals.read()

@@ -96,7 +96,7 @@ def test_the_command_line_reads_connections_and_settings(spark, clean_books, tmp
     cli.main(["general_ledger", "--config", str(config), "--target", str(tmp_path)], spark)
     assert "pending" in capsys.readouterr().out
     written = spark.read.parquet(str(tmp_path / "general_ledger.parquet"))
-    assert rows(written, "source_relation") == [("East",), ("East",), ("West",), ("West",)]
+    assert rows(written, "source_relation") == [("East.main",)] * 2 + [("West.main",)] * 2
 
 
 def test_invalid_settings_stop_the_command_line_before_spark_starts(tmp_path, capsys):

@@ -130,6 +130,19 @@ def test_an_alert_is_raised_once_and_only_when_the_day_is_over(spark, small, tar
     assert alerts(after(hours=26)) == [("too late",)]
 
 
+def test_with_bounded_disorder_the_feeds_own_clock_raises_alerts(spark, small, target):
+    def alerts():
+        books = Books(spark, small.write())
+        job = UnmatchedLinesStream(books, target, max_disorder=timedelta(hours=1))
+        return rows(job.catch_up().result(), "journal_entry_id")
+
+    small.line("orphan", "6000", 1)
+    small.header("tick", _synced=after(hours=25))
+    assert alerts() == []
+    small.header("tock", _synced=after(hours=25, microseconds=1))
+    assert alerts() == [("orphan",)]
+
+
 def test_a_budget_alert_is_raised_escalated_and_cleared(spark, small, target):
     def alerts_after_posting(amount):
         small.entry(f"e{amount}", "2025-03-15", ("6000", amount))
