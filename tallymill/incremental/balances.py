@@ -41,8 +41,8 @@ def _new_ledger_lines(books: Books, window: SyncWindow) -> DataFrame:
 
     def pairs(headers: str, lines: str) -> DataFrame:
         part = books.with_landed(
-            journal_entry=books.landed("journal_entry").where(headers),
-            journal_entry_line=books.landed("journal_entry_line").where(lines),
+            journal_entry=books.unrounded("journal_entry").where(headers),
+            journal_entry_line=books.unrounded("journal_entry_line").where(lines),
         )
         return posted_lines(part, account=True, company=True, ledger=True)
 

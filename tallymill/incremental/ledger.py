@@ -29,7 +29,7 @@ def refresh_ledger(
     """
     books = books.with_settings(current_versions=True)
     tag_links = ["journal_entry_line_worktag"] if books.settings.ledger_tag_types else []
-    landed = {name: books.landed(name) for name in (*JOURNAL_TABLES, *tag_links)}
+    landed = {name: books.unrounded(name) for name in (*JOURNAL_TABLES, *tag_links)}
     window = pending_window(table, landed.values(), until)
     if window is None:
         return

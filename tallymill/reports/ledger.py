@@ -18,7 +18,8 @@ from tallymill.reports.tags import with_journal_tags
 from tallymill.session import materialize
 from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books
-from tallymill.sources.staging import drop_deleted
+from tallymill.sources.schemas import TABLES
+from tallymill.sources.staging import drop_deleted, make_exact
 
 LEDGER_NET_AMOUNT = signed_amount("ledger_debit_amount", "ledger_credit_amount")
 
@@ -80,17 +81,19 @@ def posted_lines(
     failed lookup gives nulls.
 
     Accounts are joined before the lines are shuffled, which lets a filter on the account type
-    discard lines first. Header labels are joined afterwards and are not shuffled at all.
+    discard lines first. Header labels are joined afterwards, and amounts only then become decimals,
+    which would take three times the room in a shuffle.
     """
-    lines = books.landed("journal_entry_line")
+    lines = books.unrounded("journal_entry_line")
     if account:
         lines = with_account(lines, books)
-    lines = with_journal_tags(with_net_amounts(lines), books, tags)
+    lines = with_journal_tags(lines, books, tags)
     lines = lines.join(posted_entries(books).drop(*_HEADER_ONLY), ENTRY_KEY)
     if books.settings.current_versions:
         # The join has brought each line's versions together, so this needs no shuffle of its own.
         lines = latest_versions(lines, LINE_KEY)
     lines = drop_deleted(lines).drop("synced_at")
+    lines = with_net_amounts(make_exact(lines, TABLES["journal_entry_line"]))
     if company:
         lines = look_up(lines, dimensions.company_labels(books.staged("company")), "company_id")
     if ledger:
@@ -112,7 +115,7 @@ def condense(lines: DataFrame, by: Sequence[str], *amounts: str) -> DataFrame:
 def general_ledger(books: Books) -> DataFrame:
     """The line-level report, with the fiscal and tag columns that the settings ask for."""
     settings = books.settings
-    landed_lines = fill_cores(books.landed("journal_entry_line"), LINE_KEY)
+    landed_lines = fill_cores(books.unrounded("journal_entry_line"), LINE_KEY)
     lines = posted_lines(
         books.with_landed(journal_entry_line=landed_lines),
         account=True,

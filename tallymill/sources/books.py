@@ -16,7 +16,7 @@ from tallymill.session import tune
 from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.connections import Connection, Sources
 from tallymill.sources.schemas import TABLES, Table
-from tallymill.sources.staging import drop_deleted, standardize, unnest_plan_tags
+from tallymill.sources.staging import drop_deleted, make_exact, standardize, unnest_plan_tags
 
 JOURNAL_TABLES = ("journal_entry", "journal_entry_line")
 
@@ -53,6 +53,10 @@ class Books:
 
     def landed(self, name: str) -> DataFrame:
         """All rows of a table under their staged names, deleted and superseded ones included."""
+        return make_exact(self.unrounded(name), TABLES[name])
+
+    def unrounded(self, name: str) -> DataFrame:
+        """The rows of :meth:`landed` with their numbers still in the source's types."""
         if name in self._stand_ins:
             return self._stand_ins[name]
         if name not in self._opened:
@@ -63,7 +67,7 @@ class Books:
     def arriving(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The rows of :meth:`landed` as a stream."""
         table = TABLES[name]
-        return standardize(self.sources.read(self.spark, table, options), table)
+        return make_exact(standardize(self.sources.read(self.spark, table, options), table), table)
 
     def staged(self, name: str) -> DataFrame:
         """The rows of a table that count: the live ones, and only current versions if so set."""

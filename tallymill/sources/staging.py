@@ -4,21 +4,32 @@ Nothing is trimmed or deduplicated here. Repeated keys are for the audits to rep
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
-from tallymill.sources.schemas import Field, Table
+from tallymill.sources.schemas import Table
 
 
 def standardize(raw: DataFrame, table: Table) -> DataFrame:
     """Every row of a conformed table under its staged names, ``is_deleted`` among them."""
     return raw.selectExpr(
         "coalesce(source_relation, '') AS source_relation",
-        *map(_staged_column, table.fields),
+        *(f"{quoted(field.name)} AS {field.staged_name}" for field in table.fields),
         "_synced AS synced_at",
         "_deleted IS TRUE AS is_deleted",
     )
 
 
+def make_exact(rows: DataFrame, table: Table) -> DataFrame:
+    """Turn a table's amounts into decimals and its year numbers into integers."""
+    casts = {
+        field.staged_name: F.expr(f"try_cast({field.staged_name} AS {field.narrow_to})")
+        for field in table.fields
+        if field.narrow_to
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def drop_deleted(rows: DataFrame) -> DataFrame:
     """The live rows, without the delete marker."""
     return rows.where("NOT is_deleted").drop("is_deleted")
@@ -34,10 +45,3 @@ def unnest_plan_tags(plan_lines: DataFrame) -> DataFrame:
         "explode(worktag_ids) AS worktag_id",
         "synced_at",
     )
-
-
-def _staged_column(field: Field) -> str:
-    value = quoted(field.name)
-    if field.narrow_to:
-        value = f"try_cast({value} AS {field.narrow_to})"
-    return f"{value} AS {field.staged_name}"
