@@ -41,4 +41,5 @@ def utc_date(timestamp: str) -> str:
 
 def months_spanning(first: str, last: str) -> str:
     """The first days of all calendar months from one date's month to a later date's."""
-    return f"sequence(trunc({first}, 'month'), trunc({last}, 'month'), INTERVAL 1 MONTH)"
+    # Spark steps in local time. After a clock change at midnight it would overshoot the 1st.
+    return f"sequence(trunc({first}, 'month'), last_day({last}), INTERVAL 1 MONTH)"

@@ -1,6 +1,6 @@
 from tallymill import Books, Settings
 from tallymill.reports.queries import ledger_by_period
-from tests.support.checks import rows
+from tests.support.checks import configured, rows
 
 AMOUNTS = ["period_beginning_balance", "period_net_change", "period_ending_balance"]
 
@@ -53,3 +53,11 @@ def test_an_empty_company_is_the_same_as_none(spark, small):
     small.entry("null", "2025-01-15", ("1000", 2), company_id=None)
     balances = ledger_by_period(spark, small.write())
     assert rows(balances, "company_id", "period_net_change") == [(None, 3)]
+
+
+def test_no_month_is_lost_where_the_clocks_skip_a_first_midnight(spark, small):
+    small.entry("first", "2023-10-01", ("1000", 1))
+    small.entry("last", "2024-01-01", ("1000", 1))
+    with configured(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
+        months = rows(ledger_by_period(spark, small.write()), "month(period_first_day)")
+    assert months == [(1,), (10,), (11,), (12,)]
