@@ -129,6 +129,7 @@ def missing_recurring_entries(ledger: DataFrame, min_months: int = 4) -> DataFra
         [*pattern, f"{ACCOUNTING_MONTH} AS month"],
         earliest="min(struct(accounting_date, journal_entry_id))",
     )
+    # However many entries share a pattern, it is down to one row per calendar month by now.
     patterns = aggregate(months, pattern, earliest="min(earliest)", booked="collect_list(month)")
     span = months_spanning("array_min(booked)", "array_max(booked)")
     return (

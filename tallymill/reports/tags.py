@@ -51,7 +51,10 @@ def resolve_tags(links: DataFrame, tags: DataFrame) -> DataFrame:
 def pivot_tags_multi(
     links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str]
 ) -> DataFrame:
-    """One column per type holding the key's cell: all its values, sorted, repeats kept."""
+    """One column per type holding the key's cell: all its values, sorted, repeats kept.
+
+    Nothing is gathered but the values of one line that go into its cell.
+    """
     values = "nullif(sort_array(collect_list({value})), array())"
     return _pivot(links, tags, key, tag_types, f"array_join({values}, '{CELL_SEPARATOR}')")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,6 +44,8 @@ class Connection:
         synced_column: The landing time that it adds.
         exact_types: The files are known to have the declared types, so none has to be opened
             while a query is planned.
+        stamped: Every row already has its ``source_relation``. The column is then left untouched,
+            so that tables bucketed by it stay so.
     """
 
     store: Store | str
@@ -53,6 +55,7 @@ class Connection:
     deleted_column: str = "_deleted"
     synced_column: str = "_synced"
     exact_types: bool = False
+    stamped: bool = False
 
     def read(
         self, spark: SparkSession, table: Table, stream_options: Mapping[str, str] | None = None
@@ -127,9 +130,8 @@ class Sources:
         parts = []
         for connection in self.connections:
             rows = connection.read(spark, table, stream_options)
-            if (origin := self._origin(connection)) is not None:
-                stamp = F.concat_ws(".", F.lit(origin), F.expr("nullif(source_relation, '')"))
-                rows = rows.withColumn("source_relation", stamp)
+            if not connection.stamped:
+                rows = rows.withColumn("source_relation", _stamp(self._origin(connection)))
             parts.append(rows)
         return stack(parts)
 
@@ -138,3 +140,10 @@ class Sources:
         if name is None and len(self.connections) > 1 and isinstance(connection.store, Catalog):
             name = connection.store.namespace
         return name if name is None or self.keep_name_case else name.lower()
+
+
+def _stamp(name: str | None) -> Column:
+    """The origin of a connection's rows, which is never null."""
+    if name is None:
+        return F.expr("coalesce(source_relation, '')")
+    return F.concat_ws(".", F.lit(name), F.expr("nullif(source_relation, '')"))

@@ -13,7 +13,7 @@ from tallymill.sources.schemas import Table
 def standardize(raw: DataFrame, table: Table) -> DataFrame:
     """Every row of a conformed table under its staged names, ``is_deleted`` among them."""
     return raw.selectExpr(
-        "coalesce(source_relation, '') AS source_relation",
+        "source_relation",
         *(f"{quoted(field.name)} AS {field.staged_name}" for field in table.fields),
         "_synced AS synced_at",
         "_deleted IS TRUE AS is_deleted",

@@ -6,7 +6,7 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
@@ -107,11 +107,20 @@ class Catalog:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written."""
-        frame.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace}")
-        frame.write.saveAsTable(
-            self.location(name), mode="overwrite", partitionBy=list(partition_by) or None
-        )
-        return self.read(frame.sparkSession, name)
+        writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
+        return self._save(frame.sparkSession, name, writer)
+
+    def write_buckets(
+        self, name: str, frame: DataFrame, key: Sequence[str], count: int
+    ) -> DataFrame:
+        """Replace a table with one that is hashed into buckets by a key, one sorted file each."""
+        writer = frame.repartition(count, *key).write.bucketBy(count, *key).sortBy(*key)
+        return self._save(frame.sparkSession, name, writer)
+
+    def _save(self, spark: SparkSession, name: str, writer: DataFrameWriter) -> DataFrame:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace}")
+        writer.saveAsTable(self.location(name), mode="overwrite")
+        return self.read(spark, name)
 
 
 Store = Folder | Catalog

@@ -1,15 +1,18 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tallymill import Books, Folder, Settings
-from tallymill.analyses.queries import postings_by_source
+from tallymill import Books, Catalog, Folder, Settings
+from tallymill.analyses.queries import postings_by_source, trial_balance
+from tallymill.cli import available_queries
 from tallymill.operators.joins import BROADCAST_SETTING
+from tallymill.plans.colocation import colocate_sources
 from tallymill.reports.ledger import general_ledger, posted_lines
 from tallymill.settings import COST_CENTER, STANDARD_SETTINGS
-from tests.support.checks import configured, plan_of
+from tests.support.checks import assert_matches_definition, configured, plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -81,3 +84,31 @@ def test_filters_and_column_choices_reach_the_files(spark, messy):
     assert "EqualTo(journal_entry_status,POSTED)" in plan
     assert "memo" not in plan
     assert "ledger_account.parquet" not in plan
+
+
+def test_colocated_journals_are_joined_without_a_shuffle(spark, messy):
+    books = colocate_sources(Books(spark, messy), Catalog("colocated_by_test"), buckets=4)
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert plan_of(trial_balance(spark, messy)).count("Exchange hashpartitioning") == 3
+        assert plan_of(trial_balance(spark, books)).count("Exchange hashpartitioning") == 1
+        assert_matches_definition(trial_balance(spark, books), messy, "trial_balance")
+
+
+@pytest.mark.parametrize(
+    "name", ["account_statement", "sequence_gaps", "linked_entry_groups", "stream_entry_completion"]
+)
+def test_results_survive_the_loss_of_shuffle_output(spark, messy, name):
+    """Forgetting all shuffle files of a host is what Spark does when it loses an executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+
+    def check():
+        assert_matches_definition(available_queries()[name](spark, messy), messy, name)
+
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks), ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(check)
+        for _ in range(12):
+            wait([running], timeout=0.25)
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+    running.result()
