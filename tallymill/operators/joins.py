@@ -43,13 +43,13 @@ def join_summary(
 
 
 def splittable(summary: DataFrame, key_column: str) -> DataFrame:
-    """Let Spark split hot keys when a grouped frame is joined on its own text or array key.
+    """Let Spark split hot keys when a grouped frame is joined on its own key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A frame already grouped by the key would skip its shuffle and so leave the hot key to
     one task. Recomputing one key column, without changing its value, brings the shuffle back.
     """
-    return summary.withColumn(key_column, F.expr(f"concat({quoted(key_column)})"))
+    return summary.withColumn(key_column, F.greatest(quoted(key_column), quoted(key_column)))
 
 
 def join_null_safe(
