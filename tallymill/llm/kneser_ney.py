@@ -26,14 +26,14 @@ _CRITICAL_VALUE = 9.0
 _MIN_RATIO = 2.0
 
 
-def ngrams(history: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order from 1 up: the hashes of every token's n-gram, context and shorter n-gram."""
+def ngrams(history: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 1 up: the hashes of every token's n-gram and of its context."""
     context = np.zeros(len(history[0]), np.uint64)
     gram = context
     for order, symbols in enumerate(history):
-        shorter, gram = gram, extend_hash(gram, symbols)
+        gram = extend_hash(gram, symbols)
         context = extend_hash(context, symbols) if order else context
-        yield gram.view(np.int64), context.view(np.int64), shorter.view(np.int64)
+        yield gram.view(np.int64), context.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,10 @@ class ModelPair:
 
     @classmethod
     def from_counts(cls, counts: pa.Table, top_order: int) -> "ModelPair":
-        """Smooth n-gram counts: ``tokens_N`` and ``documents_N`` of each class N, per ``order``."""
+        """Smooth the ``tokens_N`` and ``documents_N`` that each class N has of each ``gram``.
+
+        A gram also has its ``order``, its ``context`` and the ``shorter`` gram it backs off to.
+        """
         tables = [
             counts.filter(pc.field("order") == order).sort_by("gram")
             for order in range(1, top_order + 1)
@@ -85,7 +88,7 @@ class ModelPair:
     def log_probabilities(self, history: Sequence[np.ndarray]) -> np.ndarray:
         """The natural logarithm of each token's probability, in one column per class."""
         odds = np.full((len(history[0]), 2), 1 / (len(self.orders[0].grams) + 1))
-        for order, (gram, context, _) in zip(self.orders, ngrams(history), strict=True):
+        for order, (gram, context) in zip(self.orders, ngrams(history), strict=True):
             odds *= order.backoff.take(order.contexts.get_indexer(context), axis=0)
             odds += order.direct.take(order.grams.get_indexer(gram), axis=0)
         return np.log(odds)

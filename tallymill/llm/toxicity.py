@@ -1,67 +1,55 @@
 """Scoring toxicity by how much likelier a text is under a model of toxic than of ordinary text.
 
-Each class has a Kneser-Ney model of word pairs and one of spelling, which recognises inflections
-that training never saw. A text's log-likelihood is the mean of the two, per word. A logistic curve
-turns the difference between the classes into a probability.
+Spark counts the word n-grams of labelled texts, and each class gets a Kneser-Ney model from them.
+A logistic curve turns the difference of the two log-likelihoods per word into a probability.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import column, over_texts, text_of, with_fields
 from tallymill.llm.kneser_ney import ModelPair, ngrams
 from tallymill.llm.ragged import (
+    Words,
     as_lists,
     as_structs,
-    code_points,
     extend_hash,
     lexical_words,
     owners_of,
     row_sums,
-    spaced_words,
 )
 from tallymill.llm.sampling import sample_per_label
 from tallymill.operators.frames import aggregate
 
-_WORD_ORDER = 2
-_SPELLING_ORDER = 7
-
 # A word counts once per passage of this many words, so that near copies do not vote many times.
 _PASSAGE_WORDS = 5
 
 # The ratio is spread over this many further, neutral words, lest one word decide a short text.
 _NEUTRAL_WORDS = 10
 
-_SAMPLE_BYTES_PER_TASK = 1_000_000
+# The share of labels that calibration expects to be wrong, which then do not flatten the curve.
+_LABEL_ERRORS = 0.01
+
 _RESULT = "score double, log_ratio double, toxic_likelihood double, ordinary_likelihood double"
-_GRAM = ["unit", "order", "gram", "context", "shorter"]
-_COUNTS = (
-    "gram long, context long, shorter long, label int, tokens long, documents long,"
-    " unit string, order long"
-)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The models of ordinary text (class 0) and toxic text (class 1), and the logistic curve."""
 
-    wording: ModelPair
-    spelling: ModelPair
+    classes: ModelPair
     slope: float = 0.0
     intercept: float = 0.0
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of being toxic, and the log-likelihoods per word behind it."""
         words = lexical_words(texts)
-        in_context = _history(words.distinct_hashes()[words.ids], words.offsets, _WORD_ORDER)
-        letters, offsets = _spelling(words.distinct)
-        spelt = row_sums(self.spelling.log_probabilities(letters), offsets).take(words.ids, axis=0)
-        per_word = (self.wording.log_probabilities(in_context) + spelt) / 2
+        per_word = self.classes.log_probabilities(word_history(words, len(self.classes.orders)))
         ordinary, toxic = row_sums(per_word, words.offsets).T
         lengths = np.diff(words.offsets)
         log_ratio = (toxic - ordinary) / (lengths + _NEUTRAL_WORDS)
@@ -79,112 +67,74 @@ def fit_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    order: int = 2,
     max_labels: int = 50_000,
-    bytes_per_class: int = 4_000_000,
+    bytes_per_class: int = 5_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Fit the models to the documents that ``labels`` marks 1 (toxic) or 0.
+    """Fit models of n-grams up to ``order`` to the documents that ``labels`` marks 1 (toxic) or 0.
 
     Up to ``max_labels`` ids are drawn, and of their texts up to ``bytes_per_class``. Null ids and
     other labels are ignored, an id labelled both ways is toxic, and repeated texts count once.
     Without examples of both classes, every text gets the same score.
     """
-    marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
+    ids = column(id_column).alias("id")
+    marks = labels.select(ids, column(label_column).try_cast("int").alias("label"))
     marks = aggregate(marks.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], label="max(label)")
     drawn = marks.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_labels)
-    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    sample = sample_per_label(texts.join(F.broadcast(drawn), "id"), bytes_per_class, 2, seed)
-    tasks = -(-2 * bytes_per_class // _SAMPLE_BYTES_PER_TASK)
-    sample = sample.repartition(tasks)
-
-    counts = _count_ngrams(sample, tasks).toArrow()
-    model = ToxicityModel(
-        ModelPair.from_counts(counts.filter(pc.field("unit") == "word"), _WORD_ORDER),
-        ModelPair.from_counts(counts.filter(pc.field("unit") == "letter"), _SPELLING_ORDER),
-    )
+    labelled = docs.select(ids, text_of(text_column).alias("text")).join(F.broadcast(drawn), "id")
+    sample = sample_per_label(labelled, bytes_per_class, 2, seed)
+    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+
+    model = ToxicityModel(ModelPair.from_counts(count_ngrams(sample, order).toArrow(), order))
     scored = score_toxicity(sample, model).select("log_ratio", "label", "label_rows").toArrow()
-    slope, intercept = _calibrate(scored.sort_by([("log_ratio", "ascending"), ("label", "ascending")]))
+    slope, intercept = _calibrate(scored.sort_by([(n, "ascending") for n in scored.column_names]))
     return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add the ``score`` from 0 to 1, and the ``log_ratio`` of the two likelihoods that it rests on.
 
-    ``toxic_likelihood`` and ``ordinary_likelihood`` are in nats per word. A null text or one without
-    words has a ratio of 0, like any text with no sign either way. Rows are scored independently.
+    ``toxic_likelihood`` and ``ordinary_likelihood`` are in nats per word. A null text or one
+    without words has a ratio of 0, like any text with no sign either way. Rows are scored
+    independently.
     """
     return with_fields(docs, over_texts(model.score, _RESULT, text_of(text_column)))
 
 
-def _history(symbols: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarray]:
-    """Each symbol and those before it, with 0 before the start of its sequence."""
-    position = np.arange(len(symbols)) - offsets[owners_of(offsets)]
-    return [np.roll(symbols, back) * (position >= back) for back in range(order)]
+def word_history(words: Words, length: int) -> list[np.ndarray]:
+    """The hash of each word and of those before it, with 0 before the start of its text."""
+    hashes = words.distinct_hashes()[words.ids]
+    position = np.arange(len(hashes)) - words.offsets[owners_of(words.offsets)]
+    return [np.roll(hashes, back) * (position >= back) for back in range(length)]
 
 
-def _spelling(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The history of each letter of each word and of a closing space, and the words' offsets."""
-    points, offsets = code_points(pc.binary_join_element_wise(words, " ", ""))
-    return _history(points, offsets, _SPELLING_ORDER), offsets
-
-
-def _count_ngrams(sample: DataFrame, tasks: int) -> DataFrame:
-    """How many tokens and documents of each class have each n-gram of words and of letters."""
-    returns = "array<struct<passage: long, previous: long, word: string>>"
-    uses = sample.withColumn("uses", over_texts(_word_uses, returns, F.col("text")))
+def count_ngrams(sample: DataFrame, order: int) -> DataFrame:
+    """How many tokens and documents of each ``label`` have each n-gram. A ``draw`` is a document."""
+    levels = range(1, order + 1)
+    hashes = [f"{name}_{level}" for level in levels for name in ("gram", "context")]
+    returns = f"array<struct<passage: long, {', '.join(f'{name}: long' for name in hashes)}>>"
+    uses = sample.withColumn("uses", over_texts(partial(_word_uses, order), returns, F.col("text")))
     uses = uses.selectExpr("label", "draw", "inline(uses)")
-    once = aggregate(uses, ["label", "passage", "previous", "word"], draw="min(draw)")
-    partial_counts = once.groupBy(F.col("draw") % tasks).applyInArrow(_count_part, _COUNTS)
+    once = aggregate(uses, ["label", "passage", *hashes], draw="min(draw)")
+
+    rows = (f"{n}, gram_{n}, context_{n}, {f'gram_{n - 1}' if n > 1 else '0L'}" for n in levels)
+    gram = ["order", "gram", "context", "shorter"]
+    grams = once.selectExpr("label", "draw", f"stack({order}, {', '.join(rows)}) AS ({', '.join(gram)})")
     return aggregate(
-        partial_counts,
-        _GRAM,
-        **{
-            f"{name}_{label}": f"sum(if(label = {label}, {name}, 0))"
-            for name in ("tokens", "documents")
-            for label in (0, 1)
-        },
+        aggregate(grams.repartition("draw"), [*gram, "label", "draw"], uses="count(*)"),
+        gram,
+        **{f"tokens_{label}": f"sum(if(label = {label}, uses, 0))" for label in (0, 1)},
+        **{f"documents_{label}": f"count_if(label = {label})" for label in (0, 1)},
     )
 
 
-def _word_uses(texts: pa.Array) -> pa.Array:
+def _word_uses(order: int, texts: pa.Array) -> pa.Array:
     words = lexical_words(texts)
-    history = _history(words.distinct_hashes()[words.ids], words.offsets, _PASSAGE_WORDS)
-    passage = history[0]
-    for symbols in history[1:]:
-        passage = extend_hash(passage, symbols)
-    uses = as_structs(
-        passage=passage.view(np.int64),
-        previous=history[1].view(np.int64),
-        word=words.distinct.take(words.ids),
-    )
-    return as_lists(uses, words.offsets)
-
-
-def _count_part(uses: pa.Table) -> pa.Table:
-    """Count n-grams over some whole documents, given as one row per word."""
-    spelt = uses["word"].combine_chunks().cast(pa.string())
-    words = spaced_words(spelt)
-    wording = [words.distinct_hashes()[words.ids], uses["previous"].to_numpy().view(np.uint64)]
-    letters, offsets = _spelling(spelt)
-    owners = uses.select(["label", "draw"])
-
-    parts = []
-    for unit, history, rows in (
-        ("word", wording, owners),
-        ("letter", letters, owners.take(owners_of(offsets))),
-    ):
-        for order, hashes in enumerate(ngrams(history), 1):
-            key = ["gram", "context", "shorter", "label"]
-            tokens = pa.table([*hashes, *rows.columns], [*key, "draw"])
-            counts = tokens.group_by(key, use_threads=False).aggregate(
-                [("draw", "count"), ("draw", "count_distinct")]
-            )
-            parts.append(
-                counts.rename_columns([*key, "tokens", "documents"])
-                .append_column("unit", pa.repeat(unit, len(counts)))
-                .append_column("order", pa.repeat(order, len(counts)))
-            )
-    return pa.concat_tables(parts)
+    fields = {"passage": reduce(extend_hash, word_history(words, _PASSAGE_WORDS)).view(np.int64)}
+    for level, (gram, context) in enumerate(ngrams(word_history(words, order)), 1):
+        fields |= {f"gram_{level}": gram, f"context_{level}": context}
+    return as_lists(as_structs(**fields), words.offsets)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -201,11 +151,12 @@ def _calibrate(scored: pa.Table) -> tuple[float, float]:
     weights *= len(weights) / max(weights.sum(), 1)
     spread = max(np.sqrt(np.sum(weights * ratios**2) / max(len(ratios), 1)), 1e-3)
     inputs = np.stack([ratios / spread, np.ones(len(ratios))], axis=1)
-    prior, strength = np.array([0.0, -1.0]), 0.5
+    testimony = (2 * labels - 1) * np.log(1 / _LABEL_ERRORS - 1)
+    prior, strength = np.array([0.0, -1.0]), 0.02
     curve = np.zeros(2)
-    for _ in range(50):
-        fitted = _logistic(inputs @ curve)
-        slope = inputs.T @ (weights * (labels - fitted)) - strength * (curve - prior)
+    for _ in range(100):
+        fitted, believed = _logistic(inputs @ curve), _logistic(inputs @ curve + testimony)
+        slope = inputs.T @ (weights * (believed - fitted)) - strength * (curve - prior)
         bend = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs + strength * np.eye(2)
         step = np.linalg.solve(bend, slope)
         curve += step / max(np.abs(step).max(), 1)
