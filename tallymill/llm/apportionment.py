@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 
-def capped_shares(budget: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
+def capped_shares(
+    budget: Fraction, weights: Sequence[Fraction], caps: Sequence[int]
+) -> list[Fraction]:
     """Share a budget by weight. What exceeds a cap is shared again until no share is above its cap.
 
     A budget beyond all the caps is left unspent.
@@ -54,5 +56,7 @@ def running_quotas(
 
     Apportioning the running total keeps the rounding of single shards from adding up.
     """
-    through = (sainte_lague(votes, seats * (shard + 1) // shards, limits) for shard in range(shards))
+    through = (
+        sainte_lague(votes, seats * (shard + 1) // shards, limits) for shard in range(shards)
+    )
     return list(zip(*through))

@@ -32,7 +32,8 @@ _CELLS_PER_GROUP = 100_000
 class Bm25Index:
     """Postings sorted by term and item, with their maxima per block and per term.
 
-    A posting's key is ``term * stride + item``, and a block's key is that divided by the block size.
+    A posting's key is ``term * stride + item``, and a block's key is that divided by the block
+    size.
     """
 
     stride: int
@@ -47,11 +48,13 @@ class Bm25Index:
 
     @classmethod
     def build(cls, terms: np.ndarray, offsets: np.ndarray, run_words: int) -> "Bm25Index":
-        """Index non-empty items, given as a ragged array of terms that are numbered without gaps."""
+        """Index non-empty items, given as a ragged array of terms numbered without gaps."""
         lengths = np.diff(offsets)
         stride = -(-len(lengths) // _BLOCK_ITEMS) * _BLOCK_ITEMS
         keys, postings, counts = np.unique(
-            terms.astype(np.int64) * stride + owners_of(offsets), return_inverse=True, return_counts=True
+            terms.astype(np.int64) * stride + owners_of(offsets),
+            return_inverse=True,
+            return_counts=True,
         )
         term, item = np.divmod(keys, stride)
         holders = np.bincount(term)[term]
@@ -121,7 +124,9 @@ class Bm25Index:
 
         found = []
         while (alive := (maxima * (cursor < end)).sum(axis=1) >= _BOUND).any():
-            query, origin, maxima, cursor, end = (a[alive] for a in (query, origin, maxima, cursor, end))
+            query, origin, maxima, cursor, end = (
+                a[alive] for a in (query, origin, maxima, cursor, end)
+            )
             current = np.where(cursor < end, self.keys[cursor] - origin, self.stride)
             order = np.argsort(current, axis=1)
             reached = np.cumsum(np.take_along_axis(maxima, order, axis=1), axis=1) >= _BOUND
@@ -142,7 +147,7 @@ class Bm25Index:
 def _weakest_runs(
     postings: np.ndarray, weights: np.ndarray, offsets: np.ndarray, run_words: int
 ) -> np.ndarray:
-    """Per item, the least summed weight of the distinct terms in a run, or in all of a shorter item."""
+    """Per item, the least weight of the distinct terms in a run, or in all of a shorter item."""
     runs = np.maximum(np.diff(offsets) - run_words + 1, 1)
     starts = spans(offsets[:-1], runs)
     widths = np.repeat(np.minimum(np.diff(offsets), run_words), runs)

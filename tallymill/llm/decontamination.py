@@ -42,7 +42,9 @@ class LeakRule:
             raise ValueError("need 1 <= phrase_words <= run_words and 0 < min_overlap <= 1")
 
 
-def split_answers(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
+def split_answers(
+    benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text"
+) -> DataFrame:
     """Items from a table that has each as one text. The last of several lines is the answer."""
     lines = benchmark.select(
         column(id_column).alias("item_id"),
@@ -66,9 +68,9 @@ def find_leaks(
     """Add the list of leaked items, from a table of ``item_id``, ``question`` and ``answer``.
 
     A leak has the ``item_id``, its best passage's ``bm25`` score, the ``question_overlap`` and
-    ``answer_overlap`` (null for a part without words) and whether it ``shares_run``. Leaks are sorted
-    by item. Repeated items count once, items with equal texts are all listed, and a null id is
-    listed as null. A null or empty text has no leak, nor has any text if there are no items.
+    ``answer_overlap`` (null for a part without words) and whether it ``shares_run``. Leaks are
+    sorted by item. Repeated items count once, items with equal texts are all listed, and a null id
+    is listed as null. A null or empty text has no leak, nor has any text if there are no items.
 
     Documents are not shuffled. An index holds ``max_index_bytes`` of items, plus at most one item,
     and goes to every task. More items make several indexes, each with a pass over the documents.
@@ -94,7 +96,7 @@ def drop_contaminated(
 
 
 def _indexes(items: DataFrame, rule: LeakRule, max_bytes: int) -> Iterator["_ItemIndex"]:
-    """Deal the items by hash into ever more parts until each is measured to fit, and index those."""
+    """Deal the items by hash into ever more parts until each is measured to fit an index."""
     size = "octet_length(question) + octet_length(answer) + 8"
     parts = 1
     while True:
@@ -203,4 +205,5 @@ class _ItemIndex:
         run = min(self.rule.run_words, len(whole))
         shares_run = not set(_phrases(whole, run)).isdisjoint(_phrases(context, run))
         weaker = min(overlap for overlap in (question, answer) if overlap is not None)
-        return (question, answer, shares_run) if shares_run or weaker >= self.rule.min_overlap else None
+        has_leaked = shares_run or weaker >= self.rule.min_overlap
+        return (question, answer, shares_run) if has_leaked else None

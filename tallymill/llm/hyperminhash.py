@@ -71,7 +71,7 @@ def shingle_lists(width: int, texts: pa.Array) -> pa.Array:
 
 
 def sketch(width: int, band_rows: int, texts: pa.Array) -> pa.Array:
-    """Each text's set size, a digest of the whole set, its registers and the keys of their bands."""
+    """Each text's set size, a digest of the whole set, its registers and their band keys."""
     hashes, offsets = shingle_hashes(texts, width)
     registers = _registers(hashes, offsets)
     digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(offsets.tolist())]
@@ -84,10 +84,13 @@ def sketch(width: int, band_rows: int, texts: pa.Array) -> pa.Array:
     )
 
 
-def estimate(left: pa.Array, left_size: pa.Array, right: pa.Array, right_size: pa.Array) -> pa.Array:
+def estimate(
+    left: pa.Array, left_size: pa.Array, right: pa.Array, right_size: pa.Array
+) -> pa.Array:
     """The collision-corrected ``jaccard`` of pairs of sketches, and the ``buckets`` behind it."""
     left, right = (
-        np.frombuffer(b"".join(side.to_pylist()), "<u2").reshape(-1, BUCKETS) for side in (left, right)
+        np.frombuffer(b"".join(side.to_pylist()), "<u2").reshape(-1, BUCKETS)
+        for side in (left, right)
     )
     in_use = np.count_nonzero(left | right, axis=1)
     equal = np.count_nonzero((left == right) & (left > 0), axis=1)

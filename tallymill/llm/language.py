@@ -98,7 +98,9 @@ class LanguageModel:
             inner = (left >= length) & (length <= _LONGEST_GRAM)
             for kind, found in enumerate([inner, (left >= length) & (before == 0), left == length]):
                 holders.append(owners[found])
-                numbers.append((extend_hash(grams[found], kind) % _HASHED_FEATURES).astype(np.int32))
+                numbers.append(
+                    (extend_hash(grams[found], kind) % _HASHED_FEATURES).astype(np.int32)
+                )
         hashes = words.distinct_hashes()
         for language, lexicon in enumerate(self.lexicons):
             holders.append(np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(lexicon))))
@@ -140,7 +142,9 @@ def fit_language_model(
     labels = np.repeat(labels, lengths[lengths > 0])
 
     hashes, count = words.distinct_hashes(), len(languages)
-    uses = (np.bincount(words.ids[labels == label], minlength=len(hashes)) for label in range(count))
+    uses = (
+        np.bincount(words.ids[labels == label], minlength=len(hashes)) for label in range(count)
+    )
     model = LanguageModel(
         languages=tuple(languages),
         lexicons=tuple(hashes[counts >= _LEXICON_MIN_COUNT] for counts in uses),
@@ -152,7 +156,9 @@ def fit_language_model(
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add the main language ``lang_pred``, its expected share of the words as ``score``, and runs.
 
     ``lang_runs`` holds each stretch of one language, from word ``start`` up to word ``end``. A text
@@ -201,7 +207,9 @@ def _train(
 
         surprise = (np.eye(count)[truth] - odds.swapaxes(1, 2)).reshape(-1, count)
         used, slots = np.unique(features, return_inverse=True)
-        slope = np.stack([np.bincount(slots, np.repeat(part, sizes)) for part in surprise.T], axis=1)
+        slope = np.stack(
+            [np.bincount(slots, np.repeat(part, sizes)) for part in surprise.T], axis=1
+        )
         slope -= _WEIGHT_DECAY * model.weights[used]
         weight_squares[used] += slope**2
         model.weights[used] += _LEARNING_RATE * slope / np.sqrt(weight_squares[used])

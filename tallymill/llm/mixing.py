@@ -1,9 +1,9 @@
 """Mixing sources to target weights, in blocks of equally many words.
 
 A source's documents are shuffled by a seeded hash, laid end to end and cut into blocks. The blocks
-of the mix are apportioned to the sources by the Sainte-Laguë method, which gives each source a whole
-number of blocks in each shard. A source fills its quotas by drawing its blocks in turn from a seeded
-start, and begins another epoch when it has drawn them all.
+of the mix are apportioned to the sources by the Sainte-Laguë method, which gives each source a
+whole number of blocks in each shard. A source fills its quotas by drawing its blocks in turn from a
+seeded start, and begins another epoch when it has drawn them all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -42,7 +42,9 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.budget) < 0:
-            raise ValueError("weights must be given, and neither they nor the budget may be negative")
+            raise ValueError(
+                "weights must be given, and neither they nor the budget may be negative"
+            )
         if min(self.max_epochs, self.block_words, self.shards) < 1:
             raise ValueError("max_epochs, block_words and shards must be at least 1")
 
@@ -64,8 +66,9 @@ def select_blocks(
 
     ``pieces`` lists the taken words: from word ``start`` up to ``end``, with the ``block`` of the
     source, the ``epoch`` and the ``shard``. A source's total is within a few blocks of its target.
-    Null is a source of its own. A null or empty text has size 0 and nothing is taken of it. Repeated
-    rows count separately, in any order among themselves. Equal quotients favour the earlier source.
+    Null is a source of its own. A null or empty text has size 0 and nothing is taken of it.
+    Repeated rows count separately, in any order among themselves. Equal quotients favour the
+    earlier source.
 
     No source is gathered in one task: positions are summed within ranges of the shuffled order.
     """
@@ -76,7 +79,8 @@ def select_blocks(
         start = F.greatest(block * width - at["start"], F.lit(0))
         end = F.least((block + 1) * width - at["start"], at["size"])
         return F.transform(
-            _draws(at, block, recipe), lambda draw: draw.withField("start", start).withField("end", end)
+            _draws(at, block, recipe),
+            lambda draw: draw.withField("start", start).withField("end", end),
         )
 
     last_word = at["start"] + at["size"] - 1
@@ -105,7 +109,8 @@ def mix_documents(
     placed, mix = _place(docs, recipe, source_column, id_column, text_column)
     at = F.col(mix)
     middle = _block_of(at["start"] + F.shiftright(at["size"], 1), recipe.block_words)
-    return placed.where(at["size"] > 0).withColumn(mix, F.explode(_draws(at, middle, recipe))).drop(mix)
+    copies = F.explode(_draws(at, middle, recipe))
+    return placed.where(at["size"] > 0).withColumn(mix, copies).drop(mix)
 
 
 def _block_of(word: Column, block_words: int) -> Column:
@@ -116,7 +121,8 @@ def _draws(at: Column, block: Column, recipe: Recipe) -> Column:
     """The ``shard`` and ``epoch`` of each time that a ``block`` of the row's source is drawn."""
     turn = F.pmod(block - at["first_block"], at["blocks"])
     turns = F.transform(
-        F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)), lambda epoch: turn + epoch * at["blocks"]
+        F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)),
+        lambda epoch: turn + epoch * at["blocks"],
     )
     return F.transform(
         F.filter(turns, lambda draw: draw < F.element_at(at["quotas"], -1)),
@@ -131,7 +137,7 @@ def _draws(at: Column, block: Column, recipe: Recipe) -> Column:
 def _place(
     docs: DataFrame, recipe: Recipe, source_column: str, id_column: str, text_column: str
 ) -> tuple[DataFrame, str]:
-    """Add a working column with each row's ``size``, its ``start`` in its source and that's plan."""
+    """Add a working column with each row's ``size``, its ``start`` and its source's plan."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = text_of(text_column)
     rows = docs.select(
@@ -143,7 +149,9 @@ def _place(
 
     stretches = materialize(aggregate(rows, ["source", "stretch"], words="sum(size)"), "stretches")
     earlier = stretches.selectExpr(
-        "source", "stretch", "sum(words) OVER (PARTITION BY source ORDER BY stretch) - words AS earlier"
+        "source",
+        "stretch",
+        "sum(words) OVER (PARTITION BY source ORDER BY stretch) - words AS earlier",
     )
     within = "sum(size) OVER (PARTITION BY source, stretch ORDER BY lot ROWS UNBOUNDED PRECEDING)"
     mix = spare_name(docs, "mix")

@@ -61,7 +61,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text with too few words has
     them all as its one shingle. A null or empty text has none and is linked with nothing. The least
@@ -125,7 +125,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` with several, with its ``hub`` and its count of ``nodes``."""
+    """Each ``node`` of each shared ``bucket``, with its ``hub`` and its count of ``nodes``."""
     sets = aggregate(sketches, ["digest"], node="min(node)", bands="any_value(bands)")
     entries = sets.selectExpr("node", "explode(bands) AS bucket")
     shared = aggregate(entries, ["bucket"], hub="min(node)", nodes="count(*)").where("nodes > 1")
@@ -167,7 +167,9 @@ def _connect(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     return _components(stack([settled, rest])) if count else components
 
 
-def _confirm(suspects: DataFrame, similarity: Similarity, pairs: DataFrame) -> tuple[DataFrame, int]:
+def _confirm(
+    suspects: DataFrame, similarity: Similarity, pairs: DataFrame
+) -> tuple[DataFrame, int]:
     """The pairs of ``node`` and ``other`` that are linked, and how many there are."""
 
     def with_both(rows: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
@@ -222,7 +224,9 @@ def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     as_common = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
     prefixes = materialize(
         join_summary(held, repeated, ["shingle"], "inner")
-        .selectExpr("shingle", "node", "size", f"{as_common} * {part + whole}L DIV {part} - size AS reach")
+        .selectExpr(
+            "shingle", "node", "size", f"{as_common} * {part + whole}L DIV {part} - size AS reach"
+        )
         .where(f"reach * {whole} >= size * {part}"),
         "prefixes",
     )
@@ -262,7 +266,8 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = rows.join(components, "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of close copies, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), CLOSE_COPIES)
+    return near_duplicates.near_duplicate_groups(
+        read_table(spark, folder, "documents"), CLOSE_COPIES
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

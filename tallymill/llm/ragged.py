@@ -40,7 +40,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mapping of 64-bit values in which each bit affects all: SplitMix64's last step."""
+    """Map 64-bit values one to one, so that each bit affects all: SplitMix64's last step."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)

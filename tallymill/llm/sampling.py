@@ -43,7 +43,9 @@ def sample_per_label(labelled: DataFrame, max_bytes: int, max_labels: int, seed:
         .withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 1)"))
         .where(f"draw / pow(2, 63) < 2 * {max_bytes}L / label_bytes")
         .distinct()
-        .withColumn("used", F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)"))
+        .withColumn(
+            "used", F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)")
+        )
     )
     sample = drawn.where(f"used <= {max_bytes}").select("label", "text", "draw", "label_rows")
     return materialize(sample, "training-sample")

@@ -136,7 +136,9 @@ def find_secrets(
     if not rules:
         raise ValueError("at least one rule is needed")
     returns = "array<struct<kind: string, start: int, end: int, value_start: int>>"
-    return docs.withColumn("secrets", over_texts(partial(_scan, rules), returns, text_of(text_column)))
+    return docs.withColumn(
+        "secrets", over_texts(partial(_scan, rules), returns, text_of(text_column))
+    )
 
 
 def _scan(rules: Sequence[SecretRule], texts: pa.Array) -> pa.Array:

@@ -29,7 +29,8 @@ def lookup_table(shards: Sequence[int], size: int, seed: int = 0) -> list[int]:
 
     wanted = [xxhash.xxh64_intdigest(f"start {shard}".encode(), seed) % size for shard in shards]
     strides = [
-        xxhash.xxh64_intdigest(f"stride {shard}".encode(), seed) % (size - 1) + 1 for shard in shards
+        xxhash.xxh64_intdigest(f"stride {shard}".encode(), seed) % (size - 1) + 1
+        for shard in shards
     ]
     owners: dict[int, int] = {}
     for claim in range(size):

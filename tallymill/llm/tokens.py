@@ -84,7 +84,9 @@ class Vocabulary:
             for cut in range(1, len(piece))
             if piece[:cut] in symbol and piece[cut:] in symbol
         )
-        neighbours = {_pair_keys(symbol[a], symbol[b]) for piece in scores for a, b in pairwise(piece)}
+        neighbours = {
+            _pair_keys(symbol[a], symbol[b]) for piece in scores for a, b in pairwise(piece)
+        }
         pairs, ranks, merged = np.array(merges).T.copy()
         vocabulary = cls(
             np.array([ord(piece) for piece in symbol if len(piece) == 1]),
@@ -101,13 +103,17 @@ class Vocabulary:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE_PIECE, " "), "")
+        spaced = pc.binary_join_element_wise(
+            " ", pc.replace_substring(texts, _SPACE_PIECE, " "), ""
+        )
         data, text_offsets = utf8_bytes(spaced)
         opens = np.zeros(len(data) + 1, bool)
         opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         opens[text_offsets] = True
         starts = np.flatnonzero(opens).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        words = pa.StringArray.from_buffers(
+            len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
+        )
         words = words.dictionary_encode()
         per_word = self._count_words(words.dictionary)[words.indices.to_numpy()]
         totals = row_sums(per_word, np.searchsorted(starts, text_offsets))
@@ -125,7 +131,9 @@ class Vocabulary:
 
         counts = np.empty(len(starts), np.int64)
         in_step = lengths <= _LONGEST_IN_STEP
-        counts[in_step] = self._merge_in_step(symbols[np.repeat(in_step, lengths)], lengths[in_step])
+        counts[in_step] = self._merge_in_step(
+            symbols[np.repeat(in_step, lengths)], lengths[in_step]
+        )
         for part in np.flatnonzero(~in_step):
             counts[part] = self._merge_by_heap(symbols[offsets[part] : offsets[part + 1]])
         as_bytes = np.searchsorted(_WIDER_FROM, points[starts], side="right") + 1

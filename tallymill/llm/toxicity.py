@@ -110,7 +110,7 @@ def word_history(words: Words, length: int) -> list[np.ndarray]:
 
 
 def count_ngrams(sample: DataFrame, order: int) -> DataFrame:
-    """How many tokens and documents of each ``label`` have each n-gram. A ``draw`` is a document."""
+    """How many tokens and documents (one per ``draw``) of each ``label`` have each n-gram."""
     levels = range(1, order + 1)
     hashes = [f"{name}_{level}" for level in levels for name in ("gram", "context")]
     returns = f"array<struct<passage: long, {', '.join(f'{name}: long' for name in hashes)}>>"
@@ -120,7 +120,9 @@ def count_ngrams(sample: DataFrame, order: int) -> DataFrame:
 
     rows = (f"{n}, gram_{n}, context_{n}, {f'gram_{n - 1}' if n > 1 else '0L'}" for n in levels)
     gram = ["order", "gram", "context", "shorter"]
-    grams = once.selectExpr("label", "draw", f"stack({order}, {', '.join(rows)}) AS ({', '.join(gram)})")
+    grams = once.selectExpr(
+        "label", "draw", f"stack({order}, {', '.join(rows)}) AS ({', '.join(gram)})"
+    )
     return aggregate(
         aggregate(grams.repartition("draw"), [*gram, "label", "draw"], uses="count(*)"),
         gram,

@@ -29,7 +29,7 @@ def fingerprint_documents(
 
 
 def winnow(text: Column, gram: int = 4, window: int = 8, token: str = WORD) -> Column:
-    """A text's marks in order: the ``hash`` of a chosen gram and the ``position`` of its first word.
+    """A text's marks in order: the ``hash`` and the ``position`` of each chosen gram.
 
     Words are the matches of ``token`` in the lower-cased text, counted from 0. ``CHARACTER`` suits
     scripts without spaces. Of equal hashes in a window the rightmost is chosen. A text too short
@@ -55,12 +55,15 @@ def winnow(text: Column, gram: int = 4, window: int = 8, token: str = WORD) -> C
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes. Two empty ones are wholly alike."""
     shared = F.size(F.array_intersect(left["hash"], right["hash"]))
-    return F.coalesce(F.try_divide(shared, F.size(F.array_union(left["hash"], right["hash"]))), F.lit(1.0))
+    in_either = F.size(F.array_union(left["hash"], right["hash"]))
+    return F.coalesce(F.try_divide(shared, in_either), F.lit(1.0))
 
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as comma-separated ``position:hash`` pairs, with hashes in hexadecimal."""
-    pairs = F.transform(fingerprint, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
+    pairs = F.transform(
+        fingerprint, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"]))
+    )
     return F.array_join(pairs, ",")
 
 
@@ -69,7 +72,7 @@ def _rotate(bits: Column, by: int) -> Column:
 
 
 def _rolling_hashes(words: Column, gram: int) -> Column:
-    """The cyclic polynomial hash of each gram: rotate, take one word out and put the next one in."""
+    """The cyclic polynomial hash of each gram: rotate, take a word out and put the next in."""
 
     def roll_from(start: Column) -> Column:
         def roll(hashes: Column, entering: Column) -> Column:
