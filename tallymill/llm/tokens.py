@@ -55,7 +55,7 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The merges of a BPE model as sorted arrays. The first symbols are its characters, in order."""
+    """The merges of a BPE model as sorted arrays. The first symbols are its characters."""
 
     characters: np.ndarray
     neighbours: np.ndarray

@@ -49,7 +49,8 @@ def test_secret_counts_and_digests_agree_with_the_texts(spark, folder):
 
 
 def test_held_out_languages_are_predicted(spark, folder):
-    sql = "SELECT avg((lang = lang_pred)::INT) FROM result JOIN documents USING (doc_id) WHERE held_out"
+    sql = """SELECT avg((lang = lang_pred)::INT)
+        FROM result JOIN documents USING (doc_id) WHERE held_out"""
     assert ask(folder, sql, queries.document_languages(spark, folder))[0][0] > 0.98
 
 
