@@ -8,6 +8,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text made safe for SQL, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def listed(columns: Iterable[str]) -> str:
     """Column names as a comma-separated list, for ``PARTITION BY`` and the like."""
     return ", ".join(map(quoted, columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
+from tallymill.operators.frames import aggregate, stack
 
 
 def table_diff(prod: DataFrame, dev: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -26,3 +27,19 @@ def table_diff(prod: DataFrame, dev: DataFrame, ignore: Sequence[str] = ()) -> D
         .where("_sides <> 3")
         .selectExpr(*columns, "if(_sides = 1, 'from prod', 'from dev') AS source")
     )
+
+
+def diff_counts(prod: DataFrame, dev: DataFrame, differing: DataFrame) -> DataFrame:
+    """Per connection, the rows of each build and those of their :func:`table_diff`."""
+    kinds = {
+        "prod_rows": prod,
+        "dev_rows": dev,
+        "only_in_prod": differing.where("source = 'from prod'"),
+        "only_in_dev": differing.where("source = 'from dev'"),
+    }
+    counts = aggregate(
+        stack(rows.selectExpr("source_relation", f"1 AS {kind}") for kind, rows in kinds.items()),
+        ["source_relation"],
+        **{kind: f"count({kind})" for kind in kinds},
+    )
+    return counts.selectExpr("*", "only_in_prod + only_in_dev = 0 AS passed")

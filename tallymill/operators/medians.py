@@ -9,7 +9,7 @@ from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import broadcast_if_small, join_null_safe
 from tallymill.operators.ordered import running_total
-from tallymill.session import materialize_and_count
+from tallymill.session import materialize
 
 # Bands grow by about 1.6% each, so every amount of money falls into one of some 2,300.
 _BANDS_PER_LOG_UNIT = 64
@@ -18,15 +18,12 @@ _BANDS_PER_LOG_UNIT = 64
 _HOLDS_MIDDLE = "_through >= (row_count + 1) DIV 2 AND _through - _rows < row_count DIV 2 + 1"
 
 
-def exact_median(
-    rows: DataFrame, group: Sequence[str], size: str, rows_per_task: int = 1_000_000
-) -> DataFrame:
+def exact_median(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
     """Each group's ``row_count`` and the ``median`` of a non-negative decimal expression.
 
     The built-in percentile gathers a group's distinct values in one task, as doubles. Here a
-    histogram finds the narrow band that holds the middle, and only that band's values are ranked.
-    If a band has more than ``rows_per_task`` rows, the ranking too is spread over tasks. The input
-    is read twice.
+    histogram finds the narrow band that holds the middle, and only that band's values are ranked,
+    spread over tasks. The input is read twice.
     """
     banded = rows.selectExpr(*group, f"{size} AS _size").selectExpr(
         "*", f"floor(log1p(_size) * {_BANDS_PER_LOG_UNIT}) AS _band"
@@ -37,9 +34,7 @@ def exact_median(
         f"sum(_rows) OVER ({bands}) AS _through",
         f"sum(_rows) OVER ({bands} {WHOLE_PARTITION}) AS row_count",
     )
-    middle, crowded = materialize_and_count(
-        histogram.where(_HOLDS_MIDDLE), "median-bands", f"_rows > {rows_per_task}"
-    )
+    middle = materialize(histogram.where(_HOLDS_MIDDLE), "median-bands")
 
     band = [*group, "_band"]
     middle = middle.selectExpr(*band, "row_count", "_through - _rows AS _below")
@@ -48,11 +43,7 @@ def exact_median(
         [*band, "row_count", "_below", "_size"],
         _rows="count(*)",
     )
-    if crowded:
-        ranked = running_total(sizes, band, ["_size"], "_rows", "_rank")
-    else:
-        in_band = f"OVER (PARTITION BY {listed(band)} ORDER BY _size)"
-        ranked = sizes.selectExpr("*", f"sum(_rows) {in_band} AS _rank")
+    ranked = running_total(sizes, band, ["_size"], "_rows", "_rank")
     return aggregate(
         ranked.selectExpr("*", "_below + _rank AS _through").where(_HOLDS_MIDDLE),
         [*group, "row_count"],

@@ -51,6 +51,42 @@ def running_total(
     )
 
 
+def carry_forward(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Fill the nulls in some columns with the last value before them in their group.
+
+    The order columns must tell the rows of a group apart.
+    """
+    others = [quoted(name) for name in rows.columns if name not in values]
+    within = f"PARTITION BY _slice, {listed(group)} ORDER BY {nulls_last(order)}"
+    sliced = materialize(
+        _sliced(rows, [*group, *order]).selectExpr(
+            *others,
+            *(f"last({name}, true) OVER ({within}) AS {name}" for name in values),
+            "_slice",
+            f"lead(_slice) OVER ({within}) IS NULL AS _closes",
+        ),
+        "carried-forward",
+    )
+
+    # A slice continues at most one group, so this lookup has at most one row per cut.
+    earlier = f"""OVER (PARTITION BY {listed(group)} ORDER BY _slice
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    last_values = ", ".join(f"last({name}, true) {earlier} AS {name}" for name in values)
+    brought_forward = (
+        sliced.where("_closes")
+        .selectExpr(
+            *map(quoted, group),
+            "_slice",
+            f"if(count(*) {earlier} > 0, struct({last_values}), NULL) AS _before",
+        )
+        .where("_before IS NOT NULL")
+    )
+    carried = join_null_safe(sliced, F.broadcast(brought_forward), ["_slice", *group], "left")
+    return carried.selectExpr(*others, *(f"coalesce({n}, _before.{n}) AS {n}" for n in values))
+
+
 def previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``: the order columns of the preceding row in the group, null for the first.
 

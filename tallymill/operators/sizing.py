@@ -1,28 +1,11 @@
-"""Decisions that depend on how large the tables behind a frame are. None of them reads a row."""
-
-from collections.abc import Sequence
+"""How large the tables behind a frame are, found without reading a row."""
 
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
 
-# Spark gives a scan task at least the first amount, though the second is enough to pay for one.
-_SMALLEST_SPLIT = 4 * MEGABYTE
-_WORTH_A_TASK = MEGABYTE // 2
-
 
 def stored_bytes(frame: DataFrame) -> int:
     """The size in storage of all tables that a frame reads. An unknown size counts as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def fill_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deal out a table that is too small to be scanned by all cores, ahead of costly work per row.
-
-    A few megabytes of Parquet hold hundreds of thousands of lines, and would go through every
-    later step in a single task. Larger tables fill the cores by themselves and are left alone.
-    """
-    size = stored_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    return rows.repartition(tasks, *key) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from tallymill.functions.keys import listed
 
 
+def version_age(key: Sequence[str], on_tie: str | None = None) -> str:
+    """A row's place among the versions of its key, where the one synced last is 1."""
+    order = "synced_at DESC" + (f", {on_tie} DESC" if on_tie else "")
+    return f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order})"
+
+
 def latest_versions(rows: DataFrame, key: Sequence[str], on_tie: str | None = None) -> DataFrame:
     """One row per key: the one synced last, even if it is a deletion. Null is one key value.
 
@@ -15,6 +21,5 @@ def latest_versions(rows: DataFrame, key: Sequence[str], on_tie: str | None = No
     Spark runs this as a top-1 per key on both sides of the shuffle, so a key that was sent a
     billion times crosses it once per input partition.
     """
-    order = "synced_at DESC" + (f", {on_tie} DESC" if on_tie else "")
-    newest = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) AS _age"
+    newest = f"{version_age(key, on_tie)} AS _age"
     return rows.selectExpr("*", newest).where("_age = 1").drop("_age")

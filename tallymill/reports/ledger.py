@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import signed_amount
 from tallymill.functions.keys import quoted, surrogate_key
-from tallymill.layout import ENTRY_KEY, LEDGER_COLUMNS, LINE_KEY
+from tallymill.layout import LEDGER_COLUMNS, LINE_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import look_up
-from tallymill.operators.sizing import fill_cores
 from tallymill.operators.versions import latest_versions
 from tallymill.reports import dimensions
 from tallymill.reports.fiscal import assign_fiscal_period
-from tallymill.reports.tags import with_journal_tags
+from tallymill.reports.tags import join_headers_and_tags
 from tallymill.session import materialize
 from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books
@@ -85,14 +84,12 @@ def posted_lines(
     which would take three times the room in a shuffle.
     """
     lines = books.unrounded("journal_entry_line")
-    if account:
-        lines = with_account(lines, books)
-    lines = with_journal_tags(lines, books, tags)
-    lines = lines.join(posted_entries(books).drop(*_HEADER_ONLY), ENTRY_KEY)
     if books.settings.current_versions:
-        # The join has brought each line's versions together, so this needs no shuffle of its own.
         lines = latest_versions(lines, LINE_KEY)
     lines = drop_deleted(lines).drop("synced_at")
+    if account:
+        lines = with_account(lines, books)
+    lines = join_headers_and_tags(lines, posted_entries(books).drop(*_HEADER_ONLY), books, tags)
     lines = with_net_amounts(make_exact(lines, TABLES["journal_entry_line"]))
     if company:
         lines = look_up(lines, dimensions.company_labels(books.staged("company")), "company_id")
@@ -115,9 +112,8 @@ def condense(lines: DataFrame, by: Sequence[str], *amounts: str) -> DataFrame:
 def general_ledger(books: Books) -> DataFrame:
     """The line-level report, with the fiscal and tag columns that the settings ask for."""
     settings = books.settings
-    landed_lines = fill_cores(books.unrounded("journal_entry_line"), LINE_KEY)
     lines = posted_lines(
-        books.with_landed(journal_entry_line=landed_lines),
+        books,
         account=True,
         company=True,
         ledger=True,

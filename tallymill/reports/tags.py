@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.layout import LINE_KEY, PLAN_LINE_KEY
-from tallymill.operators.frames import aggregate
+from tallymill.functions.keys import listed
+from tallymill.layout import ENTRY_KEY, LINE_KEY, PLAN_LINE_KEY
+from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.joins import join_summary, look_up
-from tallymill.operators.sizing import fill_cores
 from tallymill.settings import tag_columns
 from tallymill.sources.books import Books
 
 # Stands between the values of a multi-valued cell. Values themselves may hold commas.
 CELL_SEPARATOR = " | "
 
+# Lines meet their tags a page of 64 at a time. Few entries have more than one page.
+_PAGE = "coalesce(journal_entry_line_index DIV 64, 0)"
+_PAGE_KEY = [*ENTRY_KEY, "_page"]
+
 
 def tag_lookup(books: Books) -> DataFrame:
     """Built-in and user-defined tags in one list. An id may have several types or values."""
@@ -74,17 +78,25 @@ def pivot_tags_sole(
     return _pivot(links, tags, key, tag_types, sole)
 
 
+def pivot_tags_distinct(
+    links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str]
+) -> DataFrame:
+    """One column per type holding the list of the key's different, non-empty values."""
+    return _pivot(links, tags, key, tag_types, "collect_set(nullif({value}, ''))")
+
+
 def _pivot(
     links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str], combine: str
 ) -> DataFrame:
-    """Links to unwanted types are dropped by the lookup, before anything is shuffled."""
+    """Links that name no line, or an unwanted type, are dropped before anything is shuffled."""
     columns = tag_columns(tag_types)
+    links = links.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     values = resolve_tags(links, tags_of_types(tags, list(columns.values())))
     cells = {
         column: combine.format(value=f"if(type_number = {number}, worktag_value, NULL)")
         for number, column in enumerate(columns, start=1)
     }
-    return aggregate(fill_cores(values, key), key, **cells)
+    return aggregate(values, key, **cells)
 
 
 def attach_tags(lines: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,6 +115,33 @@ def with_journal_tags(lines: DataFrame, books: Books, tag_types: Sequence[str])
     return attach_tags(lines, cells, LINE_KEY)
 
 
+def join_headers_and_tags(
+    lines: DataFrame, headers: DataFrame, books: Books, tag_types: Sequence[str]
+) -> DataFrame:
+    """Join lines to their headers and give them a cell per tag type, shuffling the lines once.
+
+    Both joins run on pages of an entry's lines. A header is repeated for each of its pages, and
+    cells are bundled per page, so a very long entry spreads over tasks by itself.
+    """
+    columns = tag_columns(tag_types)
+    if not columns:
+        return lines.join(headers, ENTRY_KEY)
+    lines = lines.withColumn("_page", F.expr(_PAGE))
+    further_pages = lines.where("_page <> 0").select(_PAGE_KEY).distinct()
+    pages = stack([headers.withColumn("_page", F.lit(0)), headers.join(further_pages, ENTRY_KEY)])
+
+    links = books.staged("journal_entry_line_worktag")
+    line_cells = f"struct(journal_entry_line_index, struct({listed(columns)}))"
+    bundles = aggregate(
+        pivot_tags_multi(links, tag_lookup(books), LINE_KEY, tag_types),
+        [*ENTRY_KEY, f"{_PAGE} AS _page"],
+        _cells=f"map_from_entries(collect_list({line_cells}))",
+    )
+    cells = F.try_element_at("_cells", "journal_entry_line_index")
+    tagged = join_summary(lines.join(pages, _PAGE_KEY), bundles, _PAGE_KEY)
+    return tagged.withColumns({name: cells[name] for name in columns}).drop("_page", "_cells")
+
+
 def plan_tag_links(books: Books) -> tuple[DataFrame, list[str]]:
     """The links from plan lines to tags, and the columns by which a plan line finds its own.
 

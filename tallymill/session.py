@@ -22,9 +22,6 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share keys compress well, so a partition holds more work than its bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Skip a join's sorts when every partition of one side has been measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -57,6 +54,15 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A separate session with another's settings and some changes, which that one never sees."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object for a location, whatever its scheme."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

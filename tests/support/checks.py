@@ -1,5 +1,6 @@
 """Comparing results."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -7,7 +8,6 @@ import duckdb
 import pytest
 
 from tallymill.definitions import Definitions
-from tallymill.sources.schemas import TABLES
 
 
 def rows(frame, *columns):
@@ -40,15 +40,35 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def shuffled_rows(spark, action, folder):
+    """How many rows an action writes to shuffles, according to an event log kept in a folder."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    counts = re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text("utf-8"))
+    return sum(map(int, counts))
+
+
 def database(folder):
-    """An in-process DuckDB with a view on each source table in a folder."""
+    """An in-process DuckDB with a view on each table in a folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        location = Path(folder) / f"{name}.parquet"
-        if location.exists():
-            files = location / "*.parquet" if location.is_dir() else location
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for location in Path(folder).glob("*.parquet"):
+        files = location / "*.parquet" if location.is_dir() else location
+        connection.sql(f"CREATE VIEW {location.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

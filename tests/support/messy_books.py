@@ -39,7 +39,7 @@ ACCOUNT_TYPES = {
     "62": "Expense\t",
     "70": None,
 }
-CODES = [*ACCOUNT_TYPES, "20110", "60", "60", "61", "twice", "unknown", "", None]
+CODES = [*ACCOUNT_TYPES, "20110", "60", "60", "61", "twice", "unknown", "101", "13", "30", "", None]
 COMPANIES = ["c1", "c1", "c1", "c1", "c2", "c2", "c3", "c4", "gone", "unknown", "", None]
 CURRENCIES = ["AVL", "AVL", "AVL", "BRK", "BRK", "", None]
 EDGE_DAYS = [date(2025, 6, 15), date(2025, 6, 30), date(2025, 10, 1), date(2025, 12, 31), None]

@@ -101,3 +101,9 @@ def test_the_fiscal_tables_are_not_needed_with_the_calendar_off(spark, small):
     absent = {"fiscal_year": "absent", "fiscal_period": "absent"}
     sources = Sources([Connection(small.write(), identifiers=absent)])
     assert queries.general_ledger(spark, sources).count() == 1
+
+
+def test_links_without_a_line_index_make_no_tag_cell(spark, small):
+    small.line("e", "6000", 1, [("Team", "a")])
+    small.line("e", "6000", 1, [("Team", "b"), ("Team", "c")], index=None)
+    assert rows(queries.journal_tag_cells(spark, small.write(), ["Team"]), "team") == [("a",)]

@@ -9,7 +9,7 @@ import pytest
 from tallymill.operators.compare import table_diff
 from tallymill.operators.graphs import connected_components, follow_links
 from tallymill.operators.medians import exact_median
-from tallymill.operators.ordered import previous_row, running_total
+from tallymill.operators.ordered import carry_forward, previous_row, running_total
 from tests.support.checks import configured, in_order, rows
 
 
@@ -65,8 +65,27 @@ def test_previous_row(spark, many_slices, count):
     assert rows(found, "g", "o", "previous.o") == in_order(expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [2, 1_000_000])
-def test_exact_median(spark, many_slices, rows_per_task):
+def test_carry_forward(spark, many_slices):
+    dice = random.Random(0)
+    data = [
+        (
+            dice.choice(["hot"] * 6 + ["a", None]),
+            n,
+            dice.choice([None] * 40 + [n]),
+            dice.choice([None, n]),
+        )
+        for n in range(400)
+    ]
+    expected, last = [], {}
+    for group, order, *values in data:
+        before = last.get(group, (None, None))
+        last[group] = [old if new is None else new for old, new in zip(before, values)]
+        expected.append((group, order, *last[group]))
+    frame = spark.createDataFrame(data, "g string, o int, rare int, common int")
+    assert rows(carry_forward(frame, ["g"], ["o"], ["rare", "common"])) == in_order(expected)
+
+
+def test_exact_median(spark, many_slices):
     dice = random.Random(0)
     tick = Decimal("0.0001")
     groups = {
@@ -80,7 +99,7 @@ def test_exact_median(spark, many_slices, rows_per_task):
     data = [(group, size) for group, sizes in groups.items() for size in sizes]
     frame = spark.createDataFrame(data, "g string, size decimal(19,4)")
     expected = [(group, len(sizes), statistics.median(sizes)) for group, sizes in groups.items()]
-    assert rows(exact_median(frame, ["g"], "size", rows_per_task)) == in_order(expected)
+    assert rows(exact_median(frame, ["g"], "size")) == in_order(expected)
 
 
 def walk(links, start):

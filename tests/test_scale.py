@@ -12,7 +12,7 @@ from tallymill.operators.joins import BROADCAST_SETTING
 from tallymill.plans.colocation import colocate_sources
 from tallymill.reports.ledger import general_ledger, posted_lines
 from tallymill.settings import COST_CENTER, STANDARD_SETTINGS
-from tests.support.checks import assert_matches_definition, configured, plan_of
+from tests.support.checks import assert_matches_definition, configured, plan_of, rows
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,11 +66,43 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, messy):
     assert re.search("WindowGroupLimit .*Partial", before_shuffle)
 
 
+def test_posted_lines_lose_their_old_versions_before_their_first_shuffle(spark, messy):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(posted_lines(Books(spark, messy, Settings(current_versions=True))))
+    line_side = plan.partition("FileScan")[0]
+    below_first_shuffle = line_side.rpartition("Exchange")[2]
+    assert re.search("WindowGroupLimit .*journal_entry_line_index.*Partial", below_first_shuffle)
+
+
+def test_tagged_lines_are_shuffled_once(spark, messy):
+    def shuffles_of_memos(node):
+        children = node.children()
+        is_one = node.nodeName() == "Exchange" and "line_memo" in node.output().toString()
+        return is_one + sum(shuffles_of_memos(children.apply(n)) for n in range(children.size()))
+
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        ledger = general_ledger(Books(spark, messy, STANDARD_SETTINGS))
+        assert shuffles_of_memos(ledger._jdf.queryExecution().executedPlan().initialPlan()) == 1
+
+
+def test_every_line_of_a_long_entry_keeps_its_own_tags(spark, small):
+    small.header("long")
+    small.header("long")
+    indexes = [-200, -1, 0, 63, 64, 65, 10**12, None]
+    for index in indexes:
+        small.line("long", "6000", 1, [(COST_CENTER, str(index))], index=index)
+    lines = posted_lines(Books(spark, small.write()), tags=[COST_CENTER])
+    assert rows(lines, "journal_entry_line_index", "bigint(cost_center_reference_id)") == [
+        (index, index) for index in indexes for _ in range(2)
+    ]
+
+
 def test_master_data_is_broadcast_only_while_it_is_small(spark, messy):
     books = Books(spark, messy, STANDARD_SETTINGS)
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         usual = general_ledger(books)
-        assert plan_of(usual).count("SortMergeJoin") == 2
+        joined_on = re.findall(r"SortMergeJoin \[([a-z_]+)", plan_of(usual))
+        assert joined_on == ["journal_entry_id"] * 3
         with configured(spark, {BROADCAST_SETTING: "0"}):
             shuffled = general_ledger(books)
             assert "Broadcast" not in plan_of(shuffled)
