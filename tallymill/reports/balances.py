@@ -55,6 +55,16 @@ def monthly_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
+def active_months(activity: DataFrame) -> DataFrame:
+    """One row per series and month with dated lines. A label stays if those lines agree on it."""
+    shared = {
+        label: f"if(count({label}) = count(*) AND min({label}) = max({label}), max({label}), NULL)"
+        for label in _labels(activity)
+    }
+    dated = activity.where("period_first_day IS NOT NULL")
+    return aggregate(dated, BALANCE_KEY, **shared, period_net_change="sum(period_net_change)")
+
+
 def month_span(activity: DataFrame) -> DataFrame:
     """One row with the ``first_month`` and ``last_month`` that any series was active in."""
     return aggregate(

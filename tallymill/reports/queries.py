@@ -121,9 +121,9 @@ def posted_entry_periods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """The net change per series, account code and month, for the months that have postings."""
+    """The net change per series and month, for the months that have dated postings."""
     lines = ledger.posted_lines(open_books(spark, source), ledger=True)
-    return as_doubles(balances.monthly_activity(lines))
+    return as_doubles(balances.active_months(balances.monthly_activity(lines)))
 
 
 def month_spine(spark: SparkSession, source: Source) -> DataFrame:

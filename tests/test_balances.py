@@ -1,5 +1,5 @@
 from tallymill import Books, Settings
-from tallymill.reports.queries import ledger_by_period
+from tallymill.reports.queries import ledger_by_period, monthly_activity
 from tests.support.checks import configured, rows
 
 AMOUNTS = ["period_beginning_balance", "period_net_change", "period_ending_balance"]
@@ -61,3 +61,17 @@ def test_no_month_is_lost_where_the_clocks_skip_a_first_midnight(spark, small):
     with configured(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
         months = rows(ledger_by_period(spark, small.write()), "month(period_first_day)")
     assert months == [(1,), (10,), (11,), (12,)]
+
+
+def test_monthly_activity_has_one_row_per_series_and_dated_month(spark, small):
+    small.entry("january", "2025-01-15", ("6000", 1))
+    small.line("january", "6100", 2, ledger_account_id="id-6000")
+    small.entry("february", "2025-02-15", ("6000", 4))
+    small.entry("undated", None, ("6000", 8))
+    activity = monthly_activity(spark, small.write())
+    assert rows(
+        activity, "month(period_first_day)", "ledger_account_code", "period_net_change"
+    ) == [
+        (1, None, 3),
+        (2, "6000", 4),
+    ]
