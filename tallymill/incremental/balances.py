@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.amounts import total
 from tallymill.functions.dates import day
-from tallymill.incremental.progress import SyncWindow, pending_window
+from tallymill.incremental.progress import Update, begin_update, first_version_after
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.balances import BALANCE_KEY, monthly_activity, monthly_balances
 from tallymill.reports.ledger import posted_lines
@@ -22,34 +22,42 @@ class StoredBalances:
         self.balances = VersionedTable(spark, f"{path}/ledger_by_period")
 
     def update(self, books: Books, until: datetime | None = None) -> DataFrame:
-        """Add what was synced since the last update and before ``until``; return the balances.
+        """Add what has landed since and was synced before ``until``; return the balances.
 
         Amounts are only ever added, so this is for books in which every live row counts.
         """
         if books.settings.current_versions:
             raise ValueError("amendments cannot be added on; refresh a stored ledger instead")
-        if window := pending_window(self.activity, map(books.landed, JOURNAL_TABLES), until):
-            self.activity.append(window.end, monthly_activity(_new_ledger_lines(books, window)))
+        journals = [books.by_file(name) for name in JOURNAL_TABLES]
+        if update := begin_update(self.activity, journals, until):
+            store = self.activity.overwrite if update.is_old is None else self.activity.append
+            store(update.version, monthly_activity(_new_ledger_lines(books, *journals, update)))
         self.balances.overwrite(
             self.activity.latest_version(), monthly_balances(self.activity.read())
         )
         return self.balances.read()
 
+    def as_of(self, moment: datetime) -> DataFrame | None:
+        """The balances after the last update that stopped at or before a moment."""
+        return self.balances.read(before=first_version_after(self.activity, moment))
 
-def _new_ledger_lines(books: Books, window: SyncWindow) -> DataFrame:
+
+def _new_ledger_lines(
+    books: Books, headers: DataFrame, lines: DataFrame, update: Update
+) -> DataFrame:
     """New lines with any known header, and old lines whose header is new."""
 
-    def pairs(headers: str, lines: str) -> DataFrame:
+    def pairs(header_condition: str, line_condition: str) -> DataFrame:
         part = books.with_landed(
-            journal_entry=books.unrounded("journal_entry").where(headers),
-            journal_entry_line=books.unrounded("journal_entry_line").where(lines),
+            journal_entry=headers.where(header_condition).drop("landed_file"),
+            journal_entry_line=lines.where(line_condition).drop("landed_file"),
         )
         return posted_lines(part, account=True, company=True, ledger=True)
 
-    new_lines = pairs(window.is_known, window.is_new)
-    if window.start is None:
+    new_lines = pairs(update.is_known, update.is_new)
+    if update.is_old is None:
         return new_lines
-    return new_lines.unionByName(pairs(window.is_new, window.is_old))
+    return new_lines.unionByName(pairs(update.is_new, update.is_old))
 
 
 def restatements(old: DataFrame, new: DataFrame, reported_before: date) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallymill.incremental.progress import pending_window
+from tallymill.incremental.progress import begin_update
 from tallymill.layout import ENTRY_KEY
 from tallymill.operators.frames import stack
 from tallymill.operators.joins import broadcast_if_small
@@ -29,23 +29,25 @@ def refresh_ledger(
     """
     books = books.with_settings(current_versions=True)
     tag_links = ["journal_entry_line_worktag"] if books.settings.ledger_tag_types else []
-    landed = {name: books.unrounded(name) for name in (*JOURNAL_TABLES, *tag_links)}
-    window = pending_window(table, landed.values(), until)
-    if window is None:
+    landed = {name: books.by_file(name) for name in (*JOURNAL_TABLES, *tag_links)}
+    update = begin_update(table, landed.values(), until)
+    if update is None:
         return
-    known = {name: rows.where(window.is_known) for name, rows in landed.items()}
+    known = {
+        name: rows.where(update.is_known).drop("landed_file") for name, rows in landed.items()
+    }
 
     def ledger_of(inputs: dict[str, DataFrame], refreshed: bool) -> DataFrame:
         ledger = general_ledger(books.with_landed(**inputs))
         return ledger.selectExpr(*columns, f"{refreshed} AS refreshed")
 
-    if window.start is None:
-        table.overwrite(window.end, ledger_of(known, refreshed=False))
+    if update.is_old is None:
+        table.overwrite(update.version, ledger_of(known, refreshed=False))
         return
-    changed = stack(rows.where(window.is_new).selectExpr(*ENTRY_KEY) for rows in landed.values())
+    changed = stack(rows.where(update.is_new).selectExpr(*ENTRY_KEY) for rows in landed.values())
     changed = materialize(changed.distinct(), "changed-entries")
     affected = {
         name: rows.join(broadcast_if_small(changed), ENTRY_KEY, "left_semi")
         for name, rows in known.items()
     }
-    table.replace(window.end, ledger_of(affected, refreshed=True), cleared=changed)
+    table.replace(update.version, ledger_of(affected, refreshed=True), cleared=changed)

@@ -1,9 +1,9 @@
 """How far a stored table has caught up with the journals.
 
-The version of such a table is a sync time in microseconds: all rows synced before it are in the
-table. Data and progress are thus committed in one step. This relies on rows landing in the order
-of their sync times. For a feed that does not keep to it, stay a safe distance behind with
-``until``.
+Each update logs the input files that it saw and the sync time at which it stopped. A row is new if
+its file is, whatever its sync time, so rows may land in any order. The table commits under the
+number of its log entry, and an entry without a commit is an attempt that never counted. If a logged
+file has gone or was written anew, as after a compaction, the table is built afresh.
 """
 
 from collections.abc import Iterable
@@ -13,41 +13,62 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import epoch_micros
-from tallymill.operators.frames import stack
+from tallymill.operators.frames import aggregate, stack
 from tallymill.sources.versioned import VersionedTable
 
+_NO_END = 2**63 - 1
 
-@dataclass(frozen=True)
-class SyncWindow:
-    """The sync times that one update takes in. ``start`` is None for a table's first build."""
 
-    start: int | None
-    end: int
+@dataclass(frozen=True)
+class Update:
+    """What one update takes in, as SQL conditions on rows. ``is_old`` is None for a fresh build."""
 
-    @property
-    def is_old(self) -> str:
-        """SQL: the row was taken in by an earlier update."""
-        return "false" if self.start is None else f"synced_at < timestamp_micros({self.start})"
-
-    @property
-    def is_known(self) -> str:
-        """SQL: the row is taken in by this update or an earlier one."""
-        return f"synced_at < timestamp_micros({self.end})"
+    version: int
+    is_known: str
+    is_old: str | None
 
     @property
     def is_new(self) -> str:
-        """SQL: the row is taken in by this update."""
-        return f"{self.is_known} AND NOT ({self.is_old})"
+        """The row is taken in by this update, and was by no earlier one."""
+        return f"{self.is_known} AND NOT ({self.is_old or 'false'})"
 
 
-def pending_window(
+def begin_update(
     table: VersionedTable, inputs: Iterable[DataFrame], until: datetime | None = None
-) -> SyncWindow | None:
-    """What a table lacks of the input rows synced before ``until``, or of all. None if nothing."""
-    start = table.latest_version()
-    if until is None:
-        synced = stack(rows.selectExpr("synced_at") for rows in inputs)
-        end = synced.selectExpr("coalesce(unix_micros(max(synced_at)) + 1, 0)").first()[0]
-    else:
-        end = epoch_micros(until)
-    return SyncWindow(start, end) if start is None or start < end else None
+) -> Update | None:
+    """Log what a table lacks of the rows synced before ``until``, or of all. None if nothing.
+
+    ``inputs`` come from ``Books.by_file``. A table that is already past ``until`` is left alone.
+    """
+    log, end = _log(table), _NO_END if until is None else epoch_micros(until)
+    committed = table.latest_version()
+    before = None if committed is None else log.written_by(committed).first()
+    if before and end < before.until:
+        return None
+
+    version = log.next_version()
+    files = stack(rows.select("landed_file") for rows in inputs)
+    entry = aggregate(files.distinct(), [], files="collect_list(landed_file)")
+    log.append(version, entry.selectExpr(f"{version}L AS step", f"{end}L AS until", "files"))
+    files = set(log.written_by(version).first().files)
+    if not before or not files.issuperset(before.files):
+        return Update(version, _synced_before(end), None)
+
+    is_old = _synced_before(before.until)
+    if landed := files.difference(before.files):
+        is_old += f" AND landed_file NOT IN ({', '.join(f'{file}L' for file in sorted(landed))})"
+    return Update(version, _synced_before(end), is_old) if landed or end > before.until else None
+
+
+def first_version_after(table: VersionedTable, moment: datetime) -> int:
+    """The version before which a table held only rows synced before a moment."""
+    earlier = _log(table).read().where(f"until <= {epoch_micros(moment)}")
+    return earlier.selectExpr("coalesce(max(step) + 1, 0)").first()[0]
+
+
+def _log(table: VersionedTable) -> VersionedTable:
+    return VersionedTable(table.spark, f"{table.path}/progress")
+
+
+def _synced_before(micros: int) -> str:
+    return "true" if micros == _NO_END else f"synced_at < timestamp_micros({micros})"

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.dates import epoch_micros, instant, utc_date
+from tallymill.functions.dates import instant, utc_date
 from tallymill.incremental.balances import StoredBalances, restatements
 from tallymill.incremental.entries import merge_delivery
 from tallymill.incremental.ledger import refresh_ledger
@@ -70,5 +70,5 @@ def restate_period_balances(
     stored = StoredBalances(spark, target or scratch_path(spark, "balances"))
     stored.update(books, closed_at)
     current = stored.update(books)
-    reported = stored.balances.read(before=epoch_micros(closed_at) + 1)
+    reported = stored.as_of(closed_at)
     return as_doubles(restatements(reported, current, closed_at.date().replace(day=1)))

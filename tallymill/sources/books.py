@@ -19,6 +19,7 @@ from tallymill.sources.schemas import TABLES, Table
 from tallymill.sources.staging import drop_deleted, make_exact, standardize, unnest_plan_tags
 
 JOURNAL_TABLES = ("journal_entry", "journal_entry_line")
+PLAN_LINKS = TABLES["business_plan_line_worktag"]
 
 
 class Books:
@@ -51,6 +52,12 @@ class Books:
         """The source tables that the settings turn on."""
         return [table for table in TABLES.values() if table.is_enabled(self.settings)]
 
+    @property
+    def staged_tables(self) -> list[Table]:
+        """The enabled tables, and the plan tag links also where they land as lists on the lines."""
+        listed_links = self.settings.business_plans and not self.settings.plan_tag_table
+        return [*self.tables, PLAN_LINKS] if listed_links else self.tables
+
     def landed(self, name: str) -> DataFrame:
         """All rows of a table under their staged names, deleted and superseded ones included."""
         return make_exact(self.unrounded(name), TABLES[name])
@@ -64,6 +71,13 @@ class Books:
             self._opened[name] = standardize(self.sources.read(self.spark, table), table)
         return self._opened[name]
 
+    def by_file(self, name: str) -> DataFrame:
+        """The rows of :meth:`unrounded` as they are stored now, each with its ``landed_file``."""
+        if name in self._stand_ins:
+            raise ValueError(f"the rows that stand in for {name} have no files to keep track of")
+        rows = self.sources.read(self.spark, TABLES[name], with_file=True)
+        return standardize(rows, TABLES[name], "landed_file")
+
     def arriving(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The rows of :meth:`landed` as a stream."""
         table = TABLES[name]
@@ -88,7 +102,7 @@ class Books:
         return self._variant(_opened={})
 
     def _stage(self, table: Table) -> DataFrame:
-        if table.name == "business_plan_line_worktag" and not self.settings.plan_tag_table:
+        if table is PLAN_LINKS and not self.settings.plan_tag_table:
             return unnest_plan_tags(self.staged("business_plan_entry_line"))
         rows = self.landed(table.name)
         if table.versioned and self.settings.current_versions:

@@ -5,29 +5,34 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallymill.functions.keys import quoted
+from tallymill.functions.keys import listed, quoted, text_literal
 from tallymill.operators.frames import stack
-from tallymill.sources.schemas import FLAG, TEXT, TIMESTAMP, Table
+from tallymill.sources.schemas import FLAG, TEXT, TIMESTAMP, WHOLE, Table
 from tallymill.sources.stores import Catalog, Store, as_store
 
+_LANDED_FILE = """xxhash64(_metadata.file_path, _metadata.file_size,
+    _metadata.file_modification_time) AS landed_file"""
+
 
 def conform_schema(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns with the declared types.
 
     Names match ignoring case. A missing column becomes a typed null and an undeclared one goes.
     """
-    stored = {name.lower(): quoted(name) for name in frame.columns}
-    return frame.selectExpr(
-        *(
-            f"CAST({stored.get(column.name.lower(), 'NULL')} AS {column.dataType.simpleString()})"
-            f" AS {quoted(column.name)}"
-            for column in schema
-        )
-    )
+    return frame.selectExpr(*_conformed(frame.columns, schema))
+
+
+def _conformed(columns: Sequence[str], schema: StructType) -> list[str]:
+    stored = {name.lower(): quoted(name) for name in columns}
+    return [
+        f"CAST({stored.get(column.name.lower(), 'NULL')} AS {column.dataType.simpleString()})"
+        f" AS {quoted(column.name)}"
+        for column in schema
+    ]
 
 
 @dataclass(frozen=True)
@@ -58,23 +63,49 @@ class Connection:
     stamped: bool = False
 
     def read(
-        self, spark: SparkSession, table: Table, stream_options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        table: Table,
+        stream_options: Mapping[str, str] | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
         """A table's declared columns, then ``source_relation``, ``_deleted`` and ``_synced``.
 
-        With ``stream_options``, even empty ones, the table is read as a stream.
+        With ``stream_options``, even empty ones, the table is read as a stream. ``with_file`` adds
+        ``landed_file``, a number for the row's file that changes if the file is written anew.
         """
         declared = self._declared_schema(table)
         if table.name in self.without:
             rows = spark.range(0).select()
         else:
             rows = self._open(spark, table, declared, stream_options)
+            rows = rows.selectExpr("*", _LANDED_FILE) if with_file else rows
+        if with_file:
+            declared = StructType([*declared, StructField("landed_file", WHOLE)])
         if rows.schema != declared:
             rows = conform_schema(rows, declared)
         markers = {self.deleted_column: "_deleted", self.synced_column: "_synced"}
         renames = {stored: usual for stored, usual in markers.items() if stored != usual}
         return rows.withColumnsRenamed(renames) if renames else rows
 
+    def statement(self, spark: SparkSession, table: Table, origin: str, spare_name: str) -> str:
+        """SQL for the rows of :meth:`read`, with an expression for their ``origin``.
+
+        Files that SQL cannot name directly are registered as an external table of the spare name.
+        """
+        declared, columns, relation = self._declared_schema(table), [], "range(0)"
+        if table.name not in self.without:
+            store, name = as_store(self.store), self._stored_name(table)
+            schema = store.stored_schema(spark, name, declared)
+            columns, relation = schema.names, store.relation(spark, name, schema, spare_name)
+        return f"""SELECT {listed(column.name for column in table.fields)},
+                {"source_relation" if self.stamped else origin} AS source_relation,
+                {quoted(self.deleted_column)} AS _deleted, {quoted(self.synced_column)} AS _synced
+            FROM (SELECT {", ".join(_conformed(columns, declared))} FROM {relation})"""
+
+    def _stored_name(self, table: Table) -> str:
+        return self.identifiers.get(table.name, table.stored_as or table.name)
+
     def _open(
         self,
         spark: SparkSession,
@@ -82,8 +113,7 @@ class Connection:
         declared: StructType,
         stream_options: Mapping[str, str] | None,
     ) -> DataFrame:
-        store = as_store(self.store)
-        name = self.identifiers.get(table.name, table.stored_as or table.name)
+        store, name = as_store(self.store), self._stored_name(table)
         schema = declared if self.exact_types else store.stored_schema(spark, name, declared)
         if stream_options is None:
             return store.read(spark, name, schema)
@@ -120,7 +150,11 @@ class Sources:
             raise ValueError(f"several connections need distinct names, not {origins}")
 
     def read(
-        self, spark: SparkSession, table: Table, stream_options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        table: Table,
+        stream_options: Mapping[str, str] | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
         """A table's rows from every connection.
 
@@ -129,12 +163,21 @@ class Sources:
         """
         parts = []
         for connection in self.connections:
-            rows = connection.read(spark, table, stream_options)
+            rows = connection.read(spark, table, stream_options, with_file)
             if not connection.stamped:
-                rows = rows.withColumn("source_relation", _stamp(self._origin(connection)))
+                rows = rows.withColumn("source_relation", F.expr(_stamp(self._origin(connection))))
             parts.append(rows)
         return stack(parts)
 
+    def statement(self, spark: SparkSession, table: Table, helpers: Catalog) -> str:
+        """SQL for the rows of :meth:`read`. Tables that it needs for that go to ``helpers``."""
+        parts = []
+        for number, connection in enumerate(self.connections, start=1):
+            spare_name = helpers.location(f"files_{number}_{table.name}")
+            origin = _stamp(self._origin(connection))
+            parts.append(connection.statement(spark, table, origin, spare_name))
+        return "\nUNION ALL\n".join(parts)
+
     def _origin(self, connection: Connection) -> str | None:
         name = connection.name
         if name is None and len(self.connections) > 1 and isinstance(connection.store, Catalog):
@@ -142,8 +185,8 @@ class Sources:
         return name if name is None or self.keep_name_case else name.lower()
 
 
-def _stamp(name: str | None) -> Column:
+def _stamp(name: str | None) -> str:
     """The origin of a connection's rows, which is never null."""
     if name is None:
-        return F.expr("coalesce(source_relation, '')")
-    return F.concat_ws(".", F.lit(name), F.expr("nullif(source_relation, '')"))
+        return "coalesce(source_relation, '')"
+    return f"concat_ws('.', {text_literal(name)}, nullif(source_relation, ''))"

@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
-from tallymill.sources.schemas import Table
+from tallymill.operators.versions import version_age
+from tallymill.sources.schemas import Field, Table
 
+# The tag lists on staged plan lines, in the shape of a staged link table.
+PLAN_TAG_LINKS = (
+    "source_relation",
+    "business_plan_detail_id",
+    "business_plan_detail_index",
+    "business_plan_entry_line_index",
+    "explode(worktag_ids) AS worktag_id",
+    "synced_at",
+)
 
-def standardize(raw: DataFrame, table: Table) -> DataFrame:
+
+def standardize(raw: DataFrame, table: Table, *further: str) -> DataFrame:
     """Every row of a conformed table under its staged names, ``is_deleted`` among them."""
-    return raw.selectExpr(
-        "source_relation",
-        *(f"{quoted(field.name)} AS {field.staged_name}" for field in table.fields),
-        "_synced AS synced_at",
-        "_deleted IS TRUE AS is_deleted",
-    )
+    return raw.selectExpr(*_renamed(table), *further)
 
 
 def make_exact(rows: DataFrame, table: Table) -> DataFrame:
     """Turn a table's amounts into decimals and its year numbers into integers."""
-    casts = {
-        field.staged_name: F.expr(f"try_cast({field.staged_name} AS {field.narrow_to})")
-        for field in table.fields
-        if field.narrow_to
-    }
+    casts = {field.staged_name: F.expr(_exact(field)) for field in table.fields if field.narrow_to}
     return rows.withColumns(casts) if casts else rows
 
 
@@ -36,12 +38,30 @@ def drop_deleted(rows: DataFrame) -> DataFrame:
 
 
 def unnest_plan_tags(plan_lines: DataFrame) -> DataFrame:
-    """The tag lists on staged plan lines, in the shape of a staged link table."""
-    return plan_lines.selectExpr(
+    """One row per element of a staged plan line's tag list."""
+    return plan_lines.selectExpr(*PLAN_TAG_LINKS)
+
+
+def staging_statement(raw: str, table: Table, current_versions: bool) -> str:
+    """All staging steps as SQL over a statement for the conformed table, to define a view by."""
+    rows, wanted = f"SELECT {', '.join(_renamed(table))} FROM ({raw})", "NOT is_deleted"
+    if table.versioned and current_versions:
+        key = [*table.staged_names(table.key), "source_relation"]
+        rows = f"SELECT *, {version_age(key)} AS _age FROM ({rows})"
+        wanted += " AND _age = 1"
+    columns = (f"{_exact(field)} AS {field.staged_name}" for field in table.fields)
+    return f"SELECT source_relation, {', '.join(columns)}, synced_at FROM ({rows}) WHERE {wanted}"
+
+
+def _renamed(table: Table) -> list[str]:
+    return [
         "source_relation",
-        "business_plan_detail_id",
-        "business_plan_detail_index",
-        "business_plan_entry_line_index",
-        "explode(worktag_ids) AS worktag_id",
-        "synced_at",
-    )
+        *(f"{quoted(field.name)} AS {field.staged_name}" for field in table.fields),
+        "_synced AS synced_at",
+        "_deleted IS TRUE AS is_deleted",
+    ]
+
+
+def _exact(field: Field) -> str:
+    name = field.staged_name
+    return f"try_cast({name} AS {field.narrow_to})" if field.narrow_to else name

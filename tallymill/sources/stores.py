@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
-from tallymill.session import scratch_path
+from tallymill.session import hadoop_path, scratch_path
 
 # RFC 4180 files in UTF-8. Memos keep their outer spaces and line breaks, and a row or header
 # that does not fit stops the load rather than turning into nulls.
@@ -26,6 +26,11 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# One object per line, each of which names all its columns.
+JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST", "timeZone": "UTC"}
+
+_TEXT_OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}
+
 # Text formats would otherwise cut timestamps off at milliseconds.
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -74,15 +79,26 @@ class Folder:
         pattern = self.location("{" + name + "}")
         return spark.readStream.load(pattern, self.format, schema, **self._options, **options)
 
+    def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
+        """What SQL in any session can select a table from. Text files need an external table."""
+        file_system, path = hadoop_path(spark, self.location(name))
+        location = file_system.makeQualified(path).toString()
+        if self.format not in _TEXT_OPTIONS:
+            return f"{self.format}.{quoted(location)}"
+        spark.sql(f"DROP TABLE IF EXISTS {spare_name}")
+        spark.catalog.createTable(spare_name, location, self.format, schema, **self._options)
+        return spare_name
+
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written."""
-        writer = frame.write.options(**self._options, timestampFormat=MICROSECOND_FORMAT)
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer = writer.options(**self._options, timestampFormat=MICROSECOND_FORMAT)
         writer.save(self.location(name), self.format, "overwrite", list(partition_by) or None)
         return self.read(frame.sparkSession, name, frame.schema)
 
     @property
     def _options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.format == "csv" else {}
+        return _TEXT_OPTIONS.get(self.format, {})
 
 
 @dataclass(frozen=True)
@@ -105,6 +121,9 @@ class Catalog:
     ) -> DataFrame:
         return spark.readStream.options(**options).table(self.location(name))
 
+    def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
+        return self.location(name)
+
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written."""
         writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write

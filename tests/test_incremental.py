@@ -1,5 +1,6 @@
 """However the history is cut up, repeated or interrupted, the stored tables end up the same."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -76,3 +77,30 @@ def test_an_update_that_stopped_halfway_counts_nothing_twice(spark, small, tmp_p
     restated = queries.restate_period_balances(spark, books, target)
     found = rows(restated, "month(period_first_day)", "old_ending_balance", "new_ending_balance")
     assert found == [(4, 0, 1), (5, 10, 11)]
+
+
+def test_a_row_that_lands_late_with_an_old_sync_time_is_taken_in(spark, small, tmp_path):
+    ledger = VersionedTable(spark, str(tmp_path / "ledger"), ENTRY_KEY)
+    balances = StoredBalances(spark, str(tmp_path / "balances"))
+
+    def update():
+        books = Books(spark, small.write())
+        refresh_ledger(books, ledger)
+        return rows(ledger.read(), "net_amount"), rows(balances.update(books), "period_net_change")
+
+    small.entry("untouched", "2025-01-15", ("6000", 100))
+    small.header("e", _synced=AFTER_CLOSE.replace(hour=10))
+    small.line("e", "6000", 1, _synced=AFTER_CLOSE.replace(hour=8))
+    assert update() == ([(1,), (100,)], [(101,)])
+    small.line("e", "6000", 2, _synced=AFTER_CLOSE.replace(hour=9))
+    assert update() == update() == ([(1,), (2,), (100,)], [(103,)])
+    assert ledger.written_by(ledger.latest_version()).count() == 2
+
+
+def test_rewritten_source_files_are_not_counted_twice(spark, small, tmp_path):
+    small.entry("e", "2025-01-15", ("6000", 1))
+    books, stored = Books(spark, small.write()), StoredBalances(spark, str(tmp_path / "balances"))
+    stored.update(books)
+    for file in (small.folder / "journal_entry_line.parquet").iterdir():
+        os.utime(file, (0, 0))
+    assert rows(stored.update(books), "period_net_change") == [(1,)]
