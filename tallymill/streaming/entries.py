@@ -11,6 +11,7 @@ from tallymill.functions.amounts import CENT
 from tallymill.functions.dates import MICROSECOND, from_epoch_micros, instant, time_slot
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate, stack
+from tallymill.operators.joins import stored_keys
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT
 from tallymill.sources.books import Books
 from tallymill.sources.staging import drop_deleted
@@ -116,13 +117,17 @@ class UnmatchedLinesStream(StreamJob):
     def header_spans(self) -> VersionedTable:
         return self.table("header_spans")
 
+    @cached_property
+    def batch_times(self) -> VersionedTable:
+        return self.table("batch_times")
+
     @cached_property
     def waiting(self) -> VersionedTable:
         return self.table("waiting_lines", [*ENTRY_KEY, "line_synced", "batch_id"])
 
     @cached_property
     def alerts(self) -> VersionedTable:
-        return self.table("alerts")
+        return self.table("alerts", self.waiting.key)
 
     def rows(self) -> DataFrame:
         headers = drop_deleted(self.arriving("journal_entry")).selectExpr(
@@ -140,18 +145,40 @@ class UnmatchedLinesStream(StreamJob):
         return stack([lines, headers])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        times = batch.selectExpr(
+            f"min({time_slot('line_synced', self.patience)}) AS first_slot",
+            f"max({time_slot('line_synced', self.patience)}) AS last_slot",
+            "unix_micros(max(header_synced)) AS last_header",
+            "unix_micros(max(coalesce(line_synced, header_synced))) AS last_row",
+        )
+        self.batch_times.append(batch_id, times)
+        times = self.batch_times.written_by(batch_id).first()
         self.header_spans.append(batch_id, self._spans(batch.where("is_header")))
+
         lines = batch.where("NOT is_header").drop("is_header", "header_synced")
         lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")
-        unmatched = self._match(lines, self.header_spans.read(batch_id + 1), "left_anti")
-        matched = self.waiting.read(before=batch_id)
-        if matched is not None:
-            matched = self._match(matched, self.header_spans.written_by(batch_id), "left_semi")
-        self.waiting.replace(batch_id, unmatched, cleared=matched)
-        if self.max_disorder is not None:
-            latest = batch.selectExpr("unix_micros(max(coalesce(line_synced, header_synced)))")
-            if (micros := latest.first()[0]) is not None:
-                self.raise_alerts(from_epoch_micros(micros) - self.max_disorder)
+        # Spans are stored in order of their slot, so this range skips the files of other days.
+        nearby = F.col("slot").between(F.lit(times.first_slot) - 1, F.lit(times.last_slot) + 1)
+        spans = self.header_spans.read(batch_id + 1, stored_keys(lines, ENTRY_KEY)).where(nearby)
+        self.waiting.replace(
+            batch_id, self._match(lines, spans, "left_anti"), self._settled(batch_id)
+        )
+        if self.max_disorder is not None and times.last_row is not None:
+            self.raise_alerts(from_epoch_micros(times.last_row) - self.max_disorder)
+
+    def _settled(self, batch_id: int) -> DataFrame | None:
+        """The lines that need wait no longer: a new header matches them, or they have an alert."""
+        if (waiting := self.waiting.read(before=batch_id)) is None:
+            return None
+        matched = self._match(waiting, self.header_spans.written_by(batch_id), "left_semi")
+        alerted = self.alerts.read_keys(waiting)
+        return matched if alerted is None else matched.unionByName(alerted)
+
+    def headers_synced_until(self) -> datetime:
+        """The latest sync time of any header taken in, or the start of 1970 before the first."""
+        clock = self.batch_times.read()
+        latest = None if clock is None else clock.selectExpr("max(last_header)").first()[0]
+        return from_epoch_micros(latest or 0)
 
     def raise_alerts(self, as_of: datetime | None = None) -> Self:
         """Append the alerts that are due, given that all synced before ``as_of`` has been taken in.
@@ -185,18 +212,20 @@ class UnmatchedLinesStream(StreamJob):
         reach = self.patience // MICROSECOND
         return aggregate(
             headers,
-            [
-                "journal_entry_id AS header_id",
-                "source_relation AS header_connection",
-                f"{time_slot('header_synced', self.patience)} AS slot",
-            ],
+            [*ENTRY_KEY, f"{time_slot('header_synced', self.patience)} AS slot"],
             covered_from=f"unix_micros(min(header_synced)) - {reach}",
             covered_to=f"unix_micros(max(header_synced)) + {reach}",
-        )
+        ).sortWithinPartitions("slot")
 
     def _match(self, lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         """Join by entry and day, so that a line meets a few spans however often its header came."""
-        near = spans.selectExpr("*", "explode(array(slot - 1, slot, slot + 1)) AS line_slot")
+        near = spans.selectExpr(
+            "journal_entry_id AS header_id",
+            "source_relation AS header_connection",
+            "covered_from",
+            "covered_to",
+            "explode(array(slot - 1, slot, slot + 1)) AS line_slot",
+        )
         covers = F.expr(
             f"""journal_entry_id = header_id AND source_relation = header_connection
             AND {time_slot("line_synced", self.patience)} = line_slot

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.layout import ACCOUNT_KEY, ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import stack
-from tallymill.operators.joins import join_summary
+from tallymill.operators.joins import stored_keys
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT, posted_entries, posted_lines, with_ledger
 from tallymill.session import run_together
 from tallymill.sources.versioned import VersionedTable
@@ -35,8 +35,8 @@ _LEDGER_COLUMNS = [
 class LedgerStream(StreamJob):
     """Appends arriving lines to a ledger table, enriched by the very code of the batch report.
 
-    Live lines without a live header of any status go to a quarantine table instead. They are tried
-    again with every later micro-batch, so a line that outruns its header is not lost.
+    Live lines without a live header of any status go to a quarantine table instead. Every later
+    micro-batch looks for their headers too, so a line that outruns its header is not lost.
     """
 
     @cached_property
@@ -45,23 +45,28 @@ class LedgerStream(StreamJob):
 
     @cached_property
     def quarantine(self) -> VersionedTable:
-        return self.table("quarantine")
+        return self.table("quarantine", [*ENTRY_KEY, "batch_id"])
 
     def rows(self) -> DataFrame:
         return self.arriving_live_lines()
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.quarantine.read(before=batch_id)
-        lines = batch if held is None else batch.unionByName(held)
-        books = self.books.reopened().with_landed(journal_entry_line=lines)
-        posted = posted_lines(books, account=True, company=True, ledger=True)
+        lines = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+        waiting = stack([lines, self.quarantine.read(batch_id)]) if batch_id else lines
+        books = self.books_for(stored_keys(waiting, ENTRY_KEY))
         headers = books.staged("journal_entry").selectExpr(*ENTRY_KEY)
         headless = lines.join(headers, ENTRY_KEY, "left_anti")
+        released = self.quarantine.read(batch_id, headers)
+
+        books = books.with_landed(
+            journal_entry_line=stack([lines, released]) if batch_id else lines
+        )
+        posted = posted_lines(books, account=True, company=True, ledger=True)
         run_together(
             books.spark,
             {
                 "ledger": lambda: self.ledger.append(batch_id, posted.selectExpr(*_LEDGER_COLUMNS)),
-                "quarantine": lambda: self.quarantine.overwrite(batch_id, headless),
+                "quarantine": lambda: self.quarantine.replace(batch_id, headless, cleared=released),
             },
         )
 
@@ -70,7 +75,8 @@ class LedgerStream(StreamJob):
 
     def quarantined(self) -> DataFrame | None:
         """The lines that are still waiting for a header."""
-        return self.quarantine.read()
+        held = self.quarantine.read()
+        return None if held is None else held.drop("batch_id")
 
 
 class MonthlyActivityStream(StreamJob):
@@ -103,11 +109,10 @@ class MonthlyActivityStream(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("NOT is_header").drop("is_header")
-        if (stored := self.lines.read(before=batch_id)) is not None:
-            entries = batch.where("is_header").selectExpr(*ENTRY_KEY).distinct()
-            displaced = join_summary(stored, entries, ENTRY_KEY, "left_semi")
+        if batch_id:
+            displaced = self.lines.read(batch_id, stored_keys(batch.where("is_header"), ENTRY_KEY))
             arrived = arrived.unionByName(displaced.selectExpr(*arrived.columns))
-        books = self.books.reopened().with_settings(current_versions=True)
+        books = self.books_for(stored_keys(batch, ENTRY_KEY)).with_settings(current_versions=True)
         headers = with_ledger(posted_entries(books), books).selectExpr(
             *ENTRY_KEY,
             "company_id",

@@ -39,11 +39,16 @@ def stream_entry_completion(
 
 
 def stream_unmatched_lines(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, final: bool = False
 ) -> DataFrame:
-    """An alert for each line whose header did not land within a day of it."""
-    job = UnmatchedLinesStream(*_setup(spark, source, target))
-    return as_doubles(job.catch_up().raise_alerts().result())
+    """An alert for each line whose header did not land within a day of it.
+
+    A line waits until the header feed has passed the end of its day, as a later run may yet bring
+    its header. In a ``final`` run no line waits. A run without a target is always final.
+    """
+    job = UnmatchedLinesStream(*_setup(spark, source, target)).catch_up()
+    as_of = None if final or target is None else job.headers_synced_until()
+    return as_doubles(job.raise_alerts(as_of).result())
 
 
 def stream_budget_alerts(

@@ -10,7 +10,7 @@ from tallymill.streaming import queries
 from tallymill.streaming.entries import EntryCompletionStream, UnmatchedLinesStream
 from tallymill.streaming.ledger import LedgerStream, MonthlyActivityStream
 from tallymill.streaming.monitors import BudgetAlertStream, SyncRunStream
-from tests.support.checks import assert_matches_definition, rows
+from tests.support.checks import assert_matches_definition, configured, rows, shuffled_rows
 from tests.support.tables import SYNCED
 
 JOBS = {
@@ -176,3 +176,42 @@ def test_a_running_stream_sees_headers_that_land_after_its_start(spark, small, t
     finally:
         query.stop()
     assert rows(job.result(), "net_change") == [(10,)]
+
+
+def test_a_resumed_run_matches_the_line_that_an_earlier_run_left_waiting(spark, small, target):
+    def alerts(**options):
+        result = queries.stream_unmatched_lines(spark, small.write(), target, **options)
+        return rows(result, "journal_entry_id")
+
+    small.line("early", "6000", 1)
+    small.line("orphan", "6000", 1)
+    assert alerts() == []
+    small.header("early", _synced=after(hours=1))
+    small.line("last", "6000", 1, _synced=after(days=9))
+    assert alerts() == []
+    small.header("unrelated", _synced=after(hours=25))
+    assert alerts() == [("orphan",)]
+    small.header("another", _synced=after(hours=26))
+    assert alerts(final=True) == [("last",), ("orphan",)]
+    waiting = UnmatchedLinesStream(Books(spark, small.write()), target).waiting
+    assert rows(waiting.read(), "journal_entry_id") == [("last",)]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_sync_runs"])
+def test_a_small_batch_shuffles_little_however_much_is_stored(spark, small, target, tmp_path, name):
+    for delivery in range(2):
+        for number in range(1500):
+            small.entry(f"{delivery}-{number}", "2025-01-15", ("6000", 1), ("1000", -1))
+        JOBS[name](Books(spark, small.write()), target).catch_up()
+
+    small.entry("new", "2025-01-15", ("6000", 1))
+    small.line("1-7", "6000", 5, _synced=after(hours=1))
+    job = JOBS[name](Books(spark, small.write()), target)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_rows(spark, job.catch_up, tmp_path) < 100
+
+
+def test_the_sync_run_stream_leaves_the_callers_session_alone(spark, small, target):
+    job = SyncRunStream(Books(spark, small.write()), target)
+    setting = "spark.sql.shuffle.partitions"
+    assert (spark.conf.get(setting), job.books.spark.conf.get(setting)) == ("8", "4")
