@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.dates import time_slot, utc_date
 from tallymill.layout import ENTRY_KEY
 from tallymill.learning.rules import clue
-from tallymill.operators.frames import aggregate
+from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordered import running_total
 from tallymill.session import materialize
@@ -54,22 +54,23 @@ ENTRY_ASPECTS = {
 }
 
 
-def score_unusual_entries(ledger: DataFrame) -> DataFrame:
+def score_unusual_entries(headers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every entry with its ``score``, the score's parts and its ``audit_rank`` in the connection.
 
     Rank 1 is the most unusual. An entry is as unusual in accounts and amounts as its oddest line,
     less what an entry of that many lines would show by chance. Of several posted headers of one
-    entry, the one created last describes it.
+    entry, the one created last describes it. A header without lines stands out by its length.
     """
     lines = ledger.selectExpr(*ENTRY_KEY, *_HEADER, "ledger_account_code", "ledger_net_amount")
+    length = "count(ledger_net_amount)"
     entries = aggregate(
-        _with_scores(lines, LINE_ASPECTS),
+        stack([_with_scores(lines, LINE_ASPECTS), headers.selectExpr(*ENTRY_KEY, *_HEADER)]),
         ENTRY_KEY,
-        line_count="count(*)",
+        line_count=length,
         debit_total="sum(greatest(ledger_net_amount, 0))",
         **{name: f"max(struct({', '.join(_HEADER)})).{name}" for name in _HEADER},
         **{
-            f"{name}_score": f"round(greatest(max({name}_score) - log2(count(*)), 0), 4)"
+            f"{name}_score": f"round(greatest(max({name}_score) - log2({length}), 0), 4)"
             for name in LINE_ASPECTS
         },
     )

@@ -1,7 +1,8 @@
 """Forecasting monthly spend as a company's own level times its connection's growth and season.
 
 Single companies are too noisy to show a season, and one large bill would swamp an average. So the
-shape is pooled over all companies that spend regularly, and levels ignore extreme months.
+shape is pooled over all companies that spend regularly, and levels damp extreme months. Every month
+of history counts, the older ones less. Months are numbered from the first one to forecast.
 """
 
 from datetime import date
@@ -10,25 +11,32 @@ from pyspark.sql import DataFrame
 
 from tallymill.analyses.spend import spend_lines
 from tallymill.functions.dates import ACCOUNTING_MONTH, day
+from tallymill.functions.keys import listed
+from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.operators.frames import aggregate
 from tallymill.operators.joins import look_up
 from tallymill.session import materialize
 
 _SERIES = ["source_relation", "company_id", "ledger_currency_id"]
 
-# Months are numbered from the first one to forecast, so history is -24 to -1.
-_HISTORY_MONTHS = 24
+# A younger series is taken to have spent nothing in the rest of this many months.
 _SHORTEST_HISTORY = 6
 
 # Bounds on a month's multiple of its series' level, and on the growth from one year to the next.
 _HIGHEST_MULTIPLE = 3
 _HIGHEST_GROWTH = 2
 
+# The share with which the part of a month's spend beyond the quartiles enters the level.
+_BEYOND_QUARTILES = 0.05
 
-def forecast_monthly_spend(ledger: DataFrame, start: date, months: int = 6) -> DataFrame:
+
+def forecast_monthly_spend(
+    ledger: DataFrame, start: date, months: int = 6, half_life_months: float = 18
+) -> DataFrame:
     """Forecasts for the months from ``start``, next to what was spent then and a year before.
 
-    Only lines dated before ``start`` have a say in the forecast.
+    Only lines dated before ``start`` have a say in the forecast. A month's weight halves with every
+    ``half_life_months`` of its age.
     """
     first_month = day(start.replace(day=1))
     lines = spend_lines(ledger).dropna(subset=[*_SERIES, "accounting_date"])
@@ -44,13 +52,14 @@ def forecast_monthly_spend(ledger: DataFrame, start: date, months: int = 6) -> D
         spend="map_from_entries(collect_list(struct(step, spend)))",
     )
     series = materialize(series.where("first_step < 0"), "monthly-spend")
+    history = series.selectExpr(
+        "*", f"explode(sequence(least(first_step, -{_SHORTEST_HISTORY}), -1)) AS past"
+    ).selectExpr("*", f"pow(2, past / {half_life_months}) AS weight")
 
-    since = f"greatest(least(first_step, -{_SHORTEST_HISTORY}), -{_HISTORY_MONTHS})"
-    levelled = f"transform(sequence({since}, -1), past -> {_spend('past')} / {_shape('past')})"
+    shaped = look_up(history, _growth_and_season(history))
     return (
-        look_up(series, _growth_and_season(series))
-        .selectExpr("*", f"sort_array({levelled}) AS history")
-        .selectExpr("*", f"{_robust_mean('history')} AS level")
+        _with_level(shaped, f"{_spend('past')} / {_shape('past')}")
+        .where("past = -1")
         .selectExpr("*", f"explode(sequence(0, {months - 1})) AS step")
         .selectExpr(
             *_SERIES,
@@ -70,51 +79,66 @@ def _shape(step: str) -> str:
     return f"coalesce(pow(growth, {step} / 12) * season[pmod({step}, 12)], 1)"
 
 
-def _robust_mean(ascending: str) -> str:
-    """The mean of a sorted array whose outer quarters are pulled in to the quartiles."""
-    size = f"size({ascending})"
-    quarter = f"int({size} / 4)"
-    low, high = f"{ascending}[{quarter}]", f"{ascending}[{size} - 1 - {quarter}]"
-    pulled_in = f"greatest({low}, least({high}, value))"
-    return f"reduce({ascending}, 0D, (sum, value) -> sum + {pulled_in}) / {size}"
-
+def _weighted_mean(value: str, over: str) -> str:
+    weights = f"sum(if({value} IS NULL, 0, weight)) {over}"
+    return f"try_divide(sum(weight * {value}) {over}, {weights})"
 
-def _growth_and_season(series: DataFrame) -> DataFrame:
-    """Per connection, the yearly ``growth`` and twelve ``season`` factors of its regular spenders.
 
-    The season is trusted only as far as the two years of history agree on it.
-    """
-    history = f"sort_array(transform(sequence(-{_HISTORY_MONTHS}, -1), past -> {_spend('past')}))"
-    regular = (
-        series.where(f"first_step <= -{_HISTORY_MONTHS}")
-        .selectExpr("*", f"{history} AS history")
-        .where(f"history[{_HISTORY_MONTHS // 4}] > 0")
-        .selectExpr("*", f"{_robust_mean('history')} AS level", "explode(sequence(0, 11)) AS month")
+def _with_level(history: DataFrame, value: str) -> DataFrame:
+    """Add each series' ``low`` and ``high`` quartile of a value and its damped mean, ``level``."""
+    ascending = f"PARTITION BY {listed(_SERIES)} ORDER BY value, past"
+    whole = f"OVER ({ascending} {WHOLE_PARTITION})"
+    pulled_in = "greatest(low, least(high, value))"
+    damped = f"({pulled_in} + {_BEYOND_QUARTILES} * (value - {pulled_in}))"
+    return (
+        history.selectExpr("*", f"{value} AS value")
+        .selectExpr("*", f"sum(weight) OVER ({ascending}) / sum(weight) {whole} AS rank")
+        .selectExpr(
+            "*",
+            f"min(if(rank > 0.25, value, NULL)) {whole} AS low",
+            f"min(if(rank >= 0.75, value, NULL)) {whole} AS high",
+        )
+        .selectExpr("*", f"{_weighted_mean(damped, whole)} AS level")
     )
 
-    def typical_multiple(step: str) -> str:
-        multiple = f"greatest(0.01, least({_HIGHEST_MULTIPLE}, {_spend(step)} / level))"
-        return f"double(avg(CAST({multiple} AS decimal(9,6))))"
 
+def _growth_and_season(history: DataFrame) -> DataFrame:
+    """Per connection, the yearly ``growth`` and twelve ``season`` factors of its regular spenders.
+
+    It takes two years to see a season, which is trusted as far as successive years agree on it.
+    """
+    regular = _with_level(history.where("first_step <= -24"), _spend("past")).where("low > 0")
+    multiple = f"greatest(0.01, least({_HIGHEST_MULTIPLE}, try_divide(value, level)))"
     pooled = aggregate(
         regular,
-        ["source_relation", "month"],
-        earlier=typical_multiple("month - 24"),
-        later=typical_multiple("month - 12"),
+        ["source_relation", "past", "weight"],
+        typical=f"double(avg(CAST({multiple} AS decimal(9,6))))",
+    )
+
+    in_time = "PARTITION BY source_relation ORDER BY past"
+    whole = f"OVER ({in_time} {WHOLE_PARTITION})"
+    by_month = "PARTITION BY source_relation, pmod(past, 12) ORDER BY past"
+    same_month = f"OVER ({by_month} {WHOLE_PARTITION})"
+    rise = f"{_weighted_mean('later', whole)} / {_weighted_mean('earlier', whole)}"
+    spread = f"stddev_pop(earlier) {whole} * stddev_pop(later) {whole}"
+    detrended = "(typical / pow(growth, past / 12))"
+    months = (
+        pooled.selectExpr("*", f"lag(typical, 12) OVER ({in_time}) AS earlier")
+        .selectExpr("*", "if(earlier IS NULL, NULL, typical) AS later")
+        .selectExpr(
+            "*",
+            f"greatest(1 / {_HIGHEST_GROWTH}, least({_HIGHEST_GROWTH}, {rise})) AS growth",
+            f"greatest(try_divide(covar_pop(earlier, later) {whole}, {spread}), 0) AS agreement",
+        )
+        .selectExpr("*", f"{_weighted_mean(detrended, same_month)} AS factor")
     )
-    correlation = "try_divide(covar_pop(earlier, later), stddev_pop(earlier) * stddev_pop(later))"
     years = aggregate(
-        pooled,
-        ["source_relation"],
-        earlier_mean="avg(earlier)",
-        later_mean="avg(later)",
-        agreement=f"greatest({correlation}, 0)",
-        months="sort_array(collect_list(struct(month, earlier, later)))",
+        months.where("past >= -12"),
+        ["source_relation", "growth", "agreement"],
+        factors="sort_array(collect_list(struct(past, factor))).factor",
     )
-    growth = f"greatest(1 / {_HIGHEST_GROWTH}, least({_HIGHEST_GROWTH}, later_mean / earlier_mean))"
-    observed = "(m.earlier / earlier_mean + m.later / later_mean) / 2"
-    detrended = f"{observed} / pow(growth, (m.month - 5.5) / 12)"
-    trusted = f"1 + ({detrended} - 1) * 2 * agreement / (1 + agreement)"
-    return years.selectExpr("*", f"round({growth}, 6) AS growth").selectExpr(
-        "source_relation", "growth", f"transform(months, m -> round({trusted}, 6)) AS season"
+    mean = "reduce(factors, 0D, (sum, each) -> sum + each) / 12"
+    trusted = f"1 + (factor / ({mean}) - 1) * 2 * agreement / (1 + agreement)"
+    return years.selectExpr(
+        "source_relation", "growth", f"transform(factors, factor -> {trusted}) AS season"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.learning import anomalies, coding, forecast, patterns
 from tallymill.operators.frames import as_doubles
-from tallymill.reports.ledger import posted_lines
+from tallymill.reports.ledger import posted_entries, posted_lines, with_ledger
 from tallymill.sources.books import Source, open_books
 
 # Where history ends and prediction begins, unless told otherwise.
@@ -40,8 +40,9 @@ def forecast_monthly_spend(
 
 def score_unusual_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Every posted entry ranked by how unusual its accounts, amounts, source and timing are."""
-    ledger = posted_lines(open_books(spark, source), ledger=True)
-    return as_doubles(anomalies.score_unusual_entries(ledger))
+    books = open_books(spark, source)
+    headers, ledger = with_ledger(posted_entries(books), books), posted_lines(books, ledger=True)
+    return as_doubles(anomalies.score_unusual_entries(headers, ledger))
 
 
 def cluster_posting_patterns(spark: SparkSession, source: Source) -> DataFrame:

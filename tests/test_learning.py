@@ -12,6 +12,8 @@ from tests.support.checks import configured, database, rows
 
 DEFINITIONS = Definitions()
 POSTED_ENTRIES = "SELECT DISTINCT source_relation, journal_entry_id FROM posted"
+POSTED_HEADERS = """SELECT DISTINCT source_relation, id FROM journal_entry
+    WHERE journal_entry_status = 'POSTED' AND _deleted IS NOT TRUE"""
 
 
 @pytest.fixture
@@ -96,8 +98,16 @@ def test_cost_centers_are_suggested_within_a_connection_only(spark, small):
 @pytest.mark.parametrize("start", [date(2025, 1, 1), date(2025, 7, 1)])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecasts_beat_last_year_and_zero(spark, sample_data, scale, start):
-    months = queries.forecast_monthly_spend(spark, str(sample_data / scale), start).toPandas()
-    size = months.last_year_spend.abs().groupby(months.ledger_currency_id).transform("mean")
+    folder = str(sample_data / scale)
+    months = queries.forecast_monthly_spend(spark, folder, start).toPandas()
+    usual = database(folder).sql(
+        f"""SELECT ledger_currency_id, avg(abs(spend))::DOUBLE FROM (
+            SELECT ledger_currency_id, sum(ledger_net_amount) AS spend
+            FROM ({DEFINITIONS.statement("spend_rows")})
+            WHERE accounting_date < '{start}' AND company_id IS NOT NULL
+            GROUP BY source_relation, company_id, ledger_currency_id, month) GROUP BY ALL"""
+    )
+    size = months.ledger_currency_id.map(dict(usual.fetchall()))
 
     def error(forecast):
         return ((months.actual_spend - forecast).abs() / size)[size > 0].sum()
@@ -123,6 +133,26 @@ def test_a_forecast_follows_growth_and_season_and_ignores_what_came_later(spark,
     assert rows(after, "month", "actual_spend", "last_year_spend")[0][1:] == (1e9, usual(18))
 
 
+def test_spend_of_any_age_moves_the_forecast_and_recent_spend_moves_it_more(spark, small):
+    def forecast():
+        return rows(queries.forecast_monthly_spend(spark, small.write()), "forecast_spend")[0][0]
+
+    small.entry("thirty months back", "2023-01-10", ("6000", 10_000))
+    from_old = forecast()
+    small.entry("last month", "2025-06-10", ("6000", 10_000))
+    assert 0 < from_old < forecast() - from_old
+
+
+def test_a_posted_header_without_lines_is_ranked_for_its_length(spark, small):
+    for number in range(8):
+        small.entry(f"routine {number}", "2025-01-15", ("6000", 1), ("2000", -1))
+    small.header("hollow")
+    small.header("draft", journal_entry_status="DRAFT")
+    ranked = queries.score_unusual_entries(spark, small.write())
+    found = rows(ranked, "audit_rank", "journal_entry_id", "line_count", "main_reason", "score")
+    assert (len(found), found[0]) == (9, (1, "hollow", 0, "length", 3))
+
+
 def test_planted_oddities_are_ranked_first_for_the_right_reason(spark, small):
     def bill(entry, amount=100, account="6000", created=datetime(2025, 1, 15, 10, tzinfo=UTC)):
         lines = [(account, amount), ("2000", -amount)]
@@ -179,7 +209,7 @@ def test_a_few_patterns_recover_the_journal_sources_that_they_never_saw(spark, s
     ("query", "expected_rows"),
     [
         (queries.suggest_account_codes, "FROM posted_current WHERE year(accounting_date) >= 2025"),
-        (queries.score_unusual_entries, POSTED_ENTRIES),
+        (queries.score_unusual_entries, POSTED_HEADERS),
         (queries.cluster_posting_patterns, POSTED_ENTRIES),
     ],
 )
