@@ -8,13 +8,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from tallymill.audits.recount import recount_actuals, recount_budget
 from tallymill.functions.amounts import CENT
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.functions.keys import quoted
 from tallymill.layout import BUDGET_KEY
 from tallymill.operators.frames import aggregate, stack
-from tallymill.reports import budget
 from tallymill.reports.balances import BALANCE_KEY, SERIES_OF_LINE
+from tallymill.reports.ledger import posted_lines
+from tallymill.settings import tag_columns
 from tallymill.sources.books import Books
 
 # The wording of each finding. Alerting rules match on these texts.
@@ -59,15 +61,17 @@ def reconcile_budget(
 ) -> DataFrame:
     """The keys on which a budget report disagrees with the plan lines and the ledger lines.
 
-    Without a ``ledger`` with fiscal columns, the lines are taken from the books.
+    Tags, periods and sums are worked out anew, by other code than the report's. Without a
+    ``ledger``, the posted lines are taken from the books.
     """
-    key = [*BUDGET_KEY, *budget.budget_tags(books.settings)]
+    key = [*BUDGET_KEY, *tag_columns(books.settings.budget_tag_types)]
     columns = list(map(quoted, key))
-    detail = budget.both_sides(budget.budget_amounts(books), budget.place_actuals(books, ledger))
+    ledger = posted_lines(books, ledger=True) if ledger is None else ledger
+    detail = stack([recount_budget(books), recount_actuals(books, ledger)])
     expected = detail.selectExpr(
         *columns,
-        "coalesce(budget_amount, 0) AS source_budget_amount",
-        "coalesce(actual_amount, 0) AS source_actual_amount",
+        "coalesce(source_budget_amount, 0) AS source_budget_amount",
+        "coalesce(source_actual_amount, 0) AS source_actual_amount",
     )
     amounts = ("source_budget_amount", "budget_amount", "source_actual_amount", "actual_amount")
     keys = aggregate(

@@ -43,8 +43,8 @@ def integrity_audits(books: Books) -> dict[str, Callable[[], DataFrame]]:
         return reconciliation.reconcile_periods(ledger, ledger_by_period(ledger))
 
     def reconcile_budget() -> DataFrame:
-        placed = assign_fiscal_period(ledger, books)
-        return reconciliation.reconcile_budget(books, budget_vs_actuals(books, placed), placed)
+        report = budget_vs_actuals(books, assign_fiscal_period(ledger, books))
+        return reconciliation.reconcile_budget(books, report, ledger)
 
     audits = {
         "unbalanced_entries": partial(journals.unbalanced_entries, ledger),
