@@ -10,22 +10,11 @@ from tallymill.functions.keys import multiset_fingerprint
 from tallymill.functions.windows import WHOLE_PARTITION
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate
-from tallymill.operators.joins import broadcast_if_small, join_null_safe
+from tallymill.operators.joins import broadcast_if_small, join_null_safe, join_summary
 from tallymill.operators.medians import exact_median
 from tallymill.operators.ordered import previous_row, running_total
 from tallymill.session import materialize
 
-# The header fields that decide whether, where and with what amount an entry is reported.
-_WATCHED_FIELDS = [
-    "is_deleted",
-    "journal_entry_status",
-    "accounting_date",
-    "company_id",
-    "ledger_id",
-    "total_ledger_debits",
-    "total_ledger_credits",
-]
-
 
 def late_postings(entries: DataFrame, grace_days: int = 5) -> DataFrame:
     """Per company and month, how long entries took to be created and how many missed the close."""
@@ -53,29 +42,41 @@ def late_postings(entries: DataFrame, grace_days: int = 5) -> DataFrame:
 
 
 def entries_changed_after_posting(versions: DataFrame, is_posted: Column) -> DataFrame:
-    """Each header field that differs between an entry's first posted version and its latest.
+    """Each header field that differs between successive versions, from the first posted one on.
 
     A posted entry should be corrected by a reversal and never edited. ``versions`` are all landed
-    headers, so a deletion shows as a change of ``is_deleted``.
+    headers, so a deletion shows as a change of ``is_deleted``, and an edit that was undone shows
+    twice. Values are given as text, and times in UTC.
     """
-    state = f"struct(synced_at, {', '.join(_WATCHED_FIELDS)})"
-    entries = aggregate(
+    lives = aggregate(
         versions.withColumn("is_posted", is_posted),
         ENTRY_KEY,
-        posted=f"min_by({state}, if(is_posted AND NOT is_deleted, synced_at, NULL))",
-        latest=f"max_by({state}, synced_at)",
-    )
-    values = ", ".join(
-        f"'{name}', string(posted.{name}), string(latest.{name})" for name in _WATCHED_FIELDS
+        posted_at="min(synced_at) FILTER (WHERE is_posted AND NOT is_deleted)",
+        last_synced="max(synced_at)",
+    ).where("last_synced > posted_at")
+    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01')"
+    texts = {
+        name: f"string({in_utc.format(name) if kind == 'timestamp' else name})"
+        for name, kind in versions.dtypes
+        if name not in (*ENTRY_KEY, "synced_at")
+    }
+    states = (
+        join_summary(versions, lives, ENTRY_KEY, "inner")
+        .where("synced_at >= posted_at")
+        .selectExpr(
+            *ENTRY_KEY, "posted_at", "synced_at", f"array({', '.join(texts.values())}) AS state"
+        )
     )
-    fields = entries.where("latest.synced_at > posted.synced_at").selectExpr(
+    steps = previous_row(states.distinct(), ENTRY_KEY, ["synced_at", "state"])
+    values = (f"'{name}', previous.state[{n}], state[{n}]" for n, name in enumerate(texts))
+    fields = steps.where("previous IS NOT NULL").selectExpr(
         "source_relation",
         "journal_entry_id",
-        "posted.synced_at AS posted_at",
-        "latest.synced_at AS changed_at",
-        f"stack({len(_WATCHED_FIELDS)}, {values}) AS (field, posted_value, latest_value)",
+        "posted_at",
+        "synced_at AS changed_at",
+        f"stack({len(texts)}, {', '.join(values)}) AS (field, old_value, new_value)",
     )
-    return fields.where("posted_value IS DISTINCT FROM latest_value")
+    return fields.where("old_value IS DISTINCT FROM new_value")
 
 
 def _fingerprinted_entries(ledger: DataFrame, header_columns: Sequence[str]) -> DataFrame:
