@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymill.analyses.spend import spend_lines
 from tallymill.functions.amounts import total
-from tallymill.layout import ENTRY_KEY
+from tallymill.layout import ENTRY_KEY, LINE_KEY, REVERSAL_LINKS
 from tallymill.operators.frames import aggregate, stack
+from tallymill.reports import tags
 from tallymill.session import materialize
 from tallymill.settings import COST_CENTER, tag_column
+from tallymill.sources.books import Books
 
 
 def entry_flows(ledger: DataFrame, scope: Sequence[str], place: str) -> DataFrame:
@@ -51,28 +53,38 @@ def account_flows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def reciprocal_cost_allocation(ledger: DataFrame, allocation_source: str) -> DataFrame:
+def reciprocal_cost_allocation(
+    ledger: DataFrame, books: Books, allocation_source: str
+) -> DataFrame:
     """Pass the spend of service cost centers on until all of it rests with final ones.
 
     Who serves whom, and in what proportion, is read from the entries of the allocation journal
-    source. A center that gives away more there than it takes is a service center. All other spend
-    is direct cost. Spend without a cost center stays where it is, under a null one.
+    source that are neither reversed nor reversals. A center that gives anything away there is a
+    service center. Only where centers serve nobody but each other, those that take at least as much
+    from the others as they give are final.
+
+    All other spend is direct cost. A line with several different cost centers is split equally
+    between them, and spend without one stays where it is, under a null center.
 
     Returns one row per company, currency and cost center, in which ``direct_cost`` plus
     ``received_cost`` minus ``passed_on_cost`` is ``final_cost``.
     """
     scope = ["company_id", "ledger_currency_id"]
     company = ["source_relation", *scope]
+    links, centers = books.staged("journal_entry_line_worktag"), tag_column(COST_CENTER)
+    cells = tags.pivot_tags_distinct(links, tags.tag_lookup(books), LINE_KEY, [COST_CENTER])
     is_allocation = F.col("journal_source_id") == allocation_source
+    shares = (
+        tags.attach_tags(spend_lines(ledger), cells, LINE_KEY)
+        .withColumn("allocation", F.when(is_allocation, F.col(ENTRY_KEY[0])))
+        .where(f"allocation IS NULL OR coalesce({', '.join(REVERSAL_LINKS)}) IS NULL")
+        .withColumn("center", F.explode_outer(centers))
+    )
     # Allocation entries keep their id. All others fold into one total per cost center.
     costs = aggregate(
-        spend_lines(ledger).withColumn("allocation", F.when(is_allocation, F.col(ENTRY_KEY[0]))),
-        [
-            *company,
-            "allocation AS journal_entry_id",
-            f"nullif({tag_column(COST_CENTER)}, '') AS center",
-        ],
-        ledger_net_amount="sum(ledger_net_amount)",
+        shares,
+        [*company, "allocation AS journal_entry_id", "center"],
+        ledger_net_amount=f"sum(ledger_net_amount / greatest(size({centers}), 1))",
     )
     costs = materialize(costs, "center-costs")
     direct = costs.where("journal_entry_id IS NULL").selectExpr(
@@ -87,9 +99,20 @@ def _solve_allocations(amounts: DataFrame, company: list[str]) -> DataFrame:
     """Solve each company's simultaneous equations. A row without a sender is direct cost.
 
     A system has one unknown per service center, so master data bounds its size. It always has a
-    solution: centers that only served each other could not all give more than they take.
+    solution: centers that only serve each other cannot all give more than they take.
     """
 
+    def within_closed_loops(senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+        """Which flows start at a center to which every path from it can lead back."""
+        givers = pd.Index(np.unique(senders))
+        start, end = givers.get_indexer(senders), givers.get_indexer(receivers)
+        # The last row and column stand for all the centers that give nothing.
+        reaches = np.identity(len(givers) + 1)
+        reaches[start, end] = 1
+        for _ in range(len(givers).bit_length()):
+            reaches = np.sign(reaches @ reaches)
+        return (reaches <= reaches.T).all(axis=1)[start]
+
     def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["sender", "receiver"])
         flows, costs = rows[rows.sender.notna()], rows[rows.sender.isna()]
@@ -102,7 +125,8 @@ def _solve_allocations(amounts: DataFrame, company: list[str]) -> DataFrame:
 
         direct = per_center(centers.get_indexer(costs.receiver), costs.amount.to_numpy())
         given = per_center(senders, sizes)
-        is_service = given > per_center(receivers, sizes) * (1 + 1e-9)
+        taken_in_loop = per_center(receivers, sizes * within_closed_loops(senders, receivers))
+        is_service = given > taken_in_loop * (1 + 1e-9)
         shares = sizes / given[senders]
 
         unknown = np.cumsum(is_service) - 1

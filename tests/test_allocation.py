@@ -63,3 +63,28 @@ def test_odd_rows_give_one_finite_row_per_center(spark, messy):
     result = reciprocal_cost_allocation(spark, messy).toPandas()
     assert not result.duplicated(list(result.columns[:4])).any()
     assert result.final_cost.notna().all()
+
+
+def final_costs(spark, small):
+    return rows(reciprocal_cost_allocation(spark, small.write()), "cost_center", "final_cost")
+
+
+def test_cost_passes_through_a_center_that_gives_no_more_than_it_takes(spark, small):
+    small.entry("direct", "2025-01-15", spend("it", 100))
+    allocate(small, "it", hr=100)
+    allocate(small, "hr", shop=100)
+    assert final_costs(spark, small) == [("hr", 0), ("it", 0), ("shop", 100)]
+
+
+def test_cost_passes_through_centers_that_lead_into_a_closed_loop(spark, small):
+    small.entry("direct", "2025-01-15", spend("it", 100))
+    for sender, receiver, amount in (("it", "hr", 9), ("hr", "a", 8), ("a", "b", 7), ("b", "a", 3)):
+        allocate(small, sender, **{receiver: amount})
+    assert final_costs(spark, small) == [("a", 0), ("b", 100), ("hr", 0), ("it", 0)]
+
+
+def test_a_repeated_link_changes_nothing_and_two_centers_share_a_line(spark, small):
+    it, plant = (COST_CENTER, "it"), (COST_CENTER, "plant")
+    small.entry("direct", "2025-01-15", ("6000", 100, [it, it]), ("6000", 10, [it, it, plant]))
+    allocate(small, "it", shop=1)
+    assert final_costs(spark, small) == [("it", 0), ("plant", 5), ("shop", 105)]
