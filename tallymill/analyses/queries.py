@@ -13,6 +13,7 @@ from tallymill import settings
 from tallymill.analyses import (
     activity,
     budgets,
+    cash,
     consolidation,
     estimates,
     flows,
@@ -134,7 +135,7 @@ def approx_frequent_tag_pairs(
 
 def budget_status(spark: SparkSession, source: Source, as_of: date = MID_YEAR) -> DataFrame:
     """Which accounts are over or under budget in the running period and year to date."""
-    report = budget.budget_vs_actuals(budget_books(spark, source))
+    report = budget.budget_of_running_years(budget_books(spark, source), as_of)
     return as_doubles(budgets.budget_status(report, as_of))
 
 
@@ -146,7 +147,7 @@ def unbudgeted_spend(spark: SparkSession, source: Source) -> DataFrame:
 
 def full_year_outlook(spark: SparkSession, source: Source, as_of: date = MID_YEAR) -> DataFrame:
     """Each account's projected fiscal year against its annual budget."""
-    report = budget.budget_vs_actuals(budget_books(spark, source))
+    report = budget.budget_of_running_years(budget_books(spark, source), as_of)
     return as_doubles(budgets.full_year_outlook(report, as_of))
 
 
@@ -204,8 +205,23 @@ def balance_sheet(spark: SparkSession, source: Source) -> DataFrame:
 
 def closing_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The journal lines that would close each fiscal year's income and expense accounts."""
-    ledger = _ledger(spark, source, account=True, fiscal=True)
-    return as_doubles(statements.closing_entries(ledger))
+    books = open_books(spark, source)
+    return as_doubles(statements.closing_entries(_ledger(spark, books, account=True), books))
+
+
+def cash_flow_statement(
+    spark: SparkSession,
+    source: Source,
+    cash_codes: Sequence[str] = ("101",),
+    investing_codes: Sequence[str] = ("13",),
+    financing_codes: Sequence[str] = ("26", "30"),
+) -> DataFrame:
+    """Each company's monthly operating, investing and financing flows, between its cash balances.
+
+    An account is of a kind if its code begins with one of that kind's codes.
+    """
+    prefixes = {"cash": cash_codes, "investing": investing_codes, "financing": financing_codes}
+    return as_doubles(cash.cash_flow_statement(_ledger(spark, source), prefixes))
 
 
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
@@ -234,6 +250,17 @@ def receivables_aging(
     return as_doubles(treasury.receivables_aging(ledger, account, as_of))
 
 
+def match_payments_to_bills(
+    spark: SparkSession,
+    source: Source,
+    receivables: str = RECEIVABLES_ACCOUNT,
+    payables: str = PAYABLES_ACCOUNT,
+) -> DataFrame:
+    """Which payment settled which bill, how long it took, and what stays unpaid or unapplied."""
+    ledger = _ledger(spark, open_books(spark, source, current_versions=True))
+    return as_doubles(cash.match_payments_to_bills(ledger, receivables, payables))
+
+
 def intercompany_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Whether what each two companies booked against each other cancels out."""
     ledger = posted_lines(open_books(spark, source))
@@ -285,8 +312,9 @@ def reciprocal_cost_allocation(
     spark: SparkSession, source: Source, allocation_source: str = ALLOCATION_SOURCE
 ) -> DataFrame:
     """The cost of service centers passed on to final centers, mutual services included."""
-    ledger = _ledger(spark, source, account=True, tags=[settings.COST_CENTER])
-    return flows.reciprocal_cost_allocation(ledger, allocation_source)
+    books = open_books(spark, source)
+    ledger = _ledger(spark, books, account=True)
+    return flows.reciprocal_cost_allocation(ledger, books, allocation_source)
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:

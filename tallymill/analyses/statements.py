@@ -67,18 +67,13 @@ def balance_sheet(ledger: DataFrame, books: Books) -> DataFrame:
         [*_COMPANY, "accounting_date", f"{ACCOUNT_CLASS} AS account_class"],
         amount="sum(ledger_net_amount)",
     )
-    years = books.staged("fiscal_year").where(
-        "fiscal_year_start_date IS NOT NULL AND fiscal_year_end_date IS NOT NULL"
-    )
-    days = look_up(days, company_schedules(books), "company_id", how="inner")
-    days = look_up(days, years, "fiscal_schedule_code", how="inner")
 
     def at_year_end(condition: str) -> str:
         return total("amount", f"accounting_date <= fiscal_year_end_date AND {condition}")
 
     earnings = "account_class IN ('income', 'expense')"
     return aggregate(
-        days,
+        _with_every_year(days, books),
         [*_COMPANY, *FISCAL_YEAR, "fiscal_year_end_date"],
         assets=at_year_end("account_class = 'asset'"),
         liabilities=at_year_end("account_class = 'liability'"),
@@ -89,15 +84,32 @@ def balance_sheet(ledger: DataFrame, books: Books) -> DataFrame:
     )
 
 
-def closing_entries(ledger: DataFrame) -> DataFrame:
+def _with_every_year(days: DataFrame, books: Books) -> DataFrame:
+    """Pair daily totals with each dated fiscal year of their company's schedule."""
+    years = books.staged("fiscal_year").where(
+        "fiscal_year_start_date IS NOT NULL AND fiscal_year_end_date IS NOT NULL"
+    )
+    days = look_up(days, company_schedules(books), "company_id", how="inner")
+    return look_up(days, years, "fiscal_schedule_code", how="inner")
+
+
+def closing_entries(ledger: DataFrame, books: Books) -> DataFrame:
     """One balanced entry per company, ledger and fiscal year that zeroes income and expenses.
 
     The source never books these, which is why its balances do not reset. The line that takes the
-    year's result has ``is_retained_earnings`` set and leaves the choice of account open.
+    year's result has ``is_retained_earnings`` set and leaves the choice of account open. Lines are
+    placed by the year's own dates, so periods that overlap or leave gaps change nothing.
     """
     entry = [*_COMPANY, "ledger_id", *FISCAL_YEAR]
-    earnings = ledger.where(f"fiscal_schedule_id IS NOT NULL AND {has_class('income', 'expense')}")
-    accounts = aggregate(earnings, [*entry, "ledger_account_code"], net="sum(ledger_net_amount)")
+    days = aggregate(
+        ledger.where(has_class("income", "expense")),
+        [*_COMPANY, "ledger_id", "ledger_account_code", "accounting_date"],
+        amount="sum(ledger_net_amount)",
+    )
+    earnings = _with_every_year(days, books).where(
+        "accounting_date BETWEEN fiscal_year_start_date AND fiscal_year_end_date"
+    )
+    accounts = aggregate(earnings, [*entry, "ledger_account_code"], net="sum(amount)")
     sides = """stack(2,
         ledger_account_code, false, -net,
         NULL, true, net

@@ -1,11 +1,13 @@
 """The budget report: plan and ledger amounts paired per fiscal period."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import signed_amount, total, variance, variance_ratio
+from tallymill.functions.dates import day
 from tallymill.functions.keys import blank_as_null, listed, quoted, surrogate_key
 from tallymill.layout import (
     BUDGET_ACCOUNT,
@@ -22,6 +24,7 @@ from tallymill.reports import dimensions
 from tallymill.reports.fiscal import fiscal_period_detail, plan_periods
 from tallymill.reports.ledger import posted_lines
 from tallymill.reports.tags import with_journal_tags, with_plan_tags
+from tallymill.session import materialize
 from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books
 
@@ -199,3 +202,22 @@ def budget_vs_actuals(books: Books, ledger: DataFrame | None = None) -> DataFram
     built = set(rows.columns)
     layout = [*BUDGET_LABEL_COLUMNS, *tags, *BUDGET_PERIOD_COLUMNS]
     return rows.selectExpr(*(quoted(name) for name in layout if name in built))
+
+
+def budget_of_running_years(books: Books, as_of: date) -> DataFrame:
+    """The report's rows for the fiscal years that a day falls in. Other years are never built.
+
+    Years go by name within a connection, since the year-to-date totals do.
+    """
+    running = fiscal_period_detail(books).where(
+        f"""{day(as_of)} BETWEEN fiscal_year_start_date AND fiscal_year_end_date
+        OR {day(as_of)} BETWEEN fiscal_month_start_date AND fiscal_month_end_date"""
+    )
+    names = running.select("source_relation", "fiscal_year_name")
+    periods = look_up(books.unrounded("fiscal_period"), names, "fiscal_year_name", how="left_semi")
+    periods = materialize(periods, "running-years")
+    span = periods.selectExpr("min(fiscal_month_start_date)", "max(fiscal_month_end_date)").first()
+
+    books = books.with_landed(fiscal_period=periods)
+    ledger = posted_lines(books, ledger=True, fiscal=True, tags=books.settings.budget_tag_types)
+    return budget_vs_actuals(books, ledger.where(F.col("accounting_date").between(*span)))
