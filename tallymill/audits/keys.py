@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.amounts import total
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.publish import BALANCES, BUDGET, LEDGER
-from tallymill.sources.books import Books
+from tallymill.sources.books import PLAN_LINKS, Books
 from tallymill.sources.schemas import TABLES, Table
 
 _LONGEST_KEY = max(len(table.key) for table in TABLES.values())
-_PLAN_LINKS = TABLES["business_plan_line_worktag"]
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def null_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def duplicate_keys(books: Books) -> DataFrame:
     """The repeated keys of every staged table, with the key's parts as text."""
     findings = []
-    for table in _keyed_tables(books):
+    for table in books.staged_tables:
         key = table.staged_names(table.key)
         parts = key + ["NULL"] * (_LONGEST_KEY - len(key))
         findings.append(
@@ -66,49 +66,63 @@ def duplicate_keys(books: Books) -> DataFrame:
 
 def null_keys(books: Books) -> DataFrame:
     """One row per not-null rule of the staged tables, under the source's column names."""
-    results = []
-    for table in _keyed_tables(books):
-        labels = list(table.required)
-        if table is _PLAN_LINKS and not books.settings.plan_tag_table:
-            # Links that are listed on the plan line share that line's own index column.
-            labels[labels.index("business_plan_entry_line_index")] = "index"
-        columns = dict(zip(labels, table.staged_names(table.required), strict=True))
-        counts = null_counts(books.staged(table.name), columns)
-        results.append(counts.selectExpr(f"'{table.name}' AS table_name", "*"))
-    return stack(results)
+    return stack(
+        null_counts(books.staged(table.name), _required_columns(books, table)).selectExpr(
+            f"'{table.name}' AS table_name", "*"
+        )
+        for table in books.staged_tables
+    )
+
+
+def _required_columns(books: Books, table: Table) -> dict[str, str]:
+    labels = list(table.required)
+    if table is PLAN_LINKS and not books.settings.plan_tag_table:
+        # Links that are listed on the plan line share that line's own index column.
+        labels[labels.index("business_plan_entry_line_index")] = "index"
+    return dict(zip(labels, table.staged_names(table.required), strict=True))
 
 
-def _keyed_tables(books: Books) -> list[Table]:
-    listed_links = books.settings.business_plans and not books.settings.plan_tag_table
-    return [*books.tables, _PLAN_LINKS] if listed_links else books.tables
+def staging_key_tests(books: Books) -> DataFrame:
+    """One row per key test of the staged tables, with its ``failures`` and ``status``."""
+    return stack(
+        _test_keys(
+            books.staged(table.name),
+            [*table.staged_names(table.key), "source_relation"],
+            _required_columns(books, table),
+        ).selectExpr("'staging' AS layer", f"'{table.name}' AS table_name", "*")
+        for table in books.staged_tables
+    )
 
 
 def report_key_tests(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key test of the given reports, with its ``failures`` and ``status``."""
-    return stack(_test_report(name, report) for name, report in reports.items())
-
-
-def _test_report(name: str, report: DataFrame) -> DataFrame:
-    """All tests of one report in a single pass: the null counts ride along with the id counts."""
-    keys = REPORT_KEYS[name]
-    filled = [keys.id_column, *keys.required, *keys.expected]
-    per_id = aggregate(
-        report,
-        [keys.id_column],
-        copies="count(*)",
-        **{f"no_{column}": f"count_if({column} IS NULL)" for column in filled},
-    )
-    tests = [f"('{keys.id_column}', 'unique', count_if(copies > 1), 'error')"]
-    for column in filled:
-        severity = "warn" if column in keys.expected else "error"
-        tests.append(f"('{column}', 'not_null', coalesce(sum(no_{column}), 0), '{severity}')")
+    results = []
+    for name, report in reports.items():
+        keys = REPORT_KEYS[name]
+        filled = {column: column for column in (keys.id_column, *keys.required, *keys.expected)}
+        tests = _test_keys(report, [keys.id_column], filled, keys.expected)
+        results.append(tests.selectExpr("'report' AS layer", f"'{name}' AS table_name", "*"))
+    return stack(results)
+
+
+def _test_keys(
+    rows: DataFrame, key: Sequence[str], filled: Mapping[str, str], only_warn: Sequence[str] = ()
+) -> DataFrame:
+    """All tests of one table in a single pass: the null counts ride along with the key counts."""
+    nulls = {f"no_{label}": f"count_if({column} IS NULL)" for label, column in filled.items()}
+    per_key = aggregate(rows, key, copies="count(*)", **nulls)
+    key_name = f"'{key[0]}'" if len(key) == 1 else "string(NULL)"
+    tests = [f"({key_name}, 'unique', count_if(copies > 1), 'error')"]
+    for label in filled:
+        severity = "warn" if label in only_warn else "error"
+        tests.append(f"('{label}', 'not_null', {total(f'no_{label}')}, '{severity}')")
     return (
-        aggregate(per_id, [], tests=f"array({', '.join(tests)})")
-        .selectExpr("inline(tests) AS (column_name, test, failures, severity)")
+        aggregate(per_key, [], checked_rows=total("copies"), tests=f"array({', '.join(tests)})")
+        .selectExpr("checked_rows", "inline(tests) AS (column_name, test, failures, severity)")
         .selectExpr(
-            f"'{name}' AS report",
             "column_name",
             "test",
+            "checked_rows",
             "failures",
             "if(failures = 0, 'pass', severity) AS status",
         )

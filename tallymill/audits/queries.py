@@ -1,24 +1,40 @@
 """Ready-to-run audits: from source tables to the findings, with their amounts as doubles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.audits import completeness, forensic, journals, keys, planning, reconciliation
-from tallymill.operators.compare import table_diff
-from tallymill.operators.frames import as_doubles
+from tallymill.layout import FISCAL_PERIOD, LINE_KEY
+from tallymill.operators.compare import diff_counts, table_diff
+from tallymill.operators.frames import as_doubles, stack
 from tallymill.reports import budget, publish
-from tallymill.reports.balances import balances_from_books
+from tallymill.reports.balances import balances_from_books, ledger_by_period
 from tallymill.reports.ledger import general_ledger, is_posted, posted_entries, posted_lines
 from tallymill.reports.queries import budget_books
-from tallymill.session import run_together
+from tallymill.session import materialize, run_together
 from tallymill.sources.books import Source, job_books, open_books
-from tallymill.sources.stores import Store, as_store
+from tallymill.sources.stores import Store, Target, as_store, target_store
 
 # The settings that the comparisons try out by default, on top of those in production.
 DEVELOPMENT_CHANGES = {"posted_statuses": ("POSTED", "UNPOSTED"), "current_versions": True}
 
+# What the keys of the three reports are made from.
+_KEYED_COLUMNS = [
+    "general_ledger_id",
+    *LINE_KEY,
+    *FISCAL_PERIOD,
+    "accounting_date",
+    "company_id",
+    "ledger_account_id",
+    "ledger_account_code",
+    "ledger_currency_id",
+    "ledger_net_amount",
+]
+
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that occur more than once in any staged table."""
@@ -33,13 +49,14 @@ def null_keys(spark: SparkSession, source: Source) -> DataFrame:
 def report_key_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the three reports would have unique ids and filled keys, without storing them."""
     books = budget_books(spark, source)
-    return keys.report_key_tests(
-        {
-            publish.LEDGER: general_ledger(books),
-            publish.BALANCES: balances_from_books(books),
-            publish.BUDGET: budget.budget_vs_actuals(books),
-        }
-    )
+    ledger = materialize(general_ledger(books).select(_KEYED_COLUMNS), "keyed-ledger")
+    reports = {
+        publish.LEDGER: ledger,
+        publish.BALANCES: ledger_by_period(ledger),
+        publish.BUDGET: budget.budget_vs_actuals(books, ledger),
+    }
+    tests = keys.report_key_tests(reports)
+    return tests.selectExpr("table_name AS report", "column_name", "test", "failures", "status")
 
 
 def unbalanced_entries(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,6 +136,28 @@ def diff_ledger_by_period(
     return as_doubles(table_diff(**builds, ignore=["general_ledger_by_period_id"]))
 
 
+def compare_stored_builds(
+    spark: SparkSession,
+    source: Store | str,
+    development: Store | str,
+    target: Target = None,
+    reports: Sequence[str] = (publish.LEDGER, publish.BALANCES),
+) -> DataFrame:
+    """How the reports stored in a development build differ from those of the build in ``source``.
+
+    No source table is read and neither build is changed. The rows that only one build has replace
+    the table ``<report>_diff`` in the target.
+    """
+    store = target_store(spark, target)
+
+    def compare(report: str) -> DataFrame:
+        prod, dev = (as_store(build).read(spark, report) for build in (source, development))
+        differing = store.write(f"{report}_diff", table_diff(prod, dev, [publish.LEDGER_MONTH]))
+        return diff_counts(prod, dev, differing).select(F.lit(report).alias("report"), "*")
+
+    return stack(run_together(spark, {name: partial(compare, name) for name in reports}).values())
+
+
 def ledger_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """How many raw journal lines reach the general ledger, and why the others do not."""
     return as_doubles(completeness.ledger_completeness(open_books(spark, source)))

@@ -16,7 +16,7 @@ from tallymill.analyses import queries as analyses
 from tallymill.audits import queries as audits
 from tallymill.incremental import queries as incremental
 from tallymill.learning import queries as learning
-from tallymill.plans import build, integrity, staging
+from tallymill.plans import build, catalog, export, integrity, quarantine, staging
 from tallymill.reports import queries as reports
 from tallymill.session import get_session
 from tallymill.settings import Settings
@@ -30,7 +30,10 @@ Query = Callable[..., DataFrame]
 
 _MODULES = (
     build,
+    catalog,
     integrity,
+    quarantine,
+    export,
     staging,
     sources,
     reports,
@@ -84,6 +87,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if default is None or default is parameter.empty:
         convert = _place if Catalog in get_args(parameter.annotation) else str
         parser.add_argument(flag, type=convert, required=default is not None, help=_PLACE_HELP)
+    elif default is False:
+        parser.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
     elif isinstance(default, date | datetime | int | float | str):
@@ -97,12 +102,18 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     for name, query in queries.items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--source", help="a folder with each table as <name>.parquet")
-        source.add_argument("--config", help="a TOML file with connections and settings")
+        _, source, *options = inspect.signature(query).parameters.values()
+        if Books in get_args(source.annotation):
+            either = command.add_mutually_exclusive_group(required=True)
+            either.add_argument("--source", help="a folder with each table as <name>.parquet")
+            either.add_argument("--config", help="a TOML file with connections and settings")
+        else:
+            _add_option(command, source)
+            command.set_defaults(config=None)
         command.add_argument("--output", help="a new Parquet folder for the result")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in options:
+            if Settings not in get_args(parameter.annotation):
+                _add_option(command, parameter)
     return parser
 
 

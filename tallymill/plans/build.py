@@ -4,18 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.audits.keys import report_key_tests
+from tallymill.audits.keys import report_key_tests, staging_key_tests
 from tallymill.operators.frames import aggregate, as_doubles, stack
 from tallymill.plans.staging import register_staging_views
 from tallymill.reports import publish
-from tallymill.session import run_together
 from tallymill.settings import Settings
-from tallymill.sources.books import Source, job_books
-from tallymill.sources.stores import Target, target_store
+from tallymill.sources.books import Books, Source, job_books
+from tallymill.sources.stores import Store, Target, target_store
 
 log = logging.getLogger(__name__)
 
-KEY_TESTS = "report_key_tests"
+KEY_TESTS = "key_tests"
 
 # The currency and the amount that each report's control total is made of.
 _CONTROL_TOTALS = {
@@ -30,29 +29,42 @@ def build_all_reports(
     source: Source,
     target: Target = None,
     settings: Settings | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
-    """Stage the sources, write the reports and their key tests, and summarize what was written.
+    """Stage the sources, write the reports and all key tests, and summarize what was written.
 
     The ledger is written first and the other reports read it back, so the journals are joined
-    once. Every table is replaced whole: after a failure, simply run the build again. A failed key
-    test is recorded and logged but removes nothing.
+    once. ``by_month`` partitions it by an added ``accounting_month``. Every table is replaced
+    whole: after a failure, simply run the build again.
 
     Returns the row count and control total of each report, connection and currency.
     """
-    books = job_books(spark, source, settings)
-    store = target_store(spark, target)
-    register_staging_views(books)
+    reports, _ = _build(job_books(spark, source, settings), target_store(spark, target), by_month)
+    return as_doubles(_summarize(reports))
 
-    ledger = publish.general_ledger(books, store)
-    derived = {publish.BALANCES: lambda: publish.ledger_by_period(ledger, store)}
-    if books.settings.budget_report:
-        derived[publish.BUDGET] = lambda: publish.budget_vs_actuals(books, store, ledger)
-    reports = {publish.LEDGER: ledger, **run_together(spark, derived)}
 
-    tests = store.write(KEY_TESTS, report_key_tests(reports))
+def build_with_key_tests(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    settings: Settings | None = None,
+    by_month: bool = False,
+) -> DataFrame:
+    """Run the same build, and return the key tests that it stored for staging and reports.
+
+    A failed test is recorded and logged. It removes no row and holds back no other test.
+    """
+    _, tests = _build(job_books(spark, source, settings), target_store(spark, target), by_month)
+    return tests
+
+
+def _build(books: Books, store: Store, by_month: bool) -> tuple[dict[str, DataFrame], DataFrame]:
+    register_staging_views(books)
+    reports = publish.all_reports(books, store, by_month)
+    tests = store.write(KEY_TESTS, stack([staging_key_tests(books), report_key_tests(reports)]))
     if failed := tests.where("status = 'error'").count():
         log.warning("%d key tests failed; see %s", failed, store.location(KEY_TESTS))
-    return as_doubles(_summarize(reports))
+    return reports, tests
 
 
 def _summarize(reports: dict[str, DataFrame]) -> DataFrame:

@@ -81,6 +81,25 @@ def assign_fiscal_period(postings: DataFrame, books: Books) -> DataFrame:
     )
 
 
+def assign_fiscal_year(postings: DataFrame, books: Books) -> DataFrame:
+    """Add the ``fiscal_year_name`` whose own dates hold a posting; of several, the least."""
+    year = "struct(fiscal_year_name, fiscal_year_start_date, fiscal_year_end_date)"
+    calendars = aggregate(
+        books.staged("fiscal_year"),
+        ["fiscal_schedule_code", "source_relation"],
+        _years=f"collect_list({year})",
+    )
+    calendars = look_up(company_schedules(books), calendars, "fiscal_schedule_code")
+    holds = "y -> accounting_date BETWEEN y.fiscal_year_start_date AND y.fiscal_year_end_date"
+    return (
+        look_up(postings, calendars.drop("fiscal_schedule_code"), "company_id")
+        .withColumn(
+            "fiscal_year_name", F.expr(f"array_min(filter(_years, {holds}).fiscal_year_name)")
+        )
+        .drop("_years")
+    )
+
+
 def fiscal_year_bounds(periods: DataFrame) -> DataFrame:
     """The ``first_day`` and ``last_day`` that each fiscal year's periods cover."""
     return aggregate(

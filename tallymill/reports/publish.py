@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.reports import balances, budget, ledger
+from tallymill.session import run_together
 from tallymill.sources.books import Books
 from tallymill.sources.stores import Store
 
@@ -15,10 +17,29 @@ LEDGER = "general_ledger"
 BALANCES = "ledger_by_period"
 BUDGET = "budget_vs_actuals"
 
+LEDGER_MONTH = "accounting_month"
+
+
+def all_reports(books: Books, store: Store, by_month: bool = False) -> dict[str, DataFrame]:
+    """Write every enabled report. The ledger comes first, and the others read it back."""
+    lines = general_ledger(books, store, [LEDGER_MONTH] if by_month else [])
+    derived = {BALANCES: lambda: ledger_by_period(lines, store)}
+    if books.settings.budget_report:
+        derived[BUDGET] = lambda: budget_vs_actuals(books, store, lines)
+    return {LEDGER: lines, **run_together(books.spark, derived)}
+
 
 def general_ledger(books: Books, store: Store, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the general ledger, optionally in folders by columns that readers filter on."""
-    return store.write(LEDGER, ledger.general_ledger(books), partition_by)
+    """Write the general ledger, optionally in folders by its columns or by ``accounting_month``.
+
+    The rows of a folder are brought together first, or every task would write a file to each one.
+    """
+    lines = ledger.general_ledger(books)
+    if LEDGER_MONTH in partition_by:
+        lines = lines.selectExpr("*", f"{ACCOUNTING_MONTH} AS {LEDGER_MONTH}")
+    if partition_by:
+        lines = lines.hint("rebalance", *partition_by)
+    return store.write(LEDGER, lines, partition_by)
 
 
 def ledger_by_period(lines: DataFrame, store: Store) -> DataFrame:

@@ -1,13 +1,21 @@
 """The whole jobs and the command line."""
 
+import json
+
 import pytest
 
-from tallymill import Books, Catalog, Folder, Settings, cli
+from tallymill import Books, Catalog, Connection, Folder, Settings, Sources, cli
 from tallymill.audits import journals
-from tallymill.plans.build import build_all_reports
+from tallymill.audits.queries import compare_stored_builds
+from tallymill.plans.build import build_all_reports, build_with_key_tests
+from tallymill.plans.catalog import publish_staging_views, publish_to_catalog
+from tallymill.plans.export import export_audit_files
 from tallymill.plans.integrity import run_integrity_audits
-from tallymill.reports import publish
-from tests.support.checks import rows
+from tallymill.plans.quarantine import quarantine_faulty_entries
+from tallymill.reports import budget, fiscal, publish, tags
+from tallymill.sources.schemas import TABLES
+from tests.support.checks import plan_of, rows
+from tests.support.tables import SYNCED
 
 BUDGETING = {"fiscal_calendar": True, "business_plans": True}
 BY_TEAM = {**BUDGETING, "budget_tag_types": ["Team"]}
@@ -54,7 +62,7 @@ def test_a_second_build_replaces_the_first_in_the_catalog(spark, clean_books):
         ("general_ledger", "main", "USD", 2, 60),
         ("ledger_by_period", "main", "USD", 2, 60),
     ]
-    assert rows(spark.table("reports_by_test.report_key_tests"), "status") == [("pass",)] * 12
+    assert rows(spark.table("reports_by_test.key_tests"), "status") == [("pass",)] * 45
     assert spark.table("stg_journal_entry").count() == 2
 
 
@@ -63,6 +71,139 @@ def test_the_ledger_can_be_written_in_folders_by_company(spark, clean_books, tmp
     assert (tmp_path / "general_ledger.parquet" / "company_id=north").is_dir()
 
 
+def test_a_ledger_built_by_month_lets_a_reader_skip_the_other_months(spark, small, tmp_path):
+    for day in ("2025-01-15", "2025-02-15", None):
+        small.entry(str(day), day, ("6000", 1))
+    cli.main(
+        ["build_all_reports", "--source", small.write(), "--target", str(tmp_path), "--by-month"],
+        spark,
+    )
+    ledger = spark.read.parquet(str(tmp_path / "general_ledger.parquet"))
+    february = ledger.where("accounting_month = '2025-02-01'")
+    assert (ledger.count(), rows(february, "journal_entry_id")) == (3, [("2025-02-15",)])
+    assert "PartitionFilters: [isnotnull(accounting_month" in plan_of(february)
+
+
+def test_the_build_records_failed_staging_tests_and_removes_nothing(spark, small, tmp_path):
+    small.entry("twice", "2025-01-15", ("6000", 1))
+    small.header("twice")
+    small.plan("p", "m1", ("6000", 5), company_id=None)
+    tests = build_with_key_tests(spark, small.write(), tmp_path)
+    assert rows(tests.where("status <> 'pass'")) == [
+        ("report", "budget_vs_actuals", "company_id", "not_null", 2, 1, "warn"),
+        ("report", "general_ledger", "general_ledger_id", "unique", 2, 1, "error"),
+        ("staging", "journal_entry", None, "unique", 2, 1, "error"),
+    ]
+    plain = build_with_key_tests(spark, small.write(), tmp_path, Settings())
+    assert rows(plain.groupBy("layer").count()) == [("report", 4 + 3), ("staging", 8 + 11)]
+
+
+def test_published_views_follow_the_source_and_reports_stay_as_built(spark, small, clean_books):
+    spark.sql("CREATE SCHEMA views_by_test")
+    spark.sql("CREATE VIEW views_by_test.bystander AS SELECT 1")
+    for _ in range(2):
+        assert publish_to_catalog(
+            spark, clean_books, "views_by_test", "built_by_test"
+        ).count() == 16
+    small.entry("later", "2025-02-01", ("6000", 1))
+    small.write()
+
+    reader = spark.newSession()
+    names = ["views_by_test.stg_journal_entry_line", "built_by_test.general_ledger"]
+    assert [reader.table(name).count() for name in [*names, "views_by_test.bystander"]] == [5, 2, 1]
+
+
+def test_views_equal_the_staged_tables_of_several_unlike_connections(spark, messy, tmp_path):
+    headers = Folder(messy).read(spark, "journal_entry").drop("memo")
+    Folder(str(tmp_path), "csv").write("headers", headers.withColumnRenamed("_deleted", "gone"))
+    text_files = Connection(
+        Folder(str(tmp_path), "csv"),
+        "it's text",
+        identifiers={"journal_entry": "headers"},
+        without=set(TABLES) - {"journal_entry"},
+        deleted_column="gone",
+    )
+    settings = Settings(**BUDGETING, current_versions=True)
+    books = Books(spark, Sources([Connection(messy, "files"), text_files]), settings)
+    for _ in range(2):
+        views = publish_staging_views(books, Catalog("unlike_by_test"))
+    for name in ("journal_entry", "business_plan_line_worktag", "fiscal_year"):
+        assert spark.table(views[name]).dtypes == books.staged(name).dtypes
+        assert rows(spark.table(views[name])) == rows(books.staged(name))
+
+
+def test_stored_builds_are_compared_without_their_sources(spark, small, clean_books, tmp_path):
+    prod, dev, findings = (str(tmp_path / name) for name in ("prod", "dev", "findings"))
+    reports = publish.all_reports(Books(spark, clean_books), Folder(prod))
+    ledger = reports["general_ledger"].replace("Supplies", "Stationery")
+    Folder(dev).write("general_ledger", ledger.union(ledger))
+    Folder(dev).write("ledger_by_period", reports["ledger_by_period"])
+
+    assert rows(compare_stored_builds(spark, prod, dev, findings)) == [
+        ("general_ledger", "main", 2, 4, 1, 1, False),
+        ("ledger_by_period", "main", 2, 2, 0, 0, True),
+    ]
+    differing = Folder(findings).read(spark, "general_ledger_diff")
+    assert rows(differing, "ledger_account_name", "source") == [
+        ("Stationery", "from dev"),
+        ("Supplies", "from prod"),
+    ]
+    options = ["--source", prod, "--development", prod, "--target", findings]
+    cli.main(["compare_stored_builds", *options], spark)
+    assert Folder(findings).read(spark, "general_ledger_diff").count() == 0
+
+
+def test_a_faulty_entry_is_held_back_whole_until_it_is_mended(spark, small, tmp_path):
+    def run():
+        verdicts = quarantine_faulty_entries(spark, small.write(), tmp_path)
+        released = Folder(str(tmp_path)).read(spark, "checked_ledger")
+        return rows(verdicts, "journal_entry_id", "line_count", "faults"), released.count()
+
+    hollow = ("hollow", 0, "no lines, no date, no company, no currency, control total")
+    small.header("hollow", None, company_id="", ledger_id=None, total_ledger_debits=1)
+    small.entry("rounded", "2025-01-15", ("6000", 10), ("1000", -9.99))
+    small.entry("typo", "2025-01-15", ("6000", 10), ("100", -9.98))
+    assert run() == ([hollow, ("rounded", 2, None), ("typo", 2, "no account, unbalanced")], 2)
+    small.line("typo", "1000", -10, index=1, _synced=SYNCED.replace(day=2))
+    assert run() == ([hollow, ("rounded", 2, None), ("typo", 2, None)], 4)
+
+
+def test_exported_values_read_back_unchanged_and_packages_never_mix(spark, small, tmp_path):
+    memos = {"north": " a\r\n\"é😀\" ", "": "", None: None, "../up": "007"}
+    for company, memo in memos.items():
+        small.header(str(company), company_id=company)
+        small.line(str(company), "6000", 1, memo=memo)
+    for _ in range(2):
+        manifest = export_audit_files(spark, small.write(), str(tmp_path / "export"))
+    assert rows(manifest, "company_id", "fiscal_year_name", "line_count", "memo_characters") == [
+        ("", None, 1, 0),
+        ("../up", None, 1, 3),
+        ("north", "FY25", 1, 9),
+        (None, None, 1, 0),
+    ]
+    files = (tmp_path / "export" / "general_ledger").glob("package=*/*.json")
+    lines = [json.loads(file.read_text(encoding="utf-8")) for file in files]
+    assert {line["company_id"]: line["journal_entry_line_memo"] for line in lines} == memos
+
+
+@pytest.mark.parametrize(
+    ("module", "step"),
+    [
+        (tags, "pivot_tags_multi"),
+        (tags, "pivot_tags_single"),
+        (budget, "plans"),
+        (fiscal, "posting_periods"),
+    ],
+)
+def test_the_budget_audit_notices_a_broken_step_of_the_report(
+    spark, clean_books, monkeypatch, module, step
+):
+    intact = getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *arguments: intact(*arguments).where("false"))
+    audits = run_integrity_audits(spark, clean_books, settings=Settings(**BY_TEAM))
+    assert rows(audits.where("NOT passed"), "audit") == [("reconcile_budget",)]
+
+
 def test_clean_books_pass_every_audit(spark, clean_books):
     assert rows(run_integrity_audits(spark, clean_books), "passed") == [(True,)] * 6
 
