@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.keys import quoted
 from tallymill.llm.apportionment import capped_shares, running_quotas
 from tallymill.llm.columns import SPACED_WORD, column, count_below, spare_name, text_of, with_fields
 from tallymill.operators.frames import aggregate
@@ -140,8 +141,9 @@ def _place(
     """Add a working column with each row's ``size``, its ``start`` and its source's plan."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = text_of(text_column)
+    carried = {f"carried_{number}": name for number, name in enumerate(docs.columns)}
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *(column(name).alias(alias) for alias, name in carried.items()),
         F.struct(column(source_column).cast("string").alias("name")).alias("source"),
         F.xxhash64(F.lit(recipe.seed), column(id_column), text).alias("lot"),
         F.regexp_count(text, F.lit(SPACED_WORD)).cast("long").alias("size"),
@@ -160,7 +162,7 @@ def _place(
         .join(earlier, ["source", "stretch"])
         .join(F.broadcast(_plan(stretches, recipe)), "source")
         .selectExpr(
-            "row.*",
+            *(f"{alias} AS {quoted(name)}" for alias, name in carried.items()),
             "struct(size, earlier + through - size AS start, source_size, target, blocks,"
             f" first_block, quotas) AS {mix}",
         )
