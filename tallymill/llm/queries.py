@@ -44,13 +44,16 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of the generic kinds."""
+    """Where each document holds credentials, with counts and a digest of the generic kinds.
+
+    A span is a whole match. In ``value_spans`` an assignment's span leaves out the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(secrets: Column, start: str = "start") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(spans, ",")
 
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
@@ -59,6 +62,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 
