@@ -17,6 +17,13 @@ def is_held_out(ids: Column) -> Column:
     return F.coalesce(F.crc32(ids.cast("string").cast("binary")) % _FOLDS == 0, F.lit(True))
 
 
+def sample_rows(rows: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
+    """Draw up to ``max_rows`` rows by the hash of a unique key. Twice as many are ever sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    likely = rows.where(draw / 2.0**63 * rows.count() < 2 * max_rows)
+    return likely.orderBy(draw, key).limit(max_rows)
+
+
 def sample_per_label(labelled: DataFrame, max_bytes: int, max_labels: int, seed: int) -> DataFrame:
     """Draw up to ``max_bytes`` of distinct ``text`` for each ``label``, evenly from all rows.
 

@@ -23,7 +23,7 @@ from tallymill.llm.ragged import (
     owners_of,
     row_sums,
 )
-from tallymill.llm.sampling import sample_per_label
+from tallymill.llm.sampling import sample_per_label, sample_rows
 from tallymill.operators.frames import aggregate
 
 # A word counts once per passage of this many words, so that near copies do not vote many times.
@@ -81,7 +81,7 @@ def fit_toxicity_model(
     ids = column(id_column).alias("id")
     marks = labels.select(ids, column(label_column).try_cast("int").alias("label"))
     marks = aggregate(marks.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], label="max(label)")
-    drawn = marks.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_labels)
+    drawn = sample_rows(marks, "id", max_labels, seed)
     labelled = docs.select(ids, text_of(text_column).alias("text")).join(F.broadcast(drawn), "id")
     sample = sample_per_label(labelled, bytes_per_class, 2, seed)
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)

@@ -3,7 +3,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.sampling import is_held_out, sample_per_label
+from tallymill.llm.sampling import is_held_out, sample_per_label, sample_rows
 from tests.llm.corpus import SCATTERED, prose, table
 from tests.support.checks import configured, rows
 
@@ -15,6 +15,13 @@ def test_a_fifth_is_held_out_by_the_checksum_of_its_id(spark):
     assert found == {number: zlib.crc32(str(number).encode()) % 5 == 0 for number in found}
 
 
+def test_rows_are_drawn_evenly_up_to_the_bound_and_few_are_all_taken(spark):
+    drawn = [number for (number,) in rows(sample_rows(spark.range(100_000), "id", 400, seed=0))]
+    assert len(drawn) == 400
+    assert 160 < sum(number < 50_000 for number in drawn) < 240
+    assert sample_rows(spark.range(399), "id", 400, seed=0).count() == 399
+
+
 def test_each_label_gets_a_bounded_repeatable_sample_however_skewed(spark):
     texts = [prose(15, seed) for seed in range(900)] + [prose(15, 0)] * 300
     texts += ["rare", prose(9000, 1), None, "unlabelled"]
