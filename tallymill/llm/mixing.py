@@ -23,6 +23,8 @@ from tallymill.session import materialize
 # The plan holds a quota per source and shard and goes to every executor, so it is limited.
 MAX_QUOTAS = 2_000_000
 
+_VOTES_PER_BLOCK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -183,9 +185,10 @@ def _plan(stretches: DataFrame, recipe: Recipe) -> DataFrame:
     caps = [recipe.max_epochs * size for size in sizes]
     targets = capped_shares(Fraction(recipe.budget) * sum(sizes), weights, caps)
     blocks = [-(-size // recipe.block_words) for size in sizes]
-    votes = [target * count / max(size, 1) for target, count, size in zip(targets, blocks, sizes)]
+    epochs = (target / max(size, 1) for target, size in zip(targets, sizes))
+    votes = [round(times * count * _VOTES_PER_BLOCK) for times, count in zip(epochs, blocks)]
     limits = [recipe.max_epochs * count for count in blocks]
-    quotas = running_quotas(votes, round(sum(votes)), limits, recipe.shards)
+    quotas = running_quotas(votes, round(sum(votes) / _VOTES_PER_BLOCK), limits, recipe.shards)
     plan = pa.table(
         {
             "name": pa.array([source.name for source in totals], pa.string()),

@@ -96,3 +96,11 @@ def test_named_weights_leave_other_sources_out_and_repeated_rows_count(spark):
 def test_senseless_recipes_are_refused(choices):
     with pytest.raises(ValueError):
         Recipe(**choices)
+
+
+def test_thousands_of_sources_each_meet_their_target(spark):
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "repeat('word ', 20 + id % 97) AS text", "string(id) AS source"
+    )
+    misses = select_blocks(docs, RECIPE).where("abs(taken - target) > 15 OR taken > 2 * size")
+    assert misses.count() == 0
