@@ -1,6 +1,7 @@
 """The queries and the pipeline on the sample corpus."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 import sentencepiece
@@ -8,8 +9,9 @@ import sentencepiece
 import corpus_pipeline
 from tallymill.definitions import Definitions
 from tallymill.llm import queries
-from tests.llm.corpus import documents, prose, table
-from tests.support.checks import database, in_order, rows
+from tallymill.llm.__main__ import main
+from tests.llm.corpus import SCATTERED, documents, prose, table
+from tests.support.checks import configured, database, in_order, rows
 
 
 @pytest.fixture(scope="module")
@@ -104,11 +106,27 @@ def test_token_counts_equal_the_librarys(spark, folder):
     assert rows(queries.token_counts(spark, folder)) == in_order(expected)
 
 
-def test_sharding_keeps_every_document(spark, folder):
-    sharded = queries.sharded_documents(spark, folder)
+def test_sharding_from_the_command_line_keeps_every_document(spark, folder, tmp_path):
+    main(["sharded_documents", "--source", folder, "--output", str(tmp_path / "out")], spark)
+    sharded = spark.read.parquet(str(tmp_path / "out"))
     assert rows(sharded.drop("shard")) == in_order(ask(folder, "FROM documents"))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_components, queries.boilerplate_removal, queries.source_mix]
+)
+def test_results_survive_the_loss_of_shuffle_output(spark, sample_data, query):
+    """Forgetting all shuffle files of a host is what Spark does when it loses an executor."""
+    folder, environment = str(sample_data / "sf0.001"), spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    with configured(spark, SCATTERED), ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(lambda: rows(query(spark, folder)))
+        for _ in range(12):
+            wait([running], timeout=0.6)
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+    assert running.result() == rows(query(spark, folder))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [prose(128, seed, ("ka", "ur")[seed % 2]) for seed in range(40)]
     item = prose(25, "item")
