@@ -15,8 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from tallymill.llm.ragged import extend_hash
+from tallymill.operators.frames import aggregate
+from tallymill.operators.joins import join_summary
+from tallymill.session import materialize
 
 DISCOUNT = 0.75
 
@@ -36,6 +40,27 @@ def ngrams(history: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield gram.view(np.int64), context.view(np.int64)
 
 
+def discount(counts: DataFrame, top_order: int, min_count: int) -> DataFrame:
+    """Add the pooled count that each n-gram has ``kept``, and what its context has ``freed``.
+
+    ``counts`` has the ``tokens_N`` and ``documents_N`` of each class N per ``gram``, with its
+    ``order``, its ``context`` and the ``shorter`` gram that it backs off to. Below the top order an
+    n-gram counts the different words seen before it. One of the top order that occurs less than
+    ``min_count`` times gives up its whole count and is left out.
+    """
+    counts = materialize(counts, "ngram-counts")
+    continued = aggregate(counts, ["shorter AS gram", "order - 1 AS order"], befores="count(*)")
+    is_rare = f"order = {top_order} AND pooled < {min_count}"
+    grams = (
+        counts.join(continued, ["gram", "order"], "left")
+        .selectExpr("*", "coalesce(befores, tokens_0 + tokens_1) AS pooled")
+        .selectExpr("*", f"if({is_rare}, 0, pooled - {DISCOUNT}D) AS kept")
+    )
+    contexts = aggregate(grams, ["context", "order"], freed="sum(pooled - kept)")
+    kept = grams.where("kept > 0").drop("befores", "pooled")
+    return join_summary(kept, contexts, ["context", "order"], "inner")
+
+
 @dataclass(frozen=True)
 class _Order:
     """Per class: each n-gram's discounted probability and each context's weight for backing off.
@@ -57,16 +82,10 @@ class ModelPair:
 
     @classmethod
     def from_counts(cls, counts: pa.Table, top_order: int) -> "ModelPair":
-        """Smooth the ``tokens_N`` and ``documents_N`` that each class N has of each ``gram``.
-
-        A gram also has its ``order``, its ``context`` and the ``shorter`` gram it backs off to.
-        """
-        tables = [
-            counts.filter(pc.field("order") == order).sort_by("gram")
-            for order in range(1, top_order + 1)
-        ]
+        """Split the n-grams that ``discount`` leaves between the classes, and normalise them."""
         orders: list[_Order] = []
-        for order, table in enumerate(tables, 1):
+        for order in range(1, top_order + 1):
+            table = counts.filter(pc.field("order") == order).sort_by("gram")
             grams = pd.Index(table["gram"].to_numpy())
             tokens, documents = (
                 np.stack([table[f"{name}_0"].to_numpy(), table[f"{name}_1"].to_numpy()], axis=1)
@@ -77,12 +96,7 @@ class ModelPair:
             else:
                 lifts = np.ones(tokens.shape)
             lifts = np.where(_tells_apart(documents)[:, None], _observed_lifts(tokens), lifts)
-
-            pooled = tokens.sum(axis=1)
-            if order < top_order:
-                continued = grams.get_indexer(tables[order]["shorter"].to_numpy())
-                pooled = np.bincount(continued, minlength=len(grams))
-            orders.append(_smooth(grams, table["context"].to_numpy(), pooled, lifts))
+            orders.append(_normalise(grams, table, lifts))
         return cls(tuple(orders))
 
     def log_probabilities(self, history: Sequence[np.ndarray]) -> np.ndarray:
@@ -117,10 +131,11 @@ def _tells_apart(documents: np.ndarray) -> np.ndarray:
     return telling
 
 
-def _smooth(grams: pd.Index, contexts: np.ndarray, pooled: np.ndarray, lifts: np.ndarray) -> _Order:
-    owner, distinct = pd.factorize(contexts)
-    kept = (pooled - DISCOUNT)[:, None] * lifts
-    freed = DISCOUNT * np.bincount(owner)[:, None]
+def _normalise(grams: pd.Index, table: pa.Table, lifts: np.ndarray) -> _Order:
+    contexts = table["context"].to_numpy()
+    distinct, first, owner = np.unique(contexts, return_index=True, return_inverse=True)
+    kept = table["kept"].to_numpy()[:, None] * lifts
+    freed = table["freed"].to_numpy()[first, None]
     totals = np.stack([np.bincount(owner, weights) for weights in kept.T], axis=1) + freed
     return _Order(
         grams,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import column, over_texts, text_of, with_fields
-from tallymill.llm.kneser_ney import ModelPair, ngrams
+from tallymill.llm.kneser_ney import ModelPair, discount, ngrams
 from tallymill.llm.ragged import (
     Words,
     as_lists,
@@ -68,6 +68,7 @@ def fit_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
     order: int = 2,
+    min_count: int = 2,
     max_labels: int = 50_000,
     bytes_per_class: int = 5_000_000,
     seed: int = 0,
@@ -76,7 +77,8 @@ def fit_toxicity_model(
 
     Up to ``max_labels`` ids are drawn, and of their texts up to ``bytes_per_class``. Null ids and
     other labels are ignored, an id labelled both ways is toxic, and repeated texts count once.
-    Without examples of both classes, every text gets the same score.
+    Longest n-grams seen less than ``min_count`` times back off entirely. Without examples of both
+    classes, every text gets the same score.
     """
     ids = column(id_column).alias("id")
     marks = labels.select(ids, column(label_column).try_cast("int").alias("label"))
@@ -86,7 +88,8 @@ def fit_toxicity_model(
     sample = sample_per_label(labelled, bytes_per_class, 2, seed)
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
-    model = ToxicityModel(ModelPair.from_counts(count_ngrams(sample, order).toArrow(), order))
+    counts = discount(count_ngrams(sample, order), order, min_count)
+    model = ToxicityModel(ModelPair.from_counts(counts.toArrow(), order))
     scored = score_toxicity(sample, model).select("log_ratio", "label", "label_rows").toArrow()
     slope, intercept = _calibrate(scored.sort_by([(n, "ascending") for n in scored.column_names]))
     return replace(model, slope=slope, intercept=intercept)

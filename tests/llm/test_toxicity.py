@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm.kneser_ney import DISCOUNT, ModelPair
+from tallymill.llm.kneser_ney import DISCOUNT, ModelPair, discount
 from tallymill.llm.ragged import lexical_words
 from tallymill.llm.toxicity import count_ngrams, fit_toxicity_model, score_toxicity, word_history
 from tests.llm.corpus import by_id, documents, invented_words, prose, table
@@ -67,10 +67,11 @@ def test_both_models_are_distributions_over_the_next_word(model):
         assert odds.sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
 
-def test_without_telling_words_both_models_are_textbook_kneser_ney(spark):
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_without_telling_words_both_models_are_textbook_kneser_ney(spark, min_count):
     texts = ["a b c a b d a b", "b c a c c d"]
     sample = documents(spark, texts).selectExpr("doc_id AS label", "doc_id AS draw", "text")
-    pair = ModelPair.from_counts(count_ngrams(sample, 3).toArrow(), 3)
+    pair = ModelPair.from_counts(discount(count_ngrams(sample, 3), 3, min_count).toArrow(), 3)
 
     def trigrams(sentence):
         words = ["^", "^", *sentence.split()]
@@ -80,13 +81,16 @@ def test_without_telling_words_both_models_are_textbook_kneser_ney(spark):
     for order in (2, 1):
         counts[order] = Counter(gram[1:] for gram in counts[order + 1])
 
+    def kept(gram):
+        count = counts[len(gram)][gram]
+        return count - DISCOUNT if count >= (min_count if len(gram) == 3 else 1) else 0
+
     def probability(gram):
         if not gram:
             return 1 / (len(counts[1]) + 1)
-        rivals = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        lower = probability(gram[1:])
-        own = max(counts[len(gram)][gram] - DISCOUNT, 0)
-        return (own + DISCOUNT * len(rivals) * lower) / sum(rivals) if rivals else lower
+        rivals = {other: n for other, n in counts[len(gram)].items() if other[:-1] == gram[:-1]}
+        lower, total = probability(gram[1:]), sum(rivals.values())
+        return (kept(gram) + (total - sum(map(kept, rivals))) * lower) / total if total else lower
 
     asked = "a b c c new a b d"
     found = np.exp(pair.log_probabilities(word_history(lexical_words(pa.array([asked])), 3)))
