@@ -31,10 +31,9 @@ def sample_per_label(labelled: DataFrame, max_bytes: int, max_labels: int, seed:
     for. Rows without label or text are left out. More than ``max_labels`` labels are an error.
     """
     width = max(max_bytes // _PIECES_PER_ALLOWANCE, 1)
+    cut = f"regexp_extract_all(text, '(?s).{{1,{width}}}+', 0)"
     pieces = labelled.where("label IS NOT NULL AND text <> ''").selectExpr(
-        "label",
-        f"explode(transform(sequence(1, length(text), {width}), at -> substr(text, at, {width})))"
-        " AS text",
+        "label", f"explode(if(octet_length(text) > {width}, {cut}, array(text))) AS text"
     )
     totals, labels = materialize_and_count(
         aggregate(pieces, ["label"], label_rows="count(*)", label_bytes="sum(octet_length(text))"),
