@@ -56,10 +56,9 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     """A separate session with another's settings and some changes, which that one never sees."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **changes}.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in changes.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -85,8 +85,10 @@ class Folder:
         location = file_system.makeQualified(path).toString()
         if self.format not in _TEXT_OPTIONS:
             return f"{self.format}.{quoted(location)}"
-        spark.sql(f"DROP TABLE IF EXISTS {spare_name}")
-        spark.catalog.createTable(spare_name, location, self.format, schema, **self._options)
+        catalog = spark.catalog
+        if catalog.tableExists(spare_name) and catalog.getTable(spare_name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {spare_name}")
+        catalog.createTable(spare_name, location, self.format, schema, **self._options)
         return spare_name
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
