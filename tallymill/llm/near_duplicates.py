@@ -32,6 +32,9 @@ _ESTIMATE_MARGIN = 6
 # Up to this many 8-byte keys are broadcast to pick rows from the corpus. More are shuffled.
 _MAX_BROADCAST_KEYS = 1_000_000
 
+_FIRST_CELL_SIZE = 8
+_CELL_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -162,9 +165,18 @@ def _connect(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     spokes = prefixes.where(f"node <> hub.node AND {_fits('hub')}")
     more, _ = confirm(_apart(spokes.selectExpr("node", "hub.node AS other").distinct(), known))
     components = _components(stack([links, more]))
-    rest, count = confirm(_pairs_across(prefixes, components))
-    settled = components.selectExpr("node", "component AS other")
-    return _components(stack([settled, rest])) if count else components
+
+    # Outsiders first meet a bounded share of their rivals, which is enough to merge a family that
+    # has no typical member. The share grows until a pass has left no pair out.
+    outsiders_per_cell, left_out = _FIRST_CELL_SIZE, True
+    while left_out:
+        pairs, left_out = _pairs_across(prefixes, components, outsiders_per_cell)
+        more, count = confirm(pairs)
+        if count:
+            settled = components.selectExpr("node", "component AS other")
+            components = _components(stack([settled, more]))
+        outsiders_per_cell *= _CELL_GROWTH
+    return components
 
 
 def _confirm(
@@ -197,12 +209,12 @@ def _linked(width: int, threshold: Fraction, left_column: str, right_column: str
         return set(zip(*(words[place:] for place in range(min(width, len(words))))))
 
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = []
+        linked = []
         for one, other in zip(left, right):
             one, other = shingles(one.as_py()), shingles(other.as_py())
             shared = len(one & other)
-            verdicts.append(shared >= threshold * (len(one) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+            linked.append(shared >= threshold * (len(one) + len(other) - shared))
+        return pa.array(linked, pa.bool_())
 
     as_bytes = (F.col(name).cast("binary") for name in (left_column, right_column))
     return F.arrow_udf(verify, "boolean")(*as_bytes)
@@ -245,18 +257,38 @@ def _fits(partner: str) -> str:
     return f"size <= {partner}.reach AND {partner}.size <= reach"
 
 
-def _pairs_across(prefixes: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs still open: they pass both filters, and no chain of links joins them yet."""
-    placed = _with_component(prefixes.where("node <> hub.node"), components)
+def _pairs_across(
+    prefixes: DataFrame, components: DataFrame, outsiders_per_cell: int
+) -> tuple[DataFrame, bool]:
+    """Pairs that pass both filters and that no links join yet, and whether any were left out.
+
+    An outsider is not in the component of its shingle's hub. The holders of a shingle with many
+    outsiders are dealt into cells, and pair within their cell only.
+    """
     homes = components.selectExpr("node AS hub", "component AS home")
-    placed = placed.withColumn("hub", F.col("hub.node"))
-    outsiders = placed.join(homes, "hub", "left").where("component <> coalesce(home, hub)")
-    partners = placed.selectExpr("shingle", "struct(node, component, size, reach) AS partner")
-    return (
-        outsiders.join(partners, "shingle")
+    placed = (
+        _with_component(prefixes.where("node <> hub.node"), components)
+        .withColumn("hub", F.col("hub.node"))
+        .join(homes, "hub", "left")
+        .withColumn("is_outsider", F.expr("component <> coalesce(home, hub)"))
+    )
+    contested = aggregate(
+        placed.where("is_outsider"), ["shingle"], cells=f"ceil(count(*) / {outsiders_per_cell})"
+    )
+    dealt = join_summary(placed, contested, ["shingle"], "inner").withColumn(
+        "cell", F.expr("pmod(xxhash64(shingle, node), cells)")
+    )
+    dealt, split = materialize_and_count(dealt, "contested-prefixes", "cells > 1")
+    partners = dealt.selectExpr(
+        "shingle", "cell", "struct(node, component, size, reach) AS partner"
+    )
+    pairs = (
+        dealt.where("is_outsider")
+        .join(partners, ["shingle", "cell"])
         .where(f"component <> partner.component AND {_fits('partner')}")
         .selectExpr("greatest(node, partner.node) AS node", "least(node, partner.node) AS other")
     )
+    return pairs, split > 0
 
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:

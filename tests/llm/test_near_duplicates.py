@@ -70,22 +70,51 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     assert found_groups(spark, texts, CLOSE) == [(100, 0), (85, 0), (100, 2), (84, 3)]
 
 
-def test_large_families_take_linear_work(spark, monkeypatch):
-    base = invented_words(150, "base")
-    near = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 :]]) for n in range(700)]
-    sharing = [f"{prose(80, 'passage')} {prose(25, n)}" for n in range(700)]
-    compared, confirm = [], near_duplicates._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass has compared."""
+    counts, confirm = [], near_duplicates._confirm
 
     def counting(suspects, similarity, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirm(suspects, similarity, pairs)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def with_word(words, place, word):
+    return " ".join([*words[:place], word, *words[place + 1 :]])
+
+
+def test_large_families_take_linear_work(spark, compared):
+    base = invented_words(150, "base")
+    near = [with_word(base, n % 150, f"edit{n}") for n in range(700)]
+    sharing = [f"{prose(80, 'passage')} {prose(25, n)}" for n in range(700)]
     groups = [group for _, group in found_groups(spark, near + sharing + [near[3]] * 700, CLOSE)]
     assert groups == [0] * 700 + list(range(700, 1400)) + [0] * 700
     assert sum(compared) < 10 * 1400
 
 
+def test_a_large_family_that_only_chains_hold_together_is_not_compared_in_full(spark, compared):
+    """Two of these texts are linked only if their edits are at the same or adjacent places."""
+    base = [f"word{place}" for place in range(60)]
+    texts = [with_word(base, 2 + n % 56, f"edit{n}") for n in range(2000)]
+    assert {group for _, group in found_groups(spark, texts, CLOSE)} == {0}
+    assert sum(compared) < 25 * 2000
+
+
+def test_rare_links_in_a_crowd_of_near_misses_are_all_found(spark):
+    base = [f"word{place}" for place in range(120)]
+    texts = []
+    for number in range(120):
+        first, second = random.Random(number).sample(range(2, 118), 2)
+        texts.append(with_word(with_word(base, first, f"a{number}").split(), second, f"b{number}"))
+    expected = by_all_pairs(texts, Similarity(3, 0.86))
+    assert 20 < len({group for _, group in expected}) < 120
+    assert found_groups(spark, texts, Similarity(3, 0.86)) == expected
+
+
 def test_dropping_keeps_one_row_per_group_whatever_the_ids(spark):
     long, other = prose(200, 1), prose(200, 2)
     texts = [long, long + " more", long, other, other, prose(50, 3), "", "", None]
