@@ -200,7 +200,8 @@ class _Maker:
                 entry = f"standing-{amount}-{month}"
                 day = date(2025, month, self.pick([1, 15, 28]))
                 header = {"journal_entry_status": "POSTED", "accounting_date": day}
-                self.add("journal_entry", id=entry, **header)
+                lease = {"company_id": COMPANIES[0], "external_reference_id": f"lease-{amount}"}
+                self.add("journal_entry", id=entry, **header, **(lease if amount % 2 else {}))
                 self.journal_line(entry, 0, SYNC_BASES[0], "61", None, amount)
 
     def header(self, neighbours):
