@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.keys import quoted
 from tallymill.llm.ragged import bounded_slices
@@ -23,9 +24,15 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
-def row_key(id_column: str, text_column: str) -> Column:
-    """A join key for documents that holds even where ids are null or used for several texts."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("text"))
+def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """A join key for documents that holds even where ids are null or used for several texts.
+
+    Its fields are nullable, as they are once stored. Otherwise a join with stored keys would cast
+    it, and shuffle again rows that are already partitioned by it.
+    """
+    id_type = docs.select(column(id_column)).schema[0].dataType
+    key = F.struct(column(id_column), F.xxhash64(text_of(text_column)))
+    return key.cast(StructType().add("id", id_type).add("text", "long"))
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:

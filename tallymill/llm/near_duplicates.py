@@ -89,7 +89,7 @@ def drop_near_duplicates(
     kept = _group(docs, similarity, id_column, text_column).where("kept")
     others = (column(name).cast("string") for name in docs.columns if name != text_column)
     return (
-        docs.withColumn(key, row_key(id_column, text_column))
+        docs.withColumn(key, row_key(docs, id_column, text_column))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*others))))
         .where(F.col(copy) == 1)
         .join(kept.select(F.col("document").alias(key)), key, "left_semi")
@@ -99,7 +99,7 @@ def drop_near_duplicates(
 
 def _group(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     texts = docs.select(
-        row_key(id_column, text_column).alias("document"), text_of(text_column).alias("text")
+        row_key(docs, id_column, text_column).alias("document"), text_of(text_column).alias("text")
     )
     sketches = _sketch(texts, similarity)
     filled = sketches.where("n_shingles > 0")

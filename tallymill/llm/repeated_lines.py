@@ -28,7 +28,7 @@ def drop_repeated_lines(
     Only hashes are shuffled to count lines. Counts combine before the shuffle, and the join back
     to a very common line is split. Texts cross one shuffle, to meet their list of positions.
     """
-    document = row_key(id_column, text_column)
+    document = row_key(docs, id_column, text_column)
     lines = F.split(text_of(text_column), "\n")
     hashed = materialize(
         docs.select(document.alias("document"), lines.alias("lines"))
