@@ -182,6 +182,8 @@ def _plan(stretches: DataFrame, recipe: Recipe) -> DataFrame:
 
     sizes = [source.words for source in totals]
     weights = [recipe.weight(source.name, place) for place, source in enumerate(totals)]
+    if totals and not any(weights):
+        raise ValueError(f"the recipe gives no weight to any source, such as {totals[0].name!r}")
     caps = [recipe.max_epochs * size for size in sizes]
     targets = capped_shares(Fraction(recipe.budget) * sum(sizes), weights, caps)
     blocks = [-(-size // recipe.block_words) for size in sizes]

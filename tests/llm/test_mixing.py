@@ -88,6 +88,8 @@ def test_named_weights_leave_other_sources_out_and_repeated_rows_count(spark):
     selected = select_blocks(docs, Recipe({"kept": 1}, budget=0.5, block_words=1))
     totals = selected.groupBy("source", "source_size").sum("taken")
     assert rows(totals) == [("kept", 40, 22), ("other", 4, 0)]
+    with pytest.raises(ValueError, match="no weight to any source"):
+        select_blocks(docs, Recipe({"misspelt": 1}))
 
 
 @pytest.mark.parametrize(
