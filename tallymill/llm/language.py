@@ -199,13 +199,14 @@ def _train(
     weight_squares, move_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     for _ in range(steps):
         drawn = _spliced_chains(len(labels), random)
-        ids, truth = words.ids[drawn.ravel()], labels[drawn]
+        (ids, word), truth = np.unique(words.ids[drawn], return_inverse=True), labels[drawn]
         sizes = all_offsets[ids + 1] - all_offsets[ids]
         features = all_features[spans(all_offsets[ids], sizes)]
-        potentials = model.potentials(features, offsets_of(sizes)).reshape(*drawn.shape, count)
+        potentials = model.potentials(features, offsets_of(sizes))[word]
         odds, moved = chains.expected_counts(potentials.swapaxes(1, 2), np.exp(model.transitions))
 
-        surprise = (np.eye(count)[truth] - odds.swapaxes(1, 2)).reshape(-1, count)
+        surprise = np.zeros((len(ids), count))
+        np.add.at(surprise, word, np.eye(count)[truth] - odds.swapaxes(1, 2))
         used, slots = np.unique(features, return_inverse=True)
         slope = np.stack(
             [np.bincount(slots, np.repeat(part, sizes)) for part in surprise.T], axis=1

@@ -56,8 +56,10 @@ def tangled_families():
 
 
 @pytest.mark.parametrize("similarity", [CLOSE, Similarity()])
-def test_groups_equal_those_from_comparing_all_pairs(spark, similarity):
+def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, similarity):
     texts = tangled_families()
+    if similarity is CLOSE:
+        monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_KEYS", 0)
     with configured(spark, SCATTERED if similarity is CLOSE else {}):
         assert found_groups(spark, texts, similarity) == by_all_pairs(texts, similarity)
 

@@ -112,6 +112,13 @@ def test_an_empty_table_gives_an_empty_result(plain, name):
     assert set(result.columns) > set(plain.columns)
 
 
+@pytest.mark.parametrize("name", ADDING)
+def test_a_text_that_is_one_huge_word_is_handled(spark, name):
+    texts = ["x" * 300_000, "😀a" * 20_000]
+    docs = table(spark, doc_id=[0, 1], text=texts, lang=["ka", "ur"], source=["web", None])
+    assert len(ADDING[name](docs).drop("text").collect()) == 2
+
+
 def test_near_duplicate_groups_give_one_row_per_odd_row(cluttered):
     groups = near_duplicates.near_duplicate_groups(cluttered)
     assert rows(
