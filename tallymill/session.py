@@ -17,13 +17,15 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-ADAPTIVE_SETTINGS = {
+JOB_SETTINGS = {
     # Split a join's hot partitions even where a later grouping then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share keys compress well, so a partition holds more work than its bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Skip a join's sorts when every partition of one side has been measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ten thousand long texts would otherwise go to Python in one batch, outside Spark's accounting.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SESSION_SETTINGS = {
@@ -47,8 +49,8 @@ def get_session(master: str | None = None, config: Mapping[str, str] | None = No
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the adaptive settings that the jobs rely on, unless the session has its own."""
-    for name, value in ADAPTIVE_SETTINGS.items():
+    """Apply the settings that the jobs rely on, unless the session has its own."""
+    for name, value in JOB_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
