@@ -5,7 +5,9 @@ would earn. A query holding such a run is therefore always answered with the ite
 their weight as a share of that threshold, so that one bound, 1, holds for all items.
 
 Blocks are ranges of item numbers and so line up across posting lists. The blocks whose maxima can
-reach the bound are found first, and cursors then pivot through those blocks only.
+reach the bound are found first, and cursors then pivot through those blocks only. An item's
+commonest terms are granted rather than looked up in that first step, so the long posting lists are
+never read through.
 """
 
 from dataclasses import dataclass
@@ -21,19 +23,31 @@ _BLOCK_ITEMS = 4
 # Just under 1, so that a run which earns exactly the threshold is not lost to rounding.
 _BOUND = 1 - 1e-9
 
-# A query's weakest terms, up to this share of the bound, never open a block themselves.
-_TRAILING_SHARE = 0.25
+# An item's commonest terms, up to this share of the bound, never open its block themselves.
+_TRAILING_SHARE = 0.5
 
 # Queries are searched in groups that have about this many pairs of query and block.
 _CELLS_PER_GROUP = 100_000
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 needs to know of all items, of which an index may hold only some.
+
+    ``holders`` counts, for each term of the index, the items that have it.
+    """
+
+    items: int
+    mean_length: float
+    holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bm25Index:
-    """Postings sorted by term and item, with their maxima per block and per term.
+    """Postings sorted by term and item, with their maxima per block.
 
     A posting's key is ``term * stride + item``, and a block's key is that divided by the block
-    size.
+    size. The openings list, term by term, the blocks in which it has postings that do not trail.
     """
 
     stride: int
@@ -43,11 +57,14 @@ class Bm25Index:
     block_keys: np.ndarray
     block_starts: np.ndarray
     block_maxima: np.ndarray
-    term_blocks: np.ndarray
-    term_maxima: np.ndarray
+    term_openings: np.ndarray
+    opening_blocks: np.ndarray
+    opening_maxima: np.ndarray
 
     @classmethod
-    def build(cls, terms: np.ndarray, offsets: np.ndarray, run_words: int) -> "Bm25Index":
+    def build(
+        cls, terms: np.ndarray, offsets: np.ndarray, run_words: int, collection: Collection
+    ) -> "Bm25Index":
         """Index non-empty items, given as a ragged array of terms numbered without gaps."""
         lengths = np.diff(offsets)
         stride = -(-len(lengths) // _BLOCK_ITEMS) * _BLOCK_ITEMS
@@ -57,16 +74,17 @@ class Bm25Index:
             return_counts=True,
         )
         term, item = np.divmod(keys, stride)
-        holders = np.bincount(term)[term]
-        rarity = np.log(1 + (len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths[item] / lengths.mean())
+        holders = collection.holders[term]
+        rarity = np.log(1 + (collection.items - holders + 0.5) / (holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths[item] / collection.mean_length)
         weights = rarity * counts * (_K1 + 1) / (counts + damping)
         thresholds = _weakest_runs(postings, weights, offsets, run_words)
         weights /= thresholds[item]
 
         block_keys, starts = np.unique(keys // _BLOCK_ITEMS, return_index=True)
-        block_maxima = np.maximum.reduceat(weights, starts)
-        term_blocks = offsets_of(np.bincount(term[starts]))
+        leads = ~_trailing(item, holders, weights)
+        opening_keys, openings = np.unique(keys[leads] // _BLOCK_ITEMS, return_index=True)
+        opening_terms, opening_blocks = np.divmod(opening_keys, stride // _BLOCK_ITEMS)
         return cls(
             stride,
             thresholds,
@@ -74,9 +92,10 @@ class Bm25Index:
             np.append(weights, 0),
             block_keys,
             np.append(starts, len(keys)),
-            block_maxima,
-            term_blocks,
-            np.maximum.reduceat(block_maxima, term_blocks[:-1]),
+            np.maximum.reduceat(weights, starts),
+            offsets_of(np.bincount(opening_terms, minlength=term[-1] + 1)),
+            opening_blocks,
+            np.maximum.reduceat(weights[leads], openings),
         )
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,21 +114,14 @@ class Bm25Index:
         return query, item, share * self.thresholds[item]
 
     def _live_blocks(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query and block in which the maxima of the query's terms reach the bound."""
-        bounds = np.where(queries >= 0, self.term_maxima[queries], 0)
-        order = np.argsort(bounds, axis=1)
-        queries = np.take_along_axis(queries, order, axis=1)
-        reached = np.cumsum(np.take_along_axis(bounds, order, axis=1), axis=1)
-        trailing = reached <= _TRAILING_SHARE
-        query, place = np.nonzero(~trailing & (reached[:, -1:] >= _BOUND))
-
+        """The pairs of query and block that could reach the bound, given the trailing terms."""
+        query, place = np.nonzero(queries >= 0)
         terms, blocks = queries[query, place], self.stride // _BLOCK_ITEMS
-        counts = self.term_blocks[terms + 1] - self.term_blocks[terms]
-        entries = spans(self.term_blocks[terms], counts)
-        cells = np.repeat((query - terms) * blocks, counts) + self.block_keys[entries]
-        sums = np.bincount(cells, self.block_maxima[entries], len(queries) * blocks)
-        needed = _BOUND - (reached * trailing).max(axis=1, keepdims=True)
-        return np.nonzero(sums.reshape(-1, blocks) >= needed)
+        counts = self.term_openings[terms + 1] - self.term_openings[terms]
+        entries = spans(self.term_openings[terms], counts)
+        cells = np.repeat(query * blocks, counts) + self.opening_blocks[entries]
+        sums = np.bincount(cells, self.opening_maxima[entries])
+        return np.divmod(np.flatnonzero(sums >= _BOUND - _TRAILING_SHARE), blocks)
 
     def _pivot_through(
         self, query: np.ndarray, terms: np.ndarray, block: np.ndarray
@@ -144,6 +156,16 @@ class Bm25Index:
         return found
 
 
+def _trailing(item: np.ndarray, holders: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which postings are the commonest of their item, and together within the trailing share."""
+    order = np.lexsort((-holders, item))
+    through = np.cumsum(weights[order])
+    before = np.append(0, through)[offsets_of(np.bincount(item))]
+    trailing = np.empty(len(order), bool)
+    trailing[order] = through - before[item[order]] < _TRAILING_SHARE
+    return trailing
+
+
 def _weakest_runs(
     postings: np.ndarray, weights: np.ndarray, offsets: np.ndarray, run_words: int
 ) -> np.ndarray:

@@ -11,13 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bm25 import Bm25Index
+from tallymill.llm.bm25 import Bm25Index, Collection
 from tallymill.llm.columns import column, over_texts, spare_name, text_of
 from tallymill.llm.ragged import Words, as_lists, as_structs, lexical_words, offsets_of, owners_of
-from tallymill.operators.frames import aggregate
+from tallymill.operators.frames import aggregate, stack
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.session import materialize
 
 _EVIDENCE = "bm25: double, question_overlap: double, answer_overlap: double, shares_run: boolean"
@@ -72,18 +73,28 @@ def find_leaks(
     sorted by item. Repeated items count once, items with equal texts are all listed, and a null id
     is listed as null. A null or empty text has no leak, nor has any text if there are no items.
 
-    Documents are not shuffled. An index holds ``max_index_bytes`` of items, plus at most one item,
-    and goes to every task. More items make several indexes, each with a pass over the documents.
+    An index holds ``max_index_bytes`` of items, plus at most one item, and goes to every task, so
+    documents are not shuffled. More items make further indexes. Each of these reads the texts once
+    more and stores only its leaks, which are joined back by broadcast as long as they are few.
+    Words are weighed by their rarity among all items, so the split does not affect the result.
     """
     items = items.select("item_id", *(text_of(name).alias(name) for name in ("question", "answer")))
     returns = f"array<struct<item_id: {items.schema[0].dataType.simpleString()}, {_EVIDENCE}>>"
-    found = spare_name(docs, "leaks")
-    docs = docs.withColumn(found, F.array().cast(returns))
-    for number, index in enumerate(_indexes(items.distinct(), rule, max_index_bytes)):
-        docs = materialize(docs, "leaks-so-far") if number else docs
-        leaks = over_texts(index.leaks, returns, text_of(text_column))
-        docs = docs.withColumn(found, F.concat(found, leaks))
-    return docs.withColumn(result_column, F.sort_array(found)).drop(found)
+    text, none = text_of(text_column), F.array().cast(returns)
+    indexes = _indexes(items.distinct(), rule, max_index_bytes)
+    searches = (over_texts(index.leaks, returns, text) for index in indexes)
+    found, digest, further = (spare_name(docs, stem) for stem in ("leaks", "digest", "further"))
+
+    checked = docs.withColumn(found, next(searches, none))
+    if stored := [_store_leaks(docs, text, search) for search in searches]:
+        merged = aggregate(stack(stored), ["digest"], leaks="flatten(collect_list(leaks))")
+        merged = materialize(merged.toDF(digest, further), "further-leaks")
+        checked = (
+            checked.join(broadcast_if_small(merged), F.sha2(text, 256) == F.col(digest), "left")
+            .withColumn(found, F.concat(found, F.coalesce(further, none)))
+            .drop(digest, further)
+        )
+    return checked.withColumn(result_column, F.sort_array(found)).drop(found)
 
 
 def drop_contaminated(
@@ -95,25 +106,46 @@ def drop_contaminated(
     return checked.where(F.size(leaks) == 0).drop(leaks)
 
 
+def _store_leaks(docs: DataFrame, text: Column, search: Column) -> DataFrame:
+    """The ``leaks`` of each distinct text in which one index finds any, by its ``digest``."""
+    leaky = docs.select(text.alias("text"), search.alias("leaks")).where("size(leaks) > 0")
+    digested = leaky.selectExpr("sha2(text, 256) AS digest", "leaks")
+    return materialize(digested.dropDuplicates(["digest"]), "index-leaks")
+
+
 def _indexes(items: DataFrame, rule: LeakRule, max_bytes: int) -> Iterator["_ItemIndex"]:
     """Deal the items by hash into ever more parts until each is measured to fit an index."""
+    words = over_texts(_word_lists, "array<string>", F.concat_ws(" ", "question", "answer"))
+    worded = items.withColumn("words", words).where(F.size("words") >= rule.phrase_words)
+    worded = materialize(worded, "test-items")
+    count, mean_length = worded.selectExpr("count(*)", "avg(size(words))").first()
+
     size = "octet_length(question) + octet_length(answer) + 8"
     parts = 1
     while True:
-        dealt = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), parts))
+        dealt = worded.withColumn("part", F.pmod(F.xxhash64(*items.columns), parts))
         sizes = aggregate(dealt, ["part"], beside_largest=f"sum({size}) - max({size})")
         if sizes.where(F.col("beside_largest") > max_bytes).isEmpty():
             break
         parts *= 2
+    held = dealt.selectExpr("part", "explode(array_distinct(words)) AS word")
+    holders = aggregate(held, ["word"], holders="count(*)", parts="collect_set(part)")
+    holders = materialize(holders.selectExpr("word", "holders", "explode(parts) AS part"), "terms")
+
     for part in range(parts):
-        table = dealt.where(F.col("part") == part).toArrow()
-        table = table.sort_by([(name, "ascending") for name in items.columns])
-        lengths = np.diff(_part_words(table).offsets[::2])
-        table = table.filter(pa.array(lengths >= rule.phrase_words))
+        table = dealt.where(F.col("part") == part).select(items.columns).toArrow()
         if len(table):
-            words = _part_words(table)
-            index = Bm25Index.build(words.ids, words.offsets[::2], rule.run_words)
-            yield _ItemIndex(table["item_id"].combine_chunks(), words, index, rule)
+            table = table.sort_by([(name, "ascending") for name in items.columns])
+            own, counted = _part_words(table), holders.where(F.col("part") == part).toArrow()
+            by_term = counted["holders"].take(pc.index_in(own.distinct, counted["word"]))
+            collection = Collection(count, mean_length, by_term.to_numpy())
+            index = Bm25Index.build(own.ids, own.offsets[::2], rule.run_words, collection)
+            yield _ItemIndex(table["item_id"].combine_chunks(), own, index, rule)
+
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    words = lexical_words(texts)
+    return as_lists(words.distinct.take(words.ids), words.offsets)
 
 
 def _part_words(items: pa.Table) -> Words:

@@ -4,11 +4,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallymill.llm.bm25 import Bm25Index
+from tallymill.llm.bm25 import Bm25Index, Collection
 from tallymill.llm.decontamination import drop_contaminated, find_leaks, split_answers
 from tallymill.llm.ragged import offsets_of
-from tests.llm.corpus import by_id, documents, invented_words, prose, table
-from tests.support.checks import rows
+from tallymill.operators.joins import BROADCAST_SETTING
+from tests.llm.corpus import SCATTERED, by_id, documents, invented_words, prose, table
+from tests.support.checks import configured, rows
 
 QUESTIONS = [invented_words(20 + number % 25, f"question {number}") for number in range(60)]
 ANSWERS = [invented_words(number % 7, f"answer {number}", "el") for number in range(60)]
@@ -25,6 +26,13 @@ def leaked(spark, texts, items, **options):
     return [[leak.item_id for leak in leaks] for leaks in found]
 
 
+def index_of(bags, run_words):
+    lengths = list(map(len, bags))
+    holders = np.bincount([term for bag in bags for term in set(bag)])
+    collection = Collection(len(bags), np.mean(lengths), holders)
+    return Bm25Index.build(np.concatenate(bags), offsets_of(lengths), run_words, collection)
+
+
 def test_wand_returns_exactly_what_scoring_every_item_would():
     draw = np.random.default_rng(0)
     lengths = draw.integers(2, 30, size=70)
@@ -47,7 +55,7 @@ def test_wand_returns_exactly_what_scoring_every_item_would():
         for number, query in enumerate(queries.tolist()):
             if (score := bm25(query, bag)) >= threshold * (1 - 1e-9):
                 expected[number, item] = score
-    query, item, score = Bm25Index.build(terms, offsets_of(lengths), 5).search(queries)
+    query, item, score = index_of(bags, 5).search(queries)
     assert 100 < len(expected) == len(query) < 400 * 70 / 2
     assert dict(zip(zip(query.tolist(), item.tolist()), score)) == pytest.approx(expected)
 
@@ -64,6 +72,34 @@ def test_thirteen_words_are_found_at_any_offset_and_twelve_are_not(spark, items,
     assert found == [[item] for item in range(60)] + [[]] * len(longer)
 
 
+def test_a_term_that_every_item_holds_opens_no_block_and_still_adds_to_the_score():
+    bags = [[0, *range(1 + 9 * item, 10 + 9 * item)] for item in range(200)]
+    index = index_of(bags, 5)
+    assert index.term_openings[1] == 0
+    query, item, score = index.search(np.array([bags[7], [-1, *bags[7][1:]]]))
+    assert (query.tolist(), item.tolist()) == ([0, 1], [7, 7])
+    assert score[0] > score[1]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_several_indexes_find_what_one_does_without_a_copy_of_the_corpus(
+    spark, items, tmp_path, broadcast_bytes
+):
+    everything = " ".join(" ".join(question) for question in QUESTIONS)
+    texts = [everything, everything, everything, " ".join(QUESTIONS[9]), prose(99, 0), "", None]
+    ids, folder = [1, 1, None, 2, 2, 3, 4], str(tmp_path / "corpus")
+    documents(spark, texts, doc_id=ids, _digest=["x"] * 7).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    exact = ("item_id", "question_overlap", "answer_overlap", "shares_run")
+    compared = [*docs.columns, *(f"leaks.{name}" for name in exact)]
+    compared.append("transform(leaks.bm25, score -> round(score, 8))")
+    with configured(spark, SCATTERED | {BROADCAST_SETTING: broadcast_bytes}):
+        several = find_leaks(docs, items, max_index_bytes=5_000)
+        assert rows(several, "size(leaks)") == [(0,)] * 3 + [(1,)] + [(60,)] * 3
+        assert rows(several, *compared) == rows(find_leaks(docs, items), *compared)
+    assert set(docs.inputFiles()) <= set(several.inputFiles())
+
+
 def test_an_edited_question_has_leaked_only_together_with_its_answer(spark, items):
     edited = " ".join("xx" if place % 9 == 8 else word for place, word in enumerate(QUESTIONS[16]))
     texts = [f"{edited} so: {' '.join(ANSWERS[16])}", f"{edited} so: no idea"]
