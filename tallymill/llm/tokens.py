@@ -1,67 +1,60 @@
-"""Counting the tokens of a SentencePiece BPE vocabulary by merging whole batches at once.
+"""Counting the tokens of SentencePiece and byte-level BPE vocabularies.
 
-Texts are cut wherever no piece of the vocabulary could reach across. The distinct pre-tokens of a
-batch form one ragged array of symbols. In each step every sequence merges its lowest-ranked pair,
-and when none is left to merge, the symbols that survive are its tokens.
+Texts are cut into pre-tokens, which no token reaches across. Only the distinct ones of a batch are
+merged, all at once.
 """
 
-import heapq
+import json
 from dataclasses import dataclass
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from tallymill.llm.columns import over_texts, text_of
-from tallymill.llm.ragged import code_points, offsets_of, row_sums, utf8_bytes
+from tallymill.llm.merging import NO_SYMBOL, Merges, look_up, pair_keys
+from tallymill.llm.ragged import code_points, row_sums, utf8_bytes
 
 _SPACE_PIECE = "\N{LOWER ONE EIGHTH BLOCK}"
-_NO_SYMBOL = -1
-_NO_RANK = 2**31 - 1
 
 # The first code points that take two, three and four bytes of UTF-8.
 _WIDER_FROM = (0x80, 0x800, 0x10000)
 
-# A step passes over all of a sequence for one merge, so a very long one would take quadratic time.
-_LONGEST_IN_STEP = 512
+# The pre-tokens of byte-level BPE: contractions, letters, digits, other signs and white space.
+_PRE_TOKEN = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+
+# The bytes that stand for themselves in a byte-level file. The others take code points from 256.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Texts on which a model shows whether it rewrites characters or spaces, or is no plain BPE.
 _PROBES = ("  Two  spaces ", "ﬁ①é\t\n\x00\U0010fffd", "<s>internationalisations 1984</s>")
 
 
 def count_tokens(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens``, exactly as SentencePiece would encode the text without begin and end marks.
+    """Add ``n_tokens``, as the file's own library would encode the text, without added marks.
 
-    A null or empty text has none. Strings such as ``<s>`` are ordinary text, and of equally ranked
-    pairs the leftmost merges first. Rows are counted independently and without a shuffle. The model
-    file is read once, by the calling process.
+    A ``.json`` file is read as :class:`ByteVocabulary` and any other as :class:`Vocabulary`, once,
+    by the calling process. A null or empty text has no tokens, and of equally ranked pairs the
+    leftmost merges first. Rows are counted independently and without a shuffle.
     """
-    vocabulary = Vocabulary.load(model_file)
+    vocabulary = (ByteVocabulary if model_file.endswith(".json") else Vocabulary).load(model_file)
     return docs.withColumn("n_tokens", over_texts(vocabulary.count, "long", text_of(text_column)))
 
 
-def _pair_keys(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
-    return (left << 32) + right
-
-
-def _look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value among sorted keys, or -1."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The merges of a BPE model as sorted arrays. The first symbols are its characters."""
+    """A SentencePiece BPE model, whose first symbols are its characters. ``<s>`` is plain text."""
 
     characters: np.ndarray
     neighbours: np.ndarray
-    pairs: np.ndarray
-    ranks: np.ndarray
-    merged: np.ndarray
+    merges: Merges
 
     @classmethod
     def load(cls, model_file: str) -> "Vocabulary":
@@ -78,23 +71,17 @@ class Vocabulary:
             raise ValueError(f"{model_file} has pieces that span words or cannot be merged")
 
         rank = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        merges = sorted(
-            (_pair_keys(symbol[piece[:cut]], symbol[piece[cut:]]), rank[score], symbol[piece])
+        merges = Merges.of(
+            (symbol[piece[:cut]], symbol[piece[cut:]], rank[score], symbol[piece])
             for piece, score in scores.items()
             for cut in range(1, len(piece))
             if piece[:cut] in symbol and piece[cut:] in symbol
         )
         neighbours = {
-            _pair_keys(symbol[a], symbol[b]) for piece in scores for a, b in pairwise(piece)
+            pair_keys(symbol[a], symbol[b]) for piece in scores for a, b in pairwise(piece)
         }
-        pairs, ranks, merged = np.array(merges).T.copy()
-        vocabulary = cls(
-            np.array([ord(piece) for piece in symbol if len(piece) == 1]),
-            np.array(sorted(neighbours)),
-            pairs,
-            np.append(ranks, _NO_RANK),
-            merged,
-        )
+        characters = np.array([ord(piece) for piece in symbol if len(piece) == 1])
+        vocabulary = cls(characters, np.array(sorted(neighbours)), merges)
         probes = [*_PROBES, *scores]
         expected = [len(tokens) for tokens in model.encode(probes, num_threads=1)]
         if vocabulary.count(pa.array(probes)).to_pylist() != expected:
@@ -122,67 +109,65 @@ class Vocabulary:
     def _count_words(self, words: pa.Array) -> np.ndarray:
         """Cut words between characters that no piece has side by side, and count the parts."""
         points, word_offsets = code_points(words)
-        symbols = _look_up(self.characters, points)
+        symbols = look_up(self.characters, points)
         opens = np.ones(len(points) + 1, bool)
-        opens[1:-1] = _look_up(self.neighbours, _pair_keys(symbols[:-1], symbols[1:])) < 0
+        opens[1:-1] = look_up(self.neighbours, pair_keys(symbols[:-1], symbols[1:])) < 0
         opens[word_offsets] = True
         offsets = np.flatnonzero(opens)
-        starts, lengths = offsets[:-1], np.diff(offsets)
-
-        counts = np.empty(len(starts), np.int64)
-        in_step = lengths <= _LONGEST_IN_STEP
-        counts[in_step] = self._merge_in_step(
-            symbols[np.repeat(in_step, lengths)], lengths[in_step]
-        )
-        for part in np.flatnonzero(~in_step):
-            counts[part] = self._merge_by_heap(symbols[offsets[part] : offsets[part + 1]])
+        starts, counts = offsets[:-1], self.merges.survivors(symbols, offsets)
         as_bytes = np.searchsorted(_WIDER_FROM, points[starts], side="right") + 1
-        counts = np.where(symbols[starts] == _NO_SYMBOL, as_bytes, counts)
+        counts = np.where(symbols[starts] == NO_SYMBOL, as_bytes, counts)
         return row_sums(counts, np.searchsorted(offsets, word_offsets))
 
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols of each sequence survive. Finished sequences leave the arrays."""
-        symbols = np.insert(symbols, offsets_of(lengths)[1:], _NO_SYMBOL)
-        pair = _look_up(self.pairs, _pair_keys(symbols, np.roll(symbols, -1)))
-        survivors, unfinished = lengths.copy(), np.arange(len(lengths))
-        while len(unfinished):
-            widths = survivors[unfinished] + 1
-            order = self.ranks[pair] << 32 | np.arange(len(pair))
-            lowest = np.minimum.reduceat(order, offsets_of(widths)[:-1])
-            merging = lowest >> 32 < _NO_RANK
-            at = lowest[merging] & 0xFFFFFFFF
-            symbols[at] = self.merged[pair[at]]
-            pair[at] = _look_up(self.pairs, _pair_keys(symbols[at], symbols[at + 2]))
-            pair[at - 1] = _look_up(self.pairs, _pair_keys(symbols[at - 1], symbols[at]))
-
-            stays = np.repeat(merging, widths)
-            stays[at + 1] = False
-            symbols, pair, unfinished = symbols[stays], pair[stays], unfinished[merging]
-            survivors[unfinished] -= 1
-        return survivors
-
-    def _merge_by_heap(self, sequence: np.ndarray) -> int:
-        """The same merges in the same order, for one sequence that is too long to keep in step."""
-        symbols, survivors = [*sequence.tolist(), _NO_SYMBOL], len(sequence)
-        before, after = list(range(-1, survivors)), list(range(1, survivors + 2))
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            key = _pair_keys(symbols[at], symbols[after[at]])
-            pair = self.pairs.searchsorted(key)
-            if pair < len(self.pairs) and self.pairs[pair] == key:
-                heapq.heappush(waiting, (int(self.ranks[pair]), at, key, int(self.merged[pair])))
-
-        for at in range(survivors):
-            offer(at)
-        while waiting:
-            _, at, key, merged = heapq.heappop(waiting)
-            if key == _pair_keys(symbols[at], symbols[after[at]]):
-                symbols[at], symbols[after[at]] = merged, _NO_SYMBOL
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                survivors -= 1
-                offer(at)
-                if before[at] >= 0:
-                    offer(before[at])
-        return survivors
+
+@dataclass(frozen=True)
+class ByteVocabulary:
+    """A byte-level BPE model of the ``tokenizers`` library. A special string is one token."""
+
+    byte_symbols: np.ndarray
+    specials: str
+    merges: Merges
+
+    @classmethod
+    def load(cls, model_file: str) -> "ByteVocabulary":
+        """Read a model that leaves text as it is and splits it as usual. Others are refused."""
+        tokenizer = json.loads(Path(model_file).read_text("utf-8"))
+        if not _is_plain_byte_level(tokenizer):
+            raise ValueError(f"{model_file} is no byte-level BPE model with unchanged text")
+        symbol, rules = tokenizer["model"]["vocab"], tokenizer["model"]["merges"]
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
+        merges = Merges.of(
+            (symbol[left], symbol[right], rank, symbol[left + right])
+            for rank, (left, right) in enumerate(pairs)
+        )
+        spare = iter(range(256, 512))
+        letters = (chr(byte if byte in _VISIBLE_BYTES else next(spare)) for byte in range(256))
+        added = sorted((token["content"] for token in tokenizer["added_tokens"]), reverse=True)
+        specials = "|".join(map(regex.escape, added)) or "(?!)"
+        return cls(np.array([symbol[letter] for letter in letters]), specials, merges)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens in each text."""
+        stretches = [regex.split(self.specials, text) for text in texts.to_pylist()]
+        cut = pa.array(
+            ([word for part in parts for word in _PRE_TOKEN.findall(part)] for parts in stretches),
+            pa.list_(pa.string()),
+        )
+        words = cut.values.dictionary_encode()
+        data, offsets = utf8_bytes(words.dictionary)
+        per_word = self.merges.survivors(self.byte_symbols[data], offsets)
+        totals = row_sums(per_word[words.indices.to_numpy()], cut.offsets.to_numpy())
+        return pa.array(totals + np.array([len(parts) - 1 for parts in stretches], np.int64))
+
+
+def _is_plain_byte_level(tokenizer: dict) -> bool:
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    conditions = ("single_word", "lstrip", "rstrip")
+    return (
+        (model.get("type", "BPE"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (tokenizer["normalizer"] or splitter["add_prefix_space"])
+        and not any(model.get(name) for name in variants)
+        and not any(token[name] for token in tokenizer["added_tokens"] for name in conditions)
+    )

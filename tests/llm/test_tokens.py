@@ -6,8 +6,9 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from tallymill.llm.tokens import Vocabulary, count_tokens
+from tallymill.llm.tokens import ByteVocabulary, Vocabulary, count_tokens
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -53,3 +54,37 @@ def test_null_empty_special_and_long_texts(spark, model_file, library):
     texts = [None, "", " ", "<s>x</s><unk>", "😀\U0010fffd", prose(400_000, 1, "ur")]
     counted = by_id(count_tokens(documents(spark, texts), model_file), "n_tokens")
     assert counted == [len(library.encode(text or "")) for text in texts]
+
+
+@pytest.fixture(scope="module")
+def byte_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def byte_level_counts(byte_file, texts):
+    library = Tokenizer.from_file(byte_file)
+    return [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+
+
+def test_byte_level_counts_equal_the_librarys(byte_file):
+    draw, library = random.Random(5), Tokenizer.from_file(byte_file)
+    pieces = [library.decode([number]) for number in range(library.get_vocab_size())]
+    signs = [*map(chr, range(0x250)), *"中あ\u2003\u2028\u3000😀", "'s", "'LL", "<|endoftext|>"]
+    alphabets = (pieces, signs, " \n'sa1=")
+    texts = ["".join(draw.choices(units, k=n % 20)) for units in alphabets for n in range(2000)]
+    texts += [unit * length for unit in (" ", "a", "=", "in") for length in (511, 512, 513, 9001)]
+    counted = ByteVocabulary.load(byte_file).count(pa.array(texts))
+    assert counted.to_pylist() == byte_level_counts(byte_file, texts)
+
+
+@pytest.mark.parametrize(
+    "texts", [[], [None], ["", " ", "a <|endoftext|><|endoftext|> b", prose(50_000, 1, "ur")]]
+)
+def test_byte_level_null_empty_special_and_long_texts(spark, byte_file, texts):
+    counted = by_id(count_tokens(documents(spark, texts), byte_file), "n_tokens")
+    assert counted == byte_level_counts(byte_file, texts)
+
+
+def test_a_model_that_rewrites_its_text_is_refused():
+    with pytest.raises(ValueError, match="unchanged text"):
+        ByteVocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
