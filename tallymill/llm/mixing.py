@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
 from tallymill.llm.apportionment import capped_shares, running_quotas
-from tallymill.llm.columns import SPACED_WORD, column, count_below, spare_name, text_of, with_fields
+from tallymill.llm.columns import (
+    SPACED_WORD,
+    WHITE_SPACE,
+    column,
+    count_below,
+    let,
+    spare_name,
+    text_of,
+    with_fields,
+)
 from tallymill.operators.frames import aggregate
 from tallymill.session import materialize
 
@@ -97,6 +106,27 @@ def select_blocks(
     )
 
 
+def piece_texts(selected: DataFrame, text_column: str = "text") -> DataFrame:
+    """The mix that ``select_blocks`` chose: a row per ``piece``, with its words as the text.
+
+    A word keeps the white space that follows it. Rows of which nothing was taken are left out.
+    Pieces with the same source, ``block`` and ``epoch`` make up one block, and share a shard.
+    """
+
+    def cut(words: Column, piece: Column) -> Column:
+        taken = F.slice(words, piece["start"] + 1, piece["end"] - piece["start"])
+        return F.struct(piece.alias("piece"), F.array_join(taken, "").alias("text"))
+
+    words = F.regexp_extract_all(text_of(text_column), F.lit(f"{SPACED_WORD}[{WHITE_SPACE}]*"), 0)
+    cuts = let(words, lambda each: F.transform("pieces", lambda piece: cut(each, piece)))
+    name = spare_name(selected, "cut")
+    return (
+        selected.withColumn(name, F.explode(cuts))
+        .withColumns({text_column: F.col(name)["text"], "piece": F.col(name)["piece"]})
+        .drop(name, "pieces")
+    )
+
+
 def mix_documents(
     docs: DataFrame,
     recipe: Recipe,

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm.apportionment import capped_shares, running_quotas, sainte_lague
-from tallymill.llm.mixing import Recipe, mix_documents, select_blocks
+from tallymill.llm.mixing import Recipe, mix_documents, piece_texts, select_blocks
 from tests.llm.corpus import SCATTERED, by_id, documents, prose
 from tests.support.checks import configured, rows
 
@@ -83,6 +83,23 @@ def test_whole_documents_come_within_one_document_of_the_targets(docs):
     assert all(abs(taken[source] - target) <= 44 for source, target in TARGETS.items())
 
 
+def test_piece_texts_fill_equal_blocks_and_join_up_to_their_documents(spark):
+    texts = [f"{prose(7 + 5 * n, n)}\n\t\x0bé\u00a0x " for n in range(12)] + [prose(30_000, 0)]
+    docs = documents(spark, [*texts, "", " ", None], source=[None] * 16, _cut=["stays"] * 16)
+    twice = Recipe((1,), budget=2, max_epochs=2, block_words=10, shards=4)
+    pieces = piece_texts(select_blocks(docs, twice))
+    assert rows(pieces.select("_cut").distinct()) == [("stays",)]
+
+    joined, block_sizes = {}, Counter()
+    fields = ("doc_id", "piece.epoch", "piece.start", "piece.block", "piece.shard", "text")
+    for doc_id, epoch, _, block, shard, text in rows(pieces, *fields):
+        joined[doc_id, epoch] = joined.get((doc_id, epoch), "") + text
+        block_sizes[block, epoch, shard] += len(text.encode().split())
+    assert joined == {(n, epoch): text for n, text in enumerate(texts) for epoch in (0, 1)}
+    assert set(sorted(block_sizes.values())[2:]) == {10}
+    assert piece_texts(select_blocks(docs.where("false"), twice)).count() == 0
+
+
 def test_named_weights_leave_other_sources_out_and_repeated_rows_count(spark):
     docs = documents(spark, ["a b c d"] * 11, doc_id=[None] * 11, source=["kept"] * 10 + ["other"])
     selected = select_blocks(docs, Recipe({"kept": 1}, budget=0.5, block_words=1))
