@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import CENT
@@ -98,7 +98,8 @@ class UnmatchedLinesStream(StreamJob):
     gives the same alerts in whatever order the files were taken in.
 
     A job that keeps running can instead be given a ``max_disorder``: how far a row's sync time may
-    trail that of rows which arrived before it. Every micro-batch then raises the alerts due.
+    trail that of rows which arrived before it. Every micro-batch then raises the alerts due, and
+    headers too old to match a line that may still come are forgotten.
     """
 
     patience = timedelta(hours=24)
@@ -153,7 +154,8 @@ class UnmatchedLinesStream(StreamJob):
         )
         self.batch_times.append(batch_id, times)
         times = self.batch_times.written_by(batch_id).first()
-        self.header_spans.append(batch_id, self._spans(batch.where("is_header")))
+        arrived = self._spans(batch.where("is_header"))
+        self.header_spans.append(batch_id, arrived, retain=self._still_needed(times))
 
         lines = batch.where("NOT is_header").drop("is_header", "header_synced")
         lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")
@@ -166,6 +168,13 @@ class UnmatchedLinesStream(StreamJob):
         if self.max_disorder is not None and times.last_row is not None:
             self.raise_alerts(from_epoch_micros(times.last_row) - self.max_disorder)
 
+    def _still_needed(self, times: Row) -> Column:
+        """Whether a span could cover a line of this batch or of a later one."""
+        if self.max_disorder is None or times.last_row is None:
+            return F.lit(True)
+        earliest = times.last_row - self.max_disorder // MICROSECOND
+        return (F.col("covered_to") >= earliest) | (F.col("slot") >= F.lit(times.first_slot) - 1)
+
     def _settled(self, batch_id: int) -> DataFrame | None:
         """The lines that need wait no longer: a new header matches them, or they have an alert."""
         if (waiting := self.waiting.read(before=batch_id)) is None:

@@ -143,6 +143,32 @@ def test_with_bounded_disorder_the_feeds_own_clock_raises_alerts(spark, small, t
     assert alerts() == [("orphan",)]
 
 
+@pytest.mark.parametrize(
+    ("max_disorder", "remembered"),
+    [(timedelta(hours=1), ["edge", "now"]), (None, ["edge", "now", "old", "slow"])],
+)
+def test_old_headers_are_forgotten_only_if_disorder_is_bounded(
+    spark, small, target, max_disorder, remembered
+):
+    def catch_up():
+        job = UnmatchedLinesStream(Books(spark, small.write()), target, max_disorder=max_disorder)
+        job.header_spans.compact_after = 1
+        return job.catch_up()
+
+    small.header("old")
+    small.header("slow")
+    catch_up()
+    small.line("slow", "6000", 1, _synced=after(hours=24))
+    small.header("edge", _synced=after(days=9, hours=-25))
+    small.header("now", _synced=after(days=9))
+    catch_up()
+    small.header("now", _synced=after(days=9))
+    spans = catch_up().header_spans.read().select("journal_entry_id").distinct()
+    assert [entry for (entry,) in rows(spans)] == remembered
+    small.line("edge", "6000", 1, _synced=after(days=9, hours=-1))
+    assert rows(catch_up().raise_alerts().result()) == []
+
+
 def test_a_budget_alert_is_raised_escalated_and_cleared(spark, small, target):
     def alerts_after_posting(amount):
         small.entry(f"e{amount}", "2025-03-15", ("6000", amount))
