@@ -3,9 +3,11 @@
 Two models fitted apart would differ on every rare n-gram by mere chance, and that noise would drown
 the few expressions that matter. Here both start from the pooled counts. Only an n-gram that enough
 documents show to be far commoner in one class has its count split between the classes as observed.
-Any other takes the split of the shorter n-gram that it backs off to, and in the end an even one.
+Any other takes the split of the shorter n-gram that it backs off to. A single word backs off to its
+stem, whose counts all of its forms share, and a stem to an even split.
 
-A token is given by its ``history``: arrays of its own symbol, the one before, and so on.
+A token is given by its ``history``: arrays of its own symbol, the one before, and so on. The upper
+half of a symbol's bits names its stem.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +25,7 @@ from tallymill.operators.joins import join_summary
 from tallymill.session import materialize
 
 DISCOUNT = 0.75
+FORM_BITS = 32
 
 # An n-gram tells the classes apart if a likelihood-ratio test, at this chi-square value, finds it
 # more than this many times as widespread in one of them.
@@ -40,13 +43,18 @@ def ngrams(history: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield gram.view(np.int64), context.view(np.int64)
 
 
+def stems_of(symbols: np.ndarray) -> np.ndarray:
+    """The stem that each symbol is a form of."""
+    return (symbols >> FORM_BITS).view(np.int64)
+
+
 def discount(counts: DataFrame, top_order: int, min_count: int) -> DataFrame:
     """Add the pooled count that each n-gram has ``kept``, and what its context has ``freed``.
 
     ``counts`` has the ``tokens_N`` and ``documents_N`` of each class N per ``gram``, with its
-    ``order``, its ``context`` and the ``shorter`` gram that it backs off to. Below the top order an
-    n-gram counts the different words seen before it. One of the top order that occurs less than
-    ``min_count`` times gives up its whole count and is left out.
+    ``order``, its ``context`` and the ``shorter`` gram or stem that it backs off to. Below the top
+    order an n-gram counts the different words seen before it. One of the top order that occurs less
+    than ``min_count`` times gives up its whole count and is left out.
     """
     counts = materialize(counts, "ngram-counts")
     continued = aggregate(counts, ["shorter AS gram", "order - 1 AS order"], befores="count(*)")
@@ -76,9 +84,15 @@ class _Order:
 
 @dataclass(frozen=True)
 class ModelPair:
-    """The models of class 0 and class 1."""
+    """The models of class 0 and class 1.
+
+    Below the lowest order lies a ``base`` probability by stem, whose last row is for the stems that
+    tell nothing. Unseen words count as one word for each of the other ``stems``, and one more.
+    """
 
     orders: tuple[_Order, ...]
+    stems: pd.Index
+    base: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: pa.Table, top_order: int) -> "ModelPair":
@@ -91,23 +105,36 @@ class ModelPair:
                 np.stack([table[f"{name}_0"].to_numpy(), table[f"{name}_1"].to_numpy()], axis=1)
                 for name in ("tokens", "documents")
             )
+            shorter = table["shorter"].to_numpy()
             if orders:
-                lifts = lifts[orders[-1].grams.get_indexer(table["shorter"].to_numpy())]
+                lifts = lifts[orders[-1].grams.get_indexer(shorter)]
             else:
-                lifts = np.ones(tokens.shape)
+                stems, stem_lifts = _telling_stems(shorter, tokens, documents)
+                lifts = stem_lifts[stems.get_indexer(shorter)]
+                base = stem_lifts / (lifts.sum(axis=0) + stem_lifts.sum(axis=0))
             lifts = np.where(_tells_apart(documents)[:, None], _observed_lifts(tokens), lifts)
             orders.append(_normalise(grams, table, lifts))
-        return cls(tuple(orders))
+        return cls(tuple(orders), stems, base)
 
     def log_probabilities(self, history: Sequence[np.ndarray]) -> np.ndarray:
         """The natural logarithm of each token's probability, in one column per class."""
-        odds = np.full((len(history[0]), 2), 1 / (len(self.orders[0].grams) + 1))
+        odds = self.base.take(self.stems.get_indexer(stems_of(history[0])), axis=0)
         for order, (gram, context) in zip(self.orders, ngrams(history), strict=True):
             odds *= order.backoff.take(order.contexts.get_indexer(context), axis=0)
             odds += order.direct.take(order.grams.get_indexer(gram), axis=0)
         return np.log(odds)
 
 
+def _telling_stems(
+    stems: np.ndarray, tokens: np.ndarray, documents: np.ndarray
+) -> tuple[pd.Index, np.ndarray]:
+    """The stems whose forms together tell the classes apart, and their lifts. An even one ends."""
+    shared = pd.DataFrame(np.hstack([tokens, documents])).groupby(stems).sum()
+    tokens, documents = np.hsplit(shared.to_numpy(), 2)
+    telling = _tells_apart(documents)
+    return shared.index[telling], np.vstack([_observed_lifts(tokens)[telling], [1, 1]])
+
+
 def _class_shares(counts: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=0) + 1
     return totals / totals.sum()

@@ -9,11 +9,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import column, over_texts, text_of, with_fields
-from tallymill.llm.kneser_ney import ModelPair, discount, ngrams
+from tallymill.llm.kneser_ney import FORM_BITS, ModelPair, discount, ngrams, stems_of
 from tallymill.llm.ragged import (
     Words,
     as_lists,
@@ -29,6 +30,9 @@ from tallymill.operators.frames import aggregate
 # A word counts once per passage of this many words, so that near copies do not vote many times.
 _PASSAGE_WORDS = 5
 
+# Words that begin with the same letters, this many of them, are taken for forms of one stem.
+_STEM_LETTERS = 5
+
 # The ratio is spread over this many further, neutral words, lest one word decide a short text.
 _NEUTRAL_WORDS = 10
 
@@ -106,8 +110,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def word_history(words: Words, length: int) -> list[np.ndarray]:
-    """The hash of each word and of those before it, with 0 before the start of its text."""
-    hashes = words.distinct_hashes()[words.ids]
+    """The symbol of each word and of those before it, with 0 before the start of its text."""
+    stems = replace(words, distinct=pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS))
+    symbols = stems.distinct_hashes() << FORM_BITS | words.distinct_hashes() >> (64 - FORM_BITS)
+    hashes = symbols[words.ids]
     position = np.arange(len(hashes)) - words.offsets[owners_of(words.offsets)]
     return [np.roll(hashes, back) * (position >= back) for back in range(length)]
 
@@ -115,13 +121,13 @@ def word_history(words: Words, length: int) -> list[np.ndarray]:
 def count_ngrams(sample: DataFrame, order: int) -> DataFrame:
     """How many tokens and documents (one per ``draw``) of each ``label`` have each n-gram."""
     levels = range(1, order + 1)
-    hashes = [f"{name}_{level}" for level in levels for name in ("gram", "context")]
+    hashes = ["stem", *(f"{name}_{level}" for level in levels for name in ("gram", "context"))]
     returns = f"array<struct<passage: long, {', '.join(f'{name}: long' for name in hashes)}>>"
     uses = sample.withColumn("uses", over_texts(partial(_word_uses, order), returns, F.col("text")))
     uses = uses.selectExpr("label", "draw", "inline(uses)")
     once = aggregate(uses, ["label", "passage", *hashes], draw="min(draw)")
 
-    rows = (f"{n}, gram_{n}, context_{n}, {f'gram_{n - 1}' if n > 1 else '0L'}" for n in levels)
+    rows = (f"{n}, gram_{n}, context_{n}, {f'gram_{n - 1}' if n > 1 else 'stem'}" for n in levels)
     gram = ["order", "gram", "context", "shorter"]
     grams = once.selectExpr(
         "label", "draw", f"stack({order}, {', '.join(rows)}) AS ({', '.join(gram)})"
@@ -136,8 +142,10 @@ def count_ngrams(sample: DataFrame, order: int) -> DataFrame:
 
 def _word_uses(order: int, texts: pa.Array) -> pa.Array:
     words = lexical_words(texts)
-    fields = {"passage": reduce(extend_hash, word_history(words, _PASSAGE_WORDS)).view(np.int64)}
-    for level, (gram, context) in enumerate(ngrams(word_history(words, order)), 1):
+    history = word_history(words, max(order, _PASSAGE_WORDS))
+    passage = reduce(extend_hash, history[:_PASSAGE_WORDS]).view(np.int64)
+    fields = {"passage": passage, "stem": stems_of(history[0])}
+    for level, (gram, context) in enumerate(ngrams(history[:order]), 1):
         fields |= {f"gram_{level}": gram, f"context_{level}": context}
     return as_lists(as_structs(**fields), words.offsets)
 

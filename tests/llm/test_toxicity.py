@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymill.llm.kneser_ney import DISCOUNT, ModelPair, discount
+from tallymill.llm.kneser_ney import DISCOUNT, FORM_BITS, ModelPair, discount
 from tallymill.llm.ragged import lexical_words
 from tallymill.llm.toxicity import count_ngrams, fit_toxicity_model, score_toxicity, word_history
 from tests.llm.corpus import by_id, documents, invented_words, prose, table
@@ -36,6 +36,10 @@ def scores(spark, model, texts):
     return by_id(score_toxicity(documents(spark, texts), model), "score")
 
 
+def symbols(sentence):
+    return word_history(lexical_words(pa.array([sentence])), 1)[0]
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     truth = [number % 4 == 0 for number in range(200)]
     found = scores(spark, model, [text(1000 + number, mark) for number, mark in enumerate(truth)])
@@ -48,6 +52,18 @@ def test_phrases_count_but_their_words_and_copied_passages_do_not(spark, model):
     assert [score >= 0.5 for score in scores(spark, model, texts)] == [True, False, False]
 
 
+def test_rare_and_unseen_forms_of_an_insult_share_the_counts_of_their_stem(spark):
+    def inflected(seed, stem):
+        return " ".join(f"{prose(25, (seed, part))} {stem}{seed}x{part}" for part in range(4))
+
+    marks = [int(number % 5 == 0) for number in range(100)]
+    texts = [inflected(number, "grobn" if mark else "sweet") for number, mark in enumerate(marks)]
+    labels = table(spark, doc_id=range(100), toxic=marks)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    asked = [texts[0], inflected(777, "grobn"), inflected(777, "sweet"), inflected(777, "grobl")]
+    assert [score >= 0.5 for score in scores(spark, model, asked)] == [True, True, False, False]
+
+
 def test_length_does_not_decide_and_empty_texts_are_ordinary(spark, model):
     once = text(5000, True)
     found = by_id(score_toxicity(documents(spark, [once, f"{once} " * 500, "", None]), model))
@@ -59,8 +75,9 @@ def test_length_does_not_decide_and_empty_texts_are_ordinary(spark, model):
 def test_both_models_are_distributions_over_the_next_word(model):
     seen = " ".join(text(number, number % 5 == 0) for number in range(400))
     seen += " pleasant garden party tonight unseen " + " ".join(map(str, range(60)))
-    vocabulary = lexical_words(pa.array([seen])).distinct_hashes()
-    for context in lexical_words(pa.array(["mud ka flarg unseen"])).distinct_hashes():
+    unseen_forms = model.classes.stems.to_numpy().astype(np.uint64) << FORM_BITS
+    vocabulary = np.unique(np.concatenate([symbols(seen), unseen_forms]))
+    for context in symbols("mud ka flarg unseen"):
         odds = np.exp(
             model.classes.log_probabilities([vocabulary, np.full_like(vocabulary, context)])
         )
