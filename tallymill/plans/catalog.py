@@ -1,5 +1,7 @@
 """Publishing a build under names that other sessions can read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,13 @@ def publish_to_catalog(
     )
 
 
-def publish_staging_views(books: Books, catalog: Catalog) -> dict[str, str]:
-    """Create or replace a view ``stg_<name>`` of each staged table, and return their full names."""
+def publish_staging_views(
+    books: Books, catalog: Catalog, names: Sequence[str] = ()
+) -> dict[str, str]:
+    """Create or replace a view ``stg_<name>`` of some or all tables; return their full names."""
     books.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog.namespace}")
     views = {}
-    for table in books.staged_tables:
+    for table in [TABLES[name] for name in names] or books.staged_tables:
         views[table.name] = catalog.location(STAGED_PREFIX + table.name)
         statement = _view_statement(books, table, catalog)
         books.spark.sql(f"CREATE OR REPLACE VIEW {views[table.name]} AS {statement}")

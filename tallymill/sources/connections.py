@@ -39,6 +39,8 @@ def _conformed(columns: Sequence[str], schema: StructType) -> list[str]:
 class Connection:
     """One replicated copy of an accounting system.
 
+    A table's files may differ in their columns. One that a file lacks is null for that file's rows.
+
     Attributes:
         store: Where its tables landed.
         name: Stamped on its rows as ``source_relation``. Among several, a catalog schema is its own
@@ -92,16 +94,21 @@ class Connection:
         """SQL for the rows of :meth:`read`, with an expression for their ``origin``.
 
         Files that SQL cannot name directly are registered as an external table of the spare name.
+        Every column is first named as a null. SQL prefers a stored column of that name, so the
+        statement picks one up as soon as any file has it, without being written anew.
         """
-        declared, columns, relation = self._declared_schema(table), [], "range(0)"
+        declared, relation = self._declared_schema(table), "range(0)"
         if table.name not in self.without:
             store, name = as_store(self.store), self._stored_name(table)
             schema = store.stored_schema(spark, name, declared)
-            columns, relation = schema.names, store.relation(spark, name, schema, spare_name)
+            relation = store.relation(spark, name, schema, spare_name)
+        defaults = ", ".join(f"NULL AS {quoted(name)}" for name in declared.names)
+        conformed = ", ".join(_conformed(declared.names, declared))
         return f"""SELECT {listed(column.name for column in table.fields)},
                 {"source_relation" if self.stamped else origin} AS source_relation,
                 {quoted(self.deleted_column)} AS _deleted, {quoted(self.synced_column)} AS _synced
-            FROM (SELECT {", ".join(_conformed(columns, declared))} FROM {relation})"""
+            FROM (SELECT _row.*
+                FROM (SELECT {defaults}, struct({conformed}) AS _row FROM {relation}))"""
 
     def _stored_name(self, table: Table) -> str:
         return self.identifiers.get(table.name, table.stored_as or table.name)

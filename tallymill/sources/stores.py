@@ -6,11 +6,13 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
 from tallymill.session import hadoop_path, scratch_path
+from tallymill.sources.evolution import lacks_columns, reading_schema
 
 # RFC 4180 files in UTF-8. Memos keep their outer spaces and line breaks, and a row or header
 # that does not fit stops the load rather than turning into nulls.
@@ -54,16 +56,19 @@ class Folder:
         return f"{self.path.rstrip('/')}/{name}{suffix}"
 
     def stored_schema(self, spark: SparkSession, name: str, declared: StructType) -> StructType:
-        """The schema to read a table with when its files may differ from the declared one.
+        """The schema to read a table with when its files may differ from it and from each other.
 
-        Parquet and ORC state their own types. Text formats state none and none are guessed, which
-        is what keeps the leading zeros of a code.
+        Parquet and ORC state their own types, and a column that one file lacks is looked for in the
+        footers of all. Text formats state none and none are guessed, which is what keeps the
+        leading zeros of a code.
         """
         if self.format == "json":
             return declared
         found = self.read(spark, name).schema
         if self.format != "csv":
-            return found
+            if lacks_columns(found, declared):
+                found = self._merged_schema(spark, name) or found
+            return reading_schema(found, declared, self.format)
         types = {field.name.lower(): field.dataType for field in declared}
         return StructType(
             [StructField(f.name, types.get(f.name.lower(), f.dataType)) for f in found]
@@ -80,11 +85,14 @@ class Folder:
         return spark.readStream.load(pattern, self.format, schema, **self._options, **options)
 
     def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
-        """What SQL in any session can select a table from. Text files need an external table."""
+        """What SQL in any session can select all columns of a table's files from.
+
+        Text files need an external table, as do files that disagree on the type of a column.
+        """
         file_system, path = hadoop_path(spark, self.location(name))
         location = file_system.makeQualified(path).toString()
-        if self.format not in _TEXT_OPTIONS:
-            return f"{self.format}.{quoted(location)}"
+        if self.format not in _TEXT_OPTIONS and self._merged_schema(spark, name):
+            return f"{self.format}.{quoted(location)} WITH ('mergeSchema' = 'true')"
         catalog = spark.catalog
         if catalog.tableExists(spare_name) and catalog.getTable(spare_name).tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {spare_name}")
@@ -98,6 +106,15 @@ class Folder:
         writer.save(self.location(name), self.format, "overwrite", list(partition_by) or None)
         return self.read(frame.sparkSession, name, frame.schema)
 
+    def _merged_schema(self, spark: SparkSession, name: str) -> StructType | None:
+        """The columns of all files together, or None if the files disagree on a type."""
+        try:
+            return spark.read.load(self.location(name), self.format, mergeSchema=True).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            return None
+
     @property
     def _options(self) -> dict[str, str]:
         return _TEXT_OPTIONS.get(self.format, {})
