@@ -34,13 +34,14 @@ def build_all_reports(
     """Stage the sources, write the reports and all key tests, and summarize what was written.
 
     The ledger is written first and the other reports read it back, so the journals are joined
-    once. ``by_month`` partitions it by an added ``accounting_month``. Every table is replaced
-    whole: after a failure, simply run the build again.
+    once. ``by_month`` partitions it by an added ``accounting_month``. The new tables take the
+    place of the old together, once all are complete. A failed build raises its error and leaves
+    readers the last good one; simply run it again.
 
     Returns the row count and control total of each report, connection and currency.
     """
     reports, _ = _build(job_books(spark, source, settings), target_store(spark, target), by_month)
-    return as_doubles(_summarize(reports))
+    return as_doubles(control_totals(reports))
 
 
 def build_with_key_tests(
@@ -60,14 +61,17 @@ def build_with_key_tests(
 
 def _build(books: Books, store: Store, by_month: bool) -> tuple[dict[str, DataFrame], DataFrame]:
     register_staging_views(books)
-    reports = publish.all_reports(books, store, by_month)
-    tests = store.write(KEY_TESTS, stack([staging_key_tests(books), report_key_tests(reports)]))
+    with store.draft(books.spark) as draft:
+        reports = publish.draft_reports(books, draft, by_month)
+        draft.write(KEY_TESTS, stack([staging_key_tests(books), report_key_tests(reports)]))
+    tests = draft.published[KEY_TESTS]
     if failed := tests.where("status = 'error'").count():
         log.warning("%d key tests failed; see %s", failed, store.location(KEY_TESTS))
-    return reports, tests
+    return {name: draft.published[name] for name in reports}, tests
 
 
-def _summarize(reports: dict[str, DataFrame]) -> DataFrame:
+def control_totals(reports: dict[str, DataFrame]) -> DataFrame:
+    """The row count and control total of some reports, per connection and currency."""
     amounts = []
     for name, report in reports.items():
         currency, amount = _CONTROL_TOTALS[name]

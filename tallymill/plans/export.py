@@ -28,17 +28,18 @@ def export_audit_files(spark: SparkSession, source: Source, target: str | None =
 
     Each package is a folder of JSON Lines files, a format that tells null from empty text and keeps
     line breaks. The manifest is computed from the files as read back, and the export fails if it
-    disagrees with the ledger. A previous export in the target is replaced.
+    disagrees with the ledger. Only an export that passes replaces the previous one in the target.
     """
     books = open_books(spark, source, fiscal_calendar=False)
     folder = Folder(target or scratch_path(spark, "audit-export"), "json", suffix="")
     lines = assign_fiscal_year(general_ledger(books), books)
     lines = lines.selectExpr("*", f"{_FOLDER_NAME} AS package")
-    written = folder.write(LEDGER, lines.hint("rebalance", "package"), ["package"])
-    manifest = folder.write(MANIFEST, _manifest(written))
-    if not table_diff(manifest, _manifest(lines)).isEmpty():
-        raise RuntimeError(f"the files in {folder.location(LEDGER)} disagree with the ledger")
-    return as_doubles(manifest.drop("package"))
+    with folder.draft(spark) as draft:
+        written = draft.write(LEDGER, lines.hint("rebalance", "package"), ["package"])
+        manifest = draft.write(MANIFEST, _manifest(written))
+        if not table_diff(manifest, _manifest(lines)).isEmpty():
+            raise RuntimeError(f"the files written for {folder.path} disagree with the ledger")
+    return as_doubles(draft.published[MANIFEST].drop("package"))
 
 
 def _manifest(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def quarantine_faulty_entries(
 ) -> DataFrame:
     """Release sound posted entries to a checked ledger and quarantine the others with their faults.
 
-    Only current versions count, and both tables are replaced, so a mended entry leaves the
+    Only current versions count, and both tables are replaced together, so a mended entry leaves the
     quarantine on the next run. An entry without lines has one row there, without a ledger id.
     Returns each entry's totals and verdict, read back from the two tables.
     """
@@ -55,11 +55,10 @@ def quarantine_faulty_entries(
         RELEASED: sound.select(held.columns),
         QUARANTINED: faulty.join(held, ENTRY_KEY, "left").select(*held.columns, "faults"),
     }
-    written = run_together(
-        spark, {name: partial(store.write, name, tables[name]) for name in tables}
-    )
+    with store.draft(spark) as draft:
+        run_together(spark, {name: partial(draft.write, name, tables[name]) for name in tables})
     entries = aggregate(
-        stack(written.values()),
+        stack(draft.published.values()),
         [*ENTRY_KEY, "faults"],
         line_count="count(general_ledger_id)",
         **_TOTALS,

@@ -1,4 +1,4 @@
-"""Writing the reports as tables. Each write replaces the previous build."""
+"""Writing the reports as tables. Each replaces the previous one only once it is complete."""
 
 import logging
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.reports import balances, budget, ledger
 from tallymill.session import run_together
 from tallymill.sources.books import Books
+from tallymill.sources.drafts import Draft
 from tallymill.sources.stores import Store
 
 log = logging.getLogger(__name__)
@@ -21,15 +22,24 @@ LEDGER_MONTH = "accounting_month"
 
 
 def all_reports(books: Books, store: Store, by_month: bool = False) -> dict[str, DataFrame]:
-    """Write every enabled report. The ledger comes first, and the others read it back."""
-    lines = general_ledger(books, store, [LEDGER_MONTH] if by_month else [])
-    derived = {BALANCES: lambda: ledger_by_period(lines, store)}
+    """Replace every enabled report, or none of them if one fails."""
+    with store.draft(books.spark) as draft:
+        names = list(draft_reports(books, draft, by_month))
+    return {name: draft.published[name] for name in names}
+
+
+def draft_reports(books: Books, draft: Draft, by_month: bool = False) -> dict[str, DataFrame]:
+    """Write every enabled report to a draft. The ledger comes first, and the others read it."""
+    lines = general_ledger(books, draft, [LEDGER_MONTH] if by_month else [])
+    derived = {BALANCES: lambda: ledger_by_period(lines, draft)}
     if books.settings.budget_report:
-        derived[BUDGET] = lambda: budget_vs_actuals(books, store, lines)
+        derived[BUDGET] = lambda: budget_vs_actuals(books, draft, lines)
     return {LEDGER: lines, **run_together(books.spark, derived)}
 
 
-def general_ledger(books: Books, store: Store, partition_by: Sequence[str] = ()) -> DataFrame:
+def general_ledger(
+    books: Books, store: Store | Draft, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the general ledger, optionally in folders by its columns or by ``accounting_month``.
 
     The rows of a folder are brought together first, or every task would write a file to each one.
@@ -42,12 +52,14 @@ def general_ledger(books: Books, store: Store, partition_by: Sequence[str] = ())
     return store.write(LEDGER, lines, partition_by)
 
 
-def ledger_by_period(lines: DataFrame, store: Store) -> DataFrame:
+def ledger_by_period(lines: DataFrame, store: Store | Draft) -> DataFrame:
     """Write the monthly balances of a general ledger."""
     return store.write(BALANCES, balances.ledger_by_period(lines))
 
 
-def budget_vs_actuals(books: Books, store: Store, lines: DataFrame | None = None) -> DataFrame:
+def budget_vs_actuals(
+    books: Books, store: Store | Draft, lines: DataFrame | None = None
+) -> DataFrame:
     """Write the budget report, and warn if part of the budget belongs to no company."""
     report = store.write(BUDGET, budget.budget_vs_actuals(books, lines))
     if unassigned := report.where("NOT has_company").count():

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
 from tallymill.session import hadoop_path, scratch_path
+from tallymill.sources import drafts
 from tallymill.sources.evolution import lacks_columns, reading_schema
 
 # RFC 4180 files in UTF-8. Memos keep their outer spaces and line breaks, and a row or header
@@ -99,12 +101,36 @@ class Folder:
         catalog.createTable(spare_name, location, self.format, schema, **self._options)
         return spare_name
 
+    def draft(self, spark: SparkSession) -> drafts.FolderDraft:
+        """Begin to replace several tables together."""
+        return drafts.FolderDraft(spark, self)
+
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as written."""
+        """Replace a table and return it as written. A failure leaves the old one in place."""
+        with self.draft(frame.sparkSession) as draft:
+            draft.write(name, frame, partition_by)
+        return draft.published[name]
+
+    def create(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a table that does not exist yet."""
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer = writer.options(**self._options, timestampFormat=MICROSECOND_FORMAT)
-        writer.save(self.location(name), self.format, "overwrite", list(partition_by) or None)
-        return self.read(frame.sparkSession, name, frame.schema)
+        writer.save(self.location(name), self.format, partitionBy=list(partition_by) or None)
+
+    def replaced_builds(self, spark: SparkSession) -> list[Folder]:
+        """The tables that each write has replaced, oldest first, to compare with or go back to."""
+        pattern = f"{self.path.rstrip('/')}/{drafts.REPLACED_FOLDER}/*/*"
+        builds = {table.rpartition("/")[0] for table in _matching(spark, pattern)}
+        return [replace(self, path=build) for build in sorted(builds)]
+
+    def obsolete_folders(self, spark: SparkSession) -> list[str]:
+        """Replaced builds and drafts given up, which can go once no reader or writer is at work."""
+        folders = [build.path for build in self.replaced_builds(spark)]
+        for draft in _matching(spark, f"{self.path.rstrip('/')}/{drafts.DRAFT_PREFIX}*"):
+            held = _matching(spark, f"{draft}/*")
+            if f"{draft}/{drafts.COMPLETE_MARKER}" not in held or len(held) == 1:
+                folders.append(draft)
+        return folders
 
     def _merged_schema(self, spark: SparkSession, name: str) -> StructType | None:
         """The columns of all files together, or None if the files disagree on a type."""
@@ -143,22 +169,42 @@ class Catalog:
     def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
         return self.location(name)
 
+    def folder(self, spark: SparkSession) -> str:
+        """Where the schema keeps its files."""
+        own = spark.catalog.getDatabase(self.namespace).locationUri
+        usual = f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.namespace}"
+        return (unquote(own) if own else usual).rstrip("/")
+
+    def draft(self, spark: SparkSession) -> drafts.CatalogDraft:
+        """Begin to replace several tables together."""
+        return drafts.CatalogDraft(spark, self)
+
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as written."""
-        writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
-        return self._save(frame.sparkSession, name, writer)
+        """Replace a table and return it as written. A failure leaves the old one in place."""
+        with self.draft(frame.sparkSession) as draft:
+            draft.write(name, frame, partition_by)
+        return draft.published[name]
 
     def write_buckets(
         self, name: str, frame: DataFrame, key: Sequence[str], count: int
     ) -> DataFrame:
         """Replace a table with one that is hashed into buckets by a key, one sorted file each."""
         writer = frame.repartition(count, *key).write.bucketBy(count, *key).sortBy(*key)
-        return self._save(frame.sparkSession, name, writer)
+        with self.draft(frame.sparkSession) as draft:
+            draft.save(name, writer)
+        return draft.published[name]
+
+    def obsolete_folders(self, spark: SparkSession) -> list[str]:
+        """The folders of replaced tables and of drafts given up, which can go once out of use."""
+        described = spark.sql(f"SHOW TABLE EXTENDED IN {self.namespace} LIKE '*'").collect()
+        in_use = "".join(f"{table.information}\n" for table in described)
+        written = _matching(spark, f"{self.folder(spark)}/{drafts.BUILDS_FOLDER}/*/*")
+        return [path for path in written if f"{'/'.join(path.split('/')[-2:])}\n" not in in_use]
+
 
-    def _save(self, spark: SparkSession, name: str, writer: DataFrameWriter) -> DataFrame:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace}")
-        writer.saveAsTable(self.location(name), mode="overwrite")
-        return self.read(spark, name)
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 Store = Folder | Catalog
