@@ -10,7 +10,8 @@ def quoted(column: str) -> str:
 
 def text_literal(text: str) -> str:
     """A text made safe for SQL, whatever characters it holds."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def listed(columns: Iterable[str]) -> str:

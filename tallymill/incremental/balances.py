@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.amounts import total
 from tallymill.functions.dates import day
 from tallymill.incremental.progress import Update, begin_update, first_version_after
+from tallymill.layout import MEMOS
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.balances import BALANCE_KEY, monthly_activity, monthly_balances
 from tallymill.reports.ledger import posted_lines
@@ -28,10 +29,9 @@ class StoredBalances:
         """
         if books.settings.current_versions:
             raise ValueError("amendments cannot be added on; refresh a stored ledger instead")
-        journals = [books.by_file(name) for name in JOURNAL_TABLES]
-        if update := begin_update(self.activity, journals, until):
-            store = self.activity.overwrite if update.is_old is None else self.activity.append
-            store(update.version, monthly_activity(_new_ledger_lines(books, *journals, update)))
+        if update := begin_update(self.activity, books, JOURNAL_TABLES, until, without=MEMOS):
+            store = self.activity.append if update.before else self.activity.overwrite
+            store(update.version, monthly_activity(_new_ledger_lines(books, update)))
         self.balances.overwrite(
             self.activity.latest_version(), monthly_balances(self.activity.read())
         )
@@ -42,22 +42,19 @@ class StoredBalances:
         return self.balances.read(before=first_version_after(self.activity, moment))
 
 
-def _new_ledger_lines(
-    books: Books, headers: DataFrame, lines: DataFrame, update: Update
-) -> DataFrame:
+def _new_ledger_lines(books: Books, update: Update) -> DataFrame:
     """New lines with any known header, and old lines whose header is new."""
 
-    def pairs(header_condition: str, line_condition: str) -> DataFrame:
-        part = books.with_landed(
-            journal_entry=headers.where(header_condition).drop("landed_file"),
-            journal_entry_line=lines.where(line_condition).drop("landed_file"),
-        )
+    def pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
+        part = books.with_landed(journal_entry=headers, journal_entry_line=lines)
         return posted_lines(part, account=True, company=True, ledger=True)
 
-    new_lines = pairs(update.is_known, update.is_new)
-    if update.is_old is None:
-        return new_lines
-    return new_lines.unionByName(pairs(update.is_new, update.is_old))
+    headers, lines = JOURNAL_TABLES
+    if update.before is None:
+        return pairs(update.known(headers), update.known(lines))
+    changed = update.changed_entries()
+    new_lines = pairs(update.known(headers, changed), update.new(lines))
+    return new_lines.unionByName(pairs(update.new(headers), update.old(lines, changed)))
 
 
 def restatements(old: DataFrame, new: DataFrame, reported_before: date) -> DataFrame:

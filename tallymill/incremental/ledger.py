@@ -6,11 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallymill.incremental.progress import begin_update
-from tallymill.layout import ENTRY_KEY
-from tallymill.operators.frames import stack
-from tallymill.operators.joins import broadcast_if_small
 from tallymill.reports.ledger import general_ledger
-from tallymill.session import materialize
 from tallymill.sources.books import JOURNAL_TABLES, Books
 from tallymill.sources.versioned import VersionedTable
 
@@ -25,29 +21,18 @@ def refresh_ledger(
 
     The first call builds the ledger. Later ones rebuild only the entries of which a header, a line
     or a shown tag link has landed since, and mark their rows ``refreshed``. Other rows keep the
-    master data that they were built with.
+    master data that they were built with. Changed entries are read by key from sorted copies of the
+    journals in the table's folder, so a small refresh reads little however long the history is.
     """
     books = books.with_settings(current_versions=True)
     tag_links = ["journal_entry_line_worktag"] if books.settings.ledger_tag_types else []
-    landed = {name: books.by_file(name) for name in (*JOURNAL_TABLES, *tag_links)}
-    update = begin_update(table, landed.values(), until)
+    update = begin_update(table, books, [*JOURNAL_TABLES, *tag_links], until)
     if update is None:
         return
-    known = {
-        name: rows.where(update.is_known).drop("landed_file") for name, rows in landed.items()
-    }
-
-    def ledger_of(inputs: dict[str, DataFrame], refreshed: bool) -> DataFrame:
-        ledger = general_ledger(books.with_landed(**inputs))
-        return ledger.selectExpr(*columns, f"{refreshed} AS refreshed")
-
-    if update.is_old is None:
-        table.overwrite(update.version, ledger_of(known, refreshed=False))
-        return
-    changed = stack(rows.where(update.is_new).selectExpr(*ENTRY_KEY) for rows in landed.values())
-    changed = materialize(changed.distinct(), "changed-entries")
-    affected = {
-        name: rows.join(broadcast_if_small(changed), ENTRY_KEY, "left_semi")
-        for name, rows in known.items()
-    }
-    table.replace(update.version, ledger_of(affected, refreshed=True), cleared=changed)
+    changed = update.changed_entries() if update.before else None
+    known = books.with_landed(**{name: update.known(name, changed) for name in update.copies})
+    ledger = general_ledger(known).selectExpr(*columns, f"{changed is not None} AS refreshed")
+    if changed is None:
+        table.overwrite(update.version, ledger)
+    else:
+        table.replace(update.version, ledger, cleared=changed.stored)

@@ -1,19 +1,25 @@
 """How far a stored table has caught up with the journals.
 
-Each update logs the input files that it saw and the sync time at which it stopped. A row is new if
-its file is, whatever its sync time, so rows may land in any order. The table commits under the
-number of its log entry, and an entry without a commit is an attempt that never counted. If a logged
-file has gone or was written anew, as after a compaction, the table is built afresh.
+The table keeps sorted copies of the journals beside it. Each update logs the last delivery of each
+and the sync time at which it stopped. A row is new if its delivery is, whatever its sync time, so
+rows may land in any order. The table commits under the number of its log entry, and an entry
+without a commit is an attempt that never counted. If a copy had to start again, so does the table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallymill.functions.dates import epoch_micros
-from tallymill.operators.frames import aggregate, stack
+from tallymill.layout import ENTRY_KEY
+from tallymill.operators.frames import stack
+from tallymill.operators.keyed import Keys
+from tallymill.session import run_together
+from tallymill.sources.books import Books
+from tallymill.sources.deliveries import JournalCopy
 from tallymill.sources.versioned import VersionedTable
 
 _NO_END = 2**63 - 1
@@ -21,24 +27,50 @@ _NO_END = 2**63 - 1
 
 @dataclass(frozen=True)
 class Update:
-    """What one update takes in, as SQL conditions on rows. ``is_old`` is None for a fresh build."""
+    """The rows that one update works from. ``before`` is the last update, or None to start afresh."""
 
     version: int
-    is_known: str
-    is_old: str | None
+    copies: Mapping[str, JournalCopy]
+    until: int
+    before: Row | None
 
-    @property
-    def is_new(self) -> str:
-        """The row is taken in by this update, and was by no earlier one."""
-        return f"{self.is_known} AND NOT ({self.is_old or 'false'})"
+    def known(self, name: str, entries: Keys | None = None) -> DataFrame:
+        """The rows that this update or an earlier one takes in."""
+        return self._rows(name, entries, "true")
+
+    def old(self, name: str, entries: Keys | None = None) -> DataFrame:
+        """The rows that an earlier update took in."""
+        return self._rows(name, entries, self._is_old(name))
+
+    def new(self, name: str) -> DataFrame:
+        """The rows that this update is the first to take in."""
+        return self._rows(name, None, f"NOT ({self._is_old(name)})")
+
+    def changed_entries(self) -> Keys:
+        """The entries with a new row in any table."""
+        return Keys(stack(self.new(name).select(ENTRY_KEY) for name in self.copies), ENTRY_KEY)
+
+    def _is_old(self, name: str) -> str:
+        if self.before is None:
+            return "false"
+        return f"delivery <= {self.before[name]} AND {_synced_before(self.before.until)}"
+
+    def _rows(self, name: str, entries: Keys | None, condition: str) -> DataFrame:
+        rows = self.copies[name].read(entries).where(_synced_before(self.until))
+        return rows.where(condition).drop("delivery")
 
 
 def begin_update(
-    table: VersionedTable, inputs: Iterable[DataFrame], until: datetime | None = None
+    table: VersionedTable,
+    books: Books,
+    inputs: Sequence[str],
+    until: datetime | None = None,
+    without: Sequence[str] = (),
 ) -> Update | None:
     """Log what a table lacks of the rows synced before ``until``, or of all. None if nothing.
 
-    ``inputs`` come from ``Books.by_file``. A table that is already past ``until`` is left alone.
+    ``inputs`` names the journal tables that it is built from, of whose columns it needs all but
+    ``without``. A table that is already past ``until`` is left alone.
     """
     log, end = _log(table), _NO_END if until is None else epoch_micros(until)
     committed = table.latest_version()
@@ -46,18 +78,19 @@ def begin_update(
     if before and end < before.until:
         return None
 
-    version = log.next_version()
-    files = stack(rows.select("landed_file") for rows in inputs)
-    entry = aggregate(files.distinct(), [], files="collect_list(landed_file)")
-    log.append(version, entry.selectExpr(f"{version}L AS step", f"{end}L AS until", "files"))
-    files = set(log.written_by(version).first().files)
-    if not before or not files.issuperset(before.files):
-        return Update(version, _synced_before(end), None)
+    spark = books.spark
+    copies = {name: JournalCopy(spark, f"{table.path}/{name}", name, without) for name in inputs}
+    held = run_together(spark, {name: partial(copies[name].catch_up, books) for name in inputs})
+    if before and any(name not in before or before[name] < held[name].first for name in inputs):
+        before = None
+    if before and end == before.until and all(before[name] == held[name].last for name in inputs):
+        return None
 
-    is_old = _synced_before(before.until)
-    if landed := files.difference(before.files):
-        is_old += f" AND landed_file NOT IN ({', '.join(f'{file}L' for file in sorted(landed))})"
-    return Update(version, _synced_before(end), is_old) if landed or end > before.until else None
+    version = log.next_version()
+    entry = {"step": version, "until": end} | {name: held[name].last for name in inputs}
+    one_row = spark.range(0, 1, numPartitions=1)
+    log.append(version, one_row.selectExpr(*(f"{entry[name]}L AS {name}" for name in entry)))
+    return Update(version, copies, end, before)
 
 
 def first_version_after(table: VersionedTable, moment: datetime) -> int:
@@ -71,4 +104,6 @@ def _log(table: VersionedTable) -> VersionedTable:
 
 
 def _synced_before(micros: int) -> str:
-    return "true" if micros == _NO_END else f"synced_at < timestamp_micros({micros})"
+    if micros == _NO_END:
+        return "true"
+    return f"synced_at IS NOT NULL AND synced_at < timestamp_micros({micros})"

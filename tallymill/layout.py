@@ -19,6 +19,8 @@ ACCOUNT_KEY = ["source_relation", "company_id", "ledger_account_code", "ledger_c
 BUDGET_ACCOUNT = ["source_relation", "company_id", "ledger_account_id", "currency_id"]
 BUDGET_KEY = [*BUDGET_ACCOUNT, *FISCAL_PERIOD]
 
+MEMOS = ["journal_entry_memo", "journal_entry_line_memo"]
+
 REVERSAL_LINKS = [
     "cancel_reverses_journal_entry_id",
     "cancel_reversed_by_journal_entry_id",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.keys import quoted
 from tallymill.operators.sizing import MEGABYTE, stored_bytes
-from tallymill.session import materialize
 
 BROADCAST_SETTING = "spark.tallymill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * MEGABYTE
@@ -62,11 +61,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
-def stored_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of some rows, stored so that :func:`restrict` can check their size."""
-    return materialize(rows.selectExpr(*key).distinct(), "keys")
-
-
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of some keys, null included. Few keys cost the rows no shuffle."""
     return join_null_safe(rows, broadcast_if_small(keys), keys.columns, "left_semi")

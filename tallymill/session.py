@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+VALUES_PER_PUSHED_LIST = 200
+
 JOB_SETTINGS = {
     # Split a join's hot partitions even where a later grouping then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,6 +28,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Ten thousand long texts would otherwise go to Python in one batch, outside Spark's accounting.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Parquet would otherwise skip pages only by the least and greatest of more than ten values.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(VALUES_PER_PUSHED_LIST),
 }
 
 SESSION_SETTINGS = {

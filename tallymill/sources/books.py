@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.frames import stack
 from tallymill.operators.joins import splittable
 from tallymill.operators.versions import latest_versions
 from tallymill.session import tune
@@ -17,6 +18,7 @@ from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.connections import Connection, Sources
 from tallymill.sources.schemas import TABLES, Table
 from tallymill.sources.staging import drop_deleted, make_exact, standardize, unnest_plan_tags
+from tallymill.sources.stores import Catalog
 
 JOURNAL_TABLES = ("journal_entry", "journal_entry_line")
 PLAN_LINKS = TABLES["business_plan_line_worktag"]
@@ -71,12 +73,21 @@ class Books:
             self._opened[name] = standardize(self.sources.read(self.spark, table), table)
         return self._opened[name]
 
-    def by_file(self, name: str) -> DataFrame:
-        """The rows of :meth:`unrounded` as they are stored now, each with its ``landed_file``."""
+    def lands_in_folders(self, name: str) -> bool:
+        """Whether all rows of a table come from plain files that no catalog looks after."""
+        stores = (connection.store for connection in self.sources.connections)
+        return name not in self._stand_ins and not any(isinstance(s, Catalog) for s in stores)
+
+    def landed_files(self, name: str) -> DataFrame:
+        """The ``landed_file`` and ``landed_at`` of each file that a table has now."""
         if name in self._stand_ins:
             raise ValueError(f"the rows that stand in for {name} have no files to keep track of")
+        return stack(each.files(self.spark, TABLES[name]) for each in self.sources.connections)
+
+    def by_file(self, name: str) -> DataFrame:
+        """The rows of :meth:`unrounded` as they are stored now, with the columns of their file."""
         rows = self.sources.read(self.spark, TABLES[name], with_file=True)
-        return standardize(rows, TABLES[name], "landed_file")
+        return standardize(rows, TABLES[name], "landed_file", "landed_at")
 
     def arriving(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The rows of :meth:`landed` as a stream."""

@@ -14,8 +14,12 @@ from tallymill.operators.frames import stack
 from tallymill.sources.schemas import FLAG, TEXT, TIMESTAMP, WHOLE, Table
 from tallymill.sources.stores import Catalog, Store, as_store
 
-_LANDED_FILE = """xxhash64(_metadata.file_path, _metadata.file_size,
-    _metadata.file_modification_time) AS landed_file"""
+_LANDED_FILE = (
+    """xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
+        AS landed_file""",
+    "_metadata.file_modification_time AS landed_at",
+)
+_FILE_SCHEMA = StructType([StructField("landed_file", WHOLE), StructField("landed_at", TIMESTAMP)])
 
 
 def conform_schema(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -74,22 +78,30 @@ class Connection:
         """A table's declared columns, then ``source_relation``, ``_deleted`` and ``_synced``.
 
         With ``stream_options``, even empty ones, the table is read as a stream. ``with_file`` adds
-        ``landed_file``, a number for the row's file that changes if the file is written anew.
+        the columns of :meth:`files` for each row's file.
         """
         declared = self._declared_schema(table)
         if table.name in self.without:
             rows = spark.range(0).select()
         else:
             rows = self._open(spark, table, declared, stream_options)
-            rows = rows.selectExpr("*", _LANDED_FILE) if with_file else rows
+            rows = rows.selectExpr("*", *_LANDED_FILE) if with_file else rows
         if with_file:
-            declared = StructType([*declared, StructField("landed_file", WHOLE)])
+            declared = StructType([*declared, *_FILE_SCHEMA])
         if rows.schema != declared:
             rows = conform_schema(rows, declared)
         markers = {self.deleted_column: "_deleted", self.synced_column: "_synced"}
         renames = {stored: usual for stored, usual in markers.items() if stored != usual}
         return rows.withColumnsRenamed(renames) if renames else rows
 
+    def files(self, spark: SparkSession, table: Table) -> DataFrame:
+        """Each file's ``landed_at`` time, and a ``landed_file`` id that a rewrite would change."""
+        if table.name in self.without:
+            return conform_schema(spark.range(0), _FILE_SCHEMA)
+        listed = as_store(self.store).files(spark, self._stored_name(table))
+        listed = listed.selectExpr(*_LANDED_FILE)
+        return listed.distinct() if isinstance(self.store, Catalog) else listed
+
     def statement(self, spark: SparkSession, table: Table, origin: str, spare_name: str) -> str:
         """SQL for the rows of :meth:`read`, with an expression for their ``origin``.
 

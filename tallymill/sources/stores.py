@@ -79,6 +79,10 @@ class Folder:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.load(self.location(name), self.format, schema, **self._options)
 
+    def files(self, spark: SparkSession, name: str) -> DataFrame:
+        """A row with the ``_metadata`` of each of a table's files, none of which is opened."""
+        return spark.read.load(self.location(name), "binaryFile")
+
     def stream(
         self, spark: SparkSession, name: str, schema: StructType, options: Mapping[str, str]
     ) -> DataFrame:
@@ -161,6 +165,11 @@ class Catalog:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.table(self.location(name))
 
+    def files(self, spark: SparkSession, name: str) -> DataFrame:
+        """Rows with the ``_metadata`` of each of a table's files, as they are stored now."""
+        spark.catalog.refreshTable(self.location(name))
+        return self.read(spark, name)
+
     def stream(
         self, spark: SparkSession, name: str, schema: StructType, options: Mapping[str, str]
     ) -> DataFrame:

@@ -11,7 +11,7 @@ from tallymill.functions.amounts import CENT
 from tallymill.functions.dates import MICROSECOND, from_epoch_micros, instant, time_slot
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate, stack
-from tallymill.operators.joins import stored_keys
+from tallymill.operators.keyed import Keys
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT
 from tallymill.sources.books import Books
 from tallymill.sources.staging import drop_deleted
@@ -161,7 +161,7 @@ class UnmatchedLinesStream(StreamJob):
         lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")
         # Spans are stored in order of their slot, so this range skips the files of other days.
         nearby = F.col("slot").between(F.lit(times.first_slot) - 1, F.lit(times.last_slot) + 1)
-        spans = self.header_spans.read(batch_id + 1, stored_keys(lines, ENTRY_KEY)).where(nearby)
+        spans = self.header_spans.read(batch_id + 1, Keys(lines, ENTRY_KEY)).where(nearby)
         self.waiting.replace(
             batch_id, self._match(lines, spans, "left_anti"), self._settled(batch_id)
         )

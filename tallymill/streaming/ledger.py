@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.layout import ACCOUNT_KEY, ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import stack
-from tallymill.operators.joins import stored_keys
+from tallymill.operators.keyed import Keys
 from tallymill.reports.ledger import LEDGER_NET_AMOUNT, posted_entries, posted_lines, with_ledger
-from tallymill.session import run_together
+from tallymill.session import materialize, run_together
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.retractions import accumulate, track_versions
@@ -35,8 +35,8 @@ _LEDGER_COLUMNS = [
 class LedgerStream(StreamJob):
     """Appends arriving lines to a ledger table, enriched by the very code of the batch report.
 
-    Live lines without a live header of any status go to a quarantine table instead. Every later
-    micro-batch looks for their headers too, so a line that outruns its header is not lost.
+    Live lines without a live header of any status go to a quarantine table instead. They are
+    released when their header arrives, so a line that outruns its header is not lost.
     """
 
     @cached_property
@@ -48,15 +48,19 @@ class LedgerStream(StreamJob):
         return self.table("quarantine", [*ENTRY_KEY, "batch_id"])
 
     def rows(self) -> DataFrame:
-        return self.arriving_live_lines()
+        lines = self.arriving_live_lines().selectExpr("*", "false AS is_header")
+        headers = self.arriving("journal_entry").selectExpr(*ENTRY_KEY, "true AS is_header")
+        return stack([lines, headers])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.selectExpr("*", f"{batch_id}L AS batch_id")
-        waiting = stack([lines, self.quarantine.read(batch_id)]) if batch_id else lines
-        books = self.books_for(stored_keys(waiting, ENTRY_KEY))
+        lines = batch.where("NOT is_header").drop("is_header")
+        lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")
+        books = self.books_for(Keys(batch, ENTRY_KEY))
+        stored = materialize(books.unrounded("journal_entry"), "batch-headers")
+        books = books.with_landed(journal_entry=stored)
         headers = books.staged("journal_entry").selectExpr(*ENTRY_KEY)
         headless = lines.join(headers, ENTRY_KEY, "left_anti")
-        released = self.quarantine.read(batch_id, headers)
+        released = self.quarantine.read(batch_id, Keys(headers, ENTRY_KEY)) if batch_id else None
 
         books = books.with_landed(
             journal_entry_line=stack([lines, released]) if batch_id else lines
@@ -110,9 +114,9 @@ class MonthlyActivityStream(StreamJob):
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("NOT is_header").drop("is_header")
         if batch_id:
-            displaced = self.lines.read(batch_id, stored_keys(batch.where("is_header"), ENTRY_KEY))
+            displaced = self.lines.read(batch_id, Keys(batch.where("is_header"), ENTRY_KEY))
             arrived = arrived.unionByName(displaced.selectExpr(*arrived.columns))
-        books = self.books_for(stored_keys(batch, ENTRY_KEY)).with_settings(current_versions=True)
+        books = self.books_for(Keys(batch, ENTRY_KEY)).with_settings(current_versions=True)
         headers = with_ledger(posted_entries(books), books).selectExpr(
             *ENTRY_KEY,
             "company_id",

@@ -3,6 +3,7 @@
 import re
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -41,13 +42,24 @@ def configured(spark, settings):
 
 
 def shuffled_rows(spark, action, folder):
-    """How many rows an action writes to shuffles, according to an event log kept in a folder."""
+    """How many rows an action writes to shuffles."""
+    return task_total(spark, action, folder, "Shuffle Records Written")
+
+
+def bytes_read(spark, action, folder):
+    """How many bytes the tasks of an action read from files."""
+    return task_total(spark, action, folder, "Bytes Read")
+
+
+def task_total(spark, action, folder, metric):
+    """The sum of a metric over the tasks of an action, by an event log kept in a folder."""
+    name = f"events-{uuid4().hex}"
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
-    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
-        settings.set(name, "false")
+    for option in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(option, "false")
     log = java.org.apache.spark.scheduler.EventLoggingListener(
-        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+        name, java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
     )
     context.listenerBus().waitUntilEmpty()
     log.start()
@@ -58,7 +70,7 @@ def shuffled_rows(spark, action, folder):
     finally:
         context.removeSparkListener(log)
         log.stop()
-    counts = re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text("utf-8"))
+    counts = re.findall(rf'"{metric}":(\d+)', (folder / name).read_text("utf-8"))
     return sum(map(int, counts))
 
 
