@@ -83,6 +83,8 @@ class Connection:
         declared = self._declared_schema(table)
         if table.name in self.without:
             rows = spark.range(0).select()
+        elif stream_options is None and not (with_file or self.exact_types):
+            rows = as_store(self.store).scan(spark, self._stored_name(table), declared)
         else:
             rows = self._open(spark, table, declared, stream_options)
             rows = rows.selectExpr("*", *_LANDED_FILE) if with_file else rows

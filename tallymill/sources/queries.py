@@ -44,12 +44,21 @@ def stage_business_plan_line_worktag(spark: SparkSession, source: Source) -> Dat
     return stage_table(spark, source, "business_plan_line_worktag")
 
 
-def load_csv_table(spark: SparkSession, folder: str, name: str, target: Target = None) -> DataFrame:
+def load_csv_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    target: Target = None,
+    multiline: bool = True,
+    mixed_headers: bool = False,
+) -> DataFrame:
     """Turn a source table delivered as ``<folder>/<name>.csv`` into a typed table.
 
     Columns are found by their header and read with the declared types. The rows stay raw, deleted
-    ones included, so the target can serve as a source.
+    ones included, so the target can serve as a source. A large file is parsed by many tasks. The
+    last two options are those of :class:`Folder`.
     """
     table = TABLES[name]
-    rows = Connection(Folder(folder, "csv")).read(spark, table)
+    delivery = Folder(folder, "csv", multiline=multiline, mixed_headers=mixed_headers)
+    rows = Connection(delivery).read(spark, table)
     return target_store(spark, target).write(table.stored_as or name, rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -13,16 +14,17 @@ from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
 from tallymill.session import hadoop_path, scratch_path
-from tallymill.sources import drafts
+from tallymill.sources import delimited, drafts
 from tallymill.sources.evolution import lacks_columns, reading_schema
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 files in UTF-8. Memos keep their outer spaces and line breaks, and a row or header
 # that does not fit stops the load rather than turning into nulls.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
@@ -47,11 +49,16 @@ class Folder:
         path: Any location that Spark can read.
         format: ``parquet``, ``orc``, ``json`` or ``csv``.
         suffix: What follows a table's name. The default is a dot and the format.
+        multiline: Values in CSV files may hold line breaks. If none does, files split for free.
+        mixed_headers: The CSV files of one table may differ in their columns, which otherwise stops
+            the read. Such a table must be loaded before it can be streamed, viewed or followed.
     """
 
     path: str
     format: str = "parquet"
     suffix: str | None = None
+    multiline: bool = True
+    mixed_headers: bool = False
 
     def location(self, name: str) -> str:
         suffix = f".{self.format}" if self.suffix is None else self.suffix
@@ -79,6 +86,19 @@ class Folder:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.load(self.location(name), self.format, schema, **self._options)
 
+    def scan(self, spark: SparkSession, name: str, declared: StructType) -> DataFrame:
+        """A source table's declared columns as stored, in as many tasks as its size calls for."""
+        if self.format != "csv" or not self._needs_cutting(spark, name):
+            return self.read(spark, name, self.stored_schema(spark, name, declared))
+        rows = delimited.read_in_splits(spark, self.location(name), declared, self._options)
+        if rows is not None:
+            return rows
+        if self.mixed_headers:
+            raise ValueError(f"{self.location(name)} must keep to RFC 4180 if its headers differ")
+        log.warning("%s has stray quotes, so one task parses each file", self.location(name))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.read(spark, name, self.stored_schema(spark, name, declared)).repartition(tasks)
+
     def files(self, spark: SparkSession, name: str) -> DataFrame:
         """A row with the ``_metadata`` of each of a table's files, none of which is opened."""
         return spark.read.load(self.location(name), "binaryFile")
@@ -136,6 +156,11 @@ class Folder:
                 folders.append(draft)
         return folders
 
+    def _needs_cutting(self, spark: SparkSession, name: str) -> bool:
+        if self.mixed_headers:
+            return True
+        return self.multiline and delimited.has_large_file(self.files(spark, name))
+
     def _merged_schema(self, spark: SparkSession, name: str) -> StructType | None:
         """The columns of all files together, or None if the files disagree on a type."""
         try:
@@ -147,7 +172,8 @@ class Folder:
 
     @property
     def _options(self) -> dict[str, str]:
-        return _TEXT_OPTIONS.get(self.format, {})
+        line_breaks = {"multiLine": str(self.multiline).lower()} if self.format == "csv" else {}
+        return _TEXT_OPTIONS.get(self.format, {}) | line_breaks
 
 
 @dataclass(frozen=True)
@@ -165,6 +191,9 @@ class Catalog:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.table(self.location(name))
 
+    def scan(self, spark: SparkSession, name: str, declared: StructType) -> DataFrame:
+        return self.read(spark, name)
+
     def files(self, spark: SparkSession, name: str) -> DataFrame:
         """Rows with the ``_metadata`` of each of a table's files, as they are stored now."""
         spark.catalog.refreshTable(self.location(name))
