@@ -1,5 +1,6 @@
 """Watching headers and lines, which arrive separately, come together."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Self
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.amounts import CENT
-from tallymill.functions.dates import MICROSECOND, from_epoch_micros, instant, time_slot
+from tallymill.functions.dates import MICROSECOND, epoch_micros, from_epoch_micros, time_slot
 from tallymill.layout import ENTRY_KEY, LINE_KEY
 from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.keyed import Keys
@@ -100,6 +101,8 @@ class UnmatchedLinesStream(StreamJob):
     A job that keeps running can instead be given a ``max_disorder``: how far a row's sync time may
     trail that of rows which arrived before it. Every micro-batch then raises the alerts due, and
     headers too old to match a line that may still come are forgotten.
+
+    Each connection has its own clock, so one may lag behind the others by any time.
     """
 
     patience = timedelta(hours=24)
@@ -146,34 +149,40 @@ class UnmatchedLinesStream(StreamJob):
         return stack([lines, headers])
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        times = batch.selectExpr(
-            f"min({time_slot('line_synced', self.patience)}) AS first_slot",
-            f"max({time_slot('line_synced', self.patience)}) AS last_slot",
-            "unix_micros(max(header_synced)) AS last_header",
-            "unix_micros(max(coalesce(line_synced, header_synced))) AS last_row",
+        times = aggregate(
+            batch,
+            ["source_relation"],
+            first_slot=f"min({time_slot('line_synced', self.patience)})",
+            last_slot=f"max({time_slot('line_synced', self.patience)})",
+            last_header="unix_micros(max(header_synced))",
+            last_row="unix_micros(max(coalesce(line_synced, header_synced)))",
         )
         self.batch_times.append(batch_id, times)
-        times = self.batch_times.written_by(batch_id).first()
+        times = self.batch_times.written_by(batch_id).where("last_row IS NOT NULL").collect()
         arrived = self._spans(batch.where("is_header"))
         self.header_spans.append(batch_id, arrived, retain=self._still_needed(times))
 
         lines = batch.where("NOT is_header").drop("is_header", "header_synced")
         lines = lines.selectExpr("*", f"{batch_id}L AS batch_id")
         # Spans are stored in order of their slot, so this range skips the files of other days.
-        nearby = F.col("slot").between(F.lit(times.first_slot) - 1, F.lit(times.last_slot) + 1)
+        slots = [slot for t in times for slot in (t.first_slot, t.last_slot) if slot is not None]
+        nearby = F.col("slot").between(min(slots, default=0) - 1, max(slots, default=0) + 1)
         spans = self.header_spans.read(batch_id + 1, Keys(lines, ENTRY_KEY)).where(nearby)
         self.waiting.replace(
             batch_id, self._match(lines, spans, "left_anti"), self._settled(batch_id)
         )
-        if self.max_disorder is not None and times.last_row is not None:
-            self.raise_alerts(from_epoch_micros(times.last_row) - self.max_disorder)
+        if self.max_disorder is not None:
+            clocks = {t.source_relation: from_epoch_micros(t.last_row) for t in times}
+            self.raise_alerts({name: time - self.max_disorder for name, time in clocks.items()})
 
-    def _still_needed(self, times: Row) -> Column:
+    def _still_needed(self, times: Sequence[Row]) -> Column:
         """Whether a span could cover a line of this batch or of a later one."""
-        if self.max_disorder is None or times.last_row is None:
+        if self.max_disorder is None:
             return F.lit(True)
-        earliest = times.last_row - self.max_disorder // MICROSECOND
-        return (F.col("covered_to") >= earliest) | (F.col("slot") >= F.lit(times.first_slot) - 1)
+        latest = _of_connection({t.source_relation: t.last_row for t in times})
+        first_slot = _of_connection({t.source_relation: t.first_slot for t in times})
+        is_recent = F.col("covered_to") >= latest - self.max_disorder // MICROSECOND
+        return latest.isNull() | is_recent | (F.col("slot") >= first_slot - 1)
 
     def _settled(self, batch_id: int) -> DataFrame | None:
         """The lines that need wait no longer: a new header matches them, or they have an alert."""
@@ -183,21 +192,26 @@ class UnmatchedLinesStream(StreamJob):
         alerted = self.alerts.read_keys(waiting)
         return matched if alerted is None else matched.unionByName(alerted)
 
-    def headers_synced_until(self) -> datetime:
-        """The latest sync time of any header taken in, or the start of 1970 before the first."""
-        clock = self.batch_times.read()
-        latest = None if clock is None else clock.selectExpr("max(last_header)").first()[0]
-        return from_epoch_micros(latest or 0)
+    def headers_synced_until(self) -> dict[str, datetime]:
+        """The latest sync time of a header taken in, for each connection that has sent one."""
+        if (times := self.batch_times.read()) is None:
+            return {}
+        clocks = aggregate(times, ["source_relation"], latest="max(last_header)").dropna()
+        return {connection: from_epoch_micros(latest) for connection, latest in clocks.collect()}
 
-    def raise_alerts(self, as_of: datetime | None = None) -> Self:
+    def raise_alerts(self, as_of: datetime | Mapping[str, datetime] | None = None) -> Self:
         """Append the alerts that are due, given that all synced before ``as_of`` has been taken in.
 
-        Without ``as_of`` the feed is taken to have ended, and every waiting line is due.
+        ``as_of`` may be given per connection, and the lines of one that it leaves out keep waiting.
+        Without it the feed is taken to have ended, and every waiting line is due.
         """
         if (due := self.waiting.read()) is None:
             return self
-        if as_of is not None:
-            due = due.where(f"line_synced < {instant(as_of - self.patience)}")
+        day_ends = F.unix_micros("line_synced") + self.patience // MICROSECOND
+        if isinstance(as_of, datetime):
+            due = due.where(day_ends < epoch_micros(as_of))
+        elif as_of is not None:
+            due = due.where(day_ends < _of_connection({c: epoch_micros(as_of[c]) for c in as_of}))
         if (raised := self.alerts.read()) is not None:
             key = self.waiting.key
             due = due.join(raised.selectExpr(*key).distinct(), key, "left_anti")
@@ -241,3 +255,9 @@ class UnmatchedLinesStream(StreamJob):
             AND unix_micros(line_synced) BETWEEN covered_from AND covered_to"""
         )
         return lines.join(near, covers, how)
+
+
+def _of_connection(numbers: Mapping[str, int | None]) -> Column:
+    """The number that belongs to a row's connection, or null."""
+    entries = (F.lit(part) for entry in numbers.items() for part in entry)
+    return F.try_element_at(F.create_map(*entries).cast("map<string, bigint>"), "source_relation")

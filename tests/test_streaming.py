@@ -241,3 +241,19 @@ def test_the_sync_run_stream_leaves_the_callers_session_alone(spark, small, targ
     job = SyncRunStream(Books(spark, small.write()), target)
     setting = "spark.sql.shuffle.partitions"
     assert (spark.conf.get(setting), job.books.spark.conf.get(setting)) == ("8", "4")
+
+
+@pytest.mark.parametrize("max_disorder", [None, timedelta(hours=1)])
+def test_a_connection_that_lags_by_days_gets_no_false_alert(spark, small, target, max_disorder):
+    def alerts():
+        job = UnmatchedLinesStream(Books(spark, small.write()), target, max_disorder=max_disorder)
+        job.catch_up().raise_alerts(job.headers_synced_until())
+        return rows(job.result(), "source_relation", "journal_entry_id")
+
+    for connection in ("fast", "slow"):
+        small.line("e", "6000", 1, source_relation=connection)
+    small.header("other", source_relation="fast", _synced=after(days=3))
+    assert alerts() == [("fast", "e")]
+    small.header("e", source_relation="slow", _synced=after(hours=1))
+    small.header("other", source_relation="slow", _synced=after(days=3))
+    assert alerts() == [("fast", "e")]
