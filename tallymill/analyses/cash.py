@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tallymill.functions.amounts import total
 from tallymill.functions.dates import ACCOUNTING_MONTH
 from tallymill.functions.keys import listed, text_literal
-from tallymill.layout import ACCOUNT_KEY
 from tallymill.operators.frames import aggregate
 from tallymill.operators.ordered import carry_forward, running_total
 
@@ -62,7 +61,8 @@ def match_payments_to_bills(ledger: DataFrame, receivables: str, payables: str)
     itself, however many items it has.
     """
     receivable, payable = text_literal(receivables), text_literal(payables)
-    reference = [*ACCOUNT_KEY, "external_reference_id"]
+    owner = ["source_relation", "company_id", "ledger_currency_id"]
+    reference = [*owner, "ledger_account_code", "external_reference_id"]
     nets = aggregate(
         ledger.where(f"ledger_account_code IN ({receivable}, {payable})"),
         ["journal_entry_id", *reference, "accounting_date"],

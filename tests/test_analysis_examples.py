@@ -305,6 +305,10 @@ def test_payments_settle_the_earliest_open_bills_of_their_reference(spark, small
     ):
         small.entry(entry, f"2025-01-{day:02d}", ("20110", amount), external_reference_id=reference)
     found = queries.match_payments_to_bills(spark, small.write())
+    assert found.columns == [
+        *("source_relation", "company_id", "ledger_currency_id", "ledger_account_code"),
+        *("external_reference_id", "bill_entry_id", "payment_entry_id", "amount", "days_to_pay"),
+    ]
     assert rows(found, *found.columns[-4:]) == [
         ("bill 1", "pay 1", 60, -5),
         ("bill 1", "pay 2", 40, 15),
