@@ -1,5 +1,6 @@
 """Ready-to-run audits: from source tables to the findings, with their amounts as doubles."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.audits import completeness, forensic, journals, keys, planning, reconciliation
 from tallymill.layout import FISCAL_PERIOD, LINE_KEY
-from tallymill.operators.compare import diff_counts, table_diff
+from tallymill.operators.compare import column_changes, column_layouts, diff_counts, table_diff
 from tallymill.operators.frames import as_doubles, stack
 from tallymill.reports import budget, publish
 from tallymill.reports.balances import balances_from_books, ledger_by_period
@@ -19,6 +20,8 @@ from tallymill.session import materialize, run_together
 from tallymill.sources.books import Source, job_books, open_books
 from tallymill.sources.stores import Store, Target, as_store, target_store
 
+log = logging.getLogger(__name__)
+
 # The settings that the comparisons try out by default, on top of those in production.
 DEVELOPMENT_CHANGES = {"posted_statuses": ("POSTED", "UNPOSTED"), "current_versions": True}
 
@@ -146,18 +149,38 @@ def compare_stored_builds(
     """How the reports stored in a development build differ from those of the build in ``source``.
 
     No source table is read and neither build is changed. The rows that only one build has replace
-    the table ``<report>_diff`` in the target.
+    the table ``<report>_diff`` in the target. Rows are compared in the columns that both builds
+    have. Added, removed and retyped columns are logged and replace ``<report>_column_diff``.
     """
     store = target_store(spark, target)
 
     def compare(report: str) -> DataFrame:
         prod, dev = (as_store(build).read(spark, report) for build in (source, development))
+        changed = column_layouts(prod, dev).where("prod_type IS DISTINCT FROM dev_type")
+        for column in store.write(f"{report}_column_diff", changed).collect():
+            log.warning("%s: column %s was %s and is now %s", report, *column)
         differing = store.write(f"{report}_diff", table_diff(prod, dev, [publish.LEDGER_MONTH]))
         return diff_counts(prod, dev, differing).select(F.lit(report).alias("report"), "*")
 
     return stack(run_together(spark, {name: partial(compare, name) for name in reports}).values())
 
 
+def explain_column_changes(
+    spark: SparkSession,
+    source: Store | str,
+    development: Store | str,
+    report: str = publish.LEDGER,
+    key: Sequence[str] = tuple(LINE_KEY),
+) -> DataFrame:
+    """Which columns of a stored report a release added, removed or changed, and on how many lines.
+
+    ``source`` holds the report before the release. Lines are matched by the ``key`` columns within
+    each connection. No source table is read and neither version is changed.
+    """
+    prod, dev = (as_store(build).read(spark, report) for build in (source, development))
+    return column_changes(prod, dev, key)
+
+
 def ledger_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """How many raw journal lines reach the general ledger, and why the others do not."""
     return as_doubles(completeness.ledger_completeness(open_books(spark, source)))

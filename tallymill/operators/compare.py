@@ -1,31 +1,41 @@
-"""Comparing two builds of a table."""
+"""Comparing two builds of a table, whose columns need not be the same.
+
+Columns are matched by name. One that changed its type is compared as a number if it is one in both
+builds, and otherwise as text. Null equals null, NaN equals NaN, and repeated rows do not matter.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, NumericType
 
-from tallymill.functions.keys import quoted
+from tallymill.functions.keys import quoted, text_literal
 from tallymill.operators.frames import aggregate, stack
+from tallymill.operators.joins import broadcast_if_small, join_null_safe
+from tallymill.session import materialize
+
+# Which builds have a row or a value, as bits that a grouping can combine.
+_PROD, _DEV, _BOTH = 1, 2, 3
+
+
+def column_layouts(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    """Each ``column_name`` of either build, with its ``prod_type`` and ``dev_type`` if it has one."""
+    return prod.sparkSession.range(0, 1, numPartitions=1).select(F.inline(_layouts(prod, dev)))
 
 
 def table_diff(prod: DataFrame, dev: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows found in just one build, with ``source`` saying which.
+    """The distinct rows found in just one build, in the columns of both, with their ``source``.
 
-    Null equals null, and how often a row occurs does not matter. One grouping finds both
-    directions, where two set differences would read and shuffle each build twice.
+    One grouping finds both directions, where two set differences would read and shuffle each build
+    twice.
     """
-    prod, dev = prod.drop(*ignore), dev.drop(*ignore)
-    if dict(prod.dtypes) != dict(dev.dtypes):
-        differing = sorted(set(prod.dtypes) ^ set(dev.dtypes))
-        raise ValueError(f"the builds have different columns: {differing}")
+    prod, dev = _aligned(prod.drop(*ignore), dev.drop(*ignore))
     columns = [quoted(name) for name in prod.columns]
-    both = prod.selectExpr("*", "1 AS _side").unionByName(dev.selectExpr("*", "2 AS _side"))
     return (
-        both.groupBy(*columns)
-        .agg(F.expr("bit_or(_side) AS _sides"))
-        .where("_sides <> 3")
-        .selectExpr(*columns, "if(_sides = 1, 'from prod', 'from dev') AS source")
+        _distinct_rows(prod, dev)
+        .where(f"_sides <> {_BOTH}")
+        .selectExpr(*columns, f"if(_sides = {_PROD}, 'from prod', 'from dev') AS source")
     )
 
 
@@ -43,3 +53,140 @@ def diff_counts(prod: DataFrame, dev: DataFrame, differing: DataFrame) -> DataFr
         **{kind: f"count({kind})" for kind in kinds},
     )
     return counts.selectExpr("*", "only_in_prod + only_in_dev = 0 AS passed")
+
+
+def column_changes(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per connection and column: its ``status``, and on how many lines it has changed.
+
+    A line is a distinct key within a connection. It has changed in a column if both builds have it,
+    with different sets of values there. A column is ``added``, ``removed``, ``changed`` or ``same``.
+
+    Lines with one row in each build, which are nearly all, are compared in a join. Only the others
+    are taken apart into values, so a key with any number of rows is never joined to itself.
+    """
+    key = list(dict.fromkeys([*key, "source_relation"]))
+    builds = _aligned(prod, dev)
+    if absent := [name for name in key if name not in builds[0].columns]:
+        raise ValueError(f"both builds must have the key columns {absent}")
+    values = [name for name in builds[0].columns if name not in key]
+
+    lines = _line_counts(*builds, key)
+    repeated = lines.where("repeated IS NOT NULL")
+
+    def picked(keys: DataFrame, how: str) -> list[DataFrame]:
+        keys = broadcast_if_small(keys.select("repeated.*"))
+        return [join_null_safe(build, keys, key, how) for build in builds]
+
+    changed = [lines.selectExpr("source_relation", "string(NULL) AS column_name", "0L AS changed")]
+    if values:
+        matched = repeated.where(f"sides = {_BOTH}")
+        changed.append(_changed_values(*picked(repeated, "left_anti"), key, values))
+        changed.append(_changed_sets(*picked(matched, "left_semi"), key, values))
+
+    kinds = {"matched_lines": _BOTH, "only_in_prod": _PROD, "only_in_dev": _DEV}
+    connections = aggregate(
+        lines,
+        ["source_relation"],
+        **{kind: f"sum(if(sides = {sides}, lines, 0))" for kind, sides in kinds.items()},
+    )
+    cell = ["source_relation", "column_name"]
+    return join_null_safe(
+        connections.select("*", F.inline(_layouts(prod, dev))),
+        aggregate(stack(changed), cell, changed="sum(changed)"),
+        cell,
+        "left",
+    ).selectExpr(
+        *cell,
+        """CASE WHEN prod_type IS NULL THEN 'added' WHEN dev_type IS NULL THEN 'removed'
+            WHEN changed > 0 THEN 'changed' ELSE 'same' END AS status""",
+        *kinds,
+        "if(prod_type IS NULL OR dev_type IS NULL, NULL, coalesce(changed, 0)) AS changed_lines",
+    )
+
+
+def _layouts(prod: DataFrame, dev: DataFrame) -> Column:
+    def text(value: str | None) -> str:
+        return "string(NULL)" if value is None else text_literal(value)
+
+    old, new = dict(prod.dtypes), dict(dev.dtypes)
+    columns = (
+        f"named_struct('column_name', {text(name)}, 'prod_type', {text(old.get(name))},"
+        f" 'dev_type', {text(new.get(name))})"
+        for name in old | new
+    )
+    return F.expr(f"array({', '.join(columns)})")
+
+
+def _aligned(prod: DataFrame, dev: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both builds in the columns that they share, with equal types that Spark can compare."""
+    others, columns = {field.name: field.dataType for field in dev.schema}, {}
+    for field in (field for field in prod.schema if field.name in others):
+        value, types = quoted(field.name), (field.dataType, others[field.name])
+        if types[0].simpleString() == types[1].simpleString():
+            if isinstance(field.dataType, MapType):
+                value = f"sort_array(map_entries({value}))"
+        elif all(isinstance(kind, NumericType) for kind in types):
+            value = f"CAST({value} AS {prod.select(value).union(dev.select(value)).dtypes[0][1]})"
+        else:
+            value = f"string({value})"
+        columns[field.name] = f"{value} AS {quoted(field.name)}"
+    if not columns:
+        raise ValueError("the builds have no column in common")
+    return prod.selectExpr(*columns.values()), dev.selectExpr(*columns.values())
+
+
+def _both(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    return prod.selectExpr("*", f"{_PROD} AS _side").union(dev.selectExpr("*", f"{_DEV} AS _side"))
+
+
+def _distinct_rows(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    return aggregate(_both(prod, dev), map(quoted, prod.columns), _sides="bit_or(_side)")
+
+
+def _line_counts(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The number of ``lines`` by their ``sides``. A ``repeated`` key has a row of its own."""
+    columns = [quoted(name) for name in key]
+    lines = aggregate(_both(prod, dev), columns, _sides="bit_or(_side)", _rows="count(*)")
+    repeated = f"if(_rows > bit_count(_sides), struct({', '.join(columns)}), NULL) AS repeated"
+    counts = aggregate(lines, ["source_relation", "_sides AS sides", repeated], lines="count(*)")
+    return materialize(counts, "line-counts")
+
+
+def _changed_values(
+    prod: DataFrame, dev: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    twins = {name: f"_dev_{number}" for number, name in enumerate(values)}
+    counts = aggregate(
+        join_null_safe(prod, dev.withColumnsRenamed(twins), key),
+        ["source_relation"],
+        **{twin: f"count_if(NOT {quoted(name)} <=> {twin})" for name, twin in twins.items()},
+    )
+    named = ", ".join(f"{text_literal(name)}, {twin}" for name, twin in twins.items())
+    return counts.selectExpr(
+        "source_relation", f"stack({len(twins)}, {named}) AS (column_name, changed)"
+    )
+
+
+def _changed_sets(
+    prod: DataFrame, dev: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Every value goes into the one slot of its type, so none has to be turned into text."""
+    types = dict(prod.dtypes)
+    slots = {f"slot_{n}": kind for n, kind in enumerate(sorted({types[name] for name in values}))}
+
+    def cell(name: str) -> str:
+        held = (
+            f"'{slot}', CAST({quoted(name) if kind == types[name] else 'NULL'} AS {kind})"
+            for slot, kind in slots.items()
+        )
+        return f"named_struct('column_name', {text_literal(name)}, {', '.join(held)})"
+
+    cells = _distinct_rows(prod, dev).selectExpr(
+        "source_relation",
+        f"struct({', '.join(map(quoted, key))}) AS line",
+        "_sides",
+        f"inline(array({', '.join(map(cell, values))}))",
+    )
+    column = ["source_relation", "column_name"]
+    held_by = aggregate(cells, [*column, "line", *slots], sides="bit_or(_sides)")
+    return aggregate(held_by.where(f"sides <> {_BOTH}"), column, changed="count(DISTINCT line)")

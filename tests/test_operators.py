@@ -147,5 +147,6 @@ def test_table_diff_treats_builds_as_sets(spark):
     prod = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "a")], "k int, v string")
     dev = spark.createDataFrame([(None, 1), ("A", 2)], "v string, k int")
     assert rows(table_diff(prod, dev)) == [(2, "A", "from dev"), (2, "a", "from prod")]
-    with pytest.raises(ValueError, match="different columns"):
-        table_diff(prod, dev.drop("v"))
+    assert rows(table_diff(prod, dev.drop("v"))) == []
+    with pytest.raises(ValueError, match="no column in common"):
+        table_diff(prod.drop("k"), dev.drop("v"))
