@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import tomllib
@@ -69,11 +70,12 @@ def read_config(path: str) -> tuple[Sources, Settings]:
     return Sources(connections, **config), settings
 
 
-def _connection(
-    location: str, format: str = "parquet", suffix: str | None = None, **details: Any
-) -> Connection:
+def _connection(location: str, **details: Any) -> Connection:
     store = _place(location)
-    return Connection(Folder(store, format, suffix) if isinstance(store, str) else store, **details)
+    if isinstance(store, str):
+        options = [field.name for field in dataclasses.fields(Folder) if field.name in details]
+        store = Folder(store, **{name: details.pop(name) for name in options})
+    return Connection(store, **details)
 
 
 def _place(location: str) -> Catalog | str:
@@ -84,7 +86,9 @@ def _place(location: str) -> Catalog | str:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a query's parameter as an option of the same type as its default."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if default is None or default is parameter.empty:
+    if parameter.annotation is datetime and default is parameter.empty:
+        parser.add_argument(flag, type=datetime.fromisoformat, required=True, help="UTC by default")
+    elif default is None or default is parameter.empty:
         convert = _place if Catalog in get_args(parameter.annotation) else str
         parser.add_argument(flag, type=convert, required=default is not None, help=_PLACE_HELP)
     elif default is False:

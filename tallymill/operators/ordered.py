@@ -115,6 +115,45 @@ def previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return others.unionByName(openers).drop("_opens")
 
 
+def value_spans(rows: DataFrame, group: Sequence[str], moment: str, value: str) -> DataFrame:
+    """The longest spans in which a group keeps one value, from ``valid_from`` up to ``valid_to``.
+
+    A row's value holds until its group's next row, and the last span has no end. Null is a value
+    like any other. Rows of a group with the same moment must be copies.
+    """
+    keys, value = list(map(quoted, group)), quoted(value)
+    within = f"OVER (PARTITION BY _slice ORDER BY {nulls_last([*group, 'valid_from'])})"
+    this_group, state = f"struct({listed(group)})", f"struct({listed(group)}, {value})"
+    versions = rows.selectExpr(*keys, f"{quoted(moment)} AS valid_from", value)
+    sliced = materialize(
+        _sliced(versions, [*group, "valid_from"])
+        .selectExpr("*", f"lag({state}) {within} <=> {state} AS _repeats")
+        .where("NOT _repeats")
+        .selectExpr(
+            "* EXCEPT (_repeats)",
+            f"if(lead({this_group}) {within} = {this_group}, lead(valid_from) {within}, NULL)"
+            " AS valid_to",
+            f"lag(_slice) {within} IS NULL OR lead(_slice) {within} IS NULL AS _at_cut",
+        ),
+        "value-spans",
+    )
+
+    # A span that was open at the end of its slice runs on into the next, or ends where that begins.
+    across = f"OVER (PARTITION BY {listed(group)} ORDER BY _slice, valid_from)"
+    runs_on = f"lag(valid_to IS NULL, 1, false) {across} AND lag({value}) {across} <=> {value}"
+    cut = sliced.where("_at_cut").selectExpr(
+        "*", f"coalesce(valid_to, lead(valid_from) {across}) AS _until", f"{runs_on} AS _runs_on"
+    )
+    mended = aggregate(
+        cut.selectExpr("*", f"count_if(NOT _runs_on) {across} AS _span"),
+        [*keys, value, "_span"],
+        valid_from="min(valid_from)",
+        valid_to="max_by(_until, _slice)",
+    )
+    columns = [*keys, "valid_from", "valid_to", value]
+    return sliced.where("NOT _at_cut").select(columns).unionByName(mended.select(columns))
+
+
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number contiguous ranges of the sorted rows. Even a run of equal rows may be cut."""
     keys = [F.col(quoted(column)).asc_nulls_last() for column in order]

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 LEDGER = "general_ledger"
 BALANCES = "ledger_by_period"
 BUDGET = "budget_vs_actuals"
+HISTORY = "ledger_history"
 
 LEDGER_MONTH = "accounting_month"
 

@@ -5,15 +5,16 @@ keeps exact decimals.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.layout import BUDGET_KEY, ENTRY_KEY, FISCAL_COLUMNS, LINE_KEY
 from tallymill.operators.frames import aggregate, as_doubles
-from tallymill.reports import balances, budget, fiscal, ledger, publish, tags
+from tallymill.reports import balances, budget, fiscal, history, ledger, publish, tags
 from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.books import Books, Source, open_books
-from tallymill.sources.stores import Target, target_store
+from tallymill.sources.stores import Store, Target, as_store, target_store
 
 
 def budget_books(spark: SparkSession, source: Source, by_tag: bool = False) -> Books:
@@ -54,6 +55,17 @@ def general_ledger_with_unposted(
     return general_ledger(spark, open_books(spark, source, posted_statuses=statuses), target)
 
 
+def ledger_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Every state that each ledger line has had, with the span of time in which it held."""
+    spans = history.ledger_history(open_books(spark, source))
+    return as_doubles(target_store(spark, target).write(publish.HISTORY, spans))
+
+
+def ledger_as_of(spark: SparkSession, source: Store | str, moment: datetime) -> DataFrame:
+    """The ledger as it stood at a moment, from the history stored in ``source`` alone."""
+    return as_doubles(history.as_of(as_store(source).read(spark, publish.HISTORY), moment))
+
+
 def ledger_by_period(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Beginning balance, net change and ending balance for every series and calendar month."""
     report = balances.balances_from_books(open_books(spark, source))
