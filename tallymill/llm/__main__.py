@@ -19,6 +19,7 @@ _QUERIES = (
     queries.source_mix,
     queries.sharded_documents,
     queries.token_counts,
+    queries.quality_verdicts,
 )
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import (
     decontamination,
+    fertility,
     language,
     mixing,
     near_duplicates,
+    quality,
     repeated_lines,
     secret_scan,
     sharding,
@@ -22,7 +24,7 @@ from tallymill.llm import (
 )
 from tallymill.llm.columns import text_of
 from tallymill.llm.sampling import is_held_out
-from tallymill.session import tune
+from tallymill.session import materialize, tune
 
 TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 CLOSE_COPIES = near_duplicates.Similarity(shingle_words=3, threshold=0.85)
@@ -143,3 +145,18 @@ def token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the base rules and the fertility bands of its language."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    measured = materialize(quality.measure_texts(docs).drop("text"), "measured-texts")
+    return quality.apply_rules(measured, quality.fit_bands(measured)).selectExpr(
+        "doc_id",
+        *quality.COUNTS,
+        "base_failed",
+        "kept",
+        "array_join(reasons, ', ') AS reasons",
+        "script",
+        *(f"fertility[0].{name} AS {name}" for name in fertility.MEASURES),
+    )

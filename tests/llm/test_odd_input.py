@@ -12,6 +12,7 @@ from tallymill.llm import (
     language,
     mixing,
     near_duplicates,
+    quality,
     repeated_lines,
     secret_scan,
     sharding,
@@ -28,6 +29,7 @@ LEAK = prose(30, "leak")
 CLASHING = [
     *"score Score_ shard size taken pieces secrets leaks n_lines kept node row source_size".split(),
     *"document label draw lot _fields _document _dropped _mix _slot _owner _leaks _copy".split(),
+    *"script language measure value low readings f reasons _script_bands".split(),
     "a.b",
     "back`tick",
 ]
@@ -53,7 +55,13 @@ def items_of(docs):
     return table(docs.sparkSession, item_id=[1, None], question=[LEAK, None], answer=[None, ""])
 
 
+def judged(docs):
+    measured = quality.measure_texts(docs)
+    return quality.apply_rules(measured, quality.fit_bands(measured, min_documents=2))
+
+
 ADDING = {
+    "quality": judged,
     "secrets": secret_scan.find_secrets,
     "toxicity": lambda docs: toxicity.score_toxicity(
         docs, toxicity.fit_toxicity_model(docs, labels_of(docs))

@@ -145,3 +145,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert mix.columns == [*docs.columns, "shard"]
     assert [doc_id for doc_id, _ in rows(mix.select("doc_id", "shard").distinct())] == [*range(40)]
     assert rows(mix.groupBy("source").count()) == [("a", 20), ("b", 40)]
+
+
+def test_quality_rules_keep_documents_labelled_good_and_reject_the_others(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    ((good, bad),) = ask(
+        folder,
+        """SELECT avg(kept::INT) FILTER (quality = 1), avg(kept::INT) FILTER (quality = 0)
+        FROM result JOIN labels USING (doc_id) WHERE NOT base_failed""",
+        queries.quality_verdicts(spark, folder),
+    )
+    assert (good > 0.98, bad < 0.2) == (True, True), (good, bad)
