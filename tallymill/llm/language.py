@@ -121,7 +121,6 @@ def fit_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     bytes_per_language: int = 400_000,
-    max_languages: int = 64,
     steps_per_language: int = 25,
     seed: int = 0,
 ) -> LanguageModel:
@@ -134,7 +133,7 @@ def fit_language_model(
     labelled = docs.select(
         column(language_column).cast("string").alias("label"), text_of(text_column).alias("text")
     ).where(F.col("label") != UNDETERMINED)
-    sample = sample_per_label(labelled, bytes_per_language, max_languages, seed).toArrow()
+    sample = sample_per_label(labelled, bytes_per_language, seed).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     words = lexical_words(sample["text"].combine_chunks().cast(pa.string()), digits=False)
     lengths = np.diff(words.offsets)

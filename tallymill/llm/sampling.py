@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.frames import aggregate
-from tallymill.session import materialize, materialize_and_count
+from tallymill.operators.joins import broadcast_if_small
+from tallymill.session import materialize
 
 _FOLDS = 5
 
@@ -17,41 +18,36 @@ def is_held_out(ids: Column) -> Column:
     return F.coalesce(F.crc32(ids.cast("string").cast("binary")) % _FOLDS == 0, F.lit(True))
 
 
-def sample_rows(rows: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
-    """Draw up to ``max_rows`` rows by the hash of a unique key. Twice as many are ever sorted."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
-    likely = rows.where(draw / 2.0**63 * rows.count() < 2 * max_rows)
-    return likely.orderBy(draw, key).limit(max_rows)
+def sample_per_label(
+    texts: DataFrame, max_bytes: int, seed: int, labels: DataFrame | None = None
+) -> DataFrame:
+    """For each ``label``, the distinct ``text`` with the least hashes, up to ``max_bytes`` of it.
 
-
-def sample_per_label(labelled: DataFrame, max_bytes: int, max_labels: int, seed: int) -> DataFrame:
-    """Draw up to ``max_bytes`` of distinct ``text`` for each ``label``, evenly from all rows.
-
-    Adds a ``draw`` that identifies the text, and the ``label_rows`` that the label's sample stands
-    for. Rows without label or text are left out. More than ``max_labels`` labels are an error.
+    The draw is made among distinct hashes and the chosen texts are fetched afterwards, so copies of
+    a text change nothing. Labels are a column of the texts, or else a table that shares their
+    ``id``. Adds a ``draw`` that identifies the text, and the number of distinct ``label_rows`` that
+    the label's sample stands for. Rows without label or text are left out.
     """
-    width = max(max_bytes // _PIECES_PER_ALLOWANCE, 1)
+    owner, width = "label" if labels is None else "id", max(max_bytes // _PIECES_PER_ALLOWANCE, 1)
     cut = f"regexp_extract_all(text, '(?s).{{1,{width}}}+', 0)"
-    pieces = labelled.where("label IS NOT NULL AND text <> ''").selectExpr(
-        "label", f"explode(if(octet_length(text) > {width}, {cut}, array(text))) AS text"
-    )
-    totals, labels = materialize_and_count(
-        aggregate(pieces, ["label"], label_rows="count(*)", label_bytes="sum(octet_length(text))"),
-        "label-totals",
-        "true",
+    pieces = (
+        texts.where(f"{owner} IS NOT NULL AND text <> ''")
+        .selectExpr(owner, f"explode(if(octet_length(text) > {width}, {cut}, array(text))) AS text")
+        .withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 1)"))
     )
-    if labels > max_labels:
-        raise ValueError(f"{labels} different labels, where at most {max_labels} are expected")
+    sizes = pieces.selectExpr(owner, "draw", "octet_length(text) AS bytes")
+    sizes = sizes if labels is None else sizes.join(labels, "id")
+    distinct = materialize(sizes.select("label", "draw", "bytes").distinct(), "distinct-texts")
+    totals = aggregate(distinct, ["label"], label_rows="count(*)", label_bytes="sum(bytes)")
 
     # Twice the allowance is drawn, so that the window below sees a bounded number of rows.
-    drawn = (
-        pieces.join(F.broadcast(totals), "label")
-        .withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 1)"))
+    chosen = materialize(
+        distinct.join(broadcast_if_small(materialize(totals, "label-totals")), "label")
         .where(f"draw / pow(2, 63) < 2 * {max_bytes}L / label_bytes")
-        .distinct()
-        .withColumn(
-            "used", F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw)")
-        )
+        .withColumn("used", F.expr("sum(bytes) OVER (PARTITION BY label ORDER BY draw)"))
+        .where(f"used <= {max_bytes}"),
+        "chosen-texts",
     )
-    sample = drawn.where(f"used <= {max_bytes}").select("label", "text", "draw", "label_rows")
+    fetched = pieces.join(broadcast_if_small(chosen), "draw", "left_semi").select("draw", "text")
+    sample = fetched.distinct().join(chosen, "draw").select("label", "text", "draw", "label_rows")
     return materialize(sample, "training-sample")

@@ -24,7 +24,7 @@ from tallymill.llm.ragged import (
     owners_of,
     row_sums,
 )
-from tallymill.llm.sampling import sample_per_label, sample_rows
+from tallymill.llm.sampling import sample_per_label
 from tallymill.operators.frames import aggregate
 
 # A word counts once per passage of this many words, so that near copies do not vote many times.
@@ -73,13 +73,12 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     order: int = 2,
     min_count: int = 2,
-    max_labels: int = 50_000,
     bytes_per_class: int = 5_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit models of n-grams up to ``order`` to the documents that ``labels`` marks 1 (toxic) or 0.
 
-    Up to ``max_labels`` ids are drawn, and of their texts up to ``bytes_per_class``. Null ids and
+    Of each class, up to ``bytes_per_class`` of distinct text is drawn from all labels. Null ids and
     other labels are ignored, an id labelled both ways is toxic, and repeated texts count once.
     Longest n-grams seen less than ``min_count`` times back off entirely. Without examples of both
     classes, every text gets the same score.
@@ -87,9 +86,8 @@ def fit_toxicity_model(
     ids = column(id_column).alias("id")
     marks = labels.select(ids, column(label_column).try_cast("int").alias("label"))
     marks = aggregate(marks.where("id IS NOT NULL AND label IN (0, 1)"), ["id"], label="max(label)")
-    drawn = sample_rows(marks, "id", max_labels, seed)
-    labelled = docs.select(ids, text_of(text_column).alias("text")).join(F.broadcast(drawn), "id")
-    sample = sample_per_label(labelled, bytes_per_class, 2, seed)
+    texts = docs.select(ids, text_of(text_column).alias("text"))
+    sample = sample_per_label(texts, bytes_per_class, seed, marks)
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     counts = discount(count_ngrams(sample, order), order, min_count)

@@ -1,9 +1,8 @@
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.sampling import is_held_out, sample_per_label, sample_rows
+from tallymill.llm.sampling import is_held_out, sample_per_label
 from tests.llm.corpus import SCATTERED, prose, table
 from tests.support.checks import configured, rows
 
@@ -15,11 +14,24 @@ def test_a_fifth_is_held_out_by_the_checksum_of_its_id(spark):
     assert found == {number: zlib.crc32(str(number).encode()) % 5 == 0 for number in found}
 
 
-def test_rows_are_drawn_evenly_up_to_the_bound_and_few_are_all_taken(spark):
-    drawn = [number for (number,) in rows(sample_rows(spark.range(100_000), "id", 400, seed=0))]
-    assert len(drawn) == 400
-    assert 160 < sum(number < 50_000 for number in drawn) < 240
-    assert sample_rows(spark.range(399), "id", 400, seed=0).count() == 399
+def test_texts_are_drawn_evenly_up_to_the_bound_and_few_are_all_taken(spark):
+    texts = spark.range(100_000, 200_000).selectExpr("id", "string(id) AS text")
+    labels = texts.selectExpr("id", "id < 100399 AS label")
+    sample = rows(sample_per_label(texts, 400 * 6, 0, labels), "label", "int(text)")
+    drawn = [number for is_rare, number in sample if not is_rare]
+    assert (len(drawn), len(sample)) == (400, 400 + 399)
+    assert 160 < sum(number < 150_000 for number in drawn) < 240
+
+
+def test_copies_of_a_text_leave_the_sample_unchanged(spark):
+    texts = [prose(15, seed) for seed in range(320)]
+    labelled = table(spark, label=["few"] * 20 + ["many"] * 300, text=texts)
+    copies = spark.range(80_000).select(
+        F.expr("if(id % 2 = 0, 'few', 'many')"), F.lit([texts[0], texts[20]])[F.col("id") % 2]
+    )
+    sample = rows(sample_per_label(labelled, 8000, seed=0))
+    assert sum(label == "few" for label, *_ in sample) == 20
+    assert rows(sample_per_label(labelled.union(copies), 8000, seed=0)) == sample
 
 
 def test_each_label_gets_a_bounded_repeatable_sample_however_skewed(spark):
@@ -28,12 +40,10 @@ def test_each_label_gets_a_bounded_repeatable_sample_however_skewed(spark):
     labels = ["common"] * 1200 + ["rare", "one long text", "no text", None]
     labelled = table(spark, label=labels, text=texts)
 
-    sample = sample_per_label(labelled, 8000, 5, seed=0)
+    sample = sample_per_label(labelled, 8000, seed=0)
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     assert sizes.pop("rare") == 4
     assert sizes.keys() == {"common", "one long text"}
     assert all(7000 < size <= 8000 for size in sizes.values())
     with configured(spark, SCATTERED):
-        assert rows(sample_per_label(labelled.repartition(7), 8000, 5, seed=0)) == rows(sample)
-    with pytest.raises(ValueError, match="3 different labels"):
-        sample_per_label(labelled, 8000, 2, seed=0)
+        assert rows(sample_per_label(labelled.repartition(7), 8000, seed=0)) == rows(sample)
