@@ -4,81 +4,111 @@ Arrays are laid out as position, label, chain, so that one NumPy step advances a
 are exponentiated scores: ``potentials`` of a label at a position, ``moves`` from label to label.
 """
 
-import numpy as np
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
-from tallymill.llm.ragged import offsets_of, owners_of
+import numpy as np
 
 _SECTION = 64
 
+# Two flows that agree to this share of their size are the same but for rounding.
+_ROUNDING = 1e-12
 
-def _normalised(weights: np.ndarray, axis: int | tuple[int, ...] = 0) -> np.ndarray:
-    return weights / weights.sum(axis, keepdims=True)
 
+def _normalised(weights: np.ndarray, axis: int = 0) -> np.ndarray:
+    return weights / weights.sum(axis, keepdims=True)
 
-def forward_backward(
-    potentials: np.ndarray,
-    moves: np.ndarray,
-    present: np.ndarray,
-    entering: np.ndarray | float = 1.0,
-    leaving: np.ndarray | float = 1.0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled forward and backward weights of chains that end where they are not ``present``.
 
-    ``entering`` and ``leaving`` weigh the first and last labels by whatever lies beyond them.
-    """
-    forward, backward = np.empty_like(potentials), np.empty_like(potentials)
+def expected_counts(potentials: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For chains of one length: each label's probability, and how often each move is expected."""
+    forward, backward, entering = np.empty_like(potentials), np.ones_like(potentials), 1.0
     for position, potential in enumerate(potentials):
         forward[position] = _normalised(entering * potential)
         entering = moves.T @ forward[position]
-    for position in reversed(range(len(potentials))):
-        backward[position] = leaving
-        onward = _normalised(moves @ (potentials[position] * leaving))
-        leaving = np.where(present[position], onward, 1.0)
-    return forward, backward
+    for position in reversed(range(1, len(potentials))):
+        backward[position - 1] = _normalised(moves @ (potentials[position] * backward[position]))
 
-
-def expected_counts(potentials: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For chains of one length: each label's probability, and how often each move is expected."""
-    forward, backward = forward_backward(potentials, moves, np.ones(len(potentials), bool))
     before, after = forward[:-1], (potentials * backward)[1:]
     totals = (before * (moves @ after)).sum(axis=1, keepdims=True)
-    moved = moves * np.einsum("pic,pjc->ij", before / totals, after)
+    moved = moves * np.tensordot(before / totals, after, axes=((0, 2), (0, 2)))
     return _normalised(forward * backward, axis=1), moved
 
 
 def marginals(potentials: np.ndarray, offsets: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Each label's exact probability in ragged chains, given with one row per position.
 
-    Chains are cut into sections that run side by side, and what flows into a section from either
-    end is carried over beforehand. One very long chain thus costs few more steps than short ones.
+    The chains are laid end to end and cut into sections that run side by side, so one very long
+    chain takes few more steps than short ones. Only vectors are multiplied by the moves.
+    """
+    count, labels = potentials.shape
+    spare = -count % _SECTION
+    grid = np.pad(potentials, ((0, spare), (0, 0)), constant_values=1)
+    grid = grid.reshape(-1, _SECTION, labels).transpose(1, 2, 0).copy()
+    edges = np.zeros(count + spare + 1, bool)
+    edges[offsets], edges[count:] = True, True
+    opens, closes = (side.reshape(-1, _SECTION).T for side in (edges[:-1], edges[1:]))
+
+    odds = _inflows(grid, closes, moves.T)
+    odds *= _inflows(grid[::-1, :, ::-1], opens[::-1, ::-1], moves)[::-1, :, ::-1]
+    odds *= grid
+    return _normalised(odds, axis=1).transpose(2, 0, 1).reshape(-1, labels)[:count]
+
+
+def marginals_in_blocks(
+    potentials_of: Callable[[int, int], np.ndarray],
+    offsets: np.ndarray,
+    moves: np.ndarray,
+    size: int,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The start and the :func:`marginals` of each block of positions, holding one block at a time.
+
+    Where a chain runs on past a block, one vector says what the rest of it weighs. These are found
+    first, from the last block back, so the potentials of such a chain are asked for twice.
+    """
+    blocks = list(pairwise([*range(0, offsets[-1], size), int(offsets[-1])]))
+    leaving: dict[int, np.ndarray] = {}
+    for start, end in reversed(blocks):
+        if start < (stop := min(int(offsets[offsets.searchsorted(start)]), end)):
+            rest = potentials_of(start, stop)
+            rest[-1] *= leaving.get(stop, 1.0)
+            leaving[start] = moves @ marginals(rest, np.array([0, len(rest)]), moves)[0]
+
+    entering = 1.0
+    for start, end in blocks:
+        potentials = potentials_of(start, end)
+        potentials[0] *= entering
+        potentials[-1] *= leaving.get(end, 1.0)
+        odds = marginals(potentials, offsets.clip(start, end) - start, moves)
+        entering = moves.T @ _normalised(odds[-1] / leaving[end]) if end in leaving else 1.0
+        yield start, odds
+
+
+def _inflows(grid: np.ndarray, closes: np.ndarray, onward: np.ndarray) -> np.ndarray:
+    """The weight that the positions before it in its chain give each label of each position.
+
+    Every section first starts as if it opened a chain. It is then run again from what the section
+    before it hands on, until the new weights meet the old, which a few telling words bring about.
+    One in which they never meet hands on something new, and so the next has to run once more.
     """
-    sections = -(-np.diff(offsets) // _SECTION)
-    first = offsets_of(sections)
-    chain = owners_of(offsets)
-    section, position = np.divmod(np.arange(len(chain)) - offsets[chain], _SECTION)
-    section += first[chain]
-
-    grid = np.ones((_SECTION, len(moves), first[-1]))
-    present = np.zeros((_SECTION, first[-1]), bool)
-    grid[position, :, section], present[position, section] = potentials, True
-
-    through = _section_weights(grid, moves, present)
-    entering, leaving = np.ones_like(grid[0]), np.ones_like(grid[0])
-    for step in range(1, sections.max(initial=0)):
-        at = first[:-1][sections > step] + step
-        carried = np.einsum("ic,ijc->jc", entering[:, at - 1], through[:, :, at - 1])
-        entering[:, at] = _normalised(moves.T @ carried)
-        at = first[1:][sections > step] - step
-        carried = np.einsum("ijc,jc->ic", through[:, :, at], leaving[:, at])
-        leaving[:, at - 1] = _normalised(moves @ carried)
-
-    forward, backward = forward_backward(grid, moves, present, entering, leaving)
-    return _normalised(forward * backward, axis=1)[position, :, section]
-
-
-def _section_weights(grid: np.ndarray, moves: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """The weight of all paths through each section, by their first and last label."""
-    through = np.eye(len(moves))[:, :, None] * grid[0]
-    for potential, inside in zip(grid[1:], present[1:]):
-        through = np.where(inside, _normalised(moves.T @ through * potential, (0, 1)), through)
-    return through
+    _, labels, sections = grid.shape
+    flows = np.full((_SECTION + 1, labels, sections), 1 / labels)
+
+    def step(flow: np.ndarray, position: int, which: np.ndarray | slice) -> np.ndarray:
+        following = _normalised(onward @ (flow * grid[position][:, which]))
+        following[:, closes[position, which]] = 1 / labels
+        return following
+
+    for position in range(_SECTION):
+        flows[position + 1] = step(flows[position], position, slice(None))
+    stale = np.arange(1, sections)
+    while len(stale):
+        flow = flows[_SECTION][:, stale - 1]
+        for position, stored in enumerate(flows):
+            differs = (np.abs(flow - stored[:, stale]) > _ROUNDING * flow).any(axis=0)
+            stale, flow = stale[differs], flow[:, differs]
+            stored[:, stale] = flow
+            if position == _SECTION or not len(stale):
+                break
+            flow = step(flow, position, stale)
+        stale = stale[stale < sections - 1] + 1
+    return flows[:_SECTION]

@@ -6,10 +6,10 @@ each word's probabilities. A text may switch language any number of times.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +42,10 @@ _LEXICON_MIN_COUNT = 3
 # No word may favour a language by more than this many nats, which keeps path weights in range.
 _STRONGEST_EVIDENCE = 30
 
+# A block of words has this many cells of word and language. Weights are summed in smaller ones.
+_BLOCK_CELLS = 2_000_000
+_SUMMED_CELLS = 200_000
+
 _CHAIN_WORDS = 32
 _CHAINS_PER_STEP = 96
 _MEAN_RUN_WORDS = 24
@@ -63,14 +67,10 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         words = lexical_words(texts, digits=False)
         lengths = np.diff(words.offsets)
-        if self.languages:
-            potentials = self.potentials(*self.features(words))[words.ids]
-            odds = chains.marginals(potentials, words.offsets, np.exp(self.transitions))
-        else:
-            odds = np.zeros((len(words.ids), 1))
-        shares = row_sums(odds, words.offsets) / np.maximum(lengths, 1)[:, None]
+        labels, expected_words = self._decode(words)
+        shares = expected_words / np.maximum(lengths, 1)[:, None]
 
-        labels, text = odds.argmax(axis=1), owners_of(words.offsets)
+        text = owners_of(words.offsets)
         starts = np.flatnonzero(np.diff(text * len(names) + labels, prepend=-1))
         origins = words.offsets[text[starts]]
         runs = as_structs(
@@ -101,10 +101,11 @@ class LanguageModel:
                 numbers.append(
                     (extend_hash(grams[found], kind) % _HASHED_FEATURES).astype(np.int32)
                 )
-        hashes = words.distinct_hashes()
-        for language, lexicon in enumerate(self.lexicons):
-            holders.append(np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(lexicon))))
-            numbers.append(np.full(len(holders[-1]), _HASHED_FEATURES + language, np.int32))
+        hashes, (listed, languages) = words.distinct_hashes(), self._listed
+        first = listed.searchsorted(hashes)
+        listings = listed.searchsorted(hashes, side="right") - first
+        holders.append(np.repeat(np.arange(len(hashes)), listings))
+        numbers.append(_HASHED_FEATURES + languages[spans(first, listings)])
 
         holders = np.concatenate(holders)
         by_word = np.concatenate(numbers)[np.argsort(holders, kind="stable")]
@@ -112,9 +113,42 @@ class LanguageModel:
 
     def potentials(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each word's weight for each language, relative to its best."""
-        scores = row_sums(self.weights.take(features, axis=0), offsets).astype(np.float64)
+        scores = np.zeros((len(offsets) - 1, len(self.languages)))
+        step = _SUMMED_CELLS // len(self.languages) + 1
+        for start in range(0, len(features), step):
+            weights = self.weights.take(features[start : start + step], axis=0)
+            first, end = offsets.searchsorted([start + 1, start + len(weights)]) - [1, 0]
+            own = (offsets[first : end + 1] - start).clip(0, len(weights))
+            scores[first:end] += row_sums(weights, own)
         return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -_STRONGEST_EVIDENCE))
 
+    @cached_property
+    def _listed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all lexicons in one sorted array, and the language that lists each."""
+        hashes = np.concatenate(self.lexicons)
+        languages = owners_of(offsets_of(list(map(len, self.lexicons)))).astype(np.int32)
+        order = np.argsort(hashes, kind="stable")
+        return hashes[order], languages[order]
+
+    def _decode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's likeliest language, and each text's expected words per language."""
+
+        def potentials_of(start: int, end: int) -> np.ndarray:
+            is_used = np.bincount(words.ids[start:end]) > 0
+            ids = (is_used.cumsum() - 1)[words.ids[start:end]]
+            used = Words(words.distinct.take(np.flatnonzero(is_used)), ids, offsets_of([len(ids)]))
+            return self.potentials(*self.features(used))[ids]
+
+        labels = np.zeros(len(words.ids), np.int32)
+        expected = np.zeros((len(words.offsets) - 1, max(len(self.languages), 1)))
+        if self.languages:
+            moves, size = np.exp(self.transitions), _BLOCK_CELLS // max(len(self.languages), 4) + 1
+            blocks = chains.marginals_in_blocks(potentials_of, words.offsets, moves, size)
+            for start, odds in blocks:
+                labels[start : start + len(odds)] = odds.argmax(axis=1)
+                expected += row_sums(odds, (words.offsets - start).clip(0, len(odds)))
+        return labels, expected
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -128,7 +162,8 @@ def fit_language_model(
 
     Labels are per document, so code-switched chains are made by splicing runs of words from
     different documents. Rows without a language or a letter teach nothing, and repeated texts count
-    once. With nothing to learn from, the model knows no language.
+    once. With nothing to learn from, the model knows no language. There may be any number of them.
+    Each adds half a megabyte to the model, and the time to fit grows with their number squared.
     """
     labelled = docs.select(
         column(language_column).cast("string").alias("label"), text_of(text_column).alias("text")
@@ -162,7 +197,8 @@ def identify_languages(
 
     ``lang_runs`` holds each stretch of one language, from word ``start`` up to word ``end``. A text
     that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows
-    no language. Of tied languages the first by name wins. Rows are labelled independently.
+    no language. Of tied languages the first by name wins. Rows are labelled independently. A
+    long text is labelled exactly, a block at a time, so memory does not grow with the languages.
     """
     return with_fields(docs, over_texts(model.label, _RESULT, text_of(text_column)))
 

@@ -1,9 +1,13 @@
+import random
+import string
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
-from tallymill.llm import chains
+from tallymill.llm import chains, language
 from tallymill.llm.language import fit_language_model, identify_languages, keep_identified
 from tallymill.llm.ragged import offsets_of
 from tests.llm.corpus import SCATTERED, SYLLABLES, by_id, documents, prose
@@ -15,7 +19,7 @@ LANGUAGES = sorted(SYLLABLES)
 @pytest.fixture(scope="module")
 def labelled(spark):
     languages = LANGUAGES * 30
-    texts = [prose(80, seed, language) for seed, language in enumerate(languages)]
+    texts = [prose(80, seed, name) for seed, name in enumerate(languages)]
     return documents(
         spark, [*texts, "123", None, "kaki"], lang=[*languages, "digits", "none", None]
     )
@@ -52,9 +56,79 @@ def test_cutting_long_chains_into_sections_changes_nothing():
     assert chains.marginals(potentials, offsets, moves) == pytest.approx(np.concatenate(uncut))
 
 
+@pytest.mark.parametrize("size", [1, 64, 100])
+def test_blocks_change_nothing_even_where_a_chain_forgets_slowly(size):
+    draw, offsets = np.random.default_rng(2), offsets_of([0, 100, 3, 0, 330])
+    potentials, moves = np.ones((433, 5)), draw.random((5, 5)) + 1e4 * np.eye(5)
+    potentials[::150] += 50 * draw.random((3, 5))
+    uncut = [
+        chains.expected_counts(potentials[start:end, :, None], moves)[0][:, :, 0]
+        for start, end in zip(offsets, offsets[1:])
+    ]
+    blocks = chains.marginals_in_blocks(lambda a, b: potentials[a:b].copy(), offsets, moves, size)
+    in_blocks = np.vstack([odds for _, odds in blocks])
+    for found in (in_blocks, chains.marginals(potentials, offsets, moves)):
+        assert found == pytest.approx(np.concatenate(uncut), rel=1e-9)
+
+
+def plain_features(word, model):
+    """The hashed n-grams, prefixes and suffixes of a word, and the lexicons that list it."""
+
+    def number(gram, kind):
+        value = 0
+        for symbol in [*map(ord, gram), kind]:
+            value = (value + 0x9E3779B97F4A7C15) % 2**64
+            value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+            value = value ^ value >> 31 ^ symbol
+        return value % 2**17
+
+    lengths, listed = range(1, min(len(word), 4) + 1), xxhash.xxh3_64_intdigest(word.encode())
+    return [
+        *(number(word[at : at + n], 0) for n in lengths[:3] for at in range(len(word) - n + 1)),
+        *(number(word[:n], 1) for n in lengths),
+        *(number(word[-n:], 2) for n in lengths),
+        *(2**17 + n for n, lexicon in enumerate(model.lexicons) if listed in lexicon.tolist()),
+    ]
+
+
+@pytest.mark.parametrize("cells", [7, 2_000_000])
+def test_predictions_equal_summing_over_all_labellings_of_the_words(model, monkeypatch, cells):
+    monkeypatch.setattr(language, "_BLOCK_CELLS", cells)
+    monkeypatch.setattr(language, "_SUMMED_CELLS", cells)
+    texts = ["x", "kaki q urschung", "e elion b ö zz mo ne", "a b c d"]
+    for text, found in zip(texts, model.label(pa.array(texts)).to_pylist()):
+        scores = [model.weights[plain_features(word, model)].sum(axis=0) for word in text.split()]
+        shares = np.zeros(3)
+        for path in product(range(3), repeat=len(scores)):
+            score = sum(float(own[label]) for own, label in zip(scores, path))
+            score += sum(model.transitions[move] for move in zip(path, path[1:]))
+            shares += np.exp(score) * np.bincount(path, minlength=3)
+        assert found["lang_pred"] == LANGUAGES[shares.argmax()]
+        assert found["score"] == pytest.approx(shares.max() / shares.sum(), rel=1e-5)
+
+
+def test_a_hundred_languages_are_learned_and_told_apart(spark):
+    def written(number, seed):
+        own, draw = random.Random(number), random.Random(f"{number} {seed}")
+        syllables = ["".join(own.choices(string.ascii_lowercase, k=2)) for _ in range(8)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(60))
+
+    names = [f"l{number}" for number in range(100)]
+    taught = documents(spark, [written(number, "taught") for number in range(100)], lang=names)
+    asked = documents(spark, [written(number, "asked") for number in range(100)])
+    many = fit_language_model(taught, steps_per_language=1)
+    assert by_id(identify_languages(asked, many), "lang_pred") == names
+
+
+def test_copies_of_one_text_change_nothing_that_is_learned(spark, labelled, model):
+    copies = labelled.where("doc_id = 0").selectExpr("*", "explode(sequence(1, 40000))").drop("col")
+    assert np.array_equal(fit_language_model(labelled.union(copies)).weights, model.weights)
+
+
 def test_unseen_short_texts_get_their_language(spark, model):
     truth = LANGUAGES * 50
-    texts = [prose(4, 1000 + seed, language).upper() for seed, language in enumerate(truth)]
+    texts = [prose(4, 1000 + seed, name).upper() for seed, name in enumerate(truth)]
     assert model.languages == tuple(LANGUAGES)
     assert by_id(identify_languages(documents(spark, texts), model), "lang_pred") == truth
 
