@@ -6,6 +6,7 @@ thus takes a quarter of the space of a MinHash, at the price of chance matches b
 which the estimate corrects for.
 """
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -39,6 +40,12 @@ def rows_per_band(threshold: float, miss_probability: float) -> int:
     return max(safe, default=1)
 
 
+def sketches_needed(threshold: float, band_rows: int, miss_probability: float) -> int:
+    """How many sketches have enough bands of a width for a pair at the threshold to share one."""
+    missed_by_one = (1 - threshold**band_rows) ** (BUCKETS // band_rows)
+    return math.ceil(math.log(miss_probability, missed_by_one)) if missed_by_one else 1
+
+
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct hashes of each text's shingles, and their offsets."""
     words = spaced_words(pc.ascii_lower(texts))
@@ -84,6 +91,17 @@ def sketch(width: int, band_rows: int, texts: pa.Array) -> pa.Array:
     )
 
 
+def further_bands(band_rows: int, shingles: pa.Array, seeds: pa.Array) -> pa.Array:
+    """The band keys of another sketch of each list of shingle hashes, independent for each seed."""
+    seeds = seeds.to_numpy().view(np.uint64)
+    offsets = offsets_of(pc.list_value_length(shingles).to_numpy())
+    hashes = scramble(shingles.flatten().to_numpy().view(np.uint64) ^ seeds[owners_of(offsets)])
+    for start, end in pairwise(offsets.tolist()):
+        hashes[start:end].sort()
+    bands = _band_keys(_fill_empty_buckets(_registers(hashes, offsets)), band_rows) ^ seeds[:, None]
+    return as_lists(bands.ravel().view(np.int64), np.arange(len(seeds) + 1) * bands.shape[1])
+
+
 def estimate(
     left: pa.Array, left_size: pa.Array, right: pa.Array, right_size: pa.Array
 ) -> pa.Array:

@@ -6,11 +6,16 @@
 3. That settles a bucket of two, and any bucket whose nodes all turn out to be connected. The others
    could hide links that do not involve their first node. Listing their pairs would take quadratic
    work, so their nodes are searched through their rarest shingles instead, which misses no link.
-4. Links are closed into components.
+4. In a crowd, such as texts from one template, even the rarest shingles are common. Its nodes get
+   further sketches with wider and more bands, which dissimilar texts seldom share. The two searches
+   take turns at growing cost, and each node leaves as soon as one of them finds it few rivals.
+5. Links are closed into components.
 
 No bucket is capped or gathered in a task: a large one is reduced to a row and joined back.
 """
 
+import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import hyperminhash
 from tallymill.llm.columns import column, over_texts, row_key, spare_name, text_of
+from tallymill.llm.crowds import find_rivals, with_component
 from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.graphs import connected_components
 from tallymill.operators.joins import join_summary
@@ -32,8 +38,12 @@ _ESTIMATE_MARGIN = 6
 # Up to this many 8-byte keys are broadcast to pick rows from the corpus. More are shuffled.
 _MAX_BROADCAST_KEYS = 1_000_000
 
-_FIRST_CELL_SIZE = 8
-_CELL_GROWTH = 8
+# A node is paired with its rivals once it has no more than this many for each of its rare shingles,
+# a number that grows by this factor each turn, or that many for each of its wider bands.
+_RIVALS_PER_SHINGLE = 8
+_RIVALS_PER_BAND = 0.125
+
+_PROBES_PER_NODE = 4
 
 
 @dataclass(frozen=True)
@@ -41,7 +51,7 @@ class Similarity:
     """When two texts are linked: their shingle sets have at least this Jaccard similarity.
 
     ``miss_probability`` is the accepted chance that a pair right at the threshold shares no band.
-    It falls steeply for more similar pairs.
+    It falls steeply for more similar pairs. The wider bands of a crowd add at most a ninth to it.
     """
 
     shingle_words: int = 5
@@ -108,7 +118,7 @@ def _group(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
 
     first = "min(struct(document.id IS NULL AS unnamed, document))"
     sets = aggregate(filled, ["digest"], node="min(node)", first=first)
-    sets = materialize(_with_component(sets, components), "shingle-sets")
+    sets = materialize(with_component(sets, components), "shingle-sets")
     keepers = aggregate(sets, ["component"], keeper="min(first).document")
     sets = join_summary(sets, keepers, ["component"]).select("digest", "keeper")
     alone = sketches.where("n_shingles = 0").withColumn("keeper", F.col("document"))
@@ -150,33 +160,86 @@ def _suspects(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> Data
 
 def _connect(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with a lesser one."""
-    confirm = partial(_confirm, suspects, similarity)
+    confirm = _Comparisons(suspects, similarity).links_among
     links, _ = confirm(members.where("node <> hub").selectExpr("node", "hub AS other"))
     known = aggregate(links, ["node"], component="min(other)")
 
-    larger = _with_component(members.where("nodes > 2"), known)
+    larger = with_component(members.where("nodes > 2"), known)
     mixed = aggregate(larger, ["bucket"], mixed="min(component) < max(component)").where("mixed")
     unsettled = join_summary(members, mixed, ["bucket"], "left_semi").select("node").distinct()
-    prefixes, count = _rare_shingles(suspects.join(unsettled, "node"), similarity)
+    sets = _shingle_sets(suspects.join(unsettled, "node"), similarity)
+    prefixes, count = _rare_shingles(sets, similarity)
     if not count:
         return _components(links)
 
     # The hub of a shingle is its most typical holder, which joins up most of a large family.
     spokes = prefixes.where(f"node <> hub.node AND {_fits('hub')}")
     more, _ = confirm(_apart(spokes.selectExpr("node", "hub.node AS other").distinct(), known))
-    components = _components(stack([links, more]))
+    prefixes = prefixes.selectExpr("shingle AS key", "node", "size", "reach")
+    return _search_rivals(prefixes, sets, _components(stack([links, more])), confirm, similarity)
+
 
-    # Outsiders first meet a bounded share of their rivals, which is enough to merge a family that
-    # has no typical member. The share grows until a pass has left no pair out.
-    outsiders_per_cell, left_out = _FIRST_CELL_SIZE, True
-    while left_out:
-        pairs, left_out = _pairs_across(prefixes, components, outsiders_per_cell)
-        more, count = confirm(pairs)
-        if count:
-            settled = components.selectExpr("node", "component AS other")
-            components = _components(stack([settled, more]))
-        outsiders_per_cell *= _CELL_GROWTH
-    return components
+def _search_rivals(
+    prefixes: DataFrame,
+    sets: DataFrame,
+    components: DataFrame,
+    confirm: Callable[[DataFrame], tuple[DataFrame, int]],
+    similarity: Similarity,
+) -> DataFrame:
+    """Merge components until every node has met all its rivals, by shingles or by wider bands."""
+
+    def merged(pairs: DataFrame) -> DataFrame:
+        links, count = confirm(pairs)
+        settled = components.selectExpr("node", "component AS other")
+        return _components(stack([settled, links])) if count else components
+
+    for turn in itertools.count(1):
+        by_shingle = find_rivals(prefixes, components, f"{_RIVALS_PER_SHINGLE**turn}D * count(*)")
+        if by_shingle is None:
+            return components
+        components = merged(by_shingle.pairs(_fits("partner")))
+        if by_shingle.crowded is None:
+            return components
+
+        buckets, bands = _wider_buckets(sets.join(by_shingle.crowded, "node"), similarity, turn)
+        by_band = find_rivals(buckets, components, str(_RIVALS_PER_BAND * bands))
+        if by_band is None:
+            return components
+        if by_band.crowded is None:
+            return merged(by_band.pairs())
+        components = merged(by_band.pairs().union(by_band.probes(_PROBES_PER_NODE**turn)))
+        prefixes = prefixes.join(by_band.crowded, "node", "left_semi")
+
+
+def _wider_buckets(sets: DataFrame, similarity: Similarity, turn: int) -> tuple[DataFrame, int]:
+    """Each ``node`` with the ``key`` of each of its bands in a turn, and the number of bands."""
+    threshold, miss = similarity.threshold, similarity.miss_probability
+    rows = min((turn + 1) * hyperminhash.rows_per_band(threshold, miss), hyperminhash.BUCKETS)
+    sketches = hyperminhash.sketches_needed(threshold, rows, miss / 10**turn)
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.expr(f"explode(sequence(1, {sketches}))")
+    seeded = sets.repartition(tasks, "node").withColumn("sketch", numbers)
+    bands = F.arrow_udf(lambda *batch: hyperminhash.further_bands(rows, *batch), "array<long>")
+    keys = F.explode(bands.asNondeterministic()("shingles", F.xxhash64("sketch", F.lit(turn))))
+    buckets = materialize(seeded.select("node", keys.alias("key")), "wider-buckets")
+    return buckets, sketches * (hyperminhash.BUCKETS // rows)
+
+
+class _Comparisons:
+    """Compares pairs of suspects, each no more than once."""
+
+    def __init__(self, suspects: DataFrame, similarity: Similarity) -> None:
+        self.suspects, self.similarity = suspects, similarity
+        self.tried: list[DataFrame] = []
+
+    def links_among(self, pairs: DataFrame) -> tuple[DataFrame, int]:
+        pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        pairs = pairs.distinct()
+        if self.tried:
+            pairs = pairs.join(stack(self.tried), ["node", "other"], "left_anti")
+        pairs, count = materialize_and_count(pairs, "pairs", "true")
+        self.tried.append(pairs)
+        return _confirm(self.suspects, self.similarity, pairs) if count else (pairs, 0)
 
 
 def _confirm(
@@ -191,7 +254,7 @@ def _confirm(
         return rows, [f"{end}_{name}" for end in ("node", "other") for name in names]
 
     threshold = similarity.threshold
-    sketched, sides = with_both(pairs.distinct(), "registers", "n_shingles")
+    sketched, sides = with_both(pairs, "registers", "n_shingles")
     estimate = F.arrow_udf(hyperminhash.estimate, "jaccard double, buckets long")(*sides)
     error = F.sqrt(threshold * (1 - threshold) / estimate["buckets"])
     likely = sketched.where(estimate["jaccard"] + _ESTIMATE_MARGIN * error >= threshold)
@@ -220,7 +283,13 @@ def _linked(width: int, threshold: Fraction, left_column: str, right_column: str
     return F.arrow_udf(verify, "boolean")(*as_bytes)
 
 
-def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+def _shingle_sets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    kernel = partial(hyperminhash.shingle_lists, similarity.shingle_words)
+    sets = nodes.withColumn("shingles", over_texts(kernel, "array<long>", F.col("text")))
+    return materialize(sets.selectExpr("node", "n_shingles AS size", "shingles"), "shingles")
+
+
+def _rare_shingles(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """The shingles of each node that could be the rarest one shared with a linked node.
 
     If a shingle is the rarest that two sets share, only it and the commoner ones can be in their
@@ -228,9 +297,6 @@ def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     prefix and position filters of Xiao et al. (2008). Texts that merely share a passage drop out.
     """
     part, whole = similarity.ratio.as_integer_ratio()
-    kernel = partial(hyperminhash.shingle_lists, similarity.shingle_words)
-    sets = nodes.withColumn("shingles", over_texts(kernel, "array<long>", F.col("text")))
-    sets = materialize(sets.selectExpr("node", "n_shingles AS size", "shingles"), "shingles")
     held = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
     repeated = aggregate(held, ["shingle"], holders="count(*)").where("holders > 1")
     as_common = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
@@ -257,51 +323,12 @@ def _fits(partner: str) -> str:
     return f"size <= {partner}.reach AND {partner}.size <= reach"
 
 
-def _pairs_across(
-    prefixes: DataFrame, components: DataFrame, outsiders_per_cell: int
-) -> tuple[DataFrame, bool]:
-    """Pairs that pass both filters and that no links join yet, and whether any were left out.
-
-    An outsider is not in the component of its shingle's hub. The holders of a shingle with many
-    outsiders are dealt into cells, and pair within their cell only.
-    """
-    homes = components.selectExpr("node AS hub", "component AS home")
-    placed = (
-        _with_component(prefixes.where("node <> hub.node"), components)
-        .withColumn("hub", F.col("hub.node"))
-        .join(homes, "hub", "left")
-        .withColumn("is_outsider", F.expr("component <> coalesce(home, hub)"))
-    )
-    contested = aggregate(
-        placed.where("is_outsider"), ["shingle"], cells=f"ceil(count(*) / {outsiders_per_cell})"
-    )
-    dealt = join_summary(placed, contested, ["shingle"], "inner").withColumn(
-        "cell", F.expr("pmod(xxhash64(shingle, node), cells)")
-    )
-    dealt, split = materialize_and_count(dealt, "contested-prefixes", "cells > 1")
-    partners = dealt.selectExpr(
-        "shingle", "cell", "struct(node, component, size, reach) AS partner"
-    )
-    pairs = (
-        dealt.where("is_outsider")
-        .join(partners, ["shingle", "cell"])
-        .where(f"component <> partner.component AND {_fits('partner')}")
-        .selectExpr("greatest(node, partner.node) AS node", "least(node, partner.node) AS other")
-    )
-    return pairs, split > 0
-
-
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     homes = components.selectExpr("node AS other", "component AS home")
-    placed = join_summary(_with_component(pairs, components), homes, ["other"])
+    placed = join_summary(with_component(pairs, components), homes, ["other"])
     return placed.where("component <> coalesce(home, other)").select("node", "other")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    placed = rows.join(components, "node", "left")
-    return placed.withColumn("component", F.coalesce("component", "node"))
-
-
 def _components(links: DataFrame) -> DataFrame:
     one_graph = links.withColumn("source_relation", F.lit(0))
     return connected_components(one_graph).select("node", "component")

@@ -117,6 +117,34 @@ def test_rare_links_in_a_crowd_of_near_misses_are_all_found(spark):
     assert found_groups(spark, texts, Similarity(3, 0.86)) == expected
 
 
+def templated(count):
+    """Every fifth word has one of two forms. Each hundredth text has a partner just above 0.85."""
+    draw, texts = random.Random(3), []
+    for number in range(count):
+        if number % 100 == 99:
+            for slot in draw.sample(range(40), 5):
+                forms[slot] = not forms[slot]
+        else:
+            forms = draw.choices([False, True], k=40)
+        texts.append(" ".join(f"w{n}{'x' * (n % 5 == 2 and forms[n // 5])}" for n in range(200)))
+    return texts
+
+
+def test_a_templated_crowd_is_searched_without_listing_its_pairs(spark, compared):
+    texts = templated(1600)
+    assert found_groups(spark, texts[:400], CLOSE) == by_all_pairs(texts[:400], CLOSE)
+    among_few = sum(compared)
+    groups = [group for _, group in found_groups(spark, texts, CLOSE)]
+    assert groups[99::100] == groups[98::100]
+    among_many = sum(compared) - among_few
+    assert among_many < min(6 * among_few, 0.08 * 1600**2 / 2), (among_few, among_many, compared)
+
+
+def test_texts_that_are_one_huge_word_are_grouped(spark):
+    texts = ["x" * 300_000, "😀a" * 20_000, "X" * 300_000]
+    assert found_groups(spark, texts, CLOSE) == [(1, 0), (1, 1), (1, 0)]
+
+
 def test_dropping_keeps_one_row_per_group_whatever_the_ids(spark):
     long, other = prose(200, 1), prose(200, 2)
     texts = [long, long + " more", long, other, other, prose(50, 3), "", "", None]
