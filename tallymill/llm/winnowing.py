@@ -3,6 +3,7 @@
 Every run of ``gram`` words gets a rolling hash, and of every ``window`` successive hashes the least
 is kept with its position. Two texts that share ``gram + window - 1`` words in a row are therefore
 certain to share a mark inside that passage, and matches shorter than ``gram`` words never count.
+A text with few words has too few such marks to be compared by, and is winnowed by characters too.
 """
 
 from functools import partial, reduce
@@ -12,8 +13,20 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import let, text_of
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+
+# A run of letters and digits, or one character of a script without spaces, or one symbol.
+WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[{_UNSPACED}\p{{S}}]"
 CHARACTER = r"[\p{L}\p{M}\p{N}]"
+VISIBLE = r"\S"
+
+# With the usual window this many marks come from some forty words, and never from more than 67.
+_FEW_MARKS = 8
+_FINE_GRAM, _FINE_WINDOW = 3, 2
 
 _MARKS = "array<struct<position: int, hash: bigint>>"
 
@@ -24,16 +37,24 @@ _ROLLS_PER_START = 16
 def fingerprint_documents(
     docs: DataFrame, text_column: str = "text", gram: int = 4, window: int = 8, token: str = WORD
 ) -> DataFrame:
-    """Add each text's ``fingerprint`` as made by ``winnow``, row by row and without a shuffle."""
-    return docs.withColumn("fingerprint", winnow(text_of(text_column), gram, window, token))
+    """Add each text's ``fingerprint`` as made by ``winnow``, row by row and without a shuffle.
+
+    A text with few marks also gets ``fine_marks``, from all its characters but white space. Those
+    of a longer text, and of a null or empty one, are an empty list.
+    """
+    text = text_of(text_column)
+    has_few = F.size("fingerprint") <= _FEW_MARKS
+    fine = F.when(has_few, winnow(text, _FINE_GRAM, _FINE_WINDOW, VISIBLE))
+    marked = docs.withColumn("fingerprint", winnow(text, gram, window, token))
+    return marked.withColumn("fine_marks", fine.otherwise(F.array().cast(_MARKS)))
 
 
 def winnow(text: Column, gram: int = 4, window: int = 8, token: str = WORD) -> Column:
     """A text's marks in order: the ``hash`` and the ``position`` of each chosen gram.
 
-    Words are the matches of ``token`` in the lower-cased text, counted from 0. ``CHARACTER`` suits
-    scripts without spaces. Of equal hashes in a window the rightmost is chosen. A text too short
-    for one gram or one window gets a single mark, and a null text or one without words gets none.
+    Words are the matches of ``token`` in the lower-cased text, counted from 0. Of equal hashes in a
+    window the rightmost is chosen. A text too short for one gram or one window gets a single mark,
+    and a null text or one without words gets none.
     """
     if not 0 < gram < 64 or window < 1:
         raise ValueError("gram must be from 1 to 63, and window at least 1")
@@ -59,6 +80,18 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(shared, in_either), F.lit(1.0))
 
 
+def document_likeness(left: Column, right: Column) -> Column:
+    """The :func:`likeness` of two structs of ``fingerprint`` and ``fine_marks``.
+
+    Texts are compared by their fine marks if both have some, or if neither has any other.
+    """
+    have_fine = F.least(F.size(left["fine_marks"]), F.size(right["fine_marks"])) > 0
+    have_words = F.size(left["fingerprint"]) + F.size(right["fingerprint"]) > 0
+    by_characters = likeness(left["fine_marks"], right["fine_marks"])
+    by_words = likeness(left["fingerprint"], right["fingerprint"])
+    return F.when(have_fine | ~have_words, by_characters).otherwise(by_words)
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as comma-separated ``position:hash`` pairs, with hashes in hexadecimal."""
     pairs = F.transform(

@@ -2,6 +2,7 @@ import random
 from functools import reduce
 
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 
@@ -77,3 +78,39 @@ def test_likeness_follows_the_shared_part_without_python(spark):
 def test_characters_can_stand_in_for_words(spark):
     spaced, unspaced = marks(spark, ["a b c d e f g", "abc,defg"], token=winnowing.CHARACTER)
     assert spaced == unspaced == from_scratch("abcdefg", 4, 8)
+
+
+def test_unspaced_letters_and_symbols_are_words_of_their_own(spark):
+    (found,) = marks(spark, ["Naïve2语言,かな ไทย😀€ (x)"], gram=1, window=1)
+    assert found == from_scratch(["naïve2", *"语言かなไทย😀€", "x"], 1, 1)
+
+
+def test_an_edited_text_of_any_kind_is_about_half_like_itself_and_unlike_another(spark):
+    draw = random.Random(6)
+    han, signs = [chr(0x4E00 + n) for n in range(2000)], "!?.,;:()[]{}-_/"
+    kinds = [(han, 3000), (han, 243), (han, 18), ("+<=>|~€😀→", 350), (signs, 350), ("acgt", 30)]
+    texts = [["".join(draw.choices(units, k=count)) for _ in range(2)] for units, count in kinds]
+    texts += [[prose(count, 1), prose(count, 2, "ur")] for count in (3, 9, 20, 300)]
+    pairs = [(one, one[: len(one) * 2 // 3] + other[: len(one) // 3]) for one, other in texts]
+    pairs += [*map(tuple, texts), *((one, "") for one, _ in texts), (None, " ")]
+
+    def plain(one, other):
+        words = [regex.findall(r"[\p{Han}\p{S}]|\w+", text or "") for text in (one, other)]
+        coarse = [from_scratch(own, 4, 8) for own in words]
+        fine = [from_scratch("".join((text or "").split()), 3, 2) for text in (one, other)]
+        use_fine = all(fine) and max(map(len, coarse)) <= 8 or not any(coarse)
+        left, right = ({value for _, value in own} for own in (fine if use_fine else coarse))
+        return len(left & right) / len(left | right) if left | right else 1
+
+    compared = table(spark, doc_id=range(len(pairs)), **dict(zip(("one", "other"), zip(*pairs))))
+    for side in ("one", "other"):
+        compared = winnowing.fingerprint_documents(compared, side)
+        compared = compared.withColumn(side, F.struct("fingerprint", "fine_marks"))
+    alike = winnowing.document_likeness(F.col("one"), F.col("other"))
+    found = by_id(compared.withColumn("alike", alike), "alike")
+    assert found == pytest.approx([plain(*pair) for pair in pairs])
+
+    edited, unrelated, empty = found[:10], found[10:20], found[20:30]
+    assert edited[0] == pytest.approx(0.5, abs=0.05)
+    assert all(near > max(far, 0.3) for near, far in zip(edited, unrelated))
+    assert (empty, found[30]) == ([0] * 10, 1)
