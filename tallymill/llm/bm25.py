@@ -10,6 +10,7 @@ commonest terms are granted rather than looked up in that first step, so the lon
 never read through.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,9 +64,17 @@ class Bm25Index:
 
     @classmethod
     def build(
-        cls, terms: np.ndarray, offsets: np.ndarray, run_words: int, collection: Collection
+        cls,
+        terms: np.ndarray,
+        offsets: np.ndarray,
+        run_words: int,
+        collection: Collection,
+        ceilings: Callable[[np.ndarray], np.ndarray] | None = None,
     ) -> "Bm25Index":
-        """Index non-empty items, given as a ragged array of terms numbered without gaps."""
+        """Index non-empty items, given as a ragged array of terms numbered without gaps.
+
+        ``ceilings`` may lower each item's threshold, given each word's share of its item's score.
+        """
         lengths = np.diff(offsets)
         stride = -(-len(lengths) // _BLOCK_ITEMS) * _BLOCK_ITEMS
         keys, postings, counts = np.unique(
@@ -79,6 +88,8 @@ class Bm25Index:
         damping = _K1 * (1 - _B + _B * lengths[item] / collection.mean_length)
         weights = rarity * counts * (_K1 + 1) / (counts + damping)
         thresholds = _weakest_runs(postings, weights, offsets, run_words)
+        if ceilings:
+            thresholds = np.minimum(thresholds, ceilings((weights / counts)[postings]))
         weights /= thresholds[item]
 
         block_keys, starts = np.unique(keys // _BLOCK_ITEMS, return_index=True)

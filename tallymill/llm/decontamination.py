@@ -4,9 +4,11 @@ Every passage of every document is a query against a BM25 index of the items. An
 its threshold is then compared, word by word, with the text around the passage.
 """
 
-from collections import defaultdict
+import logging
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,21 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.bm25 import Bm25Index, Collection
 from tallymill.llm.columns import column, over_texts, spare_name, text_of
-from tallymill.llm.ragged import Words, as_lists, as_structs, lexical_words, offsets_of, owners_of
+from tallymill.llm.ragged import (
+    Words,
+    as_lists,
+    as_structs,
+    lexical_words,
+    offsets_of,
+    owners_of,
+    row_sums,
+)
 from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.session import materialize
 
+log = logging.getLogger(__name__)
+
 _EVIDENCE = "bm25: double, question_overlap: double, answer_overlap: double, shares_run: boolean"
 
 
@@ -31,7 +43,8 @@ class LeakRule:
     It has leaked if a document has ``run_words`` of its words in a row, or all of a shorter item.
     Such a run is always found. It has also leaked if the text around a retrieved passage repeats
     ``min_overlap`` of the words of both question and answer, in phrases of ``phrase_words``, which
-    catches edited copies. An item shorter than one phrase proves nothing and never matches.
+    catches edited copies. An item shorter than one phrase turns up in any long text by chance, so
+    it has leaked only into a text of whose words it makes up ``min_overlap``.
     """
 
     run_words: int = 13
@@ -116,9 +129,12 @@ def _store_leaks(docs: DataFrame, text: Column, search: Column) -> DataFrame:
 def _indexes(items: DataFrame, rule: LeakRule, max_bytes: int) -> Iterator["_ItemIndex"]:
     """Deal the items by hash into ever more parts until each is measured to fit an index."""
     words = over_texts(_word_lists, "array<string>", F.concat_ws(" ", "question", "answer"))
-    worded = items.withColumn("words", words).where(F.size("words") >= rule.phrase_words)
-    worded = materialize(worded, "test-items")
-    count, mean_length = worded.selectExpr("count(*)", "avg(size(words))").first()
+    worded = materialize(items.withColumn("words", words).where("size(words) > 0"), "test-items")
+    count, mean_length, tiny = worded.selectExpr(
+        "count(*)", "avg(size(words))", f"count_if(size(words) < {rule.phrase_words})"
+    ).first()
+    if tiny:
+        log.warning("%d items are shorter than a phrase and match only texts of little else", tiny)
 
     size = "octet_length(question) + octet_length(answer) + 8"
     parts = 1
@@ -139,10 +155,48 @@ def _indexes(items: DataFrame, rule: LeakRule, max_bytes: int) -> Iterator["_Ite
             own, counted = _part_words(table), holders.where(F.col("part") == part).toArrow()
             by_term = counted["holders"].take(pc.index_in(own.distinct, counted["word"]))
             collection = Collection(count, mean_length, by_term.to_numpy())
-            index = Bm25Index.build(own.ids, own.offsets[::2], rule.run_words, collection)
+            edited = partial(_edited_copy_scores, own.offsets, rule)
+            index = Bm25Index.build(own.ids, own.offsets[::2], rule.run_words, collection, edited)
             yield _ItemIndex(table["item_id"].combine_chunks(), own, index, rule)
 
 
+def _edited_copy_scores(parts: np.ndarray, rule: LeakRule, shares: np.ndarray) -> np.ndarray:
+    """Per item, what the weakest edited copy that counts as a leak earns in its best passage.
+
+    A copy that is no longer than a run lies wholly in one passage. Of a longer one, a passage is
+    sure to hold only a part. From three runs on, that part earns more than a run does.
+    """
+    run, lengths = rule.run_words, np.diff(parts[::2])
+    weakest = _lightest_covers(shares, parts, rule, 3 * run).reshape(-1, 2).sum(axis=1)
+    in_one_passage = np.minimum((lengths + run) / (2 * lengths), 1)
+    return np.where(lengths <= 3 * run, weakest * in_one_passage, np.inf)
+
+
+def _lightest_covers(
+    shares: np.ndarray, parts: np.ndarray, rule: LeakRule, longest: int
+) -> np.ndarray:
+    """Per part of up to ``longest`` words, the least weight of phrases that cover enough of it.
+
+    The tables hold the least weight for each number of covered words, up to the current word.
+    """
+    lengths, phrase, places = np.diff(parts), rule.phrase_words, np.arange(longest)
+    within = np.where(places < lengths[:, None], parts[:-1, None] + places, -1)
+    words = np.append(shares, np.inf)[within]
+
+    def extended(table: np.ndarray, end: int, count: int) -> np.ndarray:
+        shifted = np.pad(table[:, :-count], ((0, 0), (count, 0)), constant_values=np.inf)
+        return shifted + words[:, end - count : end].sum(axis=1, keepdims=True)
+
+    ending_here = np.full((len(lengths), longest + 1), np.inf)
+    best = deque([np.where(np.arange(longest + 1) == 0, 0, ending_here)] * phrase, maxlen=phrase)
+    for end in range(phrase, longest + 1):
+        ending_here = np.minimum(extended(ending_here, end, 1), extended(best[0], end, phrase))
+        best.append(np.minimum(best[-1], ending_here))
+    enough = np.arange(longest + 1) / np.maximum(lengths, 1)[:, None] >= rule.min_overlap
+    lightest = np.where(enough, best[-1], np.inf).min(axis=1)
+    return np.where(lengths < phrase, row_sums(shares, parts), lightest)
+
+
 def _word_lists(texts: pa.Array) -> pa.Array:
     words = lexical_words(texts)
     return as_lists(words.distinct.take(words.ids), words.offsets)
@@ -211,6 +265,10 @@ class _ItemIndex:
 
         hits = defaultdict(list)
         passage, items, scores = self.index.search(queries)
+        lengths = np.diff(self.parts.offsets[::2])[items]
+        share_of_text = lengths / np.diff(offsets)[text[passage]]
+        may_count = (lengths >= self.rule.phrase_words) | (share_of_text >= self.rule.min_overlap)
+        passage, items, scores = passage[may_count], items[may_count], scores[may_count]
         for owner, item, start, score in zip(
             text[passage].tolist(), items.tolist(), starts[passage].tolist(), scores.tolist()
         ):

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,35 @@ def test_an_edited_question_has_leaked_only_together_with_its_answer(spark, item
     assert clean == []
 
 
+@pytest.mark.parametrize("lengths", [range(6, 14), range(14, 30), range(30, 70, 3)])
+def test_edited_copies_are_found_as_by_a_scan_of_all_items(spark, lengths):
+    draw = random.Random(lengths.start)
+    questions = [invented_words(length, f"{n} {length}") for length in lengths for n in range(12)]
+    texts = []
+    for number, words in enumerate(map(list, questions)):
+        for _ in range(1 + draw.randrange(len(words) // 8 + 1)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = ["xx"]
+        texts.append([*invented_words(number % 26, number, "ur"), *words, "ur"])
+
+    def has_leaked(item, text):
+        phrases = {tuple(text[at : at + 4]) for at in range(len(text))}
+        starts = [at for at in range(len(item) - 3) if tuple(item[at : at + 4]) in phrases]
+        return len({at + k for at in starts for k in range(4)}) / len(item) >= 0.6
+
+    scanned = {
+        (doc, item)
+        for doc, text in enumerate(texts)
+        for item, words in enumerate(questions)
+        if has_leaked(words, text)
+    }
+    count, asked = len(questions), list(map(" ".join, questions))
+    items = table(spark, item_id=range(count), question=asked, answer=[None] * count)
+    found = leaked(spark, list(map(" ".join, texts)), items)
+    assert len(scanned) > count / 2
+    assert sum(item in found[doc] for doc, item in scanned) >= 0.98 * len(scanned)
+
+
 def test_prose_of_the_same_words_stays_and_a_leak_deep_in_a_long_text_goes(spark, items):
     texts = [prose(300, seed) for seed in range(40)] + [" ".join(sorted(QUESTIONS[3])), "", None]
     texts.append(f"{prose(100_000, 'long')} {' '.join(QUESTIONS[7] + QUESTIONS[2])}")
@@ -124,7 +154,7 @@ def test_odd_items_have_defined_results(spark):
         question=[usual, usual, usual, short, None, "yes", None],
         answer=[None, None, "", None, None, None, short],
     )
-    assert leaked(spark, [usual, f"yes {short}", "yes"], odd) == [[1, 2], [None, 5], []]
+    assert leaked(spark, [usual, f"yes {short}", "Yes!"], odd) == [[1, 2], [None, 5], [4]]
     assert leaked(spark, [usual], odd.where("false")) == [[]]
 
 
