@@ -2,21 +2,26 @@
 
 The pre-tokens of a batch form one ragged array of symbols. In each step every sequence merges its
 lowest-ranked pair, and when none is left to merge, the symbols that survive are its tokens.
+
+A step passes over all of a sequence for one merge, so a long sequence enters the array as windows
+that overlap. Tokens are right if every two neighbours among them would come out unchanged when
+merged by themselves. Neighbours within a window would, so two windows that have a token in common
+can be joined at it.
 """
 
-import heapq
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 
-from tallymill.llm.ragged import offsets_of
+from tallymill.llm.ragged import offsets_of, owners_of, spans
 
 NO_SYMBOL = -1
 _NO_RANK = 2**31 - 1
 
-# A step passes over all of a sequence for one merge, so a very long one would take quadratic time.
-_LONGEST_IN_STEP = 512
+_WINDOW = 128
 
 
 def pair_keys(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
@@ -47,23 +52,58 @@ class Merges:
         pairs, ranks, merged = np.array(keyed).T.copy()
         return cls(pairs, np.append(ranks, _NO_RANK), merged)
 
-    def survivors(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def survivors(
+        self, symbols: np.ndarray, offsets: np.ndarray, width: int = _WINDOW
+    ) -> np.ndarray:
         """How many symbols each sequence ends with. Of tied pairs the leftmost merges first."""
         lengths = np.diff(offsets)
-        counts = np.empty(len(lengths), np.int64)
-        in_step = lengths <= _LONGEST_IN_STEP
-        counts[in_step] = self._merge_in_step(
-            symbols[np.repeat(in_step, lengths)], lengths[in_step]
-        )
-        for part in np.flatnonzero(~in_step):
-            counts[part] = self._merge_by_heap(symbols[offsets[part] : offsets[part + 1]])
+        counts, fits = np.empty(len(lengths), np.int64), lengths <= width
+        counts[fits] = self._merge_in_step(symbols[np.repeat(fits, lengths)], lengths[fits])
+        long, stride = np.flatnonzero(~fits), width * 3 // 4
+        if not len(long):
+            return counts
+
+        windows = offsets_of((lengths[long] - width - 1) // stride + 2)
+        owners = owners_of(windows)
+        starts = offsets[long][owners] + stride * (np.arange(len(owners)) - windows[owners])
+        widths = np.minimum(offsets[long + 1][owners] - starts, width)
+        regular = self._token_edges(symbols, starts, widths)
+
+        @cache
+        def edges_of(window: bytes) -> np.ndarray:
+            own = np.frombuffer(window, symbols.dtype)
+            return self._token_edges(own, np.array([0]), np.array([len(own)]))[0]
+
+        def window_at(end: int, start: int) -> np.ndarray:
+            return start + edges_of(symbols[start : min(start + width, end)].tobytes())
+
+        for sequence, first, last in zip(long, windows, windows[1:]):
+            count = _joined(regular[first:last], partial(window_at, offsets[sequence + 1]))
+            if count is None:
+                own = symbols[offsets[sequence] : offsets[sequence + 1]]
+                (count,) = self.survivors(own, np.array([0, len(own)]), 2 * width)
+            counts[sequence] = count
         return counts
 
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols of each sequence survive. Finished sequences leave the arrays."""
+    def _token_edges(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> list[np.ndarray]:
+        """For each window, merged by itself: where its tokens start and the last one ends."""
+        is_edge = np.ones((lengths + 1).sum(), bool)
+        counts = self._merge_in_step(symbols[spans(starts, lengths)], lengths, is_edge)
+        return np.split(spans(starts, lengths + 1)[is_edge], offsets_of(counts + 1)[1:-1])
+
+    def _merge_in_step(
+        self, symbols: np.ndarray, lengths: np.ndarray, is_edge: np.ndarray | None = None
+    ) -> np.ndarray:
+        """How many symbols of each sequence survive. Finished sequences leave the arrays.
+
+        ``is_edge`` has a flag per symbol and one after each sequence. Merges clear them.
+        """
         symbols = np.insert(symbols, offsets_of(lengths)[1:], NO_SYMBOL)
         pair = look_up(self.pairs, pair_keys(symbols, np.roll(symbols, -1)))
         survivors, unfinished = lengths.copy(), np.arange(len(lengths))
+        origins = np.arange(len(symbols), dtype=np.int32)
         while len(unfinished):
             widths = survivors[unfinished] + 1
             order = self.ranks[pair] << 32 | np.arange(len(pair))
@@ -78,30 +118,31 @@ class Merges:
             stays[at + 1] = False
             symbols, pair, unfinished = symbols[stays], pair[stays], unfinished[merging]
             survivors[unfinished] -= 1
+            if is_edge is not None:
+                is_edge[origins[at + 1]] = False
+                origins = origins[stays]
         return survivors
 
-    def _merge_by_heap(self, sequence: np.ndarray) -> int:
-        """The same merges in the same order, for one sequence that is too long to keep in step."""
-        symbols, survivors = [*sequence.tolist(), NO_SYMBOL], len(sequence)
-        before, after = list(range(-1, survivors)), list(range(1, survivors + 2))
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            key = pair_keys(symbols[at], symbols[after[at]])
-            pair = self.pairs.searchsorted(key)
-            if pair < len(self.pairs) and self.pairs[pair] == key:
-                heapq.heappush(waiting, (int(self.ranks[pair]), at, key, int(self.merged[pair])))
-
-        for at in range(survivors):
-            offer(at)
-        while waiting:
-            _, at, key, merged = heapq.heappop(waiting)
-            if key == pair_keys(symbols[at], symbols[after[at]]):
-                symbols[at], symbols[after[at]] = merged, NO_SYMBOL
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                survivors -= 1
-                offer(at)
-                if before[at] >= 0:
-                    offer(before[at])
-        return survivors
+
+def _joined(windows: list[np.ndarray], window_at: Callable[[int], np.ndarray]) -> int | None:
+    """The tokens of a sequence, from the token edges of its windows. None if they are too narrow.
+
+    In a run of one symbol, a window may be out of step with the tokens before it and share none.
+    Another is then merged in its place, from the edge of one of those tokens.
+    """
+    count, tokens = 0, list(pairwise(windows[0].tolist()))
+
+    def join(edges: np.ndarray) -> bool:
+        nonlocal count, tokens
+        following = list(pairwise(edges.tolist()))
+        shared = min(set(tokens).intersection(following), default=None)
+        if shared is None or edges[-1] <= tokens[-1][1]:
+            return False
+        count, tokens = count + tokens.index(shared), following[following.index(shared) :]
+        return True
+
+    for window in windows[1:]:
+        while tokens[-1][1] < window[-1]:
+            if not (join(window) or join(window_at(tokens[len(tokens) // 2][0]))):
+                return None
+    return count + len(tokens)

@@ -50,6 +50,13 @@ def test_ties_in_runs_of_any_length_merge_from_the_left(agrees):
     agrees([unit * length + "x" for unit in (" ", "a", "=", "in", "the") for length in lengths])
 
 
+def test_long_unbroken_sequences_are_joined_from_their_windows_exactly(agrees):
+    draw = random.Random(9)
+    alphabets = ["acgt", "ab", "etaoinshr", "=-", ["a" * 37, "b", "=" * 90, "the", "-" * 7]]
+    lengths = [*range(120, 135), *range(220, 230), 700, 5000]
+    agrees(["".join(draw.choices(units, k=length)) for units in alphabets for length in lengths])
+
+
 def test_null_empty_special_and_long_texts(spark, model_file, library):
     texts = [None, "", " ", "<s>x</s><unk>", "😀\U0010fffd", prose(400_000, 1, "ur")]
     counted = by_id(count_tokens(documents(spark, texts), model_file), "n_tokens")
