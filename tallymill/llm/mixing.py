@@ -146,6 +146,31 @@ def mix_documents(
     return placed.where(at["size"] > 0).withColumn(mix, copies).drop(mix)
 
 
+def deal_documents(
+    docs: DataFrame,
+    shards: int,
+    result_column: str = "draw",
+    source_column: str = "source",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    seed: int = 1,
+) -> DataFrame:
+    """Add each row's ``shard`` under the quotas of a finished mix, and a ``lot`` to order it by.
+
+    Every row stays, once. Each source's blocks are apportioned as in ``select_blocks`` and a row
+    follows its middle word, so a shard misses a quota by at most the length of a document.
+    Copies of a row draw different lots. The rows of a source without any word have a null shard.
+    """
+    whole = Recipe((1,), shards=shards, seed=seed)
+    placed, mix = _place(docs, whole, source_column, id_column, text_column)
+    at = F.col(mix)
+    middle = _block_of(at["start"] + F.shiftright(at["size"], 1), whole.block_words)
+    shard = F.get(_draws(at, middle, whole), 0)["shard"]
+    lot = F.xxhash64(F.lit(seed), column(id_column), at["start"])
+    draw = F.struct(shard.alias("shard"), lot.alias("lot"))
+    return placed.withColumn(result_column, draw).drop(mix)
+
+
 def _block_of(word: Column, block_words: int) -> Column:
     return F.call_function("div", word, F.lit(block_words))
 

@@ -8,12 +8,14 @@ moves few documents between the others.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import column, spare_name
+from tallymill.llm.ragged import offsets_of, spans
 
 # The table goes to every executor, so its size is limited. This one serves 40,000 shards well.
 MAX_TABLE_SIZE = 4_194_301
@@ -66,6 +68,38 @@ def assign_shards(
     )
 
 
+def assign_planned_shards(
+    docs: DataFrame,
+    planned_shard: Column,
+    lot: Column,
+    planned_shards: int,
+    in_service: Sequence[int] | None = None,
+    table_size: int = 65_537,
+    seed: int = 0,
+) -> DataFrame:
+    """Add the ``shard`` of rows that a plan has already shared among so many shards.
+
+    A row's whole number ``lot`` picks one of the slots that its planned shard claims, and the row
+    goes to whichever shard owns that slot among those ``in_service``. If these are the planned ones
+    the plan is kept exactly. If one is lost or added, few other rows leave their planned shard.
+    Rows without a planned shard are spread by their lots.
+    """
+    planned = np.array(lookup_table(range(planned_shards), table_size, seed))
+    owners = planned if in_service is None else np.array(lookup_table(in_service, table_size, seed))
+    each, firsts = table_size // planned_shards, offsets_of(np.bincount(planned))[:-1]
+    claims = np.argsort(planned, kind="stable")[spans(firsts, np.full(planned_shards, each))]
+
+    claim, owner = spare_name(docs, "claim"), spare_name(docs, "owner")
+    table = pa.table({claim: np.arange(len(claims)), owner: owners[claims].astype(np.int32)})
+    wanted = F.coalesce(planned_shard * each + F.pmod(lot, each), F.pmod(lot, len(claims)))
+    return (
+        docs.withColumn(claim, wanted)
+        .join(F.broadcast(docs.sparkSession.createDataFrame(table)), claim, "left")
+        .withColumn("shard", F.col(owner))
+        .drop(claim, owner)
+    )
+
+
 def gather_shards(assigned: DataFrame) -> DataFrame:
     """Bring the rows of each shard together. Spark splits a shard that is too large for a task."""
     return assigned.hint("rebalance", "shard")

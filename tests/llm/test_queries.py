@@ -1,7 +1,9 @@
 """The queries and the pipeline on the sample corpus."""
 
 import os
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
+from itertools import pairwise
 
 import pytest
 import sentencepiece
@@ -143,7 +145,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == [*docs.columns, "shard"]
-    assert [doc_id for doc_id, _ in rows(mix.select("doc_id", "shard").distinct())] == [*range(40)]
+    assert [doc_id for (doc_id,) in rows(mix.select("doc_id").distinct())] == [*range(40)]
     assert rows(mix.groupBy("source").count()) == [("a", 20), ("b", 40)]
 
 
@@ -156,3 +158,23 @@ def test_quality_rules_keep_documents_labelled_good_and_reject_the_others(spark,
         queries.quality_verdicts(spark, folder),
     )
     assert (good > 0.98, bad < 0.2) == (True, True), (good, bad)
+
+
+def test_every_shard_of_the_pipeline_holds_the_mix_with_copies_apart(spark):
+    docs = spark.range(6400).selectExpr(
+        "id AS doc_id", "repeat('word ', 20 + id % 41) AS text", "least(id % 5, 2) AS source"
+    )
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    sharded = corpus_pipeline.place_on_shards(spark, mix, "").collect()
+    words, totals = Counter(), Counter()
+    for row in sharded:
+        words[row.source, row.shard] += row.text.count(" ")
+        totals[row.source] += row.text.count(" ")
+    assert len(words) == 3 * 64
+    assert all(abs(count - totals[source] / 64) < 64 + 60 for (source, _), count in words.items())
+
+    repeated = len(sharded) - len({row.doc_id for row in sharded})
+    assert sum(one.doc_id == two.doc_id for one, two in pairwise(sharded)) < 0.03 * repeated
+    with configured(spark, SCATTERED):
+        again = corpus_pipeline.place_on_shards(spark, mix.repartition(5), "").collect()
+    assert sorted(again, key=lambda row: row.shard) == sorted(sharded, key=lambda row: row.shard)

@@ -1,9 +1,12 @@
 from collections import Counter
+from itertools import cycle
 
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tallymill.llm.sharding import assign_shards, lookup_table, write_shards
+from tallymill.llm.sharding import assign_planned_shards, assign_shards, lookup_table, write_shards
 from tests.llm.corpus import documents
 from tests.support.checks import plan_of, rows
 
@@ -37,6 +40,38 @@ def test_rows_go_to_the_owner_of_their_slot_without_a_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(assigned)
 
 
+def test_placement_equals_shards_taking_turns_down_their_lists_of_preferences(spark):
+    size, shards, owners, preferences = 101, [2, 3, 5, 9], {}, {}
+    for shard in shards:
+        start = xxhash.xxh64_intdigest(f"start {shard}".encode()) % size
+        stride = xxhash.xxh64_intdigest(f"stride {shard}".encode()) % (size - 1) + 1
+        preferences[shard] = [(start + step * stride) % size for step in range(size)]
+        assert sorted(preferences[shard]) == list(range(size))
+    for shard, _ in zip(cycle(shards), range(size)):
+        owners[next(slot for slot in preferences[shard] if slot not in owners)] = shard
+
+    def slot_of(key):
+        seeded = xxhash.xxh64_intdigest(bytes(4), seed=42)
+        digest = xxhash.xxh64_digest(key.to_bytes(8, "little", signed=True), seeded)
+        return int.from_bytes(digest, signed=True) % size
+
+    assigned = assign_shards(spark.range(-300, 300).toDF("doc_id"), shards, table_size=size)
+    assert rows(assigned) == [(key, owners[slot_of(key)]) for key in range(-300, 300)]
+
+
+def test_a_plan_is_kept_and_a_lost_shard_hands_on_little_but_its_own_rows(spark):
+    docs = spark.range(9000).selectExpr("nullif(int(id % 9), 8) AS planned", "xxhash64(id) AS lot")
+
+    def moves(in_service):
+        assigned = assign_planned_shards(docs, F.col("planned"), F.col("lot"), 8, in_service)
+        return Counter(rows(assigned.where("shard IS DISTINCT FROM planned"), "planned", "shard"))
+
+    assert set(moves(None)) == {(None, shard) for shard in range(8)}
+    moved = moves(range(1, 8))
+    assert all(100 < moved[0, shard] < 190 for shard in range(1, 8))
+    assert sum(count for (planned, _), count in moved.items() if planned) < 70
+
+
 def test_written_shards_read_back_whole_and_are_never_overwritten(spark, tmp_path):
     docs = documents(spark, ["a", "b", None, "", "c", "c"], doc_id=[None, None, 1, 2, 3, 3])
     assigned, folder = assign_shards(docs, [4, 9]), str(tmp_path / "shards")
