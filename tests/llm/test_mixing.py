@@ -2,6 +2,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,29 @@ def test_sources_meet_their_targets_in_equal_blocks_and_even_shards(docs):
     assert shards == {(source, n): TARGETS[source] / 4 for source in TARGETS for n in range(4)}
 
 
+def spark_hash(*parts):
+    """Spark's ``xxhash64`` of some values, given as their bytes."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - 2**64 * (value >> 63)
+
+
+def test_each_documents_share_equals_drawing_the_blocks_one_by_one(docs):
+    found, taken, seed = select_blocks(docs, RECIPE).collect(), Counter(), bytes(4)
+    for source, target in TARGETS.items():
+        own = [(row.doc_id, (row.text or "").encode()) for row in found if row.source == source]
+        own.sort(key=lambda doc: spark_hash(seed, doc[0].to_bytes(8, "little"), doc[1]))
+        words = [doc_id for doc_id, text in own for _ in text.split()]
+        blocks = [words[start : start + 10] for start in range(0, len(words), 10)]
+        first = spark_hash(seed, source.encode()) if source else spark_hash(seed)
+        for draw in range(target // 10):
+            taken.update(blocks[(first + draw) % len(blocks)])
+    assert [(row.target, row.taken) for row in found] == [
+        (TARGETS[row.source], taken[row.doc_id]) for row in found
+    ]
+
+
 def test_the_seed_alone_decides_the_selection(spark, docs):
     usual = by_id(select_blocks(docs, RECIPE), "pieces")
     with configured(spark, SCATTERED):

@@ -1,5 +1,6 @@
 """The insults here are made-up words, planted in made-up prose."""
 
+import math
 import random
 from collections import Counter
 
@@ -115,6 +116,72 @@ def test_without_telling_words_both_models_are_textbook_kneser_ney(spark, min_co
         assert found[:, label] == pytest.approx(list(map(probability, trigrams(asked))), rel=1e-5)
 
 
+def plain_class_model(texts, marks, label):
+    """The probability of a word after another in one class, for words that are their own stems."""
+    passages = {
+        (mark, tuple(["^", *words][: place + 2][-5:]), number)
+        for number, (words, mark) in enumerate(zip(map(str.split, texts), marks))
+        for place in range(len(words))
+    }
+    uses = {n: [(passage[-n:], mark, doc) for mark, passage, doc in passages] for n in (1, 2)}
+    pooled = {2: Counter(gram for gram, _, _ in uses[2])}
+    pooled[1] = Counter(gram[1:] for gram in pooled[2])
+
+    def by_class(rows):
+        counts, totals = Counter(row[:2] for row in rows), Counter(row[1] for row in rows)
+        return counts, [(totals[mark] + 1) / (len(rows) + 2) for mark in (0, 1)]
+
+    lifts = {(): 1}
+    for n in (1, 2):
+        (tokens, token_shares), (docs, doc_shares) = by_class(uses[n]), by_class(set(uses[n]))
+        for gram in pooled[n]:
+            lifts[gram], seen = lifts[gram[1:]], [docs[gram, 0], docs[gram, 1]]
+            for favoured in (0, 1):
+                odds = [share * (1 + (mark == favoured)) for mark, share in enumerate(doc_shares)]
+                due = [sum(seen) * part / sum(odds) for part in odds]
+                surprise = 2 * sum(s * math.log(s / d) for s, d in zip(seen, due) if s)
+                if seen[favoured] > due[favoured] and surprise > 9:
+                    own, share = tokens[gram, label], token_shares[label]
+                    lifts[gram] = (own + share) / (tokens[gram, 0] + tokens[gram, 1] + 1) / share
+
+    def probability(gram):
+        if len(gram) == 1:
+            known = [lifts[word] for word in pooled[1]]
+            lower = lifts.get(gram, 1) / (sum(known) + sum(x for x in known if x != 1) + 1)
+        else:
+            lower = probability(gram[1:])
+        rivals = {g: n for g, n in pooled[len(gram)].items() if g[:-1] == gram[:-1]}
+        kept, freed = {g: (n - 0.75) * lifts[g] for g, n in rivals.items()}, 0.75 * len(rivals)
+        return (kept.get(gram, 0) + freed * lower) / (sum(kept.values()) + freed) if kept else lower
+
+    return probability
+
+
+def test_the_deciding_ratio_equals_that_of_two_plainly_counted_models(spark):
+    marks = [int(number % 4 == 0) for number in range(120)]
+    texts = [f"n{n} a {('kind', 'vile')[mark]} {'xyz'[n % 3]}" for n, mark in enumerate(marks)]
+    labels = table(spark, doc_id=range(120), toxic=marks)
+    model = fit_toxicity_model(documents(spark, texts), labels, min_count=1)
+    ordinary, toxic = (plain_class_model(texts, marks, label) for label in (0, 1))
+
+    asked = ["a vile x vile", "a kind y", "new vile n3 a", "x y z"]
+    found = by_id(score_toxicity(documents(spark, asked), model))
+    for row in found:
+        words = row.text.split()
+        ratio = sum(math.log(toxic(gram) / ordinary(gram)) for gram in zip(["^", *words], words))
+        assert row.log_ratio == pytest.approx(ratio / (len(words) + 10), abs=1e-5)
+    assert [row.score > 0.5 for row in found[:2]] == [True, False]
+
+
+def test_labelled_copies_of_one_toxic_text_change_no_score(spark):
+    marks = [int(number % 2) for number in range(100)]
+    docs = documents(spark, [text(number, mark) for number, mark in enumerate(marks)], toxic=marks)
+    copies = docs.where("doc_id = 1").selectExpr("explode(sequence(100, 60000))", "text", "toxic")
+    usual, flooded = (fit_toxicity_model(rows, rows) for rows in (docs, docs.union(copies)))
+    asked = [text(777, True), text(778, False)]
+    assert scores(spark, flooded, asked) == pytest.approx(scores(spark, usual, asked))
+
+
 @pytest.mark.parametrize("marks", [[], [0, 0, None, 7]])
 def test_without_examples_of_both_classes_all_texts_score_alike(spark, marks):
     docs = documents(spark, [text(1, True), text(2, False), None, ""])
