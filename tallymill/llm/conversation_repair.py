@@ -1,11 +1,11 @@
 """Repairing conversations so that user and assistant alternate, after at most one system turn.
 
 Spark finds each turn's fault and reduces a conversation to its shape. Only shapes go to Python,
-where :mod:`edit_trails` finds the cheapest edits once for each distinct one. Spark then applies them.
+where :mod:`edit_trails` finds the cheapest edits once for each distinct one. Spark applies them.
 
 A conversation too large for one task is cut into parts. Each part works out its best edits from
-every state to every state. A pass over those few costs picks the states at the cuts, after which the
-parts are repaired side by side. The edits are exactly those of the uncut conversation.
+every state to every state. A pass over those few costs picks the states at the cuts, after which
+the parts are repaired side by side. The edits are exactly those of the uncut conversation.
 """
 
 from collections.abc import Callable
@@ -40,7 +40,7 @@ def repair_conversations(
     text_column: str = "text",
     part_bytes: int = 4_000_000,
 ) -> DataFrame:
-    """Each conversation's repaired ``turns``, its faults, and the ``cost`` and ``audit`` of its edits.
+    """Each conversation's repaired ``turns``, its faults, and its edits' ``cost`` and ``audit``.
 
     A turn is ``blank`` if it has only white space, else a ``duplicate`` if its role and text came
     before, else ``truncated`` unless it ends in ``.``, ``!`` or ``?``. ``gaps`` counts skipped turn
@@ -53,9 +53,10 @@ def repair_conversations(
     A conversation beyond ``part_bytes`` has a row for each ``part``, in ascending order, whose
     counts add up and whose audits and turns follow each other. All others have a null part.
 
-    Turns without a number come first, and tied ones are in the order of role and text, so a repeated
-    row is a duplicate. A null role or text is empty, and null ids make up one conversation. Further
-    columns are ignored, an empty table gives no rows, and gaps too many for a long are null.
+    Turns without a number come first, and tied ones are in the order of role and text, so a
+    repeated row is a duplicate. A null role or text is empty, and null ids make up one
+    conversation. A text of any length is kept whole. Further columns are ignored, an empty table
+    gives no rows, and gaps too many for a long are null.
     """
     turns = read_turns(conversations, id_column, turn_column, role_column, text_column)
     short, long = split_by_weight(turns, _WEIGHT, part_bytes)
@@ -113,7 +114,8 @@ def _apply_edits(parts: DataFrame) -> DataFrame:
         cost, edits = edit_trails.cheapest_edits(shape, enter)[leave]
         return cost, edits, list(edit_trails.resulting_turns(shape, edits, enter))
 
-    return parts.withColumn("plan", _per_distinct(plan, _PLAN, "shape", "enter", "leave")).selectExpr(
+    planned = parts.withColumn("plan", _per_distinct(plan, _PLAN, "shape", "enter", "leave"))
+    return planned.selectExpr(
         "conversation.id AS conv_id",
         "part",
         *COUNTS[:-1],
@@ -139,7 +141,7 @@ def _cut(turns: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _with_route(parts: DataFrame) -> DataFrame:
-    """Add the states in which each part is entered and left, and the faults at the cut before it."""
+    """Add the states in which each part is entered and left, and the faults at its first cut."""
 
     def crossings(shape: str, is_last: bool) -> list[tuple[int, int, int]]:
         return list(edit_trails.crossings(shape, is_last))

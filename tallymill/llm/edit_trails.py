@@ -5,8 +5,8 @@ trail one edit shorter, so that all states share their common beginnings. Of two
 the same, the one with the lesser edit at their first difference wins. Binary lifting over rolling
 hashes finds that place in logarithmic time, where comparing strings would take linear time per tie.
 
-A conversation is given by its shape, one letter per turn: ``s``, ``u``, ``a`` or ``o`` for its role,
-in upper case if the text is truncated, or ``-`` if the turn has to go.
+A conversation is given by its shape, one letter per turn: ``s``, ``u``, ``a`` or ``o`` for its
+role, in upper case if the text is truncated, or ``-`` if the turn has to go.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -70,7 +70,7 @@ Frontier = dict[int, tuple[int, Trail]]
 
 
 def cheapest_edits(shape: str, enter: int = START) -> dict[int, tuple[int, str]]:
-    """The cost and the edits by which each state is best reached. ``END`` closes the conversation."""
+    """The cost and edits by which each state is best reached. ``END`` closes the conversation."""
     best: Frontier = {enter: (0, Trail())}
     for letter in shape:
         reached: Frontier = {}
@@ -79,7 +79,7 @@ def cheapest_edits(shape: str, enter: int = START) -> dict[int, tuple[int, str]]
                 extra = _TRUNCATION_COST * (edit != "D" and letter.isupper())
                 _offer(reached, onward, cost + _COSTS[edit] + extra, trail, ord(edit))
         best = reached
-    found = {state: (cost, bytes(trail.symbols()).decode()) for state, (cost, trail) in best.items()}
+    found = {state: (cost, bytes(way.symbols()).decode()) for state, (cost, way) in best.items()}
     missing = {START: "", AFTER_SYSTEM: "II", AFTER_USER: "I", AFTER_ASSISTANT: ""}
     found[END] = min(
         (cost + _COSTS["I"] * len(missing[state]), edits + missing[state])

@@ -21,11 +21,9 @@ from tallymill.llm.ragged import Words, code_points, offsets_of, owners_of, row_
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
 # Unicode scripts by name. Letters of all others count as one script, and texts may have none.
-SCRIPTS = (
-    *("Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Devanagari", "Bengali"),
-    *("Gurmukhi", "Gujarati", "Tamil", "Telugu", "Kannada", "Malayalam", "Sinhala", "Thai", "Lao"),
-    *("Tibetan", "Myanmar", "Georgian", "Hangul", "Ethiopic", "Khmer", "Hiragana", "Katakana", "Han"),
-)
+SCRIPTS = """Latin Greek Cyrillic Armenian Hebrew Arabic Devanagari Bengali Gurmukhi Gujarati Tamil
+    Telugu Kannada Malayalam Sinhala Thai Lao Tibetan Myanmar Georgian Hangul Ethiopic Khmer
+    Hiragana Katakana Han""".split()
 OTHER_SCRIPT, NO_SCRIPT = "Other", "None"
 
 _LETTER = regex.compile(r"(?=\p{L})(?:" + "".join(rf"(\p{{{name}}})|" for name in SCRIPTS) + "(.))")
@@ -93,7 +91,7 @@ Encoder = PieceEncoder | ByteEncoder
 
 
 def load_encoder(file: str) -> Encoder:
-    """Read a SentencePiece ``.model`` or a ``.tiktoken`` file, which then travels with the tasks."""
+    """Read a SentencePiece ``.model`` or a ``.tiktoken`` file, to travel with the tasks."""
     kinds = {".model": PieceEncoder, ".tiktoken": ByteEncoder}
     if Path(file).suffix not in kinds:
         raise ValueError(f"{file} is neither a .model nor a .tiktoken file")

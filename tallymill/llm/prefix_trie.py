@@ -9,7 +9,7 @@
 4. The shards' sums for a node add up to those of its whole subtree.
 
 Shards are made of conversations rather than subtrees, so a prefix that all of them share burdens no
-shard. A very deep conversation is dealt in bands of depths, each of which is told the sums below it.
+shard. A very deep conversation is dealt in bands of depths, and each is told the sums below it.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,7 @@ def build_prefix_trie(
     shard_turns: int = 200_000,
     seed: int = 0,
 ) -> PrefixTrie:
-    """The trie of the sequences of role and text. Ids in ``members`` that have no turn end at its root.
+    """The trie of the sequences of role and text. ``members`` without a turn end at its root.
 
     Turns without a number come first. Tied ones are in the order of their content's hash, the same
     in every conversation, and a repeated row is a further turn. A null role or text is empty. Null
@@ -103,7 +103,8 @@ def _visits(turns: DataFrame, band_turns: int, seed: int) -> tuple[DataFrame, bo
     """
     roots = turns.select("conversation").distinct().selectExpr("*", "0 AS rank", "0 AS size")
     ranked = turns.where("content IS NOT NULL").selectExpr("*", "if(turn IS NULL, 1, 2) AS rank")
-    steps = number_turns(stack([roots, ranked]), ["rank", "turn", "content"], band_turns).selectExpr(
+    numbered = number_turns(stack([roots, ranked]), ["rank", "turn", "content"], band_turns)
+    steps = numbered.selectExpr(
         "conversation",
         "size",
         "position = total AS is_end",
@@ -177,7 +178,9 @@ def _across_bands(counted: DataFrame, band_turns: int) -> list[DataFrame]:
     totals = aggregate(counted.where("band > 0"), _BAND, **{name: f"sum({name})" for name in _SUMS})
     downwards = "OVER (PARTITION BY conversation ORDER BY band DESC)"
     below = totals.selectExpr(
-        "conversation", *(f"sum({name}) {downwards} AS {name}" for name in _SUMS), "band - 1 AS band"
+        "conversation",
+        *(f"sum({name}) {downwards} AS {name}" for name in _SUMS),
+        "band - 1 AS band",
     )
     as_parent = last.withColumns({"band": F.col("band") + 1} | dict.fromkeys(_SUMS, F.lit(0)))
     return [last.join(below, _BAND), as_parent]

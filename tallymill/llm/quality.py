@@ -66,7 +66,8 @@ def measure_texts(
     """
     files = vocabulary_files or [Path(os.environ["TOKENIZER_DIR"], name) for name in VOCABULARIES]
     encoders = {Path(file).name: fertility.load_encoder(file) for file in files}
-    return with_fields(docs, over_texts(partial(_measure, encoders), _MEASURED, text_of(text_column)))
+    kernel = partial(_measure, encoders)
+    return with_fields(docs, over_texts(kernel, _MEASURED, text_of(text_column)))
 
 
 def fit_bands(
@@ -96,9 +97,8 @@ def fit_bands(
         documents="count(*)",
     )
     of_band = f"PARTITION BY {', '.join(band)}"
-    ranked = bins.selectExpr(
-        "*", f"sum(documents) OVER ({of_band} ORDER BY bin) / sum(documents) OVER ({of_band}) AS rank"
-    )
+    through = f"sum(documents) OVER ({of_band} ORDER BY bin)"
+    ranked = bins.selectExpr("*", f"{through} / sum(documents) OVER ({of_band}) AS rank")
     quartiles = {"lower": 0.25, "median": 0.5, "upper": 0.75}
     groups = aggregate(
         ranked,

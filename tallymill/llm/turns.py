@@ -40,7 +40,7 @@ def read_turns(
 
 
 def conversation_key(rows: DataFrame, id_column: str) -> Column:
-    """The ``id`` inside a struct named ``conversation``, in which a null id joins like any other."""
+    """The ``id`` inside a struct named ``conversation``, in which null joins like any id."""
     id_type = rows.select(column(id_column)).schema[0].dataType.simpleString()
     return F.struct(column(id_column)).cast(f"struct<id: {id_type}>").alias("conversation")
 

@@ -36,7 +36,7 @@ def faults_of(turns):
 def plain_repair(turns):
     """The counts, cost, audit and repaired turns, by trying every edit from the last turn back."""
     faults = faults_of(turns)
-    insertions = [list(roles) for n in range(3) for roles in product(("user", "assistant"), repeat=n)]
+    insertions = [roles for n in range(3) for roles in product(("user", "assistant"), repeat=n)]
 
     @cache
     def best(place, initials):
@@ -91,7 +91,7 @@ def plain_trie(sequences):
                 len(own),
                 children[prefix],
                 sum(not children[node] for node in subtree),
-                sum((len(members[node]) - 1) * len(node[-1][1].encode()) for node in subtree if node),
+                sum((len(members[one]) - 1) * len(one[-1][1].encode()) for one in subtree if one),
                 [member for member in own if len(sequences[member]) == len(prefix)],
             )
         )
@@ -99,7 +99,7 @@ def plain_trie(sequences):
 
 
 def messy_conversations(draw, count, longest):
-    """Rows with every fault, with ties, gaps and nulls, and with few enough texts to share prefixes."""
+    """Rows with every fault, with ties, gaps and nulls, and with some texts in common."""
     roles = [*["user", "assistant"] * 4, "system", "tool", "User", "sage", "", None]
     texts = [None, "", " \n", "Hi.", "Hi.", "Sí?\t", "cut off", "é", "\x00!", "Done.\xa0"]
     rows = []

@@ -81,4 +81,5 @@ def test_pieces_are_hashed_in_order_across_batches(spark):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = rows(joined_sha256(pieces, ["k"], "place", "string(piece)", ","))
     texts = [",".join(map(str, numbers)) for numbers in (range(19, -1, -1), [], range(39, 19, -1))]
-    assert found == [(k, hashlib.sha256(t.encode()).hexdigest()) for k, t in zip([0, 2, None], texts)]
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    assert found == list(zip([0, 2, None], digests))

@@ -87,7 +87,7 @@ WORDS = invented_words(130, "junk")
 JUNK = {
     "token_entropy": " | ".join(WORDS[:110]),
     "chars_per_token": " ".join(random.Random(n).randbytes(3).hex() + "k" for n in range(55)),
-    "fallback_share": " ".join(word + "\U000f0a11" * (n % 5 == 0) for n, word in enumerate(WORDS[:110])),
+    "fallback_share": " ".join(w + "\U000f0a11" * (n % 5 == 0) for n, w in enumerate(WORDS[:110])),
 }
 
 
