@@ -27,7 +27,7 @@ _NO_END = 2**63 - 1
 
 @dataclass(frozen=True)
 class Update:
-    """The rows that one update works from. ``before`` is the last update, or None to start afresh."""
+    """The rows that one update works from. ``before`` is the last one, or None to start afresh."""
 
     version: int
     copies: Mapping[str, JournalCopy]

@@ -20,7 +20,7 @@ _PROD, _DEV, _BOTH = 1, 2, 3
 
 
 def column_layouts(prod: DataFrame, dev: DataFrame) -> DataFrame:
-    """Each ``column_name`` of either build, with its ``prod_type`` and ``dev_type`` if it has one."""
+    """Each ``column_name`` of either build, with its ``prod_type`` and ``dev_type`` or null."""
     return prod.sparkSession.range(0, 1, numPartitions=1).select(F.inline(_layouts(prod, dev)))
 
 
@@ -59,7 +59,7 @@ def column_changes(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataF
     """Per connection and column: its ``status``, and on how many lines it has changed.
 
     A line is a distinct key within a connection. It has changed in a column if both builds have it,
-    with different sets of values there. A column is ``added``, ``removed``, ``changed`` or ``same``.
+    with different sets of values. A column is ``added``, ``removed``, ``changed`` or ``same``.
 
     Lines with one row in each build, which are nearly all, are compared in a join. Only the others
     are taken apart into values, so a key with any number of rows is never joined to itself.

@@ -20,7 +20,7 @@ from tallymill.operators.sizing import stored_bytes
 from tallymill.session import VALUES_PER_PUSHED_LIST, materialize
 
 PUSHED_KEYS_SETTING = "spark.tallymill.maxPushedKeys"
-DEFAULT_PUSHED_KEYS = 10_000
+_PUSHED_KEYS = 10_000
 
 _PAGE_ROWS = 500
 
@@ -80,7 +80,7 @@ class Keys:
 
     @cached_property
     def _by_name(self) -> Column | None:
-        limit = int(self.stored.sparkSession.conf.get(PUSHED_KEYS_SETTING, f"{DEFAULT_PUSHED_KEYS}"))
+        limit = int(self.stored.sparkSession.conf.get(PUSHED_KEYS_SETTING, str(_PUSHED_KEYS)))
         if not 1 < self._seen["values"] <= limit:
             return None
         values = self.stored.select(self._first).dropna().distinct().take(limit + 1)

@@ -26,9 +26,9 @@ def ledger_history(books: Books) -> DataFrame:
     overlapping spans is then a change of the ledger line, so the overlaps need no merging.
     """
     is_live = ~F.col("is_deleted")
-    headers = _spans(
-        books.landed("journal_entry"), ENTRY_KEY, _HEADER_VALUES, is_live & is_posted(books.settings)
-    ).withColumnsRenamed({"valid_from": "posted_from", "valid_to": "posted_to"})
+    counts = is_live & is_posted(books.settings)
+    headers = _spans(books.landed("journal_entry"), ENTRY_KEY, _HEADER_VALUES, counts)
+    headers = headers.withColumnsRenamed({"valid_from": "posted_from", "valid_to": "posted_to"})
     lines = _spans(
         with_net_amounts(books.landed("journal_entry_line")), LINE_KEY, _LINE_VALUES, is_live
     )

@@ -1,8 +1,8 @@
 """Reading large CSV files in many tasks, although their values may hold line breaks.
 
 Spark gives such a file to one task, because a split could start inside a quoted value. In RFC 4180
-text, however, a line starts inside a value exactly if an odd number of quotes come before it. So the
-file is read as plain lines in ordinary splits, the quotes before each line are counted across
+text, however, a line starts inside a value exactly if an odd number of quotes come before it. So
+the file is read as plain lines in ordinary splits, the quotes before each line are counted across
 splits, and the few records that span lines are put together before all are parsed side by side.
 """
 
@@ -29,11 +29,11 @@ _RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\r?\z"
 
 
 def has_large_file(files: DataFrame) -> bool:
-    """Whether a listed file is several times what Spark would give a task, were it free to split."""
+    """Whether a listed file is several times what Spark would give a task if it could split."""
     spark, total = files.sparkSession, stored_bytes(files)
     settings = spark._jsparkSession.sessionState().conf()
-    even_share = max(total // spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
-    limit = _SPLITS_WORTH_CUTTING * min(even_share, settings.filesMaxPartitionBytes())
+    per_core = max(total // spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+    limit = _SPLITS_WORTH_CUTTING * min(per_core, settings.filesMaxPartitionBytes())
     return total > limit and not files.where(F.col("length") > limit).isEmpty()
 
 
@@ -85,7 +85,8 @@ def _placed_lines(text: DataFrame, carried: list[str]) -> DataFrame:
 
 def _malformed(lines: DataFrame) -> DataFrame:
     closed = F.expr("""concat(if(_starts_inside, '"', ''), _text, if(_ends_inside, '"', ''))""")
-    return lines.where("""contains(_text, '"') OR _text LIKE '%\\r_%'""").where(~closed.rlike(_RECORD))
+    doubtful = lines.where("""contains(_text, '"') OR _text LIKE '%\\r_%'""")
+    return doubtful.where(~closed.rlike(_RECORD))
 
 
 def _records(lines: DataFrame, carried: list[str]) -> DataFrame:

@@ -17,11 +17,10 @@ def test_an_added_column_is_reported_and_the_shared_ones_are_still_compared(spar
     prod, dev, findings = (Folder(str(tmp_path / name)) for name in ("prod", "dev", "findings"))
     old = [("main", 1, 0.5, "007", "x"), ("main", 2, 1.5, "8", "y")]
     new = [(True, 7, Decimal("0.5"), 1, "main"), (False, 8, Decimal("1.5"), 2, "main")]
-    origin = "source_relation string"
-    prod.write("r", spark.createDataFrame(old, f"{origin}, k int, amount double, code string, a string"))
-    dev.write(
-        "r", spark.createDataFrame(new, f"b boolean, code int, amount decimal(19,4), k long, {origin}")
-    )
+    before = "source_relation string, k int, amount double, code string, a string"
+    after = "b boolean, code int, amount decimal(19,4), k long, source_relation string"
+    prod.write("r", spark.createDataFrame(old, before))
+    dev.write("r", spark.createDataFrame(new, after))
 
     counts = compare_stored_builds(spark, prod, dev, findings, ["r"])
     assert rows(counts) == [("r", "main", 2, 2, 1, 1, False)]

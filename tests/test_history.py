@@ -24,7 +24,7 @@ def test_spans_follow_real_changes_of_header_and_line_only(spark, small, tmp_pat
         small.line("e", "6000", amount, index=0, _synced=on_day(day), **details)
     small.line("e", "6000", 7, index=0, _synced=on_day(12), _deleted=True)
     small.line("e", "6000", 1, index=None, _synced=on_day(11))
-    for day, status in [(2, "DRAFT"), (3, "POSTED"), (5, "POSTED"), (8, "CANCELLED"), (9, "POSTED")]:
+    for day, status in {2: "DRAFT", 3: "POSTED", 5: "POSTED", 8: "CANCELLED", 9: "POSTED"}.items():
         small.header("e", journal_entry_status=status, _synced=on_day(day))
 
     history = ledger_history(spark, small.write(), tmp_path)
@@ -51,7 +51,8 @@ def test_the_history_at_a_moment_is_the_ledger_built_from_what_had_landed(spark,
 
 def test_spans_of_groups_that_straddle_many_slices_equal_a_plain_walk(spark):
     draw, versions, expected = random.Random(5), [], []
-    for group, length, calm in [("hot", 400, 0.97), ("busy", 200, 0.3), (None, 60, 0.8), ("one", 1, 0)]:
+    groups = [("hot", 400, 0.97), ("busy", 200, 0.3), (None, 60, 0.8), ("one", 1, 0)]
+    for group, length, calm in groups:
         values = [1]
         for _ in range(length - 1):
             values.append(values[-1] if draw.random() < calm else draw.choice([None, 1, 2]))
