@@ -1,8 +1,10 @@
 """Listing the nodes that share keys, without listing the pairs of a crowd.
 
-Keys are rare shingles or band buckets. A node's rivals are the holders of its keys that no links
-join it to yet. They are counted first, from group sizes alone. Only nodes with few rivals are
-paired with them, so a pass lists a bounded number of pairs per node, however large a group is.
+An entry gives a ``node`` a ``key``, which is a rare shingle or a band bucket. Two entries of a key
+fit if neither's ``size`` exceeds the other's ``reach``. A node's rivals are the entries that reach
+its size and that no links are known to join it to. They are counted first, from group sizes alone.
+Only nodes with few rivals are paired with them, so a pass lists a bounded number of pairs per node,
+however large a group is.
 """
 
 from dataclasses import dataclass
@@ -17,58 +19,61 @@ from tallymill.session import materialize_and_count
 
 @dataclass(frozen=True)
 class Rivalry:
-    """The ``entries`` of keys that several components hold, and the ``crowded`` nodes, if any."""
+    """The ``entries`` of keys that several components hold, and the ``crowded`` nodes, if any.
+
+    An entry ``is_outsider`` unless it belongs to the component that has most entries of its key.
+    """
 
     entries: DataFrame
     crowded: DataFrame | None
 
-    def pairs(self, condition: str = "true") -> DataFrame:
-        """Each ``node`` that is not crowded, with every ``other`` whose ``partner`` entry fits."""
+    def pairs(self) -> DataFrame:
+        """Each ``node`` that is not crowded, with every ``other`` that has a fitting entry."""
         own = self.entries
         if self.crowded is not None:
             own = own.join(self.crowded, "node", "left_anti")
-        others = self.entries.selectExpr("key", "component AS rival", "struct(*) AS partner")
-        # Meeting the rival components first keeps a large one from being joined to itself.
+        others = self.entries.selectExpr(
+            "key", "struct(reach, is_outsider) AS kind", "struct(node, component, size) AS partner"
+        )
+        # An entry meets the kinds of entries first, and thus only those that were counted.
         return (
-            join_summary(own, others.select("key", "rival").distinct(), ["key"], "inner")
-            .where("component <> rival")
-            .join(others, ["key", "rival"])
-            .where(condition)
+            join_summary(own, others.select("key", "kind").distinct(), ["key"], "inner")
+            .where("size <= kind.reach AND (is_outsider OR kind.is_outsider)")
+            .join(others, ["key", "kind"])
+            .where("component <> partner.component AND partner.size <= reach")
             .selectExpr("node", "partner.node AS other")
         )
 
     def probes(self, count: int) -> DataFrame:
-        """Each crowded ``node`` with about so many rivals. A dense family merges by them."""
+        """Each crowded ``node`` with up to about so many rivals. A dense family merges by them."""
         return (
             self.entries.join(self.crowded, "node")
-            .where(f"pmod(xxhash64(key, node), keys) < {count}")
-            .selectExpr("node", "a_rival AS other")
+            .where(f"is_outsider AND pmod(xxhash64(key, node), keys) < {count}")
+            .selectExpr("node", "leader AS other")
         )
 
 
 def find_rivals(entries: DataFrame, components: DataFrame, allowance: str) -> Rivalry | None:
-    """Count the rivals in rows of ``key`` and ``node``. None if every key lies in one component.
+    """Count each node's rivals. None if every key lies in one component.
 
     A node is crowded if its rivals, counted once per shared key, exceed the ``allowance``, which
     may aggregate over the node's contested keys.
     """
     placed = with_component(entries, components)
-    groups = aggregate(placed, ["key", "component"], members="count(*)", leader="min(node)")
-    keys = aggregate(
-        groups, ["key"], holders="sum(members)", first="min(leader)", last="max(leader)"
-    ).where("first < last")
-    contested = join_summary(groups, keys, ["key"], "inner").selectExpr(
-        "key",
-        "component",
-        "holders - members AS rivals",
-        "if(leader = first, last, first) AS a_rival",
-    )
-    entries, count = materialize_and_count(
-        placed.join(contested, ["key", "component"]), "contested-keys", "true"
+    groups = aggregate(placed, ["key", "component"], members="count(*)", first="min(node)")
+    keys = aggregate(groups, ["key"], top="max(struct(members, component, first))", n="count(*)")
+    contested = join_summary(placed, keys.where("n > 1"), ["key"], "inner").selectExpr(
+        *placed.columns, "component <> top.component AS is_outsider", "top.first AS leader"
     )
+    entries, count = materialize_and_count(contested, "contested-keys", "true")
     if not count:
         return None
-    loads = aggregate(entries, ["node"], keys="count(*)", is_crowded=f"sum(rivals) > {allowance}")
+    loads = aggregate(
+        join_summary(entries, _reaching(entries), ["key", "size"], "inner"),
+        ["node"],
+        keys="count(*)",
+        is_crowded=f"sum(if(is_outsider, holders, outsiders)) > {allowance}",
+    )
     crowded, count = materialize_and_count(loads.where("is_crowded"), "crowded-nodes", "true")
     return Rivalry(entries, crowded.select("node", "keys") if count else None)
 
@@ -77,3 +82,15 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add each ``node``'s ``component``, which is the node itself if no link leads to a lesser."""
     placed = rows.join(components, "node", "left")
     return placed.withColumn("component", F.coalesce("component", "node"))
+
+
+def _reaching(entries: DataFrame) -> DataFrame:
+    """Per key and size, how many of its ``holders`` and of its ``outsiders`` reach that size."""
+    marks = entries.selectExpr("key", "is_outsider", "stack(2, reach, 1, size, 0) AS (size, held)")
+    sizes = aggregate(
+        marks, ["key", "size"], holders="sum(held)", outsiders="sum(if(is_outsider, held, 0))"
+    )
+    downwards = "OVER (PARTITION BY key ORDER BY size DESC)"
+    return sizes.selectExpr(
+        "key", "size", *(f"sum({name}) {downwards} AS {name}" for name in ("holders", "outsiders"))
+    )

@@ -197,7 +197,7 @@ def _search_rivals(
         by_shingle = find_rivals(prefixes, components, f"{_RIVALS_PER_SHINGLE**turn}D * count(*)")
         if by_shingle is None:
             return components
-        components = merged(by_shingle.pairs(_fits("partner")))
+        components = merged(by_shingle.pairs())
         if by_shingle.crowded is None:
             return components
 
@@ -212,7 +212,7 @@ def _search_rivals(
 
 
 def _wider_buckets(sets: DataFrame, similarity: Similarity, turn: int) -> tuple[DataFrame, int]:
-    """Each ``node`` with the ``key`` of each of its bands in a turn, and the number of bands."""
+    """An entry that fits any other for each node and band of a turn, and the number of bands."""
     threshold, miss = similarity.threshold, similarity.miss_probability
     rows = min((turn + 1) * hyperminhash.rows_per_band(threshold, miss), hyperminhash.BUCKETS)
     sketches = hyperminhash.sketches_needed(threshold, rows, miss / 10**turn)
@@ -222,7 +222,8 @@ def _wider_buckets(sets: DataFrame, similarity: Similarity, turn: int) -> tuple[
     bands = F.arrow_udf(lambda *batch: hyperminhash.further_bands(rows, *batch), "array<long>")
     keys = F.explode(bands.asNondeterministic()("shingles", F.xxhash64("sketch", F.lit(turn))))
     buckets = materialize(seeded.select("node", keys.alias("key")), "wider-buckets")
-    return buckets, sketches * (hyperminhash.BUCKETS // rows)
+    entries = buckets.selectExpr("*", "0 AS size", "0 AS reach")
+    return entries, sketches * (hyperminhash.BUCKETS // rows)
 
 
 class _Comparisons:
