@@ -12,7 +12,9 @@ import corpus_pipeline
 from tallymill.definitions import Definitions
 from tallymill.llm import queries
 from tallymill.llm.__main__ import main
+from tallymill.llm.near_duplicates import Similarity
 from tests.llm.corpus import SCATTERED, documents, prose, table
+from tests.llm.test_near_duplicates import by_all_pairs
 from tests.support.checks import configured, database, in_order, rows
 
 
@@ -34,6 +36,15 @@ def test_queries_equal_their_sql_definitions(spark, folder, query):
     assert rows(query(spark, folder)) == in_order(defined)
 
 
+def test_the_pipeline_keeps_the_documents_that_comparing_all_pairs_would(spark, folder):
+    ids, texts = zip(*ask(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
+    groups = sorted({group for _, group in by_all_pairs(texts, Similarity(5, 0.8))})
+    docs = queries.read_table(spark, folder, "documents")
+    kept = rows(corpus_pipeline.keep_one_copy(spark, docs, folder), "doc_id")
+    assert kept == [(ids[group],) for group in groups]
+    assert len(kept) < len(set(texts))
+
+
 def test_leaks_are_the_documents_that_share_a_long_run_with_an_item(spark, folder):
     sharing = in_order(ask(folder, Definitions().statement("documents_sharing_item_runs")))
     assert sharing
