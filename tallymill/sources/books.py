@@ -16,9 +16,10 @@ from tallymill.operators.versions import latest_versions
 from tallymill.session import tune
 from tallymill.settings import STANDARD_SETTINGS, Settings
 from tallymill.sources.connections import Connection, Sources
+from tallymill.sources.landed import Files
 from tallymill.sources.schemas import TABLES, Table
 from tallymill.sources.staging import drop_deleted, make_exact, standardize, unnest_plan_tags
-from tallymill.sources.stores import Catalog
+from tallymill.sources.stores import Catalog, as_store
 
 JOURNAL_TABLES = ("journal_entry", "journal_entry_line")
 PLAN_LINKS = TABLES["business_plan_line_worktag"]
@@ -84,10 +85,19 @@ class Books:
             raise ValueError(f"the rows that stand in for {name} have no files to keep track of")
         return stack(each.files(self.spark, TABLES[name]) for each in self.sources.connections)
 
-    def by_file(self, name: str) -> DataFrame:
-        """The rows of :meth:`unrounded` as they are stored now, with the columns of their file."""
-        rows = self.sources.read(self.spark, TABLES[name], with_file=True)
-        return standardize(rows, TABLES[name], "landed_file", "landed_at")
+    def in_files(self, name: str, files: Files) -> DataFrame:
+        """The rows of :meth:`unrounded` that some files hold now."""
+        return standardize(self.sources.read(self.spark, TABLES[name], files=files), TABLES[name])
+
+    def streams_by_file(self, name: str) -> bool:
+        """Whether a table's arriving files are better read in batches than by a stream of rows."""
+        stores = (as_store(each.store) for each in self.sources.replicating(TABLES[name]))
+        return self.lands_in_folders(name) and any(store.may_need_cutting for store in stores)
+
+    def arriving_files(self, name: str, options: Mapping[str, str]) -> DataFrame:
+        """The rows of :meth:`landed_files` as a stream."""
+        connections = self.sources.replicating(TABLES[name])
+        return stack(each.arriving_files(self.spark, TABLES[name], options) for each in connections)
 
     def arriving(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """The rows of :meth:`landed` as a stream."""

@@ -11,14 +11,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import listed, quoted, text_literal
 from tallymill.operators.frames import stack
+from tallymill.sources.landed import ALL_FILES, Files, identify
 from tallymill.sources.schemas import FLAG, TEXT, TIMESTAMP, WHOLE, Table
 from tallymill.sources.stores import Catalog, Store, as_store
 
-_LANDED_FILE = (
-    """xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
-        AS landed_file""",
-    "_metadata.file_modification_time AS landed_at",
-)
 _FILE_SCHEMA = StructType([StructField("landed_file", WHOLE), StructField("landed_at", TIMESTAMP)])
 
 
@@ -73,23 +69,20 @@ class Connection:
         spark: SparkSession,
         table: Table,
         stream_options: Mapping[str, str] | None = None,
-        with_file: bool = False,
+        files: Files = ALL_FILES,
     ) -> DataFrame:
         """A table's declared columns, then ``source_relation``, ``_deleted`` and ``_synced``.
 
-        With ``stream_options``, even empty ones, the table is read as a stream. ``with_file`` adds
-        the columns of :meth:`files` for each row's file.
+        With ``stream_options``, even empty ones, the table is read as a stream. Otherwise ``files``
+        may choose among those of :meth:`files`.
         """
         declared = self._declared_schema(table)
         if table.name in self.without:
             rows = spark.range(0).select()
-        elif stream_options is None and not (with_file or self.exact_types):
-            rows = as_store(self.store).scan(spark, self._stored_name(table), declared)
+        elif stream_options is None and not self.exact_types:
+            rows = as_store(self.store).scan(spark, self._stored_name(table), declared, files)
         else:
-            rows = self._open(spark, table, declared, stream_options)
-            rows = rows.selectExpr("*", *_LANDED_FILE) if with_file else rows
-        if with_file:
-            declared = StructType([*declared, *_FILE_SCHEMA])
+            rows = files.pick(self._open(spark, table, declared, stream_options))
         if rows.schema != declared:
             rows = conform_schema(rows, declared)
         markers = {self.deleted_column: "_deleted", self.synced_column: "_synced"}
@@ -100,10 +93,16 @@ class Connection:
         """Each file's ``landed_at`` time, and a ``landed_file`` id that a rewrite would change."""
         if table.name in self.without:
             return conform_schema(spark.range(0), _FILE_SCHEMA)
-        listed = as_store(self.store).files(spark, self._stored_name(table))
-        listed = listed.selectExpr(*_LANDED_FILE)
+        listed = identify(as_store(self.store).files(spark, self._stored_name(table)))
         return listed.distinct() if isinstance(self.store, Catalog) else listed
 
+    def arriving_files(
+        self, spark: SparkSession, table: Table, options: Mapping[str, str]
+    ) -> DataFrame:
+        """The rows of :meth:`files` as a stream. The table must land in a folder."""
+        folder = as_store(self.store)
+        return identify(folder.arriving_files(spark, self._stored_name(table), options))
+
     def statement(self, spark: SparkSession, table: Table, origin: str, spare_name: str) -> str:
         """SQL for the rows of :meth:`read`, with an expression for their ``origin``.
 
@@ -175,7 +174,7 @@ class Sources:
         spark: SparkSession,
         table: Table,
         stream_options: Mapping[str, str] | None = None,
-        with_file: bool = False,
+        files: Files = ALL_FILES,
     ) -> DataFrame:
         """A table's rows from every connection.
 
@@ -183,13 +182,17 @@ class Sources:
         types by itself and could turn the code ``0001`` into the number 1.
         """
         parts = []
-        for connection in self.connections:
-            rows = connection.read(spark, table, stream_options, with_file)
+        for connection in self.replicating(table) or self.connections:
+            rows = connection.read(spark, table, stream_options, files)
             if not connection.stamped:
                 rows = rows.withColumn("source_relation", F.expr(_stamp(self._origin(connection))))
             parts.append(rows)
         return stack(parts)
 
+    def replicating(self, table: Table) -> list[Connection]:
+        """The connections that have a table."""
+        return [each for each in self.connections if table.name not in each.without]
+
     def statement(self, spark: SparkSession, table: Table, helpers: Catalog) -> str:
         """SQL for the rows of :meth:`read`. Tables that it needs for that go to ``helpers``."""
         parts = []

@@ -19,6 +19,7 @@ from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordered import running_total
 from tallymill.operators.sizing import stored_bytes
 from tallymill.session import materialize
+from tallymill.sources.landed import Files
 
 # Counting quotes costs a shuffle, which pays once a file is as large as this many splits.
 _SPLITS_WORTH_CUTTING = 4
@@ -38,7 +39,11 @@ def has_large_file(files: DataFrame) -> bool:
 
 
 def read_in_splits(
-    spark: SparkSession, location: str, declared: StructType, options: Mapping[str, str]
+    spark: SparkSession,
+    location: str,
+    declared: StructType,
+    options: Mapping[str, str],
+    files: Files,
 ) -> DataFrame | None:
     """The declared columns that headed files have, each file being read by its own header.
 
@@ -48,7 +53,7 @@ def read_in_splits(
     folders = [column for column in declared if column.name.lower() in in_folders]
     carried = [quoted(column.name) for column in folders]
     text = spark.read.schema(StructType([StructField("value", StringType()), *folders]))
-    lines = _placed_lines(text.text(location, lineSep="\n"), carried)
+    lines = _placed_lines(text.text(location, lineSep="\n"), files, carried)
     headers = aggregate(
         lines.where("_split = 0 AND _text NOT IN ('', '\\r')"),
         ["_file"],
@@ -68,9 +73,10 @@ def read_in_splits(
     return stack(parts)
 
 
-def _placed_lines(text: DataFrame, carried: list[str]) -> DataFrame:
+def _placed_lines(text: DataFrame, files: Files, carried: list[str]) -> DataFrame:
     """Each line with the number of lines up to it that open or close a value across a break."""
-    lines = text.selectExpr(
+    lines = files.pick(
+        text,
         *carried,
         "xxhash64(_metadata.file_path) AS _file",
         "_metadata.file_block_start AS _split",

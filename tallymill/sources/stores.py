@@ -16,6 +16,7 @@ from tallymill.functions.keys import quoted
 from tallymill.session import hadoop_path, scratch_path
 from tallymill.sources import delimited, drafts
 from tallymill.sources.evolution import lacks_columns, reading_schema
+from tallymill.sources.landed import Files
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,8 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST", "timeZone": "UT
 
 _TEXT_OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 # Text formats would otherwise cut timestamps off at milliseconds.
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,7 +54,7 @@ class Folder:
         suffix: What follows a table's name. The default is a dot and the format.
         multiline: Values in CSV files may hold line breaks. If none does, files split for free.
         mixed_headers: The CSV files of one table may differ in their columns, which otherwise stops
-            the read. Such a table must be loaded before it can be streamed, viewed or followed.
+            the read. Such a table must be loaded before a view or a stateful stream can read it.
     """
 
     path: str
@@ -86,29 +89,43 @@ class Folder:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.load(self.location(name), self.format, schema, **self._options)
 
-    def scan(self, spark: SparkSession, name: str, declared: StructType) -> DataFrame:
-        """A source table's declared columns as stored, in as many tasks as its size calls for."""
-        if self.format != "csv" or not self._needs_cutting(spark, name):
-            return self.read(spark, name, self.stored_schema(spark, name, declared))
-        rows = delimited.read_in_splits(spark, self.location(name), declared, self._options)
+    def scan(self, spark: SparkSession, name: str, declared: StructType, files: Files) -> DataFrame:
+        """Some files' declared columns as stored, in as many tasks as their size calls for."""
+
+        def file_by_file() -> DataFrame:
+            return files.pick(self.read(spark, name, self.stored_schema(spark, name, declared)))
+
+        if not self._needs_cutting(spark, name, files):
+            return file_by_file()
+        rows = delimited.read_in_splits(spark, self.location(name), declared, self._options, files)
         if rows is not None:
             return rows
         if self.mixed_headers:
             raise ValueError(f"{self.location(name)} must keep to RFC 4180 if its headers differ")
         log.warning("%s has stray quotes, so one task parses each file", self.location(name))
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.read(spark, name, self.stored_schema(spark, name, declared)).repartition(tasks)
+        return file_by_file().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    @property
+    def may_need_cutting(self) -> bool:
+        """Whether Spark's own reader would leave a large file to one task, or refuse a header."""
+        return self.format == "csv" and (self.multiline or self.mixed_headers)
 
     def files(self, spark: SparkSession, name: str) -> DataFrame:
         """A row with the ``_metadata`` of each of a table's files, none of which is opened."""
         return spark.read.load(self.location(name), "binaryFile")
 
+    def arriving_files(
+        self, spark: SparkSession, name: str, options: Mapping[str, str]
+    ) -> DataFrame:
+        """The rows of :meth:`files` as a stream."""
+        reader = spark.readStream.options(**options, recursiveFileLookup="true")
+        return reader.load(self._pattern(name), "binaryFile", _BINARY_FILE)
+
     def stream(
         self, spark: SparkSession, name: str, schema: StructType, options: Mapping[str, str]
     ) -> DataFrame:
-        # A stream wants a folder or a pattern. The braces make a pattern that also fits a file.
-        pattern = self.location("{" + name + "}")
-        return spark.readStream.load(pattern, self.format, schema, **self._options, **options)
+        reader = spark.readStream.options(**self._options, **options)
+        return reader.load(self._pattern(name), self.format, schema)
 
     def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
         """What SQL in any session can select all columns of a table's files from.
@@ -156,10 +173,14 @@ class Folder:
                 folders.append(draft)
         return folders
 
-    def _needs_cutting(self, spark: SparkSession, name: str) -> bool:
-        if self.mixed_headers:
-            return True
-        return self.multiline and delimited.has_large_file(self.files(spark, name))
+    def _pattern(self, name: str) -> str:
+        """A stream wants a folder or a pattern. The braces make one that also fits a file."""
+        return self.location("{" + name + "}")
+
+    def _needs_cutting(self, spark: SparkSession, name: str, files: Files) -> bool:
+        if not self.may_need_cutting:
+            return False
+        return self.mixed_headers or delimited.has_large_file(files.pick(self.files(spark, name)))
 
     def _merged_schema(self, spark: SparkSession, name: str) -> StructType | None:
         """The columns of all files together, or None if the files disagree on a type."""
@@ -191,8 +212,8 @@ class Catalog:
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         return spark.read.table(self.location(name))
 
-    def scan(self, spark: SparkSession, name: str, declared: StructType) -> DataFrame:
-        return self.read(spark, name)
+    def scan(self, spark: SparkSession, name: str, declared: StructType, files: Files) -> DataFrame:
+        return files.pick(self.read(spark, name))
 
     def files(self, spark: SparkSession, name: str) -> DataFrame:
         """Rows with the ``_metadata`` of each of a table's files, as they are stored now."""
@@ -232,10 +253,14 @@ class Catalog:
             draft.save(name, writer)
         return draft.published[name]
 
+    def descriptions(self, spark: SparkSession) -> dict[str, str]:
+        """What the catalog says of each table, in lines of which one ends with its location."""
+        described = spark.sql(f"SHOW TABLE EXTENDED IN {self.namespace} LIKE '*'").collect()
+        return {table.tableName: f"{table.information}\n" for table in described}
+
     def obsolete_folders(self, spark: SparkSession) -> list[str]:
         """The folders of replaced tables and of drafts given up, which can go once out of use."""
-        described = spark.sql(f"SHOW TABLE EXTENDED IN {self.namespace} LIKE '*'").collect()
-        in_use = "".join(f"{table.information}\n" for table in described)
+        in_use = "".join(self.descriptions(spark).values())
         written = _matching(spark, f"{self.folder(spark)}/{drafts.BUILDS_FOLDER}/*/*")
         return [path for path in written if f"{'/'.join(path.split('/')[-2:])}\n" not in in_use]
 

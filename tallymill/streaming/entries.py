@@ -28,6 +28,8 @@ class EntryCompletionStream(StreamJob):
     a look at the entry's other lines, however many there are.
     """
 
+    inputs = ("journal_entry", "journal_entry_line")
+
     _COUNTS = {
         "header_count": "is_header",
         "missing_totals": "is_header AND (debits IS NULL OR credits IS NULL)",
