@@ -145,12 +145,16 @@ class CatalogDraft(Draft):
     Switching changes names in the catalog and moves no file. That suits object stores, and a query
     that is still reading the old table runs to its end. A replaced table whose files the catalog
     manages stays listed as ``<name>_replaced_<stamp>``, because dropping it would delete them.
+
+    No table is renamed before all are complete. Should the process die among the renames, the next
+    run that writes one of its tables sees from the names that they began, and finishes them first.
     """
 
     def __init__(self, spark: SparkSession, store: Catalog) -> None:
         super().__init__(spark, store)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {store.namespace}")
-        self._folder = f"{store.folder(spark)}/{BUILDS_FOLDER}/{self.stamp}"
+        self._builds = f"{store.folder(spark)}/{BUILDS_FOLDER}"
+        self._folder = f"{self._builds}/{self.stamp}"
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
@@ -158,22 +162,49 @@ class CatalogDraft(Draft):
 
     def save(self, name: str, writer: DataFrameWriter) -> DataFrame:
         """Write the replacement of a table in a layout of the caller's own."""
-        writer.saveAsTable(self._spare(name, "draft"), path=f"{self._folder}/{name}")
-        written = self.spark.read.table(self._spare(name, "draft"))
+        with _switching:
+            self._finish_interrupted(name)
+        spare = self._spare(name, "draft", self.stamp)
+        writer.saveAsTable(spare, path=f"{self._folder}/{name}")
+        written = self.spark.read.table(spare)
         self._schemas[name] = written.schema
         return written
 
+    def _finish_interrupted(self, name: str) -> None:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.store.namespace} LIKE '*_draft_*'").collect()
+        stamps = {table.tableName.rpartition("_draft_")[2] for table in listed}
+        for stamp in sorted(stamps - {self.stamp}):
+            file_system, pattern = hadoop_path(self.spark, f"{self._builds}/{stamp}/*")
+            names = [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
+            if name in names and self._has_begun(stamp, names):
+                self._put_in_place(stamp, names, if_undone=lambda: None)
+
+    def _has_begun(self, stamp: str, names: Sequence[str]) -> bool:
+        """Whether a build has set an old table aside or put one of its own in place."""
+        described = self.store.descriptions(self.spark)
+        return any(
+            f"{name.lower()}_replaced_{stamp}" in described
+            or f"/{stamp}/{name}\n" in described.get(name.lower(), "")
+            for name in names
+        )
+
     def _switch(self) -> None:
-        catalog, moves, replaced = self.spark.catalog, [], []
-        for name in self._schemas:
-            place = self.store.location(name)
-            if catalog.tableExists(place):
-                replaced.append(self._spare(name, "replaced"))
-                moves.append((place, replaced[-1]))
-            moves.append((self._spare(name, "draft"), place))
-        self._rename_all(moves, if_undone=self._discard)
-        for table in replaced:
-            if catalog.getTable(table).tableType == "EXTERNAL":
+        self._put_in_place(self.stamp, list(self._schemas), if_undone=self._discard)
+
+    def _put_in_place(
+        self, stamp: str, names: Sequence[str], if_undone: Callable[[], None]
+    ) -> None:
+        """Give those of a build's tables that are still drafts their own names."""
+        catalog, moves = self.spark.catalog, []
+        for name in names:
+            draft, place = self._spare(name, "draft", stamp), self.store.location(name)
+            if stamp == self.stamp or catalog.tableExists(draft):
+                if catalog.tableExists(place):
+                    moves.append((place, self._spare(name, "replaced", stamp)))
+                moves.append((draft, place))
+        self._rename_all(moves, if_undone)
+        for table in (self._spare(name, "replaced", stamp) for name in names):
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {table}")
 
     def _rename(self, old: str, new: str) -> None:
@@ -182,9 +213,9 @@ class CatalogDraft(Draft):
 
     def _discard(self) -> None:
         for name in self._schemas:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._spare(name, 'draft')}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._spare(name, 'draft', self.stamp)}")
         file_system, folder = hadoop_path(self.spark, self._folder)
         file_system.delete(folder, True)
 
-    def _spare(self, name: str, role: str) -> str:
-        return self.store.location(f"{name}_{role}_{self.stamp}")
+    def _spare(self, name: str, role: str, stamp: str) -> str:
+        return self.store.location(f"{name}_{role}_{stamp}")

@@ -9,7 +9,7 @@ from tallymill import Books, Catalog, Folder, Settings
 from tallymill.audits.queries import compare_stored_builds
 from tallymill.plans.build import build_all_reports
 from tallymill.reports import balances, publish
-from tallymill.sources.drafts import FolderDraft
+from tallymill.sources.drafts import CatalogDraft, FolderDraft
 from tests.support.checks import rows
 
 
@@ -89,6 +89,30 @@ def test_renames_that_a_dying_process_left_are_finished_by_the_next_run(
     assert both(spark, folder) == [(4, 2), (4, 2)]
 
 
+@pytest.mark.parametrize(("had_tables", "rename"), [(True, 2), (True, 3), (True, 4), (False, 2)])
+def test_a_catalog_switch_that_a_dying_process_began_is_finished_by_the_next_run(
+    spark, write_both, monkeypatch, had_tables, rename
+):
+    catalog = Catalog(f"drafts_{uuid4().hex}")
+    if had_tables:
+        write_both(catalog, 1, 1)
+    failing_renames(monkeypatch, CatalogDraft, rename, SystemExit())
+    with pytest.raises(SystemExit):
+        write_both(catalog, 2, 2)
+    with pytest.raises(Exception, match="planned failure"):
+        write_both(catalog, 3, FAILS_ON_THE_LAST_ROW)
+    assert both(spark, catalog) == [(4, 2), (4, 2)]
+    assert [table.name for table in spark.catalog.listTables(catalog.namespace)] == ["a", "b"]
+
+
+def test_a_draft_whose_process_died_before_the_switch_is_never_published(spark, store, write_both):
+    write_both(store, 1, 1)
+    store.draft(spark).write("a", spark.sql("SELECT 2 AS v"))
+    with pytest.raises(Exception, match="planned failure"):
+        write_both(store, 3, FAILS_ON_THE_LAST_ROW)
+    assert both(spark, store) == [(4, 1), (4, 1)]
+
+
 def test_a_table_can_be_rewritten_from_itself_in_another_layout(spark, store):
     first = store.write("a", spark.range(3))
     second = store.write("a", first.selectExpr("id + 1 AS id", "id % 2 AS odd"), ["odd"])
