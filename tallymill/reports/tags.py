@@ -15,6 +15,8 @@ from tallymill.sources.books import Books
 # Stands between the values of a multi-valued cell. Values themselves may hold commas.
 CELL_SEPARATOR = " | "
 
+_CELL = f"array_join(nullif(sort_array(collect_list({{value}})), array()), '{CELL_SEPARATOR}')"
+
 # Lines meet their tags a page of 64 at a time. Few entries have more than one page.
 _PAGE = "coalesce(journal_entry_line_index DIV 64, 0)"
 _PAGE_KEY = [*ENTRY_KEY, "_page"]
@@ -59,8 +61,7 @@ def pivot_tags_multi(
 
     Nothing is gathered but the values of one line that go into its cell.
     """
-    values = "nullif(sort_array(collect_list({value})), array())"
-    return _pivot(links, tags, key, tag_types, f"array_join({values}, '{CELL_SEPARATOR}')")
+    return _pivot(links, tags, key, tag_types, _CELL)
 
 
 def pivot_tags_single(
@@ -87,14 +88,24 @@ def pivot_tags_distinct(
 
 def _pivot(
     links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str], combine: str
+) -> DataFrame:
+    return _cells(_typed_values(links, tags, key, tag_types), key, tag_types, combine)
+
+
+def _typed_values(
+    links: DataFrame, tags: DataFrame, key: Sequence[str], tag_types: Sequence[str]
 ) -> DataFrame:
     """Links that name no line, or an unwanted type, are dropped before anything is shuffled."""
-    columns = tag_columns(tag_types)
     links = links.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    values = resolve_tags(links, tags_of_types(tags, list(columns.values())))
+    return resolve_tags(links, tags_of_types(tags, list(tag_columns(tag_types).values())))
+
+
+def _cells(
+    values: DataFrame, key: Sequence[str], tag_types: Sequence[str], combine: str
+) -> DataFrame:
     cells = {
         column: combine.format(value=f"if(type_number = {number}, worktag_value, NULL)")
-        for number, column in enumerate(columns, start=1)
+        for number, column in enumerate(tag_columns(tag_types), start=1)
     }
     return aggregate(values, key, **cells)
 
@@ -121,7 +132,8 @@ def join_headers_and_tags(
     """Join lines to their headers and give them a cell per tag type, shuffling the lines once.
 
     Both joins run on pages of an entry's lines. A header is repeated for each of its pages, and
-    cells are bundled per page, so a very long entry spreads over tasks by itself.
+    cells are bundled per page, so a very long entry spreads over tasks by itself. Tag values go to
+    their page at once, so that making cells and bundling them share one shuffle.
     """
     columns = tag_columns(tag_types)
     if not columns:
@@ -131,10 +143,12 @@ def join_headers_and_tags(
     pages = stack([headers.withColumn("_page", F.lit(0)), headers.join(further_pages, ENTRY_KEY)])
 
     links = books.staged("journal_entry_line_worktag")
+    values = _typed_values(links, tag_lookup(books), LINE_KEY, tag_types)
+    values = values.withColumn("_page", F.expr(_PAGE)).repartition(*_PAGE_KEY)
     line_cells = f"struct(journal_entry_line_index, struct({listed(columns)}))"
     bundles = aggregate(
-        pivot_tags_multi(links, tag_lookup(books), LINE_KEY, tag_types),
-        [*ENTRY_KEY, f"{_PAGE} AS _page"],
+        _cells(values, [*LINE_KEY, "_page"], tag_types, _CELL),
+        _PAGE_KEY,
         _cells=f"map_from_entries(collect_list({line_cells}))",
     )
     cells = F.try_element_at("_cells", "journal_entry_line_index")

@@ -85,6 +85,12 @@ def test_tagged_lines_are_shuffled_once(spark, messy):
         assert shuffles_of_memos(ledger._jdf.queryExecution().executedPlan().initialPlan()) == 1
 
 
+def test_making_cells_and_bundling_them_share_one_shuffle(spark, messy):
+    plan = plan_of(posted_lines(Books(spark, messy), tags=[COST_CENTER]))
+    groupings = plan[plan.index("ObjectHashAggregate") : plan.rindex("ObjectHashAggregate")]
+    assert "Exchange" not in groupings
+
+
 def test_every_line_of_a_long_entry_keeps_its_own_tags(spark, small):
     small.header("long")
     small.header("long")
