@@ -20,6 +20,8 @@ _QUERIES = (
     queries.sharded_documents,
     queries.token_counts,
     queries.quality_verdicts,
+    queries.repaired_conversations,
+    queries.conversation_prefixes,
 )
 
 
@@ -30,7 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     for query in _QUERIES:
         purpose = inspect.getdoc(query)
         command = commands.add_parser(query.__name__, help=purpose.partition("\n")[0])
-        command.add_argument("--source", required=True, help="a folder with documents.parquet")
+        command.add_argument("--source", required=True, help="a folder of <name>.parquet tables")
         command.add_argument("--output", help="a new Parquet folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)

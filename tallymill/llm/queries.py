@@ -2,6 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), and for the queries that need them
 ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text). Each returns one row per document.
+The last two read ``conversations`` (conv_id, turn, role, text) instead.
 """
 
 import os
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import (
+    conversation_repair,
     decontamination,
     fertility,
     language,
     mixing,
     near_duplicates,
+    prefix_trie,
     quality,
     repeated_lines,
     secret_scan,
@@ -160,3 +163,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "script",
         *(f"fertility[0].{name} AS {name}" for name in fertility.MEASURES),
     )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation with alternating roles, the faults that it had, and the edits made."""
+    return conversation_repair.repair_conversations(read_table(spark, folder, "conversations"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct run of first turns, how many conversations share it, and what that saves."""
+    return prefix_trie.build_prefix_trie(read_table(spark, folder, "conversations")).nodes

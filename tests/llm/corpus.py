@@ -29,8 +29,8 @@ def prose(count, seed, language="ka"):
 
 
 def table(spark, **columns):
-    """A frame in three partitions. Ids and labels are integers, and all other columns text."""
-    whole = ("doc_id", "item_id", "toxic")
+    """A frame in three partitions. Ids, turns and labels are integers, and all other columns text."""
+    whole = ("doc_id", "item_id", "conv_id", "turn", "toxic")
     arrays = {
         name: pa.array(values, pa.int64() if name in whole else pa.string())
         for name, values in columns.items()

@@ -125,8 +125,34 @@ def test_sharding_from_the_command_line_keeps_every_document(spark, folder, tmp_
     assert rows(sharded.drop("shard")) == in_order(ask(folder, "FROM documents"))
 
 
+def test_conversations_are_repaired_and_indexed_from_the_command_line(spark, tmp_path):
+    # The chat turns are made up for the test.
+    roles, texts = ["user", "assistant", "user", "user"], ["Hi.", "Hello.", "Hi.", "Anyone?"]
+    turns = table(spark, conv_id=[1, 1, 2, 2], turn=[0, 1, 0, 1], role=roles, text=texts)
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+
+    def result_of(query):
+        main([query, "--source", str(tmp_path), "--output", str(tmp_path / query)], spark)
+        return spark.read.parquet(str(tmp_path / query))
+
+    assert rows(result_of("repaired_conversations"), "conv_id", "audit", "turns.role") == [
+        (1, "KK", ["user", "assistant"]),
+        (2, "KR", ["user", "assistant"]),
+    ]
+    shared = result_of("conversation_prefixes").where("n_convs = 2")
+    assert rows(shared, "depth", "n_children", "saved_tokens") == [(0, 1, 3), (1, 2, 3)]
+
+
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_components, queries.boilerplate_removal, queries.source_mix]
+    "query",
+    [
+        queries.near_duplicate_components,
+        queries.boilerplate_removal,
+        queries.source_mix,
+        queries.quality_verdicts,
+        queries.repaired_conversations,
+        queries.conversation_prefixes,
+    ],
 )
 def test_results_survive_the_loss_of_shuffle_output(spark, sample_data, query):
     """Forgetting all shuffle files of a host is what Spark does when it loses an executor."""
