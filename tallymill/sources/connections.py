@@ -113,8 +113,7 @@ class Connection:
         declared, relation = self._declared_schema(table), "range(0)"
         if table.name not in self.without:
             store, name = as_store(self.store), self._stored_name(table)
-            schema = store.stored_schema(spark, name, declared)
-            relation = store.relation(spark, name, schema, spare_name)
+            relation = store.relation(spark, name, declared, spare_name)
         defaults = ", ".join(f"NULL AS {quoted(name)}" for name in declared.names)
         conformed = ", ".join(_conformed(declared.names, declared))
         return f"""SELECT {listed(column.name for column in table.fields)},

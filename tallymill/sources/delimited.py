@@ -38,6 +38,12 @@ def has_large_file(files: DataFrame) -> bool:
     return total > limit and not files.where(F.col("length") > limit).isEmpty()
 
 
+def folder_columns(spark: SparkSession, location: str, declared: StructType) -> list[StructField]:
+    """The declared columns that the files' folders give, as ``name=value``."""
+    in_folders = {name.lower() for name in spark.read.text(location).columns[1:]}
+    return [column for column in declared if column.name.lower() in in_folders]
+
+
 def read_in_splits(
     spark: SparkSession,
     location: str,
@@ -49,8 +55,7 @@ def read_in_splits(
 
     Returns None if some quote does not keep to RFC 4180, so that counting them would mislead.
     """
-    in_folders = {name.lower() for name in spark.read.text(location).columns[1:]}
-    folders = [column for column in declared if column.name.lower() in in_folders]
+    folders = folder_columns(spark, location, declared)
     carried = [quoted(column.name) for column in folders]
     text = spark.read.schema(StructType([StructField("value", StringType()), *folders]))
     lines = _placed_lines(text.text(location, lineSep="\n"), files, carried)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.keys import quoted
 from tallymill.session import hadoop_path, scratch_path
-from tallymill.sources import delimited, drafts
+from tallymill.sources import delimited, drafts, headed
 from tallymill.sources.evolution import lacks_columns, reading_schema
 from tallymill.sources.landed import Files
 
@@ -54,7 +54,7 @@ class Folder:
         suffix: What follows a table's name. The default is a dot and the format.
         multiline: Values in CSV files may hold line breaks. If none does, files split for free.
         mixed_headers: The CSV files of one table may differ in their columns, which otherwise stops
-            the read. Such a table must be loaded before a view or a stateful stream can read it.
+            the read.
     """
 
     path: str
@@ -127,11 +127,14 @@ class Folder:
         reader = spark.readStream.options(**self._options, **options)
         return reader.load(self._pattern(name), self.format, schema)
 
-    def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
+    def relation(
+        self, spark: SparkSession, name: str, declared: StructType, spare_name: str
+    ) -> str:
         """What SQL in any session can select all columns of a table's files from.
 
         Text files need an external table, as do files that disagree on the type of a column.
         """
+        schema = self.stored_schema(spark, name, declared)
         file_system, path = hadoop_path(spark, self.location(name))
         location = file_system.makeQualified(path).toString()
         if self.format not in _TEXT_OPTIONS and self._merged_schema(spark, name):
@@ -139,6 +142,11 @@ class Folder:
         catalog = spark.catalog
         if catalog.tableExists(spare_name) and catalog.getTable(spare_name).tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {spare_name}")
+        if self.format == "csv" and self.mixed_headers:
+            folders = delimited.folder_columns(spark, location, declared)
+            options = self._options | headed.CELL_OPTIONS
+            catalog.createTable(spare_name, location, "csv", headed.cell_schema(folders), **options)
+            return headed.by_header(spare_name, declared, folders, CSV_OPTIONS)
         catalog.createTable(spare_name, location, self.format, schema, **self._options)
         return spare_name
 
@@ -225,7 +233,9 @@ class Catalog:
     ) -> DataFrame:
         return spark.readStream.options(**options).table(self.location(name))
 
-    def relation(self, spark: SparkSession, name: str, schema: StructType, spare_name: str) -> str:
+    def relation(
+        self, spark: SparkSession, name: str, declared: StructType, spare_name: str
+    ) -> str:
         return self.location(name)
 
     def folder(self, spark: SparkSession) -> str:
