@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.amounts import total
 from tallymill.functions.dates import day
 from tallymill.incremental.progress import Update, begin_update, first_version_after
-from tallymill.layout import MEMOS
+from tallymill.layout import SERIES_KEY
 from tallymill.operators.frames import aggregate, stack
 from tallymill.reports.balances import BALANCE_KEY, monthly_activity, monthly_balances
 from tallymill.reports.ledger import posted_lines
 from tallymill.sources.books import JOURNAL_TABLES, Books
+from tallymill.sources.deliveries import unused_by
 from tallymill.sources.versioned import VersionedTable
 
 
@@ -29,7 +30,8 @@ class StoredBalances:
         """
         if books.settings.current_versions:
             raise ValueError("amendments cannot be added on; refresh a stored ledger instead")
-        if update := begin_update(self.activity, books, JOURNAL_TABLES, until, without=MEMOS):
+        unused = unused_by(SERIES_KEY)
+        if update := begin_update(self.activity, books, JOURNAL_TABLES, until, without=unused):
             store = self.activity.append if update.before else self.activity.overwrite
             store(update.version, monthly_activity(_new_ledger_lines(books, update)))
         self.balances.overwrite(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallymill.incremental.progress import begin_update
 from tallymill.reports.ledger import general_ledger
 from tallymill.sources.books import JOURNAL_TABLES, Books
+from tallymill.sources.deliveries import unused_by
 from tallymill.sources.versioned import VersionedTable
 
 
@@ -23,10 +24,12 @@ def refresh_ledger(
     or a shown tag link has landed since, and mark their rows ``refreshed``. Other rows keep the
     master data that they were built with. Changed entries are read by key from sorted copies of the
     journals in the table's folder, so a small refresh reads little however long the history is.
+    The copies leave out memos and other details that ``columns`` do not name. Naming others in a
+    later call rebuilds the table.
     """
     books = books.with_settings(current_versions=True)
     tag_links = ["journal_entry_line_worktag"] if books.settings.ledger_tag_types else []
-    update = begin_update(table, books, [*JOURNAL_TABLES, *tag_links], until)
+    update = begin_update(table, books, [*JOURNAL_TABLES, *tag_links], until, unused_by(columns))
     if update is None:
         return
     changed = update.changed_entries() if update.before else None

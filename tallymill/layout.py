@@ -19,8 +19,6 @@ ACCOUNT_KEY = ["source_relation", "company_id", "ledger_account_code", "ledger_c
 BUDGET_ACCOUNT = ["source_relation", "company_id", "ledger_account_id", "currency_id"]
 BUDGET_KEY = [*BUDGET_ACCOUNT, *FISCAL_PERIOD]
 
-MEMOS = ["journal_entry_memo", "journal_entry_line_memo"]
-
 REVERSAL_LINKS = [
     "cancel_reverses_journal_entry_id",
     "cancel_reversed_by_journal_entry_id",
@@ -28,6 +26,29 @@ REVERSAL_LINKS = [
     "functional_reversed_by_journal_entry_id",
 ]
 
+# Journal columns that the ledger at most passes on. No join, filter or amount depends on them.
+CARRIED_COLUMNS = [
+    "ledger_period_id",
+    "transaction_date",
+    "created_at",
+    "journal_number",
+    "journal_sequence_number",
+    "book_code",
+    "journal_entry_memo",
+    "external_reference_id",
+    *REVERSAL_LINKS,
+    "ledger_account_id",
+    "account_set_name",
+    "line_company_id",
+    "currency_rate",
+    "quantity",
+    "journal_line_number",
+    "line_order",
+    "budget_date",
+    "journal_entry_line_memo",
+    "exclude_from_spend_report",
+]
+
 FISCAL_COLUMNS = [
     "fiscal_schedule_id",
     "fiscal_schedule_code",

@@ -116,7 +116,8 @@ class MonthlyActivityStream(StreamJob):
         if batch_id:
             displaced = self.lines.read(batch_id, Keys(batch.where("is_header"), ENTRY_KEY))
             arrived = arrived.unionByName(displaced.selectExpr(*arrived.columns))
-        books = self.books_for(Keys(batch, ENTRY_KEY)).with_settings(current_versions=True)
+        entries = Keys(batch, ENTRY_KEY) if batch_id else None
+        books = self.books_for(entries).with_settings(current_versions=True)
         headers = with_ledger(posted_entries(books), books).selectExpr(
             *ENTRY_KEY,
             "company_id",

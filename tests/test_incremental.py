@@ -10,10 +10,13 @@ from tallymill.incremental import queries
 from tallymill.incremental.balances import StoredBalances
 from tallymill.incremental.entries import merge_delivery
 from tallymill.incremental.ledger import refresh_ledger
-from tallymill.layout import ENTRY_KEY
+from tallymill.layout import CARRIED_COLUMNS, ENTRY_KEY
 from tallymill.operators.compare import table_diff
 from tallymill.operators.frames import as_doubles
 from tallymill.reports.ledger import general_ledger
+from tallymill.settings import STANDARD_SETTINGS
+from tallymill.sources.books import JOURNAL_TABLES
+from tallymill.sources.deliveries import JournalCopy
 from tallymill.sources.versioned import VersionedTable
 from tests.support.checks import assert_matches_definition, rows
 
@@ -58,6 +61,26 @@ def test_a_refresh_writes_only_the_entries_that_changed(spark, small, tmp_path):
     assert table.written_by(table.latest_version()).count() == 2
 
 
+def test_the_ledger_computes_nothing_from_the_columns_that_copies_leave_out(spark, messy):
+    books = Books(spark, messy, STANDARD_SETTINGS).with_settings(current_versions=True)
+    narrow = {name: books.unrounded(name).drop(*CARRIED_COLUMNS) for name in JOURNAL_TABLES}
+    wanted = [name for name in general_ledger(books).columns if name not in CARRIED_COLUMNS]
+    assert general_ledger(books.with_landed(**narrow)).columns == wanted
+
+
+def test_a_refresh_copies_memos_only_once_they_are_asked_for(spark, small, tmp_path):
+    def refreshed(*columns):
+        table = VersionedTable(spark, str(tmp_path / "ledger"), ENTRY_KEY)
+        refresh_ledger(Books(spark, small.write()), table, columns=[*ENTRY_KEY, *columns])
+        return table
+
+    small.header("e", journal_entry_memo="rent")
+    small.line("e", "6000", 1)
+    copy = JournalCopy(spark, f"{refreshed('net_amount').path}/journal_entry", "journal_entry")
+    assert "journal_entry_memo" not in copy.read().columns
+    assert rows(refreshed("upper(Journal_Entry_Memo) AS memo").read(), "memo") == [("RENT",)]
+
+
 def test_balances_updated_in_steps_equal_a_rebuild(spark, messy, tmp_path):
     for until in STOPS:
         balances = StoredBalances(spark, str(tmp_path)).update(Books(spark, messy), until)
