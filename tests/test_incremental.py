@@ -74,7 +74,7 @@ def test_a_refresh_copies_memos_only_once_they_are_asked_for(spark, small, tmp_p
         refresh_ledger(Books(spark, small.write()), table, columns=[*ENTRY_KEY, *columns])
         return table
 
-    small.header("e", journal_entry_memo="rent")
+    small.header("e", memo="rent")
     small.line("e", "6000", 1)
     copy = JournalCopy(spark, f"{refreshed('net_amount').path}/journal_entry", "journal_entry")
     assert "journal_entry_memo" not in copy.read().columns
