@@ -264,9 +264,13 @@ class Catalog:
         return draft.published[name]
 
     def descriptions(self, spark: SparkSession) -> dict[str, str]:
-        """What the catalog says of each table, in lines of which one ends with its location."""
+        """What the catalog says of each table, in lines of which one ends with its location.
+
+        Spark lists the session's temporary views with every schema. They may have a table's name.
+        """
         described = spark.sql(f"SHOW TABLE EXTENDED IN {self.namespace} LIKE '*'").collect()
-        return {table.tableName: f"{table.information}\n" for table in described}
+        lasting = (table for table in described if not table.isTemporary)
+        return {table.tableName: f"{table.information}\n" for table in lasting}
 
     def obsolete_folders(self, spark: SparkSession) -> list[str]:
         """The folders of replaced tables and of drafts given up, which can go once out of use."""

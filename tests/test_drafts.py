@@ -35,6 +35,11 @@ def both(spark, store):
     return [rows(store.read(reader, name), "count(*)", "max(v)")[0] for name in ("a", "b")]
 
 
+def table_names(spark, catalog):
+    """What a reader finds in a schema, without the temporary views of the shared test session."""
+    return [table.name for table in spark.newSession().catalog.listTables(catalog.namespace)]
+
+
 def failing_renames(monkeypatch, draft_type, at, error):
     rename, calls = draft_type._rename, []
 
@@ -63,7 +68,7 @@ def test_a_failed_write_replaces_no_table_and_leaves_nothing_behind(spark, store
     files = [str(file) for folder in kept for file in folder.rglob("part-*")]
     assert rows(spark.read.parquet(*files), "count(*)", "max(v)") == [(8, 1)]
     if isinstance(store, Catalog):
-        assert [table.name for table in spark.catalog.listTables(store.namespace)] == ["a", "b"]
+        assert table_names(spark, store) == ["a", "b"]
 
 
 def test_a_failed_rename_undoes_those_before_it(spark, store, write_both, monkeypatch):
@@ -102,7 +107,7 @@ def test_a_catalog_switch_that_a_dying_process_began_is_finished_by_the_next_run
     with pytest.raises(Exception, match="planned failure"):
         write_both(catalog, 3, FAILS_ON_THE_LAST_ROW)
     assert both(spark, catalog) == [(4, 2), (4, 2)]
-    assert [table.name for table in spark.catalog.listTables(catalog.namespace)] == ["a", "b"]
+    assert table_names(spark, catalog) == ["a", "b"]
 
 
 def test_a_draft_whose_process_died_before_the_switch_is_never_published(spark, store, write_both):
@@ -126,8 +131,14 @@ def test_a_catalog_keeps_old_files_for_open_queries_and_drops_no_managed_table(s
     still_open = catalog.write("a", spark.range(1))
     catalog.write("a", spark.range(2))
     assert still_open.count() == 1
-    listed = spark.catalog.listTables(catalog.namespace)
-    assert [catalog.read(spark, table.name).count() for table in listed] == [2, 5]
+    assert [catalog.read(spark, name).count() for name in table_names(spark, catalog)] == [2, 5]
+
+
+def test_a_table_is_not_obsolete_because_a_temporary_view_has_its_name(spark):
+    session, catalog = spark.newSession(), Catalog(f"drafts_{uuid4().hex}")
+    session.range(1).createTempView("a")
+    catalog.write("a", session.range(2))
+    assert catalog.obsolete_folders(session) == []
 
 
 def test_a_build_whose_second_report_fails_keeps_the_old_ledger_too(
