@@ -73,6 +73,7 @@ def select_blocks(
     source_column: str = "source",
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep_texts: bool = True,
 ) -> DataFrame:
     """Add each row's ``size``, its ``source_size`` and source's ``target``, and what is ``taken``.
 
@@ -83,8 +84,9 @@ def select_blocks(
     earlier source.
 
     No source is gathered in one task: positions are summed within ranges of the shuffled order.
+    Without ``keep_texts`` the result lacks the text column, and texts are read once, not twice.
     """
-    placed, mix = _place(docs, recipe, source_column, id_column, text_column)
+    placed, mix = _place(docs, recipe, source_column, id_column, text_column, keep_texts)
     at, width = F.col(mix), recipe.block_words
 
     def pieces_in(block: Column) -> Column:
@@ -193,18 +195,26 @@ def _draws(at: Column, block: Column, recipe: Recipe) -> Column:
 
 
 def _place(
-    docs: DataFrame, recipe: Recipe, source_column: str, id_column: str, text_column: str
+    docs: DataFrame,
+    recipe: Recipe,
+    source_column: str,
+    id_column: str,
+    text_column: str,
+    keep_texts: bool = True,
 ) -> tuple[DataFrame, str]:
     """Add a working column with each row's ``size``, its ``start`` and its source's plan."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = text_of(text_column)
-    carried = {f"carried_{number}": name for number, name in enumerate(docs.columns)}
+    kept = docs.columns if keep_texts else docs.drop(text_column).columns
+    carried = {f"carried_{number}": name for number, name in enumerate(kept)}
     rows = docs.select(
         *(column(name).alias(alias) for alias, name in carried.items()),
         F.struct(column(source_column).cast("string").alias("name")).alias("source"),
         F.xxhash64(F.lit(recipe.seed), column(id_column), text).alias("lot"),
         F.regexp_count(text, F.lit(SPACED_WORD)).cast("long").alias("size"),
     ).withColumn("stretch", F.shiftright("lot", 64 - (8 * partitions).bit_length()))
+    if not keep_texts:
+        rows = materialize(rows, "sizes")
 
     stretches = materialize(aggregate(rows, ["source", "stretch"], words="sum(size)"), "stretches")
     earlier = stretches.selectExpr(

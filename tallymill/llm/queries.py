@@ -127,7 +127,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into the training mix."""
-    return mixing.select_blocks(read_table(spark, folder, "documents"), TRAINING_MIX).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.select_blocks(docs, TRAINING_MIX, keep_texts=False).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
 

@@ -88,6 +88,13 @@ def test_each_documents_share_equals_drawing_the_blocks_one_by_one(docs):
     ]
 
 
+def test_a_selection_without_texts_is_the_same_and_reads_them_no_second_time(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "corpus"))
+    selected = select_blocks(spark.read.parquet(str(tmp_path / "corpus")), RECIPE, keep_texts=False)
+    assert by_id(selected) == by_id(select_blocks(docs, RECIPE).drop("text"))
+    assert not any("/corpus/" in file for file in selected.inputFiles())
+
+
 def test_the_seed_alone_decides_the_selection(spark, docs):
     usual = by_id(select_blocks(docs, RECIPE), "pieces")
     with configured(spark, SCATTERED):
