@@ -23,15 +23,21 @@ _FOLDER_NAME = f"""concat(
     '_', {surrogate_key(_PACKAGE)})"""
 
 
-def export_audit_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def export_audit_files(
+    spark: SparkSession, source: Source, target: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Export the ledger in one package per company and fiscal year, and return the manifest.
 
     Each package is a folder of JSON Lines files, a format that tells null from empty text and keeps
     line breaks. The manifest is computed from the files as read back, and the export fails if it
     disagrees with the ledger. Only an export that passes replaces the previous one in the target.
+
+    Every line repeats its column names and labels, so the files are gzipped. A ``compression`` of
+    ``none`` writes the same text plainly, in over ten times the room.
     """
     books = open_books(spark, source, fiscal_calendar=False)
-    folder = Folder(target or scratch_path(spark, "audit-export"), "json", suffix="")
+    path = target or scratch_path(spark, "audit-export")
+    folder = Folder(path, "json", suffix="", compression=compression)
     lines = assign_fiscal_year(general_ledger(books), books)
     lines = lines.selectExpr("*", f"{_FOLDER_NAME} AS package")
     with folder.draft(spark) as draft:

@@ -1,5 +1,6 @@
 """The whole jobs and the command line."""
 
+import gzip
 import json
 
 import pytest
@@ -181,11 +182,22 @@ def test_exported_values_read_back_unchanged_and_packages_never_mix(spark, small
         ("north", "FY25", 1, 9),
         (None, None, 1, 0),
     ]
-    files = (tmp_path / "export" / "general_ledger").glob("package=*/*.json")
-    lines = [json.loads(file.read_text(encoding="utf-8")) for file in files]
+    files = (tmp_path / "export" / "general_ledger").glob("package=*/*.json.gz")
+    lines = [json.loads(gzip.decompress(file.read_bytes()).decode("utf-8")) for file in files]
     assert {line["company_id"]: line["journal_entry_line_memo"] for line in lines} == memos
 
 
+def test_an_export_holds_the_plain_text_in_a_tenth_of_the_room(spark, small, tmp_path):
+    small.entry("long", "2025-01-15", *(("6000", amount) for amount in range(1, 200)))
+    export_audit_files(spark, small.write(), str(tmp_path / "packed"))
+    export_audit_files(spark, small.write(), str(tmp_path / "plain"), compression="none")
+    (packed,) = tmp_path.glob("packed/general_ledger/*/*.json.gz")
+    (plain,) = tmp_path.glob("plain/general_ledger/*/*.json")
+    unpacked = gzip.decompress(packed.read_bytes())
+    assert sorted(unpacked.splitlines()) == sorted(plain.read_bytes().splitlines())
+    assert packed.stat().st_size < plain.stat().st_size / 10
+
+
 @pytest.mark.parametrize(
     ("module", "step"),
     [
