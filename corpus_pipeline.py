@@ -7,7 +7,6 @@ and sources pass through, as do further columns, except that the last stage repl
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.llm import decontamination, language, mixing, near_duplicates, queries, sharding
 from tallymill.llm.columns import spare_name
@@ -38,15 +37,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` by the sources' quotas, and lay each shard out in a seeded order.
+    """Add each row's ``shard`` by the lookup table, and lay each shard out in a seeded order.
 
+    Only rows beyond their source's quota on a shard move to another, so each shard holds the mix.
     Every row stays, with or without words, and the copies of a document come apart.
     """
     tune(spark)
-    name, shards = spare_name(docs, "draw"), queries.TRAINING_MIX.shards
-    dealt, draw = mixing.deal_documents(docs, shards, name), F.col(name)
-    assigned = sharding.assign_planned_shards(dealt, draw["shard"], draw["lot"], shards)
-    return sharding.gather_shards(assigned).sortWithinPartitions("shard", draw["lot"]).drop(name)
+    lot = spare_name(docs, "lot")
+    assigned = sharding.assign_balanced_shards(docs, queries.TRAINING_MIX.shards, lot)
+    return sharding.gather_shards(assigned).sortWithinPartitions("shard", lot).drop(lot)
 
 
 STAGES = [

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import column, spare_name
+from tallymill.llm.columns import SPACED_WORD, column, count_below, spare_name, text_of
 from tallymill.llm.ragged import offsets_of, spans
+from tallymill.operators.frames import aggregate
+from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.ordered import running_total
+from tallymill.session import materialize
 
 # The table goes to every executor, so its size is limited. This one serves 40,000 shards well.
 MAX_TABLE_SIZE = 4_194_301
@@ -100,6 +104,76 @@ def assign_planned_shards(
     )
 
 
+def assign_balanced_shards(
+    docs: DataFrame,
+    shards: int = 64,
+    lot_column: str = "lot",
+    source_column: str = "source",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    table_size: int = 65_537,
+    seed: int = 0,
+) -> DataFrame:
+    """Add each row's seeded lot and the ``shard`` that the table gives it, unless that one is full.
+
+    Every shard has an equal quota of each source's words. Only the rows beyond a quota move on, to
+    the shards with room, so a shard misses a quota by at most the length of a document. The larger
+    a source, the smaller the share that moves. Copies of a row draw different lots. Null is a
+    source of its own, and rows without words never move.
+    """
+
+    def looked_up(rows: DataFrame, lot: str) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(column(lot)).orderBy(column(lot)))
+        drawn = rows.withColumn(lot, F.xxhash64(column(lot), copy))
+        return assign_shards(drawn, shards, lot, table_size, seed)
+
+    text, source = text_of(text_column), F.to_json(F.array(column(source_column).cast("string")))
+    content = F.xxhash64(F.lit(seed), source, column(id_column), text)
+    size = F.regexp_count(text, F.lit(SPACED_WORD)).cast("long")
+    sizes = docs.select(source.alias("source"), content.alias("lot"), size.alias("size"))
+    moves = _overflow(materialize(looked_up(sizes, "lot"), "shard-loads"), shards)
+
+    assigned = looked_up(docs.withColumn(lot_column, content), lot_column)
+    moved, refuge = spare_name(assigned, "moved"), spare_name(assigned, "refuge")
+    moves = broadcast_if_small(materialize(moves, "shard-moves").toDF(moved, refuge))
+    return (
+        assigned.join(moves, column(lot_column) == F.col(moved), "left")
+        .withColumn("shard", F.coalesce(refuge, "shard"))
+        .drop(moved, refuge)
+    )
+
+
+def _overflow(sizes: DataFrame, shards: int) -> DataFrame:
+    """The ``lot`` and new ``shard`` of each row that does not fit into its shard's quota.
+
+    A source's rows that are left over are laid end to end along the room that its shards have left,
+    and each follows its middle word. Sources begin at different shards, so small ones spread out.
+    """
+    cell = ["source", "shard"]
+    quotas = (
+        aggregate(sizes, ["source"], words="sum(size)")
+        .selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
+        .selectExpr(*cell, f"(words + shard) DIV {shards} AS quota")
+    )
+    filled = running_total(sizes, cell, ["lot"], "size", "through").join(quotas, cell)
+    kept = aggregate(filled.where("through <= quota"), cell, kept="sum(size)")
+    left_over = filled.where("through > quota AND size > 0").select("source", "lot", "size")
+
+    first = f"pmod(xxhash64(source), {shards})"
+    in_turn = f"OVER (PARTITION BY source ORDER BY pmod(shard - {first}, {shards}))"
+    room = quotas.join(kept, cell, "left").selectExpr(
+        "source", f"sum(quota - coalesce(kept, 0)) {in_turn} AS room"
+    )
+    rooms = aggregate(room, ["source"], rooms="sort_array(collect_list(room))")
+    turn = count_below(F.col("rooms"), F.expr("through - size + size DIV 2 + 1"), shards)
+    placed = (
+        running_total(left_over, ["source"], ["lot"], "size", "through")
+        .join(rooms, "source")
+        .withColumn("turn", turn)
+    )
+    return aggregate(placed, ["lot"], shard=f"int(min(({first} + turn) % {shards}))")
+
+
 def gather_shards(assigned: DataFrame) -> DataFrame:
     """Bring the rows of each shard together. Spark splits a shard that is too large for a task."""
     return assigned.hint("rebalance", "shard")

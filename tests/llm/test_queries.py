@@ -215,3 +215,20 @@ def test_every_shard_of_the_pipeline_holds_the_mix_with_copies_apart(spark):
     with configured(spark, SCATTERED):
         again = corpus_pipeline.place_on_shards(spark, mix.repartition(5), "").collect()
     assert sorted(again, key=lambda row: row.shard) == sorted(sharded, key=lambda row: row.shard)
+
+
+def test_the_lookup_table_decides_where_the_pipeline_puts_a_row(spark, monkeypatch):
+    docs = spark.range(12_800).selectExpr("id AS doc_id", "'some words' AS text", "'a' AS source")
+
+    def placed():
+        return dict(rows(corpus_pipeline.place_on_shards(spark, docs, ""), "doc_id", "shard"))
+
+    before, usual = placed(), corpus_pipeline.sharding.lookup_table
+    monkeypatch.setattr(
+        corpus_pipeline.sharding,
+        "lookup_table",
+        lambda *arguments: [(owner + 1) % 64 for owner in usual(*arguments)],
+    )
+    followed = sum(shard == (before[doc_id] + 1) % 64 for doc_id, shard in placed().items())
+    assert followed > 0.95 * 12_800
+    assert Counter(before.values()) == dict.fromkeys(range(64), 200)
