@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType
 
-from tallymill.functions.keys import quoted, text_literal, value_hash
+from tallymill.functions.keys import hashes_by_value, quoted, text_literal, value_hash
 from tallymill.operators.frames import aggregate, stack
 from tallymill.operators.joins import (
     CANDIDATE,
-    broadcast_if_small,
     can_hash,
+    exclude,
     filter_hash,
     join_null_safe,
     mark_candidates,
+    restrict,
 )
 from tallymill.session import materialize
 
@@ -73,8 +74,9 @@ def column_changes(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataF
     A line is a distinct key within a connection. It has changed in a column if both builds have it,
     with different sets of values. A column is ``added``, ``removed``, ``changed`` or ``same``.
 
-    Lines with one row in each build, which are nearly all, are compared in a join. Only the others
-    are taken apart into values, so a key with any number of rows is never joined to itself.
+    Lines with one row in each build, which are nearly all, are compared in a join. It carries only
+    the columns whose checksums over those lines differ. The other lines are taken apart into
+    values, so a key with any number of rows is never joined to itself.
     """
     key = list(dict.fromkeys([*key, "source_relation"]))
     builds = _aligned(prod, dev)
@@ -83,17 +85,14 @@ def column_changes(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataF
     values = [name for name in builds[0].columns if name not in key]
 
     lines = _line_counts(*builds, key)
-    repeated = lines.where("repeated IS NOT NULL")
-
-    def picked(keys: DataFrame, how: str) -> list[DataFrame]:
-        keys = broadcast_if_small(keys.select("repeated.*"))
-        return [join_null_safe(build, keys, key, how) for build in builds]
-
+    unpaired = lines.where("unpaired IS NOT NULL")
     changed = [lines.selectExpr("source_relation", "string(NULL) AS column_name", "0L AS changed")]
     if values:
-        matched = repeated.where(f"sides = {_BOTH}")
-        changed.append(_changed_values(*picked(repeated, "left_anti"), key, values))
-        changed.append(_changed_sets(*picked(matched, "left_semi"), key, values))
+        pairs = [exclude(build, unpaired.select("unpaired.*")) for build in builds]
+        if doubtful := _doubtful_columns(*pairs, key, values):
+            changed.append(_changed_values(*pairs, key, doubtful))
+        repeated = unpaired.where(f"sides = {_BOTH}").select("unpaired.*")
+        changed.append(_changed_sets(*(restrict(build, repeated) for build in builds), key, values))
 
     kinds = {"matched_lines": _BOTH, "only_in_prod": _PROD, "only_in_dev": _DEV}
     connections = aggregate(
@@ -156,14 +155,35 @@ def _distinct_rows(prod: DataFrame, dev: DataFrame) -> DataFrame:
 
 
 def _line_counts(prod: DataFrame, dev: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The number of ``lines`` by their ``sides``. A ``repeated`` key has a row of its own."""
+    """The number of ``lines`` by their ``sides``.
+
+    A key is ``unpaired`` unless it occurs once in each build, and then has a row of its own.
+    """
     columns = [quoted(name) for name in key]
     lines = aggregate(_both(prod, dev), columns, _sides="bit_or(_side)", _rows="count(*)")
-    repeated = f"if(_rows > bit_count(_sides), struct({', '.join(columns)}), NULL) AS repeated"
-    counts = aggregate(lines, ["source_relation", "_sides AS sides", repeated], lines="count(*)")
+    is_pair = f"_rows = 2 AND _sides = {_BOTH}"
+    unpaired = f"if({is_pair}, NULL, struct({', '.join(columns)})) AS unpaired"
+    counts = aggregate(lines, ["source_relation", "_sides AS sides", unpaired], lines="count(*)")
     return materialize(counts, "line-counts")
 
 
+def _doubtful_columns(
+    prod: DataFrame, dev: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> list[str]:
+    """The columns that may differ between builds with the same keys, each once.
+
+    Every value is hashed with its key, so the hashes of an unchanged column cancel out without a
+    shuffle of the lines. Those of a changed one do so with a chance of 2^-64.
+    """
+    hashed = [name for name in values if hashes_by_value(prod.schema[name].dataType)]
+    if not hashed or not can_hash(prod, key):
+        return list(values)
+    lines = prod.union(dev).selectExpr("*", filter_hash(key))
+    checksums = (f"bit_xor({value_hash(['_hash', quoted(name)])})" for name in hashed)
+    remainders = dict(zip(hashed, lines.selectExpr(*checksums).first()))
+    return [name for name in values if name not in remainders or remainders[name]]
+
+
 def _changed_values(
     prod: DataFrame, dev: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -193,7 +213,9 @@ def _changed_sets(
         )
         return f"named_struct('column_name', {text_literal(name)}, {', '.join(held)})"
 
-    cells = _distinct_rows(prod, dev).selectExpr(
+    # With a line's rows side by side, equal values merge before they are shuffled one by one.
+    rows = _distinct_rows(prod, dev).hint("rebalance", *(F.col(quoted(name)) for name in key))
+    cells = rows.selectExpr(
         "source_relation",
         f"struct({', '.join(map(quoted, key))}) AS line",
         "_sides",

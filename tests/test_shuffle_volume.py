@@ -65,3 +65,19 @@ def test_a_full_or_forbidden_filter_changes_no_result(spark, wide, limit):
     with configured(spark, {joins.BROADCAST_SETTING: limit}):
         found = rows(compare.table_diff(wide, wide.where("id % 2 = 1")), "id")
     assert found == [(number,) for number in range(0, ROWS, 2)]
+
+
+def test_unchanged_columns_are_not_shuffled_and_swapped_values_are_found(wide, measured):
+    prod = wide.selectExpr("*", "id % 2 AS side")
+    dev = wide.where("id > 1").selectExpr("*", "1 - id % 2 AS side")
+    found, per_row = measured(
+        lambda: compare.column_changes(prod, dev, ["id"]).where("status <> 'same'")
+    )
+    assert found == [("main", "side", "changed", ROWS - 2, 2, 0, ROWS - 2)]
+    assert per_row < 100
+
+
+def test_keys_of_another_type_still_find_their_rows(spark, wide):
+    keys = spark.range(0, ROWS, 2).selectExpr("int(id) AS id")
+    with configured(spark, LARGE):
+        assert joins.restrict(wide, keys).count() == joins.exclude(wide, keys).count() == ROWS / 2
