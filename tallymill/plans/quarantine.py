@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.amounts import CENT, total
 from tallymill.layout import ENTRY_KEY
 from tallymill.operators.frames import aggregate, as_doubles, stack
-from tallymill.operators.joins import broadcast_if_small, look_up, restrict
+from tallymill.operators.joins import exclude, look_up, restrict
 from tallymill.reports.dimensions import account_codes
 from tallymill.reports.ledger import general_ledger, posted_entries, with_ledger
 from tallymill.session import materialize, run_together
@@ -46,7 +46,8 @@ def quarantine_faulty_entries(
     books, store = open_books(spark, source, current_versions=True), target_store(spark, target)
     faulty = materialize(faulty_entries(books), "faulty-entries")
     keys = faulty.select(ENTRY_KEY)
-    sound = general_ledger(books).join(broadcast_if_small(keys), ENTRY_KEY, "left_anti")
+    sound_headers = exclude(books.unrounded("journal_entry"), keys)
+    sound = general_ledger(books.with_landed(journal_entry=sound_headers))
     suspect = books.with_landed(
         **{name: restrict(books.unrounded(name), keys) for name in JOURNAL_TABLES}
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymill.operators import compare, joins
+from tallymill.operators import compare, joins, versions
 from tallymill.session import materialize
 from tests.support.checks import configured, rows, task_total
 
@@ -81,3 +81,18 @@ def test_keys_of_another_type_still_find_their_rows(spark, wide):
     keys = spark.range(0, ROWS, 2).selectExpr("int(id) AS id")
     with configured(spark, LARGE):
         assert joins.restrict(wide, keys).count() == joins.exclude(wide, keys).count() == ROWS / 2
+
+
+def test_only_keys_with_several_versions_are_shuffled_to_find_the_latest(wide, measured):
+    resent = wide.union(wide.where("id % 100 = 0").replace(0, 1, "synced_at"))
+    resent = resent.union(wide.where("id = 7"))
+    found, per_row = measured(lambda: versions.latest_stored_versions(resent, ["k"]))
+    assert found == rows(versions.latest_versions(resent, ["k"]))
+    assert per_row < 50
+
+
+def test_leaving_out_many_keys_does_not_shuffle_the_rows_that_stay(wide, measured):
+    keys = materialize(wide.where("id % 20 = 0").select("k"), "keys")
+    found, per_row = measured(lambda: joins.exclude(wide, keys))
+    assert found == rows(wide.where("id % 20 <> 0"))
+    assert per_row < 50
