@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.amounts import total
 from tallymill.operators.frames import aggregate, stack
+from tallymill.operators.joins import CANDIDATE, mark_repeats
 from tallymill.reports.publish import BALANCES, BUDGET, LEDGER
 from tallymill.sources.books import PLAN_LINKS, Books
 from tallymill.sources.schemas import TABLES, Table
@@ -108,11 +109,15 @@ def report_key_tests(reports: Mapping[str, DataFrame]) -> DataFrame:
 def _test_keys(
     rows: DataFrame, key: Sequence[str], filled: Mapping[str, str], only_warn: Sequence[str] = ()
 ) -> DataFrame:
-    """All tests of one table in a single pass: the null counts ride along with the key counts."""
+    """All tests of one table in a single grouping: the null counts ride along with the key counts.
+
+    Only keys whose hash may repeat are compared. The other rows are just added up within each task.
+    """
     nulls = {f"no_{label}": f"count_if({column} IS NULL)" for label, column in filled.items()}
-    per_key = aggregate(rows, key, copies="count(*)", **nulls)
+    compared = [CANDIDATE, *(f"if({CANDIDATE}, {name}, NULL) AS _{name}" for name in key)]
+    per_key = aggregate(mark_repeats(rows, key), compared, copies="count(*)", **nulls)
     key_name = f"'{key[0]}'" if len(key) == 1 else "string(NULL)"
-    tests = [f"({key_name}, 'unique', count_if(copies > 1), 'error')"]
+    tests = [f"({key_name}, 'unique', count_if({CANDIDATE} AND copies > 1), 'error')"]
     for label in filled:
         severity = "warn" if label in only_warn else "error"
         tests.append(f"('{label}', 'not_null', {total(f'no_{label}')}, '{severity}')")

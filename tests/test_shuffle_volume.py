@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallymill.audits.keys import report_key_tests
 from tallymill.operators import compare, joins, versions
 from tallymill.session import materialize
 from tests.support.checks import configured, rows, task_total
@@ -96,3 +97,18 @@ def test_leaving_out_many_keys_does_not_shuffle_the_rows_that_stay(wide, measure
     found, per_row = measured(lambda: joins.exclude(wide, keys))
     assert found == rows(wide.where("id % 20 <> 0"))
     assert per_row < 50
+
+
+def test_key_tests_count_exactly_without_shuffling_unique_keys(wide, measured):
+    ledger = wide.union(wide.where("id < 3")).selectExpr(
+        "k AS general_ledger_id", "id AS journal_entry_id", "nullif(id, 9) journal_entry_line_index"
+    )
+    columns = ["column_name", "test", "checked_rows", "failures"]
+    found, per_row = measured(lambda: report_key_tests({"general_ledger": ledger}).select(columns))
+    assert found == [
+        ("general_ledger_id", "not_null", ROWS + 3, 2),
+        ("general_ledger_id", "unique", ROWS + 3, 3),
+        ("journal_entry_id", "not_null", ROWS + 3, 0),
+        ("journal_entry_line_index", "not_null", ROWS + 3, 1),
+    ]
+    assert per_row < 50
