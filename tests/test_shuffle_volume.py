@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallymill import Books, Folder
 from tallymill.audits.keys import report_key_tests
 from tallymill.operators import compare, joins, versions
+from tallymill.reports.ledger import posted_lines
 from tallymill.session import materialize
 from tests.support.checks import configured, rows, task_total
 
@@ -112,3 +114,29 @@ def test_key_tests_count_exactly_without_shuffling_unique_keys(wide, measured):
         ("journal_entry_line_index", "not_null", ROWS + 3, 1),
     ]
     assert per_row < 50
+
+
+def with_journals(books, folder, **tables):
+    for name, table in tables.items():
+        Folder(str(folder)).write(name, table)
+    landed = Books(books.spark, folder)
+    return books.with_landed(**{name: landed.unrounded(name) for name in tables})
+
+
+def test_only_headers_of_long_entries_are_shuffled_twice(spark, small, tmp_path, wide, measured):
+    entries = wide.selectExpr(
+        "source_relation", "string(id) AS id", "memo", "'POSTED' AS journal_entry_status"
+    )
+    lines = wide.selectExpr(
+        "source_relation",
+        "if(id < 150, '0', string(id)) AS journal_entry_id",
+        "if(id < 150, id, 0) AS index",
+    )
+    books = with_journals(
+        Books(spark, small.write()), tmp_path, journal_entry=entries, journal_entry_line=lines
+    )
+    columns = ["journal_entry_id", "journal_entry_line_index", "journal_entry_memo"]
+    untagged, once = measured(lambda: posted_lines(books).select(columns))
+    found, per_row = measured(lambda: posted_lines(books, tags=["Team"]).select(columns))
+    assert (len(found), found) == (ROWS, untagged)
+    assert per_row < 1.2 * once
