@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.audits import journals, planning, reconciliation
+from tallymill.functions.keys import quoted
 from tallymill.layout import LINE_KEY
 from tallymill.operators.frames import stack
 from tallymill.reports.balances import ledger_by_period
@@ -13,7 +14,7 @@ from tallymill.reports.budget import budget_vs_actuals
 from tallymill.reports.fiscal import assign_fiscal_period
 from tallymill.reports.ledger import posted_lines, with_net_amounts
 from tallymill.session import materialize, run_together
-from tallymill.settings import Settings
+from tallymill.settings import Settings, tag_columns
 from tallymill.sources.books import Books, Source, job_books
 from tallymill.sources.stores import Target, target_store
 
@@ -35,8 +36,14 @@ _AUDITED_COLUMNS = [
 
 
 def integrity_audits(books: Books) -> dict[str, Callable[[], DataFrame]]:
-    """The audits that apply under the books' settings, over one freshly built ledger."""
-    lines = posted_lines(books, ledger=True).selectExpr(*_AUDITED_COLUMNS)
+    """The audits that apply under the books' settings, over one freshly built ledger.
+
+    Its lines meet their budget tags together with their headers, which saves the budget report a
+    shuffle of them all. The reconciliation still resolves the tags on its own.
+    """
+    tag_types = books.settings.budget_tag_types if books.settings.budget_report else ()
+    lines = posted_lines(books, ledger=True, tags=tag_types)
+    lines = lines.selectExpr(*_AUDITED_COLUMNS, *map(quoted, tag_columns(tag_types)))
     ledger = with_net_amounts(materialize(lines, "audited-ledger"))
 
     def reconcile_periods() -> DataFrame:

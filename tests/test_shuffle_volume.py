@@ -1,13 +1,16 @@
 """Steps that concern few rows of a large table do not shuffle the others."""
 
+import re
+
 import pytest
 
-from tallymill import Books, Folder
+from tallymill import Books, Folder, Settings
 from tallymill.audits.keys import report_key_tests
 from tallymill.operators import compare, joins, versions
+from tallymill.plans.integrity import integrity_audits
 from tallymill.reports.ledger import posted_lines
 from tallymill.session import materialize
-from tests.support.checks import configured, rows, task_total
+from tests.support.checks import configured, plan_of, rows, task_total
 
 # Scales the broadcast limits down, so that the tests' tables count as large.
 LARGE = {joins.BROADCAST_SETTING: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -140,3 +143,10 @@ def test_only_headers_of_long_entries_are_shuffled_twice(spark, small, tmp_path,
     found, per_row = measured(lambda: posted_lines(books, tags=["Team"]).select(columns))
     assert (len(found), found) == (ROWS, untagged)
     assert per_row < 1.2 * once
+
+
+def test_the_audited_ledger_is_joined_to_tags_again_only_for_the_recount(spark, messy):
+    settings = Settings(fiscal_calendar=True, business_plans=True, budget_tag_types=["Team"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(integrity_audits(Books(spark, messy, settings))["reconcile_budget"]())
+    assert len(re.findall(r"SortMergeJoin \[journal_entry_id", plan)) == 1
