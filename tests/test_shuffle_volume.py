@@ -6,7 +6,7 @@ import pytest
 
 from tallymill import Books, Folder, Settings
 from tallymill.audits.keys import report_key_tests
-from tallymill.operators import compare, joins, versions
+from tallymill.operators import compare, joins, keyed, versions
 from tallymill.plans.integrity import integrity_audits
 from tallymill.reports.ledger import posted_lines
 from tallymill.session import materialize
@@ -150,3 +150,10 @@ def test_the_audited_ledger_is_joined_to_tags_again_only_for_the_recount(spark,
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(integrity_audits(Books(spark, messy, settings))["reconcile_budget"]())
     assert len(re.findall(r"SortMergeJoin \[journal_entry_id", plan)) == 1
+
+
+def test_picking_many_changed_keys_does_not_shuffle_the_rest_of_the_table(wide, measured):
+    changed = keyed.Keys(wide.where("id % 20 = 0"), ["k"])
+    found, per_row = measured(lambda: changed.pick(wide))
+    assert found == rows(wide.where("id % 20 = 0"))
+    assert per_row < 50
