@@ -33,7 +33,11 @@ def refresh_ledger(
     if update is None:
         return
     changed = update.changed_entries() if update.before else None
-    known = books.with_landed(**{name: update.known(name, changed) for name in update.copies})
+    headers = update.known("journal_entry", changed)
+    # Lines and links of unchanged entries find no header, so they need no exact pick of their own.
+    nearly = changed and changed.roughly()
+    details = {name: update.known(name, nearly) for name in ["journal_entry_line", *tag_links]}
+    known = books.with_landed(journal_entry=headers, **details)
     ledger = general_ledger(known).selectExpr(*columns, f"{changed is not None} AS refreshed")
     if changed is None:
         table.overwrite(update.version, ledger)

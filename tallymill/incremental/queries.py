@@ -54,9 +54,12 @@ def upsert_journal_entries(
 def refresh_general_ledger(
     spark: SparkSession, source: Source, target: str | None = None, closed_at: datetime = LAST_CLOSE
 ) -> DataFrame:
-    """The ledger stored as of a close and then refreshed, with the changed entries marked."""
-    books = open_books(spark, source)
-    table = VersionedTable(spark, target or scratch_path(spark, "ledger"), ENTRY_KEY)
+    """The ledger stored as of a close and then refreshed, with the changed entries marked.
+
+    A refresh looks entries up in the journal copies only, so the ledger itself is stored unsorted.
+    """
+    books, path = open_books(spark, source), target or scratch_path(spark, "ledger")
+    table = VersionedTable(spark, path, ENTRY_KEY, in_key_order=False)
     for until in (closed_at, None):
         refresh_ledger(books, table, until, _REFRESHED_COLUMNS)
     return as_doubles(table.read())
